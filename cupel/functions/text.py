@@ -19,8 +19,14 @@ UNKNOWN = "unknown"
 
 
 def trim_text(text: ColumnOrName) -> Column:
-    """Without Unicode white space at either end. Spark's own ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Without Unicode white space at either end. Spark's own ``trim`` removes only spaces.
+
+    Trimming by a character list is slow, so text that starts and ends in visible ASCII skips it.
+    """
+    text = as_column(text)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_trimmed = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: ColumnOrName) -> Column:

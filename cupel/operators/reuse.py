@@ -15,7 +15,17 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     columns come out of a one-row ``inline``. Filters on the other columns still reach the scan.
     """
     kept = [name for name in df.columns if name not in columns]
-    return df.select(*kept, F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    computed = F.struct(*(value.alias(name) for name, value in columns.items())).alias("_computed")
+    return df.select(*kept, computed).selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a scan that has fewer splits than there are cores, before costly work on each row.
+
+    A large scan is left alone, so this never shuffles much.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
 @contextmanager

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.base import ColumnOrName, as_column
+from cupel.operators.reuse import with_computed
 from cupel.session import shuffle_partitions
 from cupel.storage.scratch import materialize
 
@@ -82,7 +83,7 @@ class SlicedWindow:
             probe = F.col(SLICE) + 2**step
             is_past_cut = F.get("_cuts", probe - 1) <= F.struct(*self.order_by)
             rows = rows.withColumn(SLICE, F.when(is_past_cut, probe).otherwise(F.col(SLICE)))
-        return rows.drop("_cuts")
+        return with_computed(rows.drop("_cuts"), **{SLICE: F.col(SLICE)})
 
     def compute(self, sliced: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to the result of ``slice``."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import json_elements, json_integer, json_string
+from cupel.functions.documents import json_elements, json_integer, json_string, parse_document
 from cupel.functions.text import is_email, normal_email
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, lookup
@@ -12,7 +12,7 @@ from cupel.operators.windows import SlicedWindow, following
 from cupel.plans.common import read_table
 from cupel.sources.http import Transport, fetch_json, recorded
 from cupel.sources.inputs import read_input
-from cupel.sources.landing import DAY_FORMAT, LandingZone, response_outcome, successful_responses
+from cupel.sources.landing import DAY_FORMAT, LANDED, OUTCOMES, LandingZone, response_outcome, successful_responses
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import CUSTOMERS, FAILED_REQUESTS
@@ -141,3 +141,14 @@ def match_landed_users_to_customers(spark: SparkSession, data_dir: str) -> DataF
         F.zeroifnull("owners").alias("match_count"),
         F.when(F.col("owners") == 1, F.col("owner")).alias("customer_id"),
     )
+
+
+def api_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address, count the requests by outcome and say when one last landed and whether the latest did."""
+    responses = read_input(spark, data_dir, "api_responses")
+    judged = with_computed(responses, outcome=response_outcome(parse_document("body").isNotNull()))
+    return judged.groupBy("url").agg(
+        *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
+        F.max(F.when(F.col("outcome") == LANDED, F.col("fetched_at"))).alias("last_landed_at"),
+        F.max_by("outcome", F.struct("fetched_at", "request_id")).alias("latest_outcome"),
+    )

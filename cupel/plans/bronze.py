@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.documents import canonical_json, json_elements, json_entries, parse_document
 from cupel.operators.quantiles import lower_median
+from cupel.operators.reuse import spread
 from cupel.operators.sorting import with_file_position, write_sorted
 from cupel.operators.windows import SlicedWindow, running_max
 from cupel.plans.common import SeededWarehouse, read_table
@@ -50,7 +51,7 @@ def typed_paths(text: Column) -> Column:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types the customer documents hold, how widely, and when each was first and last seen."""
-    events = read_table(spark, data_dir, CUSTOMER_EVENTS)
+    events = spread(read_table(spark, data_dir, CUSTOMER_EVENTS))
     paths = events.select("document_id", "event_timestamp", F.inline(typed_paths(F.col("data"))))
     return paths.groupBy("field_path", "value_type").agg(
         F.count("*").alias("event_count"),
@@ -65,7 +66,7 @@ def compact_customer_events(spark: SparkSession, data_dir: str, root: str | None
     warehouse = SeededWarehouse(spark, data_dir, root)
     data = F.coalesce(canonical_json(parse_document("data")), "data")
     writes = (
-        warehouse.read(CUSTOMER_EVENTS)
+        spread(warehouse.read(CUSTOMER_EVENTS))
         .groupBy("document_id", "event_type", "event_timestamp", data.alias("data"))
         .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("deliveries"))
     )

@@ -4,17 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import last_segment
+from cupel.functions.times import rfc3339_timestamp
 from cupel.operators.joins import exclude_known
 from cupel.operators.reuse import cached, with_computed
+from cupel.operators.windows import SlicedWindow, previous
 from cupel.sources.change_messages import field_values, is_decodable
-from cupel.sources.changes import (
-    APPENDED,
-    REFUSALS,
-    cdc_envelope,
-    decode_changes,
-    delivery_outcome,
-    envelope,
-)
+from cupel.sources.changes import APPENDED, REFUSALS, cdc_envelope, decode_changes, delivery_outcome, envelope
 from cupel.sources.inputs import read_input
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
@@ -49,15 +44,47 @@ def changed_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     def change_kind(_: Column, before: Column, after: Column) -> Column:
         return F.when(before.isNull(), "added").when(after.isNull(), "removed").when(before != after, "changed")
 
-    feed = read_input(spark, data_dir, "change_feed")
-    # An undecodable message has no documents, so it gives no rows without a check of its own.
-    accepted = feed.where(delivery_outcome(decodable=F.lit(True)) == APPENDED)
     old, new, no_fields = F.col("documents.old"), F.col("documents.new"), F.create_map()
     kinds = F.map_zip_with(F.coalesce(old, no_fields), F.coalesce(new, no_fields), change_kind)
-    fields = with_computed(accepted, documents=field_values("message")).select(
+    fields = _accepted_changes(read_input(spark, data_dir, "change_feed")).select(
         "event_id",
         F.explode(F.map_filter(kinds, lambda _, kind: kind.isNotNull())).alias("field_name", "change_kind"),
         last_segment("subject").alias("document_id"),
         F.when(new.isNull(), "delete").when(old.isNull(), "create").otherwise("update").alias("operation"),
     )
     return fields.select("event_id", "field_name", "document_id", "operation", "change_kind").distinct()
+
+
+def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accepted changes that do not start from what the customer's previous change left.
+
+    Deliveries are not retried, so a change can be lost without a trace in bronze. The next change gives
+    it away: its old document differs from the last new one. Documents are compared by their digests.
+    """
+
+    def digest(side: str) -> Column:
+        return F.sha2(F.coalesce(F.to_json(f"documents.{side}"), F.lit("absent")), 256).alias(side)
+
+    changes = _accepted_changes(read_input(spark, data_dir, "change_feed")).select(
+        last_segment("subject").alias("document_id"),
+        rfc3339_timestamp("event_time").alias("event_timestamp"),
+        "event_id",
+        digest("old"),
+        digest("new"),
+    )
+    window = SlicedWindow(["document_id"], ["event_timestamp", "event_id"])
+    before = previous(F.struct("event_id", "event_timestamp", "new"))
+    linked = window.compute(window.slice(materialize(changes.distinct())), before=before)
+    return linked.where(F.col("old") != F.col("before.new")).select(
+        "event_id",
+        "document_id",
+        F.col("before.event_id").alias("previous_event_id"),
+        F.col("before.event_timestamp").alias("gap_from"),
+        F.col("event_timestamp").alias("gap_to"),
+    )
+
+
+def _accepted_changes(feed: DataFrame) -> DataFrame:
+    """The deliveries that bronze takes, with the ``field_values`` of their message as ``documents``."""
+    routed = feed.where(delivery_outcome(decodable=F.lit(True)) == APPENDED)
+    return with_computed(routed, documents=field_values("message")).where(F.col("documents").isNotNull())

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.base import or_fail
-from cupel.functions.documents import canonical_json, json_value, parse_document
+from cupel.functions.documents import canonical_json, json_values, parse_document
 from cupel.functions.text import is_blank, is_email, normal_email, to_bool, trim_text
 from cupel.functions.times import iso_timestamp
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.merge import merge_scd1
 from cupel.operators.quality import Rule, passes, quarantine_rules
-from cupel.operators.reuse import cached, with_computed
+from cupel.operators.reuse import cached, spread, with_computed
 from cupel.plans.common import Reasons, SeededWarehouse
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS
@@ -33,21 +33,19 @@ EVENT_ORDER = ("event_timestamp", "event_type", "data")
 
 
 def with_state(events: DataFrame, strict: bool = False) -> DataFrame:
-    """Add each event's parsed ``document`` and its cleaned ``STATE`` columns.
+    """Add the cleaned ``STATE`` columns of each event's document.
 
     A flag or signup date that cannot be read is null, or fails the job if ``strict``.
     """
-    active, signup = json_value("document", ACTIVE_PATH), json_value("document", SIGNUP_PATH)
-    is_active, signup_date = to_bool(active), iso_timestamp(signup)
-    if strict:
-        is_active, signup_date = or_fail(is_active, active, "active flag"), or_fail(signup_date, signup, "signup date")
+    stated = json_values("data", name=NAME_PATH, email=EMAIL_PATH, active=ACTIVE_PATH, signup=SIGNUP_PATH)
+    is_active, signup_date = to_bool("stated.active"), iso_timestamp("stated.signup")
     return with_computed(
-        events.withColumn("document", parse_document("data")),
-        name=trim_text(json_value("document", NAME_PATH)),
-        email=normal_email(json_value("document", EMAIL_PATH)),
-        is_active=is_active,
-        signup_date=signup_date,
-    )
+        events.withColumn("stated", stated),
+        name=trim_text("stated.name"),
+        email=normal_email("stated.email"),
+        is_active=or_fail(is_active, "stated.active", "active flag") if strict else is_active,
+        signup_date=or_fail(signup_date, "stated.signup", "signup date") if strict else signup_date,
+    ).drop("stated")
 
 
 def clean_customers(events: DataFrame, strict: bool = False) -> DataFrame:
@@ -78,12 +76,12 @@ def log_invalid_customers(
 ) -> DataFrame:
     """Quarantine the events that break a rule, stamped with ``at`` or the run time, and return the new rejects."""
     rejects = quarantine_rules(
-        with_state(events),
+        with_state(spread(events)),
         customer_rules(as_of, reasons),
         warehouse.read(INVALID_RECORDS),
         entity=CUSTOMERS.name,
         key="document_id",
-        payload=F.coalesce(canonical_json("document"), "data", F.lit("null")),
+        payload=F.coalesce(canonical_json(parse_document("data")), "data", F.lit("null")),
         at=F.lit(as_of) if at is None else at,
     )
     return warehouse.append(INVALID_RECORDS, rejects)
@@ -100,12 +98,17 @@ def upsert_customers(warehouse: Warehouse, events: DataFrame, as_of: datetime, s
         warehouse.replace(CUSTOMERS, merged)
 
 
+def reload_customers(warehouse: Warehouse, events: DataFrame, strict: bool = False) -> None:
+    """Replace silver customers by one cleaned row per event, invalid and outdated ones included."""
+    warehouse.replace(CUSTOMERS, clean_customers(spread(events), strict))
+
+
 def reload_silver_customers(
     spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Replace silver customers by one cleaned row per bronze event, without validating or deduplicating."""
     warehouse = SeededWarehouse(spark, data_dir, root)
-    warehouse.replace(CUSTOMERS, clean_customers(warehouse.read(CUSTOMER_EVENTS), strict))
+    reload_customers(warehouse, warehouse.read(CUSTOMER_EVENTS), strict)
     return warehouse.read(CUSTOMERS)
 
 

@@ -76,7 +76,8 @@ def approx_heavy_customers(spark: SparkSession, data_dir: str, share: float = 0.
     partial = lines.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"), F.count("*").alias("rows")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for an empty table, where a plain aggregate gives an unusable sketch.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
     )
     heaviest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("customer_id", "approx_rows")

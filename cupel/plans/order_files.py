@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.joins import exclude_known
 from cupel.operators.reuse import cached
-from cupel.sources.csv_files import CsvLayout, check_uploads, failed_files, file_records, upload_records
+from cupel.sources.csv_files import CsvLayout, check_uploads, failed_files, file_records, read_csv_lines, upload_records
 from cupel.sources.inputs import read_input
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import FAILED_FILES, ORDERS_RAW, UPLOAD_LOG
@@ -41,5 +41,27 @@ def load_order_files(spark: SparkSession, data_dir: str, root: str | None = None
     return warehouse.read(ORDERS_RAW).select("upload_id", *ORDER_FILES.schema.names)
 
 
+def load_csv(spark: SparkSession, bucket: str, root: str | None = None) -> DataFrame:
+    """Append the order files in a bucket folder to bronze, log the failed ones, and return bronze.
+
+    Every call loads every file. The order merge drops the repeats; ``stream_files`` avoids them.
+    """
+    warehouse = Warehouse(spark, root)
+    append_file_lines(warehouse, read_csv_lines(spark, bucket, ORDER_FILES))
+    return warehouse.read(ORDERS_RAW).select(ORDER_FILES.schema.names)
+
+
+def unrepaired_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the order files whose latest upload is bad, so that their senders can be asked for them again."""
+    checked = check_uploads(read_input(spark, data_dir, "bucket_objects"), ORDER_FILES)
+    names = checked.groupBy("object_name").agg(
+        F.max(F.struct("finalized_at", "upload_id", "first_bad_line")).alias("latest"),
+        F.count("first_bad_line").alias("failed_uploads"),
+        F.sum("rows_loaded").alias("rows_loaded_earlier"),
+    )
+    still_bad = names.where(F.col("latest.first_bad_line").isNotNull())
+    return still_bad.select("object_name", "latest.*", "failed_uploads", "rows_loaded_earlier")
+
+
 def _append_lines(warehouse: Warehouse, records: DataFrame, load_id: str | None = None) -> None:
     warehouse.append(ORDERS_RAW, records.withColumn("loaded_at", F.current_timestamp()), load_id)

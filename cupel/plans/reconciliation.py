@@ -11,11 +11,12 @@ from cupel.functions.amounts import is_positive
 from cupel.functions.text import normal_id, trim_text
 from cupel.functions.times import month_of
 from cupel.operators.dedupe import latest_per_key
-from cupel.operators.joins import lookup
+from cupel.operators.joins import exclude_known, lookup
 from cupel.operators.quality import first_reason, passes
+from cupel.operators.reuse import spread
 from cupel.plans.common import read_table
-from cupel.plans.customers import EVENT_ORDER, customer_rules, with_state
-from cupel.plans.orders import DETAILS, VERSION_ORDER, clean_orders
+from cupel.plans.customers import EVENT_ORDER, customer_rules, latest_events, with_state
+from cupel.plans.orders import DETAILS, VERSION_ORDER, clean_orders, dedupe_orders
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, ORDERS, ORDERS_RAW
 
 
@@ -23,7 +24,7 @@ def reconcile_customer_events(spark: SparkSession, data_dir: str, as_of: datetim
     """Per customer, count the valid events, the rejected ones and those that a missing value silently drops."""
     rules = customer_rules(as_of)
     verdict = F.when(first_reason(rules).isNotNull(), "rejected").when(passes(rules), "valid").otherwise("dropped")
-    events = with_state(read_table(spark, data_dir, CUSTOMER_EVENTS)).withColumn("fate", verdict)
+    events = with_state(spread(read_table(spark, data_dir, CUSTOMER_EVENTS))).withColumn("fate", verdict)
     return events.groupBy(F.col("document_id").alias("customer_id")).agg(
         *(F.count_if(F.col("fate") == fate).alias(f"{fate}_events") for fate in ("valid", "rejected", "dropped")),
         F.max_by("fate", F.struct(*EVENT_ORDER)).alias("latest_fate"),
@@ -56,6 +57,26 @@ def reconcile_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.groupBy("load_day", "fate").agg(F.sum("rows").alias("row_count")).where(F.col("row_count") > 0)
 
 
+def orphan_order_causes(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
+    """For each buyer that silver lacks, say why, and how many orders and how much revenue wait for them.
+
+    ``awaiting_merge`` mends itself at the next refresh. ``invalid_document`` needs a corrected customer
+    document, and ``never_seen`` a correct id in the orders.
+    """
+    winners = clean_orders(dedupe_orders(read_table(spark, data_dir, ORDERS_RAW)))
+    buyers = winners.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
+    missing = exclude_known(buyers, read_table(spark, data_dir, CUSTOMERS), "customer_id")
+
+    latest = latest_events(read_table(spark, data_dir, CUSTOMER_EVENTS))
+    documented = with_state(missing.join(latest, F.col("customer_id") == F.col("document_id"), "left"))
+    cause = (
+        F.when(F.col("document_id").isNull(), "never_seen")
+        .when(passes(customer_rules(as_of)), "awaiting_merge")
+        .otherwise("invalid_document")
+    )
+    return documented.select("customer_id", cause.alias("cause"), "order_count", "revenue")
+
+
 def conflicting_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose versions or id spellings disagree within bronze, or whose bronze versions differ from silver."""
     version = F.struct(*DETAILS).alias("version")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.plans.api_users import land_responses, user_landing
 from cupel.plans.common import SeededWarehouse, read_table
-from cupel.plans.customers import clean_customers
+from cupel.plans.customers import reload_customers
 from cupel.plans.orders import reload_orders
 from cupel.plans.refresh import logged_run, refresh
 from cupel.session import run_together
@@ -47,7 +47,7 @@ def bootstrap_silver(warehouse: Warehouse, as_of: datetime) -> None:
     """Fully reload both silver tables. This keeps invalid and repeated rows, and no later merge removes them."""
     run_together(
         warehouse.spark,
-        lambda: warehouse.replace(CUSTOMERS, clean_customers(warehouse.read(CUSTOMER_EVENTS))),
+        lambda: reload_customers(warehouse, warehouse.read(CUSTOMER_EVENTS)),
         lambda: reload_orders(warehouse, warehouse.read(ORDERS_RAW), as_of),
     )
 

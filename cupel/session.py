@@ -26,6 +26,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Jobs call this themselves."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    # By default, listing a partitioned table takes one task per folder, however few cores there are.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -36,6 +38,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.ui.showConsoleProgress": "false",
         # Recording the Python call site of every expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Streams and backfills repeat their plans, which compile to more classes than the default 100.
+        "spark.sql.codegen.cache.maxEntries": "4000",
     }
     builder = SparkSession.builder.appName("cupel").config(map=defaults | (options or {}))
     if master:

@@ -44,7 +44,7 @@ class CsvLayout(NamedTuple):
 
     def parse(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The fields of accepted lines, which are in the column ``line``, after the columns to ``keep``."""
-        record = F.from_csv("line", self.schema.simpleString(), {"escape": '"'})
+        record = F.from_csv("line", self.schema.simpleString(), {"escape": '"', "charToEscapeQuoteEscaping": '"'})
         return lines.select(*keep, F.inline(F.array(record)))
 
 

@@ -7,7 +7,7 @@ from cupel.functions.documents import parse_document
 from cupel.operators.reuse import with_computed
 from cupel.storage.folders import Folder
 
-LANDED = "landed"
+LANDED, NO_RESPONSE, HTTP_ERROR, BAD_JSON = OUTCOMES = ("landed", "no_response", "http_error", "bad_json")
 
 # Formats of the day in a folder name and of the instant in a landing name.
 DAY_FORMAT = "yyyyMMdd"
@@ -20,9 +20,9 @@ def response_outcome(is_json: Column) -> Column:
     """Why a response cannot land, or ``landed``."""
     status = F.col("status_code")
     return (
-        F.when(status.isNull(), "no_response")
-        .when(status.between(400, 599), "http_error")
-        .when(~is_json, "bad_json")
+        F.when(status.isNull(), NO_RESPONSE)
+        .when(status.between(400, 599), HTTP_ERROR)
+        .when(~is_json, BAD_JSON)
         .otherwise(LANDED)
     )
 

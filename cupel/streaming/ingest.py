@@ -45,3 +45,10 @@ def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = No
     warehouse = Warehouse(spark, root)
     stream_uploads(warehouse, stream_input(spark, data_dir, "bucket_objects")).awaitTermination()
     return warehouse.read(UPLOAD_LOG)
+
+
+def stream_files(spark: SparkSession, bucket: str, root: str | None = None) -> DataFrame:
+    """Load the order files that are new in a bucket folder into bronze and return bronze."""
+    warehouse = Warehouse(spark, root)
+    stream_folder(warehouse, bucket).awaitTermination()
+    return warehouse.read(ORDERS_RAW).select(ORDER_FILES.schema.names)

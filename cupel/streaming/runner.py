@@ -54,11 +54,14 @@ def replay(
     """
     homes = [_home(warehouse, name) / f"source-{number}" for number in range(len(tables))]
     streams = [_stage(rows, home, batches) for rows, home in zip(tables, homes)]
-    for period in range(batches):
+    periods = sorted({period for home in homes for period in (home / "pending").names("period=")})
+    for period in periods:
         for home in homes:
-            if (due := home / f"pending/period={period}").exists():
+            if (due := home / f"pending/{period}").exists():
                 due.move_to(home / f"arrived/{period}")
         start(*streams).awaitTermination()
+    if not periods:
+        start(*streams).awaitTermination()
 
 
 def _home(warehouse: Warehouse, name: str) -> Folder:
@@ -72,7 +75,7 @@ def _stage(rows: DataFrame, home: Folder, batches: int) -> DataFrame:
         shares = [period / batches for period in range(1, batches + 1)]
         ends = rows.agg(F.percentile_approx(instant, shares, 100 * batches)).first()[0] or []
         period = sum(((instant > end).cast("int") for end in ends[:-1]), F.lit(0))
-        writer = rows.withColumn("period", period).write.partitionBy("period")
+        writer = rows.withColumn("period", F.lpad(period.cast("string"), len(str(batches)), "0")).write.partitionBy("period")
         write_then_publish(writer.parquet, home, home / "pending")
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     return reader.parquet(str((home / "arrived").create()))
