@@ -1,11 +1,9 @@
 """JSON documents, parsed once into a variant and then read by path."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from cupel.functions.base import ColumnOrName, as_column, let
 
@@ -16,8 +14,6 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+":?|-?\d[\d.E-]*+|[^"\d-]++'
 _FLOAT_SPELLING = r"\.(?:\d++E|0(?!\d)|0{6})"
 _UPPER_HEX = r"\\u00[01][A-F]"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
-
 
 def parse_document(text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is exactly one well-formed JSON value.
@@ -57,32 +53,6 @@ def json_value(document: ColumnOrName, path: str) -> Column:
     return _typed(document, path, "string", lambda kind: ~kind.contains("<"))
 
 
-def json_values(text: ColumnOrName, **paths: str) -> Column:
-    """A struct with the ``json_value`` at each of the dotted ``paths`` of JSON text.
-
-    ``from_json`` is several times faster than a variant, but it gives an object as text and keeps what
-    it read of a malformed document. So its answer stands only where it met neither, and the few other
-    documents are parsed again. The text is sealed as in ``parse_document``.
-    """
-    keys = {name: path.split(".")[1:] for name, path in paths.items()}
-    element = _schema_of_paths(list(keys.values())).add("_seal", "long")
-    schema = StructType().add("pair", ArrayType(element)).add("flaw", "string")
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
-
-    def exactly(document: Column) -> Column:
-        return F.struct(*(json_value(document, path).alias(name) for name, path in paths.items()))
-
-    def checked(read: Column) -> Column:
-        found = [reduce(Column.getField, path, F.get(read["pair"], 0)) for path in keys.values()]
-        holds_json = F.exists(F.array(*found), lambda value: F.left(value, F.lit(1)).isin("{", "["))
-        is_plain = (F.get(read["pair"], 1)["_seal"] == seal) & read["flaw"].isNull() & ~holds_json.eqNullSafe(True)
-        quickly = F.struct(*(value.alias(name) for name, value in zip(paths, found)))
-        return F.when(is_plain, quickly).otherwise(let(parse_document(text), exactly))
-
-    return let(F.from_json(sealed, schema, _STRICT_JSON), checked)
-
-
 def json_string(document: ColumnOrName, path: str) -> Column:
     """The string at ``path``; null for anything else."""
     return _typed(document, path, "string", lambda kind: kind == "STRING")
@@ -134,13 +104,6 @@ def rewrite_tokens(compact_json: Column, rewrite: Callable[[Column], Column]) ->
     return rewrite_matches(compact_json, _TOKEN, rewrite)
 
 
-def _schema_of_paths(paths: list[list[str]]) -> DataType:
-    """Nested structs with a string at the end of each path."""
-    heads = dict.fromkeys(path[0] for path in paths if path)
-    fields = [StructField(head, _schema_of_paths([path[1:] for path in paths if path[0] == head])) for head in heads]
-    return StructType(fields) if fields else StringType()
-
-
 def _typed(document: ColumnOrName, path: str, as_type: str, accepts: Callable[[Column], Column]) -> Column:
     kind = F.schema_of_variant(json_member(document, path))
     return F.when(accepts(kind), F.try_variant_get(document, path, as_type))

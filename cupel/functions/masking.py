@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from cupel.functions.base import ColumnOrName, as_column
 from cupel.functions.documents import canonical_json, json_string, rewrite_matches, rewrite_tokens, with_member
-from cupel.functions.text import WHITE_SPACE
 
 # Shown in place of the part of an address before the '@'.
 MASK = "XXXXX"
 
 # Inside canonical JSON, white space is either itself or one of the escapes \t, \n, \f, \r and \u000b.
-_WORD_OR_SEPARATOR = rf'(?s)(?:[^"\\{WHITE_SPACE}]++|\\(?![tnfr]|u000b).)++|\\u000b|\\?.'
+_WORD_OR_SEPARATOR = r'(?sU)(?:[^"\\\s]++|\\(?![tnfr]|u000b).)++|\\u000b|\\?.'
 
 
 def mask_email(email: ColumnOrName) -> Column:

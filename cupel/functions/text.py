@@ -5,11 +5,8 @@ from pyspark.sql import functions as F
 
 from cupel.functions.base import ColumnOrName, as_column
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Runs of characters with the Unicode White_Space property at either end of a text.
+_PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
 
 # LIKE pattern of an acceptable email address: an '@' followed somewhere by a dot.
 EMAIL_SHAPE = "%@%.%"
@@ -21,12 +18,12 @@ UNKNOWN = "unknown"
 def trim_text(text: ColumnOrName) -> Column:
     """Without Unicode white space at either end. Spark's own ``trim`` removes only spaces.
 
-    Trimming by a character list is slow, so text that starts and ends in visible ASCII skips it.
+    Most text starts and ends in visible ASCII, and is spared the much slower pattern.
     """
     text = as_column(text)
     last_byte = F.substring(text.cast("binary"), -1, 1)
     is_trimmed = text.between("!", "~") & last_byte.between(b"!", b"~")
-    return F.when(is_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    return F.when(is_trimmed, text).otherwise(F.regexp_replace(text, _PADDING, ""))
 
 
 def is_blank(text: ColumnOrName) -> Column:
@@ -51,7 +48,7 @@ def is_email(text: ColumnOrName) -> Column:
 
 def to_bool(text: ColumnOrName) -> Column:
     """``true`` or ``false`` in any case, else null. A cast would also take ``yes`` and ``1``."""
-    return F.try_element_at(F.create_map(F.lit("true"), F.lit(True), F.lit("false"), F.lit(False)), F.lower(text))
+    return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)
 
 
 def last_segment(path: ColumnOrName) -> Column:

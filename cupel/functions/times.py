@@ -26,9 +26,10 @@ def rfc3339_timestamp(text: ColumnOrName) -> Column:
 
 def iso_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO 8601 instant, cut to microseconds. Offset, seconds and the time of day are optional."""
-    matched = F.upper(F.regexp_extract(text, _ISO_8601, 0))
-    with_seconds = F.regexp_replace(matched, r"^(.{16})([Z+-])", "$1:00$2")
-    return with_seconds.try_cast("timestamp")
+    text = as_column(text)
+    # A cast takes neither lower-case letters nor an offset straight after the minutes.
+    respelled = F.regexp_replace(F.upper(text), r"^(.{16})([Z+-])", "$1:00$2")
+    return F.when(text.rlike(_ISO_8601), F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp")))
 
 
 def month_of(day: ColumnOrName) -> Column:

@@ -10,16 +10,18 @@ from cupel.models.tastes import best_unbought, fit_tastes
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import top_k_per_group
 from cupel.operators.sorting import with_file_position, write_sorted
-from cupel.plans.gold import read_facts
+from cupel.plans.gold import of_customers, read_dimension, read_order_facts
 from cupel.storage.scratch import materialize, scratch_folder
 
 # Tastes are learned for this many best sellers, which bounds the model. All other products rank behind them.
 MODELLED_PRODUCTS = 10_000
 
 
-def recommendations(facts: DataFrame, k: int, modelled: int = MODELLED_PRODUCTS) -> DataFrame:
-    """For each buyer, the best ``k`` of the products they have not bought, or all if there are fewer."""
-    purchases = facts.select(F.col("customer_key").alias("customer_id"), "product_id")
+def recommendations(purchases: DataFrame, k: int, modelled: int = MODELLED_PRODUCTS) -> DataFrame:
+    """For each buyer, the best ``k`` of the products they have not bought, or all if there are fewer.
+
+    ``purchases`` holds distinct pairs of ``customer_id`` and ``product_id`` and is read more than once.
+    """
     # Sorting by this negated count puts the best sellers first.
     products = purchases.groupBy("product_id").agg((-F.count("*")).alias("standing"))
     best_sellers = products.orderBy("standing", "product_id").limit(modelled).toArrow()["product_id"]
@@ -27,10 +29,9 @@ def recommendations(facts: DataFrame, k: int, modelled: int = MODELLED_PRODUCTS)
         return purchases.select("customer_id", F.lit(1).alias("position"), "product_id")
 
     numbering = pa.table({"product_id": best_sellers, "item": range(len(best_sellers))})
-    numbers = F.broadcast(facts.sparkSession.createDataFrame(numbering))
+    numbers = F.broadcast(purchases.sparkSession.createDataFrame(numbering))
     baskets = materialize(
         purchases.join(numbers, "product_id", "left")
-        .distinct()
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("bought"))
     )
@@ -47,7 +48,9 @@ def recommendations(facts: DataFrame, k: int, modelled: int = MODELLED_PRODUCTS)
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1), k: int = 10) -> DataFrame:
     """Recommend to each buyer products that they have not ordered, learned from all orders before ``cutoff``."""
-    return recommendations(read_facts(spark, data_dir).where(F.col("order_date") < cutoff), k)
+    orders = read_order_facts(spark, data_dir).where(F.col("order_date") < cutoff)
+    purchases = of_customers(orders.select("customer_key", "product_id").distinct(), read_dimension(spark, data_dir))
+    return recommendations(materialize(purchases.toDF("customer_id", "product_id")), k)
 
 
 def _fill_from_tail(purchases: DataFrame, products: DataFrame, baskets: DataFrame, k: int, modelled: int) -> DataFrame:
@@ -63,7 +66,7 @@ def _fill_from_tail(purchases: DataFrame, products: DataFrame, baskets: DataFram
     short = baskets.withColumn("listed", modelled - F.array_size("items")).where(F.col("listed") < k)
     ranks = F.sequence(F.lit(modelled + 1).cast("bigint"), F.col("bought") + k)
     tried = lookup(short.select("customer_id", "listed", F.explode(ranks).alias("rank")), ranked, "rank")
-    unbought = tried.join(purchases.distinct(), ["customer_id", "product_id"], "left_anti")
+    unbought = tried.join(purchases, ["customer_id", "product_id"], "left_anti")
     return (
         top_k_per_group(unbought, ["customer_id"], [F.col("rank")], k)
         .select("customer_id", (F.col("position") + F.col("listed")).alias("position"), "product_id")

@@ -11,17 +11,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.plans.gold import read_facts
+from cupel.plans.gold import of_customers, read_dimension, read_order_facts
 from cupel.storage.scratch import materialize
 
 
-def repeat_probabilities(facts: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Per customer with a fact before ``cutoff``, the chance of another in the ``horizon`` days from then."""
+def repeat_probabilities(orders: DataFrame, dimension: DataFrame, cutoff: date, horizon: int) -> DataFrame:
+    """Per customer of the dimension with an order before ``cutoff``, the chance of another in the ``horizon`` days from then."""
     rehearsal = cutoff - timedelta(horizon)
-    buying_days = facts.where(F.col("order_date") < cutoff).select("customer_key", "order_date").distinct()
-    customers = materialize(
-        buying_days.groupBy("customer_key").agg(_behaviour(rehearsal).alias("then"), _behaviour(cutoff).alias("now"))
-    )
+    buying_days = orders.where(F.col("order_date") < cutoff).select("customer_key", "order_date").distinct()
+    behaviours = _behaviour(rehearsal).alias("then"), _behaviour(cutoff).alias("now")
+    customers = materialize(of_customers(buying_days.groupBy("customer_key").agg(*behaviours), dimension))
     examples = customers.where(F.col("then.days") > 0).select(
         _features(F.col("then")).alias("features"), (F.col("now.recency") <= horizon).cast("int").alias("label")
     )
@@ -45,7 +44,7 @@ def predict_repeat_buyers(
     spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1), horizon: int = 31
 ) -> DataFrame:
     """Score each past buyer's chance of ordering in the month from ``cutoff``, to find those drifting away."""
-    return repeat_probabilities(read_facts(spark, data_dir), cutoff, horizon)
+    return repeat_probabilities(read_order_facts(spark, data_dir), read_dimension(spark, data_dir), cutoff, horizon)
 
 
 def _behaviour(until: date) -> Column:

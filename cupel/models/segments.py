@@ -9,24 +9,22 @@ from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.amounts import is_finite_positive
-from cupel.plans.gold import read_facts
+from cupel.plans.gold import of_customers, read_dimension, read_order_facts
 from cupel.storage.scratch import materialize
 
 
-def learn_segments(facts: DataFrame, as_of: datetime, segments: int, seed: int = 0) -> DataFrame:
-    """Cluster the customers with a positive revenue by k-means, and number the clusters by rising mean revenue.
+def learn_segments(orders: DataFrame, dimension: DataFrame, as_of: datetime, segments: int, seed: int = 0) -> DataFrame:
+    """Cluster the dimension's customers who have a positive revenue, and number the clusters by rising mean revenue.
 
-    A customer's point is their recency, log order count and log revenue, each standardised.
+    For k-means, a customer's point is their recency, log order count and log revenue, each standardised.
     """
-    profiles = materialize(
-        facts.groupBy(F.col("customer_key").alias("customer_id"))
-        .agg(
-            F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("amount").alias("revenue"),
-        )
-        .where(is_finite_positive("revenue") & F.col("recency_days").isNotNull())
+    buyers = orders.groupBy("customer_key").agg(
+        F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
+        F.count_distinct("order_id").alias("order_count"),
+        F.sum("amount").alias("revenue"),
     )
+    placeable = buyers.where(is_finite_positive("revenue") & F.col("recency_days").isNotNull())
+    profiles = materialize(of_customers(placeable, dimension).withColumnRenamed("customer_key", "customer_id"))
     axes = [F.col("recency_days"), F.log("order_count"), F.log("revenue")]
     means, spreads = profiles.agg(F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).first()
     if not any(spreads):
@@ -45,4 +43,4 @@ def segment_customers(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME, segments: int = 5
 ) -> DataFrame:
     """Sort the buyers into segments, from the lowest-spending (1) to the highest."""
-    return learn_segments(read_facts(spark, data_dir), as_of, segments)
+    return learn_segments(read_order_facts(spark, data_dir), read_dimension(spark, data_dir), as_of, segments)

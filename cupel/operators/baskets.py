@@ -1,5 +1,7 @@
 """Items that occur together in more than one basket."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,8 @@ from cupel.storage.scratch import materialize
 BLOCK_SIZE = 256
 
 
-def repeated_pairs(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """``(item_a, item_b, baskets, lift)`` for the pairs that share at least two baskets, exactly.
-
-    ``rows`` has the columns ``basket`` and ``item``; repeats do not count.
+def repeated_pairs(rows: DataFrame, basket: Sequence[str], item: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``(item_a, item_b, baskets, lift)`` for the pairs of items that share at least two baskets, exactly.
 
     Listing all pairs of every basket would drown in one huge basket, though few of its pairs recur.
     So each item is withheld from its *home*, the largest basket that holds it. A pair that shares two
@@ -21,39 +21,38 @@ def repeated_pairs(rows: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     homes, which one lookup settles. A lone huge basket thus yields no pair, and two yield only those
     that are in the result. What remains of a large basket is joined block by block, across tasks.
     """
-    members = rows.select("basket", "item").distinct()
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    members = materialize(lookup(members, sizes, "basket").select(F.struct("size", "basket").alias("basket"), "item"))
-    items = materialize(members.groupBy("item").agg(F.max("basket").alias("home"), F.count("*").alias("support")))
+    members = materialize(rows.select(*basket, F.col(item).alias("item")).dropna().distinct())
+    sizes = members.groupBy(*basket).agg(F.count("*").alias("size"))
+    shared = materialize(lookup(members, sizes.where(F.col("size") > 1), basket))
 
-    shared = members.where(F.col("basket.size") > 1)
-    away = lookup(shared, items, "item").where(F.col("basket") != F.col("home"))
-    meetings = _meetings(away, block_size).groupBy("item_a", "item_b").agg(F.count("*").alias("meetings"))
+    standing = F.struct("size", *basket)
+    homes = shared.groupBy("item").agg(F.max(standing).alias("home"))
+    items = materialize(homes.join(members.groupBy("item").agg(F.count("*").alias("support")), "item"))
 
+    away = shared.join(items, "item").where(standing != F.col("home"))
+    pairs = _meetings(away, basket, block_size).groupBy("item_a", "item_b").agg(F.count("*").alias("meetings"))
     for side in "ab":
-        meetings = meetings.join(items.toDF(f"item_{side}", f"home_{side}", f"support_{side}"), f"item_{side}")
+        pairs = pairs.join(items.toDF(f"item_{side}", f"home_{side}", f"support_{side}"), f"item_{side}")
     guest = F.when(F.col("home_a") < F.col("home_b"), F.col("item_b")).otherwise(F.col("item_a"))
-    pairs = meetings.withColumns({"basket": F.least("home_a", "home_b"), "item": guest}).join(
-        shared.withColumn("at_home", F.lit(1)), ["basket", "item"], "left"
-    )
+    pairs = pairs.select("*", F.least("home_a", "home_b").alias("home"), guest.alias("item")).select("*", "home.*")
+    pairs = pairs.join(shared.select(*basket, "item", F.lit(1).alias("at_home")), [*basket, "item"], "left")
 
     baskets = F.col("meetings") + F.coalesce("at_home", F.lit(0))
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    lift = baskets.cast("double") * all_baskets / (F.col("support_a").cast("double") * F.col("support_b"))
-    return pairs.where(baskets >= 2).select("item_a", "item_b", baskets.alias("baskets"), lift.alias("lift"))
+    by_chance = F.col("support_a").cast("double") * F.col("support_b") / sizes.agg(F.count("*")).scalar()
+    return pairs.where(baskets >= 2).select("item_a", "item_b", baskets.alias("baskets"), (baskets / by_chance).alias("lift"))
 
 
-def _meetings(members: DataFrame, block_size: int) -> DataFrame:
+def _meetings(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
     """One row per basket and pair of the given members, joined on the basket and a block of either side."""
-    blocks = F.ceil(F.col("basket.size") / block_size)
+    blocks = F.ceil(F.col("size") / block_size)
 
     def side(own: str, other: str) -> DataFrame:
         return members.select(
-            "basket",
+            *basket,
             F.col("item").alias(f"item_{own}"),
             F.pmod(F.xxhash64("item"), blocks).alias(f"block_{own}"),
             F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
         )
 
-    met = side("a", "b").join(side("b", "a"), ["basket", "block_a", "block_b"])
+    met = side("a", "b").join(side("b", "a"), [*basket, "block_a", "block_b"])
     return met.where(F.col("item_a") < F.col("item_b"))

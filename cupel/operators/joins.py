@@ -35,8 +35,12 @@ def find_orphans(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
 
 
 def exclude_known(rows: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
-    """Like ``find_orphans``, for ``rows`` that are already deduplicated, with one shuffle less."""
-    return rows.join(known.select(_listed(on)).distinct(), _listed(on), "left_anti").select(rows.columns)
+    """Like ``find_orphans``, for ``rows`` that are already deduplicated, with one shuffle less.
+
+    It is an outer join because Catalyst may move an anti join below the deduplication, to the hot keys.
+    """
+    marks = known.select(_listed(on)).distinct().withColumn("_is_known", F.lit(True))
+    return rows.join(marks, _listed(on), "left").where(F.col("_is_known").isNull()).select(rows.columns)
 
 
 def _listed(on: Keys) -> list[str]:

@@ -98,7 +98,7 @@ def landed_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     successors = window.compute(window.slice(snapshots), next_id=following("request_id")).select("request_id", "next_id")
 
     # A listing is the later side of its own snapshot's comparison and the earlier side of the next one's.
-    sides = lookup(listings.dropna(subset="user_id"), successors, "request_id").select(
+    sides = lookup(listings.dropna(subset="user_id"), successors, "request_id", "left").select(
         F.posexplode(F.array("next_id", "request_id")).alias("is_later", "request_id"),
         "user_id",
         F.struct("position", F.struct(*USER_PATHS).alias("user")).alias("listing"),

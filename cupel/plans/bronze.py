@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import canonical_json, json_elements, json_entries, parse_document
+from cupel.functions.documents import canonical_json, parse_document
 from cupel.operators.quantiles import lower_median
 from cupel.operators.reuse import spread
 from cupel.operators.sorting import with_file_position, write_sorted
@@ -21,16 +21,20 @@ def typed_paths(text: Column) -> Column:
     """
 
     def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), F.map_entries(json_entries(value)).alias("entries"))
+        return F.struct(path.alias("path"), F.map_entries(value).alias("entries"))
 
     def members(holder: Column, prefix: Column) -> Column:
-        fields = F.map_entries(json_entries(holder, "$.fields"))
+        fields = F.map_entries(F.try_variant_get(holder, "$.fields", "map<string, map<string, variant>>"))
         return F.transform(fields, lambda field: node(F.concat(prefix, field["key"]), field["value"]))
 
+    def elements(holder: Column, path: Column) -> Column:
+        listed = F.try_variant_get(holder, "$.values", "array<map<string, variant>>")
+        return F.transform(listed, lambda value: node(path, value))
+
     def children(parent: Column) -> Column:
         path, kind, content = parent["path"], parent["entries"][0]["key"], parent["entries"][0]["value"]
-        elements = F.transform(json_elements(content, "$.values"), lambda value: node(F.concat(path, F.lit("[]")), value))
-        return F.when(kind == "mapValue", members(content, F.concat(path, F.lit(".")))).when(kind == "arrayValue", elements)
+        of_map, of_array = members(content, F.concat(path, F.lit("."))), elements(content, F.concat(path, F.lit("[]")))
+        return F.when(kind == "mapValue", of_map).when(kind == "arrayValue", of_array)
 
     def described(value: Column) -> Column:
         return F.struct(value["path"].alias("field_path"), value["entries"][0]["key"].alias("value_type"))

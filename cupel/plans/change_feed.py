@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from cupel.functions.text import last_segment
 from cupel.functions.times import rfc3339_timestamp
 from cupel.operators.joins import exclude_known
-from cupel.operators.reuse import cached, with_computed
+from cupel.operators.reuse import cached, spread, with_computed
 from cupel.operators.windows import SlicedWindow, previous
-from cupel.sources.change_messages import field_values, is_decodable
+from cupel.sources.change_messages import both_documents, differing_fields, is_decodable
 from cupel.sources.changes import APPENDED, REFUSALS, cdc_envelope, decode_changes, delivery_outcome, envelope
 from cupel.sources.inputs import read_input
 from cupel.storage.scratch import materialize
@@ -18,7 +18,7 @@ from cupel.tables import CUSTOMER_EVENTS, REFUSED_CHANGES
 
 def append_changes(warehouse: Warehouse, feed: DataFrame, load_id: str | None = None) -> None:
     """Append the customer changes among some deliveries to bronze, and those it must refuse to the quarantine."""
-    with cached(decode_changes(feed)) as decoded:
+    with cached(decode_changes(spread(feed))) as decoded:
         warehouse.append(CUSTOMER_EVENTS, cdc_envelope(decoded).withColumn("loaded_at", F.current_timestamp()), load_id)
         warehouse.append(REFUSED_CHANGES, decoded.where(F.col("outcome") != APPENDED), load_id)
 
@@ -46,7 +46,7 @@ def changed_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     old, new, no_fields = F.col("documents.old"), F.col("documents.new"), F.create_map()
     kinds = F.map_zip_with(F.coalesce(old, no_fields), F.coalesce(new, no_fields), change_kind)
-    fields = _accepted_changes(read_input(spark, data_dir, "change_feed")).select(
+    fields = _accepted_changes(spark, data_dir, differing_fields("message")).select(
         "event_id",
         F.explode(F.map_filter(kinds, lambda _, kind: kind.isNotNull())).alias("field_name", "change_kind"),
         last_segment("subject").alias("document_id"),
@@ -63,9 +63,9 @@ def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def digest(side: str) -> Column:
-        return F.sha2(F.coalesce(F.to_json(f"documents.{side}"), F.lit("absent")), 256).alias(side)
+        return F.sha2(F.coalesce(f"documents.{side}", F.lit("absent")), 256).alias(side)
 
-    changes = _accepted_changes(read_input(spark, data_dir, "change_feed")).select(
+    changes = _accepted_changes(spark, data_dir, both_documents("message")).select(
         last_segment("subject").alias("document_id"),
         rfc3339_timestamp("event_time").alias("event_timestamp"),
         "event_id",
@@ -84,7 +84,7 @@ def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _accepted_changes(feed: DataFrame) -> DataFrame:
-    """The deliveries that bronze takes, with the ``field_values`` of their message as ``documents``."""
-    routed = feed.where(delivery_outcome(decodable=F.lit(True)) == APPENDED)
-    return with_computed(routed, documents=field_values("message")).where(F.col("documents").isNotNull())
+def _accepted_changes(spark: SparkSession, data_dir: str, documents: Column) -> DataFrame:
+    """The deliveries that bronze takes, with their decoded ``documents``, which are null for a bad message."""
+    routed = read_input(spark, data_dir, "change_feed").where(delivery_outcome(decodable=F.lit(True)) == APPENDED)
+    return with_computed(spread(routed), documents=documents).where(F.col("documents").isNotNull())

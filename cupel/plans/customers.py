@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.base import or_fail
-from cupel.functions.documents import canonical_json, json_values, parse_document
+from cupel.functions.documents import canonical_json, parse_document
 from cupel.functions.text import is_blank, is_email, normal_email, to_bool, trim_text
 from cupel.functions.times import iso_timestamp
 from cupel.operators.dedupe import latest_per_key
+from cupel.operators.extract import with_json_values
 from cupel.operators.merge import merge_scd1
 from cupel.operators.quality import Rule, passes, quarantine_rules
 from cupel.operators.reuse import cached, spread, with_computed
@@ -37,10 +38,10 @@ def with_state(events: DataFrame, strict: bool = False) -> DataFrame:
 
     A flag or signup date that cannot be read is null, or fails the job if ``strict``.
     """
-    stated = json_values("data", name=NAME_PATH, email=EMAIL_PATH, active=ACTIVE_PATH, signup=SIGNUP_PATH)
+    paths = {"name": NAME_PATH, "email": EMAIL_PATH, "active": ACTIVE_PATH, "signup": SIGNUP_PATH}
     is_active, signup_date = to_bool("stated.active"), iso_timestamp("stated.signup")
     return with_computed(
-        events.withColumn("stated", stated),
+        with_json_values(events, "data", "stated", **paths),
         name=trim_text("stated.name"),
         email=normal_email("stated.email"),
         is_active=or_fail(is_active, "stated.active", "active flag") if strict else is_active,

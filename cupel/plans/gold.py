@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.operators.joins import keep_referenced
+from cupel.operators.joins import keep_referenced, lookup
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
@@ -43,6 +43,15 @@ def fact_sales(orders: DataFrame, dimension: DataFrame, as_of: datetime) -> Data
     return keep_referenced(order_facts(orders, as_of), dimension, "customer_key")
 
 
+def of_customers(summary: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The rows of a summary of orders that belong to customers in the dimension.
+
+    Summarising first keeps a large customer's orders out of the join. It is an inner join because
+    Catalyst may move a semi join back below the aggregation.
+    """
+    return lookup(summary, dimension.select("customer_key").distinct(), "customer_key")
+
+
 def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension, derived from the silver customers of ``data_dir`` without storing it."""
     return dim_customers(read_table(spark, data_dir, CUSTOMERS), DEFAULT_RUN_TIME)

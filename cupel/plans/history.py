@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME, month_starts
-from cupel.functions.documents import is_empty_object, json_values
+from cupel.functions.documents import is_empty_object
 from cupel.functions.text import is_email, normal_email, to_bool, trim_text
 from cupel.operators.asof import asof_join
 from cupel.operators.components import connected_components
+from cupel.operators.extract import with_json_values
 from cupel.operators.joins import lookup
 from cupel.operators.reuse import spread, with_computed
 from cupel.operators.windows import SlicedWindow, following, previous, running_sum
@@ -42,7 +43,7 @@ def lookup_customer_history(
     stored = read_table(spark, data_dir, CUSTOMERS).where(F.col("customer_id").isin(*customer_ids))
     events = read_table(spark, data_dir, CUSTOMER_EVENTS).where(F.col("document_id").isin(*customer_ids))
     silver = stored.select("customer_id", F.lit("silver"), "ingestion_timestamp", "email", "is_active")
-    bronze = events.withColumn("stated", json_values("data", email=EMAIL_PATH, active=ACTIVE_PATH)).select(
+    bronze = with_json_values(events, "data", "stated", email=EMAIL_PATH, active=ACTIVE_PATH).select(
         "document_id", F.lit("bronze"), "event_timestamp", "stated.email", to_bool("stated.active")
     )
     return silver.union(bronze).toDF("customer_id", "layer", "version_at", "email", "is_active")
@@ -91,7 +92,7 @@ def orders_with_customer_at_order_time(spark: SparkSession, data_dir: str) -> Da
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are linked, directly or through others, by an email or phone they ever used."""
     events = spread(read_table(spark, data_dir, CUSTOMER_EVENTS))
-    stated = events.withColumn("stated", json_values("data", email=EMAIL_PATH, phone=PHONE_PATH))
+    stated = with_json_values(events, "data", "stated", email=EMAIL_PATH, phone=PHONE_PATH)
     contacts = with_computed(stated, email=normal_email("stated.email"), phone=trim_text("stated.phone"))
     usable = F.array(F.when(is_email("email"), F.col("email")), F.nullif("phone", F.lit("")))
     identifiers = materialize(

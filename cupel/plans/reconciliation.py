@@ -79,23 +79,26 @@ def orphan_order_causes(spark: SparkSession, data_dir: str, as_of: datetime = DE
 
 def conflicting_order_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose versions or id spellings disagree within bronze, or whose bronze versions differ from silver."""
-    version = F.struct(*DETAILS).alias("version")
-    bronze = clean_orders(read_table(spark, data_dir, ORDERS_RAW))
-    # Each line is counted once as a version and once as a spelling, so one grouping deduplicates both.
-    aspects = bronze.select("order_id", F.stack(F.lit(2), version, F.lit(None), F.lit(None), "id").alias("version", "id"))
-    stored = read_table(spark, data_dir, ORDERS).select("order_id", version, F.lit(True).alias("is_stored"))
+    raw = read_table(spark, data_dir, ORDERS_RAW).where(is_positive("amount"))
+    stored = read_table(spark, data_dir, ORDERS).select("order_id", *DETAILS, F.lit(True).alias("is_stored"))
+    # One grouping deduplicates versions and spellings: each spelling is a row without details. To spare
+    # nearly all of those rows, the usual spelling, the id in lower case, is a flag on the version instead.
+    is_usual = F.col("id") == F.lower("order_id")
+    lines = clean_orders(raw).select("order_id", *DETAILS, is_usual.alias("is_usual"))
+    spellings = raw.select(normal_id("id").alias("order_id"), "id").where(~is_usual)
     distinct = (
-        aspects.unionByName(stored, allowMissingColumns=True)
-        .groupBy("order_id", "version", "id")
-        .agg(F.bool_or(F.col("is_stored").isNull()).alias("in_bronze"), F.count("is_stored").alias("stored"))
+        lines.unionByName(spellings, allowMissingColumns=True)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("order_id", *DETAILS, "id")
+        .agg(F.bool_or("is_usual").alias("is_usual"), F.count("is_stored").alias("stored"))
     )
 
-    is_bronze_version = F.col("in_bronze") & F.col("version").isNotNull()
+    is_bronze_version = F.col("is_usual").isNotNull()
     unstored_versions = F.count_if(is_bronze_version & (F.col("stored") == 0))
-    amount = F.when(F.col("in_bronze"), F.col("version.amount"))
+    amount = F.when(is_bronze_version, F.col("amount"))
     orders = distinct.groupBy("order_id").agg(
         F.count_if(is_bronze_version).alias("bronze_versions"),
-        F.count("id").alias("id_spellings"),
+        (F.count("id") + F.bool_or("is_usual").cast("int")).alias("id_spellings"),
         F.sum("stored").alias("stored_rows"),
         F.when(F.sum("stored") > 0, unstored_versions).otherwise(0).alias("ignored_versions"),
         F.min(amount).alias("min_amount"),

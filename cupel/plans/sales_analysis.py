@@ -104,9 +104,7 @@ def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pairs that share at least two checkouts, and how much more often they do than by chance."""
-    checkout = F.struct("customer_key", "order_timestamp")
-    dated = read_facts(spark, data_dir).dropna(subset="order_timestamp")
-    pairs = repeated_pairs(dated.select(checkout.alias("basket"), F.col("product_id").alias("item")))
+    pairs = repeated_pairs(read_facts(spark, data_dir), ["order_timestamp", "customer_key"], "product_id")
     return pairs.toDF("product_a", "product_b", "checkout_count", "lift")
 
 

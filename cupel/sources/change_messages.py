@@ -59,17 +59,32 @@ def is_decodable(message: ColumnOrName) -> Column:
     return _decoded(message, lambda change: True, pa.bool_()).isNotNull()
 
 
-def field_values(message: ColumnOrName) -> Column:
-    """A struct of the ``old`` and ``new`` document, each a map from field name to canonical JSON.
+def both_documents(message: ColumnOrName) -> Column:
+    """A struct of the ``old`` and ``new`` document as canonical JSON, each null if absent; null if undecodable."""
 
-    An absent document is null, and so is the whole struct if the message is undecodable.
+    def both(change: Any) -> dict:
+        return {side: _document_json(getattr(change, side)) for side in ("old", "new") if change.HasField(side)}
+
+    return _decoded(message, both, pa.struct({"old": pa.string(), "new": pa.string()}))
+
+
+def differing_fields(message: ColumnOrName) -> Column:
+    """Like ``both_documents``, but each side is a map from field name to canonical JSON.
+
+    Fields that are encoded alike on both sides are left out, which spares most of the work.
     """
 
-    def both(change: Any) -> dict:
-        return {side: _fields(getattr(change, side)) for side in ("old", "new") if change.HasField(side)}
+    def differing(change: Any) -> dict:
+        sides = {side: _fields(getattr(change, side)) for side in ("old", "new")}
+        alike = {name for name, value in sides["old"].items() if sides["new"].get(name) == value}
+        return {
+            side: [(name, _value_json(value)) for name, value in fields.items() if name not in alike]
+            for side, fields in sides.items()
+            if change.HasField(side)
+        }
 
     fields = pa.map_(pa.string(), pa.string())
-    return _decoded(message, both, pa.struct({"old": fields, "new": fields}))
+    return _decoded(message, differing, pa.struct({"old": fields, "new": fields}))
 
 
 def _decoded(message: ColumnOrName, extract: Callable[[Any], Any], result: pa.DataType) -> Column:
@@ -113,12 +128,13 @@ def _change_class() -> type:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName("Change"))
 
 
-def _fields(holder: Any) -> list[tuple[str, str]]:
-    return sorted({entry.key: _value_json(entry.value) for entry in holder.fields}.items())
+def _fields(holder: Any) -> dict[str, Any]:
+    return {entry.key: entry.value for entry in holder.fields[:]}
 
 
 def _document_json(holder: Any) -> str:
-    members = ",".join(f"{encode_basestring(key)}:{value}" for key, value in _fields(holder))
+    fields = _fields(holder)
+    members = ",".join([f"{encode_basestring(name)}:{_value_json(fields[name])}" for name in sorted(fields)])
     return f'{{"fields":{{{members}}}}}' if members else "{}"
 
 

@@ -22,6 +22,9 @@ _QUOTED_TEXT = r'"(?:[^"]++|"")++"'
 _BARE_TEXT = r'[^",]++(?:"[^",]*+"[^",]*+)*+'
 _FIELD_PATTERNS = {StringType(): f"(?:{_BARE_TEXT}|{_QUOTED_TEXT})", DoubleType(): f'(?:{_NUMBER}|"{_NUMBER}")'}
 
+# A quote is escaped by doubling it, and no other character is special.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Has the CSV reader drop each file's header and hand over the other lines unparsed. The separator cannot occur.
 _WHOLE_LINES = {"header": "true", "quote": "", "sep": "\uffff\ufffe", "recursiveFileLookup": "true"}
 
@@ -44,8 +47,9 @@ class CsvLayout(NamedTuple):
 
     def parse(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The fields of accepted lines, which are in the column ``line``, after the columns to ``keep``."""
-        record = F.from_csv("line", self.schema.simpleString(), {"escape": '"', "charToEscapeQuoteEscaping": '"'})
-        return lines.select(*keep, F.inline(F.array(record)))
+        # The parser drops a byte order mark that starts its input, so an empty field goes first.
+        record = F.from_csv(F.concat(F.lit(","), "line"), f"_first string, {self.schema.toNullable().toDDL()}", _QUOTING)
+        return lines.select(*keep, F.inline(F.array(record))).drop("_first")
 
 
 def check_uploads(uploads: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.storage.folders import Folder, OwnFolder
 
+# A scan cannot share a Parquet row group between tasks, so intermediate files keep theirs short.
+SPLITTABLE = {"parquet.block.row.count.limit": "50000"}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -36,5 +39,5 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, and later plans get true sizes and can read single columns.
     """
     path = str(scratch_folder(df.sparkSession) / "rows")
-    df.write.parquet(path)
+    df.write.options(**SPLITTABLE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -15,6 +15,7 @@ from cupel.clock import DEFAULT_RUN_TIME, run_clock
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, find_orphans, keep_referenced
 from cupel.operators.quality import passes
+from cupel.operators.reuse import spread
 from cupel.operators.sessions import sessions
 from cupel.plans.common import read_table
 from cupel.plans.customers import STATE, clean_customers, customer_rules, log_invalid_customers
@@ -32,7 +33,7 @@ def start_customer_merge(
     """
 
     def upsert(batch: DataFrame, _: str) -> None:
-        valid = clean_customers(batch).where(passes(customer_rules(run_clock(as_of))))
+        valid = clean_customers(spread(batch)).where(passes(customer_rules(run_clock(as_of))))
         versions = warehouse.read(CUSTOMERS).unionByName(valid)
         warehouse.replace(CUSTOMERS, latest_per_key(versions, ["customer_id"], ["ingestion_timestamp", *STATE]))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.storage.folders import Folder, write_then_publish
+from cupel.storage.scratch import SPLITTABLE
 from cupel.storage.warehouse import Warehouse
 
 # Into how many micro-batches a stored table is cut for a replay.
@@ -75,7 +76,7 @@ def _stage(rows: DataFrame, home: Folder, batches: int) -> DataFrame:
         shares = [period / batches for period in range(1, batches + 1)]
         ends = rows.agg(F.percentile_approx(instant, shares, 100 * batches)).first()[0] or []
         period = sum(((instant > end).cast("int") for end in ends[:-1]), F.lit(0))
-        writer = rows.withColumn("period", F.lpad(period.cast("string"), len(str(batches)), "0")).write.partitionBy("period")
-        write_then_publish(writer.parquet, home, home / "pending")
+        writer = rows.withColumn("period", F.lpad(period.cast("string"), len(str(batches)), "0")).write
+        write_then_publish(writer.options(**SPLITTABLE).partitionBy("period").parquet, home, home / "pending")
     reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     return reader.parquet(str((home / "arrived").create()))

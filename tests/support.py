@@ -13,6 +13,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import Phase
+from hypothesis import settings as hypothesis_settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +26,15 @@ from cupel.tables import Table
 RUN_TIME = datetime(2026, 7, 1)
 ABSENT = object()
 
+# Each example is a Spark job over many values, so a few are enough and shrinking would take minutes.
+few_examples = hypothesis_settings(max_examples=10, deadline=None, derandomize=True, phases=[Phase.generate])
+
+# The characters with the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def at(text: str) -> datetime:
     """An instant in 2026, from ``MM-DD`` with an optional time of day."""

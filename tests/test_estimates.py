@@ -5,13 +5,12 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from cupel.functions.text import WHITE_SPACE
 from cupel.plans import estimates, gold_sql
 from cupel.plans.common_sql import WITH_TABLES
 from cupel.plans.dashboard import preview_sales
 from cupel.plans.quarantine import sample_rejects_for_review
 from tests.odd_rows import odd_tables
-from tests.support import line, rows, run_sql, write_inputs
+from tests.support import WHITE_SPACE, line, rows, run_sql, write_inputs
 
 
 @pytest.fixture(scope="module", params=["given", "odd", "empty"])

@@ -4,7 +4,7 @@ import re
 from datetime import date, datetime, timezone
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -12,11 +12,12 @@ from cupel.clock import month_starts, run_clock
 from cupel.functions import documents
 from cupel.functions.amounts import is_finite_positive, is_positive
 from cupel.functions.base import let
-from cupel.functions.documents import canonical_json, is_empty_object, json_values, parse_document
+from cupel.functions.documents import canonical_json, is_empty_object, parse_document
 from cupel.functions.masking import mask_email, redact_emails
-from cupel.functions.text import WHITE_SPACE, is_blank, is_email, last_segment, normal_email, normal_id, to_bool, trim_text
+from cupel.functions.text import is_blank, is_email, last_segment, normal_email, normal_id, to_bool, trim_text
 from cupel.functions.times import iso_timestamp, month_of, parse_timestamp, rfc3339_timestamp
-from tests.support import evaluate, frame
+from cupel.operators.extract import with_json_values
+from tests.support import WHITE_SPACE, evaluate, few_examples, frame
 
 EMAIL_PATH = "$.fields.email.stringValue"
 
@@ -30,7 +31,6 @@ json_data = st.recursive(
 customer_data = json_data | st.builds(
     lambda email, other: {"fields": {"email": {"stringValue": email}, "notes": other}}, awkward_text | json_data, json_data
 )
-few_runs = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
 def many(strategy):
@@ -70,7 +70,7 @@ def redact(text):
     return let(parse_document(text), lambda document: redact_emails(document, EMAIL_PATH))
 
 
-@few_runs
+@few_examples
 @given(texts=many(st.text(alphabet=WHITE_SPACE + "a!~é\x1f\u200b\ufeff", max_size=5)))
 def test_trimming_removes_exactly_unicode_white_space(spark, texts):
     assert evaluate(spark, trim_text, texts) == [text.strip(WHITE_SPACE) for text in texts]
@@ -134,7 +134,7 @@ def test_a_delete_is_the_empty_object(spark):
     check(spark, is_empty_object, {"{}": True, " {\n} ": True, '{"fields":{}}': False, "{}x": False, None: False})
 
 
-@few_runs
+@few_examples
 @given(data=many(json_data))
 def test_canonical_json_ignores_spacing_key_order_and_escapes(spark, data):
     assert evaluate(spark, canonical, [json.dumps(value, indent=1) for value in data]) == list(map(compact, data))
@@ -177,7 +177,8 @@ def test_reading_several_paths_agrees_with_the_strict_parser(spark):
         '[{"b":"2"}]': (None, None),
         None: (None, None),
     }
-    check(spark, lambda text: json_values(text, x="$.a.x", b="$.b"), cases)
+    texts = frame(spark, "text string", [(text,) for text in cases]).repartition(1)
+    assert dict(with_json_values(texts, "text", "found", x="$.a.x", b="$.b").collect()) == cases
 
 
 def test_row_to_json_keeps_nulls_and_nan(spark):
@@ -190,7 +191,7 @@ def test_mask_keeps_only_the_domain(spark):
     check(spark, mask_email, cases)
 
 
-@few_runs
+@few_examples
 @given(data=many(customer_data))
 def test_redaction_matches_a_plain_walk_and_is_idempotent(spark, data):
     once = evaluate(spark, redact, [json.dumps(value) for value in data])

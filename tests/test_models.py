@@ -108,8 +108,8 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, facts):
 def test_every_buyer_gets_a_full_list_however_few_products_are_modelled(spark, modelled):
     catalogue = [f"P{number}" for number in range(9)]
     owned = {f"first {count}": catalogue[:count] for count in range(1, 10)} | {"niche": catalogue[-1:]}
-    facts = frame(spark, "customer_key string, product_id string", [(k, p) for k, own in owned.items() for p in own])
-    result = rows(recommendations(facts, 3, modelled))
+    bought = frame(spark, "customer_id string, product_id string", [(k, p) for k, own in owned.items() for p in own])
+    result = rows(recommendations(bought, 3, modelled))
     for key, own in owned.items():
         listed = {position: product for buyer, position, product in result if buyer == key}
         assert list(listed) == [1, 2, 3][: 9 - len(own)]

@@ -136,7 +136,7 @@ def test_repeated_pairs_equal_a_count_of_all_pairs(spark, block_size):
     expected = [(a, b, n, n * len(baskets) / (support[a] * support[b])) for (a, b), n in pairs.items() if n > 1]
 
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    assert_same_rows(repeated_pairs(frame(spark, "basket int, item int", members * 2), block_size), expected)
+    assert_same_rows(repeated_pairs(frame(spark, "b int, i int", members * 2), ["b"], "i", block_size), expected)
 
 
 def test_top_k_numbers_fewer_rows_than_asked_for(spark):

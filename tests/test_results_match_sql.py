@@ -1,33 +1,35 @@
+"""Every job that has a SQL statement returns what the statement does, on three sets of tables."""
+
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.odd_rows import odd_tables
 from tests.statements import STATEMENTS
-from tests.support import assert_matches_sql, settings, write_inputs
-
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+from tests.support import assert_matches_sql, write_inputs
 
 
-@every_job
-def test_on_the_given_tables(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, STATEMENTS[job])
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def comparisons(request, spark, small_dir, tmp_path_factory):
+    """The comparison of each selected job, under way. On so few rows, one job alone leaves most cores idle."""
+    session, data_dir = spark.newSession(), small_dir
+    if request.param != "given":
+        data_dir = write_inputs(tmp_path_factory.mktemp("inputs"), **(odd_tables(1) if request.param == "odd" else {}))
+    if request.param == "odd":
+        # The joins that large tables get, in a session that starts in another time zone.
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
 
+    def compare(job):
+        assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
 
-@every_job
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, job):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(job(spark, odd_dir), odd_dir, STATEMENTS[job])
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    jobs = [params["job"] for params in selected if params["comparisons"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield {job: pool.submit(compare, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_result_matches_sql(comparisons, job):
+    comparisons[job].result()
