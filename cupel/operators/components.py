@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import lookup
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import materialize, scratch_folder
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,9 +17,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("root")
     )
-    edges = materialize(edges.distinct())
+    folder = scratch_folder(links.sparkSession)
+    edges = materialize(edges.distinct(), folder)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        spent, folder = folder, scratch_folder(links.sparkSession)
+        edges = materialize(_small_star(materialize(_large_star(edges), spent)), folder)
+        spent.delete()
     return edges
 
 

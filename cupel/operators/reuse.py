@@ -14,9 +14,9 @@ def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
     it, which would parse one document several times. Nothing is pushed through a generator, so the
     columns come out of a one-row ``inline``. Filters on the other columns still reach the scan.
     """
-    kept = [name for name in df.columns if name not in columns]
-    computed = F.struct(*(value.alias(name) for name, value in columns.items())).alias("_computed")
-    return df.select(*kept, computed).selectExpr("* EXCEPT (_computed)", "inline(array(_computed))")
+    computed = df.withColumn("_computed", F.struct(*(value.alias(name) for name, value in columns.items())))
+    replaced = ", ".join(f"`{name}`" for name in ["_computed", *df.columns] if name in {"_computed", *columns})
+    return computed.selectExpr(f"* EXCEPT ({replaced})", "inline(array(_computed))")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
@@ -27,6 +26,9 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session. Jobs call this themselves."""
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    # A hot partition is worth splitting as soon as it outgrows the size that partitions should have.
+    target_size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", target_size)
     # By default, listing a partitioned table takes one task per folder, however few cores there are.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     return spark

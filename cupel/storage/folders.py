@@ -11,21 +11,25 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._make_path(str(path))
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._path = self._fs.makeQualified(given)
-        self._uri = self._path.toString()
+        self._uri = self._fs.makeQualified(given).toString()
 
     def __str__(self) -> str:
         return self._uri
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self}/{name}")
+        return _Child(self, name)
 
     @property
     def name(self) -> str:
         return self._uri.rpartition("/")[2]
 
+    @property
+    def _path(self) -> object:
+        return self._make_path(self._uri)
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -50,15 +54,23 @@ class Folder:
             raise OSError(f"Cannot rename {self} to {target}")
 
 
-class OwnFolder(Folder):
+class _Child(Folder):
+    """A folder inside another one, on the file system that was already looked up for it."""
+
+    def __init__(self, parent: Folder, name: str):
+        self.spark, self._make_path, self._fs = parent.spark, parent._make_path, parent._fs
+        self._uri = f"{parent}/{name}"
+
+
+class OwnFolder(_Child):
     """A new folder with a unique name. Only these can be deleted, so a run removes nothing but its own files."""
 
     def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+        super().__init__(parent, f"{prefix}{uuid.uuid4().hex}")
 
     def move_to(self, target: Folder) -> None:
         super().move_to(target)
-        self._path, self._uri = target._path, target._uri
+        self._uri = str(target)
 
     def delete(self) -> None:
         self._fs.delete(self._path, True)

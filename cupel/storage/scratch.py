@@ -33,11 +33,11 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and read it back from scratch storage.
+def materialize(df: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute ``df`` once and read it back from a scratch ``folder``, by default a new one.
 
     This cuts the lineage, and later plans get true sizes and can read single columns.
     """
-    path = str(scratch_folder(df.sparkSession) / "rows")
+    path = str(OwnFolder(folder or scratch_folder(df.sparkSession), "rows-"))
     df.write.options(**SPLITTABLE).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

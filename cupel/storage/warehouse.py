@@ -9,11 +9,10 @@ This needs one writer per table and a file system with atomic renames.
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from cupel.operators.access import TAG_KEY, column_tags
+from cupel.operators.access import TAG_KEY, column_tags, tag_columns
 from cupel.operators.sorting import sort_evenly
 from cupel.session import configure
 from cupel.storage.folders import Folder, OwnFolder, write_then_publish
@@ -148,7 +147,9 @@ class Warehouse:
 
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table)).options(**_read_options(table))
-        return reader.parquet(*map(str, folders)).select(table.columns)
+        rows = reader.parquet(*map(str, folders))
+        # A scan puts the partition column last.
+        return rows.select(table.columns) if table.partition_by else rows
 
     def _schema(self, table: Table) -> StructType:
         """The declared schema plus the column tags that are stored in the files."""
@@ -165,13 +166,13 @@ class Warehouse:
         )
 
     def _register(self, table: Table) -> None:
-        """Point the catalog at the current version. The entry is external: dropping it deletes no file."""
+        """Point the catalog at the current version, as an external table."""
         name, schema, location = self.catalog_name(table), self._schema(table), self._current(table)
         if self._registered.get(table) == schema and not table.partition_by:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(location)}")
             return
         self._create_layer(table.layer)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._unregister(name)
         # DDL cannot state column tags. A tagged table has its partitions found by listing instead.
         if table.partition_by and not column_tags(schema):
             self.spark.sql(
@@ -185,6 +186,13 @@ class Warehouse:
             self.spark.catalog.createTable(name, str(location), "parquet", schema, table.description, **options)
         self._registered[table] = schema
 
+    def _unregister(self, name: str) -> None:
+        """Drop a catalog entry, unless it is a managed table, whose files would go with it."""
+        if self.spark.catalog.tableExists(name):
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is taken by something else; choose another catalog_prefix")
+            self.spark.sql(f"DROP TABLE {name}")
+
 
 def _quoted(value: object) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", str(value)) + "'"
@@ -206,15 +214,16 @@ def _described(table: Table, source: StructType) -> StructType:
 
 
 def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    """Select the table's columns, with their comments and inherited tags, and guard the required ones."""
+    """Select the table's columns, with their declared and inherited tags, and guard the required ones."""
 
-    def column(field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
+    def column(field: StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
         if not field.nullable and rows.schema[field.name].nullable:
-            value = F.coalesce(value, F.raise_error(f"{table}.{field.name} is required but a row has no value"))
-        return value.alias(field.name, metadata=field.metadata)
+            value = f"coalesce({value}, raise_error('{table}.{field.name} is required but a row has no value'))"
+        return f"{value} AS `{field.name}`"
 
-    return rows.select([column(field) for field in _described(table, rows.schema)])
+    conformed = rows.selectExpr([column(field) for field in table.fields])
+    return tag_columns(conformed, column_tags(_described(table, rows.schema)))
 
 
 def _laid_out(rows: DataFrame, table: Table) -> DataFrame:

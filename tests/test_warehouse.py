@@ -140,6 +140,14 @@ def test_a_run_deletes_only_versions_that_it_wrote(spark, warehouse, root, notes
     assert [values(spark.read.parquet(folder), "key") for folder in later.superseded(NOTES)] == [["earlier run"], ["c"]]
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, root):
+    spark.sql("CREATE DATABASE taken_silver")
+    spark.range(1).write.saveAsTable("taken_silver.notes")
+    with pytest.raises(ValueError, match="catalog_prefix"):
+        Warehouse(spark, root, catalog_prefix="taken_").declare(NOTES)
+    assert values(spark.table("taken_silver.notes"), "id") == [0]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = str(shared_folder(spark)).removeprefix("file:")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
