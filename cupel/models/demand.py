@@ -48,7 +48,7 @@ def project_totals(history: np.ndarray, horizon: int) -> np.ndarray:
 
 
 def forecast_demand(facts: DataFrame, start: date, horizon: int) -> DataFrame:
-    """The expected number of facts per product on each of ``horizon`` days from ``start``, learned from earlier days."""
+    """The expected facts per product on each of ``horizon`` days from ``start``, learned from the days before."""
     age = F.datediff(F.lit(start), "order_date").alias("age")
     daily = materialize(facts.where(F.col("order_date") < start).groupBy("product_id", age).count())
 

@@ -16,7 +16,7 @@ from cupel.storage.scratch import materialize
 
 
 def repeat_probabilities(orders: DataFrame, dimension: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Per customer of the dimension with an order before ``cutoff``, the chance of another in the ``horizon`` days from then."""
+    """For the dimension's customers who ordered before ``cutoff``, the chance of an order in ``horizon`` days."""
     rehearsal = cutoff - timedelta(horizon)
     buying_days = orders.where(F.col("order_date") < cutoff).select("customer_key", "order_date").distinct()
     behaviours = _behaviour(rehearsal).alias("then"), _behaviour(cutoff).alias("now")

@@ -39,7 +39,8 @@ def repeated_pairs(rows: DataFrame, basket: Sequence[str], item: str, block_size
 
     baskets = F.col("meetings") + F.coalesce("at_home", F.lit(0))
     by_chance = F.col("support_a").cast("double") * F.col("support_b") / sizes.agg(F.count("*")).scalar()
-    return pairs.where(baskets >= 2).select("item_a", "item_b", baskets.alias("baskets"), (baskets / by_chance).alias("lift"))
+    counted = pairs.select("item_a", "item_b", baskets.alias("baskets"), (baskets / by_chance).alias("lift"))
+    return counted.where(F.col("baskets") >= 2)
 
 
 def _meetings(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:

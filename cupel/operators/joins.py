@@ -1,47 +1,89 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-None of them asks for a broadcast: Spark broadcasts a side when its measured size allows it, and
-otherwise shuffles and splits the partitions of hot keys. It can split only when both sides come
-straight from a shuffle, which the output of an aggregation on the join key does not.
+None of them asks for a broadcast: Spark broadcasts a side when its size allows it. Beyond that size,
+``lookup`` relies on Spark to split oversized partitions, and ``salted_join`` spreads hot keys itself.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.frequent import frequent_values
 from cupel.operators.reuse import with_computed
+from cupel.session import shuffle_partitions
 
 Keys = str | Sequence[str]
 
+# A key with less than this share of the rows is never salted, which bounds the list of hot keys.
+LEAST_HOT_SHARE = 0.001
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
 
-    Recomputing the key hides how ``table`` is partitioned, so it gets the shuffle that splitting needs.
+    Spark splits a partition only if both sides come straight from a shuffle, which an aggregation on the
+    join key does not. Recomputing the key hides how ``table`` is partitioned, so it gets that shuffle.
     """
     keys = _listed(on)
     return rows.join(with_computed(table, **{key: F.col(key) for key in keys}), keys, how)
 
 
+def salted_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+    """``lookup`` for ``rows`` that may hold many exact copies. ``how`` is inner or one of the left joins.
+
+    Spark judges partitions by their compressed size, and copies compress to almost nothing. So unless
+    ``table`` will be broadcast, the keys of ``rows`` are scanned first. The rows of a hot key then stay
+    apart by the partition that they came from, and ``table`` offers its row to each of those parts.
+    """
+    keys, partitions = _listed(on), shuffle_partitions(rows.sparkSession)
+    if _fits_broadcast(table):
+        return lookup(rows, table, keys, how)
+    # The cast gives equal keys the same hash even if the two sides differ in type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot = frequent_values(rows, key_hash, max(0.5 / partitions, LEAST_HOT_SHARE)).collect()
+    if not hot:
+        return lookup(rows, table, keys, how)
+
+    parts = max(math.ceil(4 * partitions * key.rows / key.total_rows) for key in hot)
+    salts = F.when(key_hash.isin([key.value for key in hot]), parts).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+    offered = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, offered, [*keys, "_salt"], how).drop("_salt")
+
+
 def keep_referenced(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
     """The rows of ``child`` whose key is in ``parent``. Repeated parents never multiply them."""
-    return lookup(child, parent.select(_listed(on)).distinct(), on, "left_semi").select(child.columns)
+    return salted_join(child, distinct_keys(parent, on), on, "left_semi").select(child.columns)
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
     """The rows of ``child`` whose key is null or not in ``parent``."""
-    return lookup(child, parent.select(_listed(on)).distinct(), on, "left_anti").select(child.columns)
+    return salted_join(child, distinct_keys(parent, on), on, "left_anti").select(child.columns)
 
 
 def exclude_known(rows: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
-    """Like ``find_orphans``, for ``rows`` that are already deduplicated, with one shuffle less.
+    """Like ``find_orphans``, but cheaper, for ``rows`` that are already deduplicated by key.
 
     It is an outer join because Catalyst may move an anti join below the deduplication, to the hot keys.
+    A small batch first picks its own keys out of a large ``known``, which is then scanned but not shuffled.
     """
-    marks = known.select(_listed(on)).distinct().withColumn("_is_known", F.lit(True))
+    if not _fits_broadcast(distinct_keys(known, on)) and _fits_broadcast(rows):
+        known = known.join(distinct_keys(rows, on), _listed(on), "left_semi")
+    marks = distinct_keys(known, on).withColumn("_is_known", F.lit(True))
     return rows.join(marks, _listed(on), "left").where(F.col("_is_known").isNull()).select(rows.columns)
 
 
+def distinct_keys(df: DataFrame, on: Keys) -> DataFrame:
+    """Each key of ``df`` once."""
+    return df.select(_listed(on)).distinct()
+
+
+def _fits_broadcast(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def _listed(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)

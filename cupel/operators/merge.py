@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.operators.joins import exclude_known, lookup
+from cupel.operators.joins import exclude_known, salted_join
 
 
 def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -13,11 +13,11 @@ def merge_scd1(target: DataFrame, source: DataFrame, keys: Sequence[str], versio
 
     A new key is inserted. A target row is overwritten whole, nulls included, if the source row is
     strictly greater in the ``version`` columns. Nothing is deleted, and repeated target keys stay
-    repeated. Unlike a full outer join, the two joins used here can be broadcast or split.
+    repeated. Unlike a full outer join, the two joins used here can be broadcast or salted.
     """
     values = [name for name in target.columns if name not in keys]
     changes = source.select(*keys, F.struct(*values).alias("_change"))
     is_newer = F.struct(*(F.col("_change")[name].alias(name) for name in version)) > F.struct(*version)
     row = F.when(F.col("_change").isNotNull() & is_newer, F.col("_change")).otherwise(F.struct(*values))
-    updated = lookup(target, changes, keys, "left").select(*keys, row.alias("_row")).select(*keys, "_row.*")
+    updated = salted_join(target, changes, keys, "left").select(*keys, row.alias("_row")).select(*keys, "_row.*")
     return updated.unionByName(exclude_known(source.select(target.columns), target, keys)).select(target.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.documents import row_to_json
-from cupel.operators.joins import exclude_known, find_orphans
+from cupel.operators.joins import distinct_keys, exclude_known, find_orphans, lookup
 
 
 class Rule(NamedTuple):
@@ -54,7 +54,8 @@ def quarantine_orphans(
     The payload holds all columns but the key.
     """
     orphans = find_orphans(child, parent, on).withColumnRenamed(key, "record_key")
-    unlogged = find_orphans(orphans, _of_entity(log, entity), "record_key").distinct()
+    logged = distinct_keys(_of_entity(log, entity), "record_key")
+    unlogged = lookup(orphans.distinct(), logged, "record_key", "left_anti")
     payload = row_to_json([name for name in child.columns if name != key])
     added = {"table_name": F.lit(entity), "error_reason": F.lit(reason), "rejected_payload": payload, "rejected_at": at}
     return unlogged.withColumns(added).select(log.columns)

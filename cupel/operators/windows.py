@@ -56,7 +56,9 @@ def running_max(value: ColumnOrName) -> Measure:
 def total(value: ColumnOrName) -> Measure:
     """The sum over all rows of the key."""
     whole = _over(F.sum, Window.unboundedFollowing)
-    return Measure(as_column(value), whole, lambda values, _: F.sum(values), whole, lambda own, key: F.coalesce(key, own))
+    return Measure(
+        as_column(value), whole, lambda values, _: F.sum(values), whole, lambda own, of_key: F.coalesce(of_key, own)
+    )
 
 
 class SlicedWindow:

@@ -95,7 +95,8 @@ def landed_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = materialize(listed_users(successful_responses(read_input(spark, data_dir, "api_responses"))))
     snapshots = listings.where(F.coalesce("position", F.lit(1)) == 1).select("url", "fetched_at", "request_id")
     window = SlicedWindow(["url"], ["fetched_at", "request_id"])
-    successors = window.compute(window.slice(snapshots), next_id=following("request_id")).select("request_id", "next_id")
+    chained = window.compute(window.slice(snapshots), next_id=following("request_id"))
+    successors = chained.select("request_id", "next_id")
 
     # A listing is the later side of its own snapshot's comparison and the earlier side of the next one's.
     sides = lookup(listings.dropna(subset="user_id"), successors, "request_id", "left").select(

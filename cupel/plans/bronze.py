@@ -45,7 +45,8 @@ def typed_paths(text: Column) -> Column:
     def descend(walk: Column, _: Column) -> Column:
         deeper = typed(F.flatten(F.array_compact(F.transform(walk["level"], children))))
         found = F.concat(walk["found"], F.transform(walk["level"], described))
-        return F.when(F.array_size(walk["level"]) > 0, F.struct(deeper.alias("level"), found.alias("found"))).otherwise(walk)
+        onward = F.struct(deeper.alias("level"), found.alias("found"))
+        return F.when(F.array_size(walk["level"]) > 0, onward).otherwise(walk)
 
     nothing = F.array().cast("array<struct<field_path: string, value_type: string>>")
     start = F.struct(typed(members(parse_document(text), F.lit(""))).alias("level"), nothing.alias("found"))

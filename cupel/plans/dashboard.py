@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.operators.joins import lookup
+from cupel.operators.joins import salted_join
 from cupel.operators.ranking import top_k
 from cupel.plans.common import SeededWarehouse, read_table
-from cupel.plans.gold import read_dimension, read_order_facts, rebuild_star
+from cupel.plans.gold import read_dimension, read_facts, read_order_facts, rebuild_star
 from cupel.tables import DIM_CUSTOMERS, FACT_SALES, INVALID_RECORDS, SALES_PERFORMANCE
 
 
@@ -20,7 +20,7 @@ def weighted_sales(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     gives the same totals without multiplying a large customer's orders by their repeated rows.
     """
     copies = dimension.groupBy("customer_key").agg(F.count("*").alias("copies"))
-    return lookup(facts, copies, "customer_key").withColumn("revenue", F.col("amount") * F.col("copies"))
+    return salted_join(facts, copies, "customer_key").withColumn("revenue", F.col("amount") * F.col("copies"))
 
 
 def in_period(sales: DataFrame, start: date | None, end: date | None) -> DataFrame:
@@ -72,7 +72,7 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The customers with the highest revenue. As in the sales view, a customer is a name and an email address."""
     spend = read_order_facts(spark, data_dir).groupBy("customer_key").agg(F.sum("amount").alias("spend"))
     revenue = (
-        lookup(read_dimension(spark, data_dir), spend, "customer_key")
+        salted_join(read_dimension(spark, data_dir), spend, "customer_key")
         .groupBy("customer_name", "customer_email")
         .agg(F.round(F.sum("spend"), 2).alias("revenue"))
     )
@@ -81,7 +81,8 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 def preview_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Any few rows of the sales view, as a quick check after a build."""
-    return SALES_PERFORMANCE.over(read_order_facts(spark, data_dir), read_dimension(spark, data_dir)).limit(k)
+    # Every fact has at least one row in the view, so k facts are enough.
+    return SALES_PERFORMANCE.over(read_facts(spark, data_dir).limit(k), read_dimension(spark, data_dir)).limit(k)
 
 
 def errors_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Figures estimated from sketches of bounded size, so that no table is shuffled row by row."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import trim_text
 from cupel.functions.times import month_of
+from cupel.operators.frequent import frequent_values
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.plans.gold import current_facts, read_facts
 from cupel.tables import DAILY_SKETCHES, ORDERS_RAW
@@ -17,9 +16,6 @@ HLL_REGISTER_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
 
-# The sketches of all tasks are first merged in this many groups, so that no task merges them all.
-MERGE_GROUPS = 256
-
 
 def approx_distinct_orders_and_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one sketch per day, and estimate distinct orders and buyers per day, per month and overall from them."""
@@ -64,21 +60,6 @@ def approx_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
-    """Find the customer ids with at least ``share`` of all bronze order lines, and none with less than half that.
-
-    A frequent-items sketch that tracks m ids is off by less than 3.5 / m of the rows. It is sized to be
-    off by a quarter of ``share`` at most, and ids are reported from three quarters of ``share`` on.
-    """
-    tracked, reported = math.ceil(14 / share), math.ceil(2 / share)
-    lines = read_table(spark, data_dir, ORDERS_RAW).select(
-        trim_text("customer_id").alias("customer_id"), F.pmod(F.spark_partition_id(), MERGE_GROUPS).alias("group")
-    )
-    partial = lines.groupBy("group").agg(
-        F.expr(f"approx_top_k_accumulate(customer_id, {tracked})").alias("sketch"), F.count("*").alias("rows")
-    )
-    # Grouping by a constant gives no row for an empty table, where a plain aggregate gives an unusable sketch.
-    merged = partial.groupBy(F.lit("all")).agg(
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rows").alias("total_rows")
-    )
-    heaviest = F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")).alias("customer_id", "approx_rows")
-    return merged.select(heaviest, "total_rows").where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))
+    """Find the customer ids with at least ``share`` of all bronze order lines, and none with under half that."""
+    heavy = frequent_values(read_table(spark, data_dir, ORDERS_RAW), trim_text("customer_id"), share)
+    return heavy.toDF("customer_id", "approx_rows", "total_rows")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.operators.joins import keep_referenced, lookup
+from cupel.operators.joins import distinct_keys, keep_referenced, lookup
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
@@ -49,7 +49,7 @@ def of_customers(summary: DataFrame, dimension: DataFrame) -> DataFrame:
     Summarising first keeps a large customer's orders out of the join. It is an inner join because
     Catalyst may move a semi join back below the aggregation.
     """
-    return lookup(summary, dimension.select("customer_key").distinct(), "customer_key")
+    return lookup(summary, distinct_keys(dimension, "customer_key"), "customer_key")
 
 
 def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,8 @@ def rewrite_grown_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     )
 
     same_day = F.col("order_date").eqNullSafe(F.col("day"))
-    warehouse.replace_partitions(FACT_SALES, due.join(days.where("rewritten"), same_day, "left_semi"))
+    # There is at most one row per calendar day to broadcast.
+    warehouse.replace_partitions(FACT_SALES, due.join(F.broadcast(days.where("rewritten")), same_day, "left_semi"))
 
     totals = F.count("*").alias("rows_after"), F.sum("amount").alias("revenue_after")
     after = warehouse.read(FACT_SALES).groupBy("order_date").agg(*totals)

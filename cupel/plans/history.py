@@ -96,7 +96,7 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     contacts = with_computed(stated, email=normal_email("stated.email"), phone=trim_text("stated.phone"))
     usable = F.array(F.when(is_email("email"), F.col("email")), F.nullif("phone", F.lit("")))
     identifiers = materialize(
-        contacts.select(F.col("document_id").alias("customer_id"), F.posexplode(usable).alias("kind", "value")).distinct()
+        contacts.select("document_id", F.posexplode(usable)).toDF("customer_id", "kind", "value").distinct()
     )
 
     # Linking each holder of an identifier to its least holder takes n links for n holders, not n squared.

@@ -30,7 +30,8 @@ FROM records JOIN verdicts USING (upload_id) WHERE first_bad_line IS NULL"""
 
 UPLOAD_OUTCOMES = f"""{_WITH_UPLOADS}
 SELECT upload_id, object_name,
-       CASE WHEN NOT is_order_file THEN 'ignored' WHEN first_bad_line IS NULL THEN 'loaded' ELSE 'failed' END AS outcome,
+       CASE WHEN NOT is_order_file THEN 'ignored'
+            WHEN first_bad_line IS NULL THEN 'loaded' ELSE 'failed' END AS outcome,
        if(outcome = 'loaded', coalesce(data_lines, 0), 0) AS rows_loaded, first_bad_line
 FROM uploads LEFT JOIN verdicts USING (upload_id)"""
 

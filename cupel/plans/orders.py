@@ -13,7 +13,7 @@ from cupel.functions.documents import json_number, json_string, parse_document
 from cupel.functions.text import normal_id, trim_text
 from cupel.functions.times import parse_timestamp
 from cupel.operators.dedupe import latest_per_key
-from cupel.operators.joins import exclude_known, keep_referenced
+from cupel.operators.joins import distinct_keys, exclude_known, lookup
 from cupel.operators.quality import quarantine_orphans
 from cupel.operators.reuse import with_computed
 from cupel.plans.common import Reasons, SeededWarehouse
@@ -67,7 +67,8 @@ def insert_orders(warehouse: Warehouse, raw: DataFrame, as_of: datetime, strict:
 
     Versions compete by raw id, so two spellings of one id that arrive in the same run both load.
     """
-    winners = keep_referenced(clean_orders(dedupe_orders(raw), strict), warehouse.read(CUSTOMERS), "customer_id")
+    known_customers = distinct_keys(warehouse.read(CUSTOMERS), "customer_id")
+    winners = lookup(clean_orders(dedupe_orders(raw), strict), known_customers, "customer_id")
     unseen = exclude_known(winners, warehouse.read(ORDERS), "order_id")
     return warehouse.append(ORDERS, unseen.withColumn("ingestion_timestamp", F.lit(as_of)))
 

@@ -91,13 +91,14 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, root: str | None
     events, customers, quarantine = map(warehouse.read, (CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS))
     erased = materialize(deleted_customers(events, customers, quarantine))
 
-    is_their_write = (F.col("document_id") == F.col("customer_id")) & ~is_empty_object("data")
-    is_their_reject = (F.col("record_key") == F.col("customer_id")) & (F.col("table_name") == CUSTOMERS.name)
-    kept = {
-        CUSTOMER_EVENTS: events.join(erased, is_their_write, "left_anti"),
-        CUSTOMERS: find_orphans(customers, erased, "customer_id"),
-        INVALID_RECORDS: quarantine.join(erased, is_their_reject, "left_anti"),
+    writer = F.when(~is_empty_object("data"), F.col("document_id"))
+    rejected = F.when(F.col("table_name") == CUSTOMERS.name, F.col("record_key"))
+    owned = {
+        CUSTOMER_EVENTS: events.withColumn("customer_id", writer),
+        CUSTOMERS: customers,
+        INVALID_RECORDS: quarantine.withColumn("customer_id", rejected),
     }
+    kept = {table: find_orphans(rows, erased, "customer_id") for table, rows in owned.items()}
     run_together(spark, *(partial(warehouse.replace, table, rows) for table, rows in kept.items()))
     for table in kept:
         for folder in warehouse.superseded(table):

@@ -26,12 +26,15 @@ def open_rejects_aging(spark: SparkSession, data_dir: str, as_of: datetime = DEF
         .withColumn("silver_key", F.when(is_order, normal_id("record_key")).otherwise(F.col("record_key")))
     )
     orders = read_table(spark, data_dir, ORDERS).select(F.lit(ORDERS.name), "order_id", F.lit(None))
-    customers = read_table(spark, data_dir, CUSTOMERS).select(F.lit(CUSTOMERS.name), "customer_id", "ingestion_timestamp")
+    customers = read_table(spark, data_dir, CUSTOMERS).select(
+        F.lit(CUSTOMERS.name), "customer_id", "ingestion_timestamp"
+    )
     loaded = orders.union(customers).toDF("entity", "key", "at").groupBy("entity", "key").agg(F.max("at").alias("at"))
 
     # An order is resolved once it is stored at all, a customer only by a version newer than the last reject.
     is_same_row = (F.col("table_name") == F.col("entity")) & (F.col("silver_key") == F.col("key"))
-    unresolved = rejected.join(loaded, is_same_row & (is_order | (F.col("at") > F.col("last.rejected_at"))), "left_anti")
+    resolves = is_order | (F.col("at") > F.col("last.rejected_at"))
+    unresolved = rejected.join(loaded, is_same_row & resolves, "left_anti")
     return unresolved.select(
         "table_name", "record_key", "reject_count", F.col("last.error_reason").alias("last_reason"), "age_days"
     )
@@ -40,7 +43,9 @@ def open_rejects_aging(spark: SparkSession, data_dir: str, as_of: datetime = DEF
 def reject_spike_days(spark: SparkSession, data_dir: str, baseline_days: int = 14, factor: int = 3) -> DataFrame:
     """Daily reject counts per entity, flagged where they exceed ``factor`` times the mean of the days before."""
     daily = (
-        read_table(spark, data_dir, INVALID_RECORDS).groupBy("table_name", F.to_date("rejected_at").alias("day")).count()
+        read_table(spark, data_dir, INVALID_RECORDS)
+        .groupBy("table_name", F.to_date("rejected_at").alias("day"))
+        .count()
     )
     # An entity has one row per day from here on, so its window is small.
     next_day = F.lead("day").over(Window.partitionBy("table_name").orderBy("day"))

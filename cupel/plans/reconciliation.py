@@ -129,7 +129,8 @@ def silver_integrity_checks(spark: SparkSession, data_dir: str, as_of: datetime
     customers, orders = read_table(spark, data_dir, CUSTOMERS), read_table(spark, data_dir, ORDERS)
     has_name, has_email, has_signed_up = (passes([rule]) for rule in customer_rules(as_of))
     customer_ids = customers.groupBy("customer_id").count()
-    buyers = orders.groupBy("customer_id").count().join(customer_ids.toDF("customer_id", "matches"), "customer_id", "left")
+    matches = customer_ids.withColumnRenamed("count", "matches")
+    buyers = orders.groupBy("customer_id").count().join(matches, "customer_id", "left")
     one, copies = F.lit(1), F.col("count")
     checks = [
         _tally(customer_ids, copies, customer_id_unique=copies == 1),

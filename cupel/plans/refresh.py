@@ -64,7 +64,7 @@ def logged_run(warehouse: Warehouse, workflow: str, as_of: datetime) -> Iterator
     def record(status: str, detail: str | None = None) -> None:
         log.info("%s as of %s %s", workflow, as_of, status)
         entry = {"workflow": workflow, "run_time": as_of, "status": status, "detail": detail}
-        row = warehouse.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in entry.items()})
+        row = warehouse.spark.range(0, 1, 1, 1).select([F.lit(value).alias(name) for name, value in entry.items()])
         warehouse.append(RUN_LOG, row.withColumn("logged_at", F.current_timestamp()))
 
     try:

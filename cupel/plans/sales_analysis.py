@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cupel.functions.amounts import is_finite_positive
 from cupel.functions.times import month_of
 from cupel.operators.baskets import repeated_pairs
-from cupel.operators.joins import lookup
+from cupel.operators.joins import lookup, salted_join
 from cupel.operators.quantiles import lower_median
 from cupel.operators.ranking import top_k_per_group
 from cupel.plans.common import SeededWarehouse, read_table
@@ -112,5 +112,5 @@ def unusual_order_amounts(spark: SparkSession, data_dir: str, factor: float = 16
     """The silver orders whose amount is more than ``factor`` times the exact median of their product."""
     orders = read_table(spark, data_dir, ORDERS).where(is_finite_positive("amount"))
     medians = materialize(lower_median(orders, ["product_id"], "amount", "median_amount"))
-    unusual = orders.join(medians, "product_id").where(F.col("amount") > factor * F.col("median_amount"))
+    unusual = salted_join(orders, medians, "product_id").where(F.col("amount") > factor * F.col("median_amount"))
     return unusual.select("order_id", "customer_id", "product_id", "amount", "median_amount")

@@ -25,7 +25,8 @@ class Route(NamedTuple):
         return F.col("db_name").eqNullSafe(self.database)
 
     def in_collection(self) -> Column:
-        return F.col("subject").isNotNull() & F.col("subject").rlike(rf"^documents/{re.escape(self.collection)}/[^/]+\z")
+        pattern = rf"^documents/{re.escape(self.collection)}/[^/]+\z"
+        return F.col("subject").isNotNull() & F.col("subject").rlike(pattern)
 
 
 def route_changes(feed: DataFrame, route: Route = Route()) -> DataFrame:

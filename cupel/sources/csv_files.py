@@ -48,15 +48,16 @@ class CsvLayout(NamedTuple):
     def parse(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The fields of accepted lines, which are in the column ``line``, after the columns to ``keep``."""
         # The parser drops a byte order mark that starts its input, so an empty field goes first.
-        record = F.from_csv(F.concat(F.lit(","), "line"), f"_first string, {self.schema.toNullable().toDDL()}", _QUOTING)
+        schema = f"_first string, {self.schema.toNullable().toDDL()}"
+        record = F.from_csv(F.concat(F.lit(","), "line"), schema, _QUOTING)
         return lines.select(*keep, F.inline(F.array(record))).drop("_first")
 
 
 def check_uploads(uploads: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Judge uploads that come as rows with an ``object_name`` and their whole ``content``.
+    """Check uploads that come as rows with an ``object_name`` and their whole ``content``.
 
     The content gives way to ``outcome``, ``first_bad_line``, ``rows_loaded`` and, for a loaded file,
-    its data ``lines``. Every file is judged within its own row, without a shuffle.
+    its data ``lines``. Every file is checked within its own row, without a shuffle.
     """
     is_ours = layout.owns("object_name")
     split = with_computed(uploads, lines=F.when(is_ours, F.split(F.coalesce("content", F.lit("")), r"\r?\n")))

@@ -1,5 +1,7 @@
 """The landing zone: API responses, unchanged, in one folder per fetch day."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,5 +55,8 @@ class LandingZone:
         day, instant = F.date_format("fetched_at", DAY_FORMAT), F.date_format("fetched_at", INSTANT_FORMAT)
         name = F.format_string("%1$s/ingested_at=%2$s/%1$s_%3$s.json", F.lit(self.entity), day, instant)
         new = successful_responses(responses.join(self.read(), "request_id", "left_anti"))
-        rows = new.select("request_id", "url", "fetched_at", name.alias("landing_name"), "body", day.alias("ingested_at"))
-        rows.hint("rebalance", "ingested_at").write.partitionBy("ingested_at").mode("append").parquet(str(self.folder))
+        labels = name.alias("landing_name"), day.alias("ingested_at")
+        rows = new.select("request_id", "url", "fetched_at", "body", *labels).hint("rebalance", "ingested_at")
+        # Under the default attempt id, the commit would also publish what a killed write left behind.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.partitionBy("ingested_at").mode("append").parquet(str(self.folder))

@@ -156,7 +156,8 @@ class Warehouse:
         if table not in self._schemas:
             reader = self.spark.read.schema(table.schema).options(**_read_options(table))
             files = reader.parquet(str(self._current(table))).inputFiles()
-            self._schemas[table] = _described(table, self.spark.read.parquet(files[0]).schema if files else table.schema)
+            stored = self.spark.read.parquet(files[0]).schema if files else table.schema
+            self._schemas[table] = _described(table, stored)
         return self._schemas[table]
 
     def _create_layer(self, layer: str) -> None:

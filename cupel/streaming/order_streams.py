@@ -38,7 +38,8 @@ def start_order_inserts(warehouse: Warehouse, lines: DataFrame, interval: str |
     def insert(batch: DataFrame, _: str) -> None:
         rank = F.struct(-F.unix_micros("loaded_at"), *VERSION_ORDER)
         cleaned = clean_orders(batch.withColumn("rank", rank)).select("order_id", "rank", *DETAILS, "loaded_at")
-        firsts = latest_per_key(keep_referenced(cleaned, warehouse.read(CUSTOMERS), "customer_id"), ["order_id"], ["rank"])
+        qualified = keep_referenced(cleaned, warehouse.read(CUSTOMERS), "customer_id")
+        firsts = latest_per_key(qualified, ["order_id"], ["rank"])
         unseen = exclude_known(firsts, warehouse.read(ORDERS), "order_id")
         warehouse.append(ORDERS, unseen.withColumnRenamed("loaded_at", "ingestion_timestamp"))
 
@@ -96,7 +97,8 @@ def start_order_holding(
         held = (
             lookup(arrivals, warehouse.read(KNOWN_CUSTOMERS), "customer_id", "left")
             .where(known_at.isNull() | (known_at > F.col("arrived_at")))
-            .withColumns({"status": F.when(known_at.isNull(), "waiting").otherwise("released"), "released_at": known_at})
+            .withColumn("status", F.when(known_at.isNull(), "waiting").otherwise("released"))
+            .withColumnRenamed("known_at", "released_at")
         )
         warehouse.replace(HELD_ORDERS, held)
 
@@ -134,5 +136,6 @@ def stream_orders_await_customers(
     """Replay both bronze tables as streams and return the orders that had to wait for their customer."""
     warehouse = SeededWarehouse(spark, data_dir, root)
     start = partial(start_order_holding, warehouse, as_of=as_of)
-    replay(warehouse, "held_orders", start, warehouse.read(ORDERS_RAW), warehouse.read(CUSTOMER_EVENTS), batches=batches)
+    lines, events = warehouse.read(ORDERS_RAW), warehouse.read(CUSTOMER_EVENTS)
+    replay(warehouse, "held_orders", start, lines, events, batches=batches)
     return warehouse.read(HELD_ORDERS)

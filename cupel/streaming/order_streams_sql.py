@@ -17,7 +17,9 @@ WHERE order_date IS NOT NULL AND customer_id IN (SELECT customer_id FROM silver_
 GROUP BY ALL"""
 
 HELD_ORDERS = f"""{WITH_TABLES},
-arrivals AS (SELECT order_id, customer_id, min(raw.loaded_at) AS arrived_at FROM ({cleaned_lines("lines")}) GROUP BY ALL),
+arrivals AS (
+    SELECT order_id, customer_id, min(raw.loaded_at) AS arrived_at FROM ({cleaned_lines("lines")}) GROUP BY ALL
+),
 known AS (SELECT customer_id, min(loaded_at) AS known_at FROM events WHERE {is_valid()} GROUP BY ALL)
 SELECT order_id, customer_id, arrived_at, if(known_at IS NULL, 'waiting', 'released') AS status, known_at AS released_at
 FROM arrivals ANTI JOIN silver_customers USING (customer_id) LEFT JOIN known USING (customer_id)

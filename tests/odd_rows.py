@@ -8,7 +8,7 @@ import math
 import random
 from datetime import timedelta
 
-from tests.support import ABSENT, at, document
+from tests.support import ABSENT, at, document, order
 
 CUSTOMERS = ["cust-000000001"] * 12 + [f"c{number}" for number in range(30)] + ["C1", " c1", "", "é", "😀", "￮"]
 NAMES = ["Ada", "Ada", "Ada", " Ada　", "Bo", "Ñu", "{Bo}", "\t\xa0", "", None]
@@ -60,7 +60,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     pick = draw.choice
 
     def instant():
-        return at(pick(DAYS)) + pick([0, 1, 2, 3, 4, 6]) * timedelta(minutes=15) - pick([0, 0, 1]) * timedelta.resolution
+        return at(pick(DAYS)) + timedelta(minutes=pick([0, 15, 30, 45, 60, 90]), microseconds=-pick([0, 0, 1]))
 
     def data():
         if draw.random() < 0.3:
@@ -91,7 +91,8 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return f"O{draw.randrange(80, 300)}", pick(CUSTOMERS), product, pick(AMOUNTS), when, at("06-01")
 
     def reject():
-        entity, reason = pick(["customers", "orders", "orders", "carts"]), pick(["name_missing", "Name_Missing ", "old"])
+        entity = pick(["customers", "orders", "orders", "carts"])
+        reason = pick(["name_missing", "Name_Missing ", "old"])
         if entity == "customers":
             return entity, pick(CUSTOMERS), reason, pick(["{}", "null", '{"fields":']), instant()
         fields = dict(zip(["customer_id", "product_id", "amount", "order_date"], details()))
@@ -114,7 +115,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         return number, pick(["u", "u", "u", "U", "v"]), instant(), pick([200] * 8 + [304, 400, 599, 600, None]), body
 
     def upload(number: int):
-        name = pick(["batch_uploads/orders/{}.csv"] * 6 + ["batch_uploads/orders/x/_{}.csv", "batch_uploads/orders/{}.CSV"])
+        name = "batch_uploads/orders/" + pick(["{}.csv"] * 6 + ["x/_{}.csv", "{}.CSV"])
         lines = [pick([HEADER, "", '"open'])] + [pick(CSV_LINES * 3 + BAD_CSV_LINES) for _ in range(draw.randrange(6))]
         content = pick(["\n", "\r\n"]).join(lines) + pick(["", "\n"])
         return number, name.format(pick("ab")), None, instant(), pick([content] * 9 + [None, ""])
@@ -127,7 +128,7 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "customer_events": with_copies(event, 300),
         "orders_raw": with_copies(lambda: (raw_id(), *details(), instant(), None), 400),
         "stored_customers": with_copies(stored_customer, 40),
-        "stored_orders": with_copies(stored_order, 300) + [("O1", CUSTOMERS[0], "P9", math.nan, at("01-31"), at("06-01"))],
+        "stored_orders": [*with_copies(stored_order, 300), order("O1", CUSTOMERS[0], "P9", math.nan, "01-31")],
         "invalid_records": with_copies(reject, 150),
         "api_responses": [response(number) for number in range(150)],
         "bucket_objects": [upload(number) for number in range(80)],

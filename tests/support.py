@@ -118,7 +118,9 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
     """Compare as multisets. Doubles may differ by the error of summing in another order, and NaN equals NaN."""
-    actual, expected = (rows(side) if isinstance(side, DataFrame) else sorted(side, key=_sort_key) for side in (actual, expected))
+    actual, expected = (
+        rows(side) if isinstance(side, DataFrame) else sorted(side, key=_sort_key) for side in (actual, expected)
+    )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
@@ -176,4 +178,4 @@ def _same(got, wanted) -> bool:
 def _sort_key(row: tuple) -> list:
     """Sorts by the doubles last, as they may be inexact, and puts null first and NaN last."""
     ordered = sorted(row, key=lambda value: isinstance(value, float))
-    return [(0,) if value is None else (2,) if value != value else (1, type(value).__name__, value) for value in ordered]
+    return [(0,) if cell is None else (2,) if cell != cell else (1, type(cell).__name__, cell) for cell in ordered]

@@ -3,13 +3,14 @@ from email.message import Message
 from pathlib import Path
 from urllib import error, request, response
 
+import pyarrow.parquet as pq
 import pytest
 
 from cupel.plans import api_users_sql
 from cupel.plans.api_users import fetch_api_endpoints, land_api_responses, user_landing
 from cupel.sources.http import Response, fetch_json, http_get
 from cupel.tables import FAILED_REQUESTS
-from tests.support import assert_matches_sql, at, frame, rows, values, write_inputs
+from tests.support import arrow_table, assert_matches_sql, at, frame, rows, values, write_inputs
 
 URL = "https://directory.example/users"
 
@@ -32,9 +33,18 @@ def test_landing_keeps_earlier_runs_and_lands_nothing_twice(spark, tmp_path, roo
     assert rows(warehouse.read(FAILED_REQUESTS), "request_id", "outcome") == [(2, "http_error")]
 
 
+def test_what_a_killed_landing_left_behind_is_not_published(spark, tmp_path, root, warehouse):
+    leftover = Path(root, "landing/users/_temporary/0/task_0_0000_m_000000/ingested_at=20260601")
+    leftover.mkdir(parents=True)
+    pq.write_table(arrow_table("request_id long", [(1,)]), leftover / "part-0.parquet")
+    land_api_responses(spark, write_inputs(tmp_path / "in", api_responses=[(1, URL, at("06-01"), 200, "[]")]), root)
+    assert rows(user_landing(warehouse).read(), "request_id", "body") == [(1, "[]")]
+
+
 def test_fetching_the_recordings_lands_what_landing_them_does(spark, tiny_dir):
     fetched = fetch_api_endpoints(spark, tiny_dir).select("request_id", "outcome", "landing_name")
-    assert_matches_sql(fetched, tiny_dir, f"SELECT {', '.join(fetched.columns)} FROM ({api_users_sql.LANDED_RESPONSES})")
+    landed = f"SELECT {', '.join(fetched.columns)} FROM ({api_users_sql.LANDED_RESPONSES})"
+    assert_matches_sql(fetched, tiny_dir, landed)
 
 
 def test_each_address_is_fetched_once_with_ten_seconds_and_no_retry(spark, tmp_path):

@@ -61,7 +61,7 @@ def test_percentiles_are_real_amounts_within_half_a_percent_of_rank(spark, data_
             amounts[product].append(amount)
 
     result = rows(estimates.approx_ticket_percentiles(spark, data_dir))
-    assert [(product, count) for product, count, *_ in result] == sorted((key, len(seen)) for key, seen in amounts.items())
+    assert [row[:2] for row in result] == sorted((product, len(seen)) for product, seen in amounts.items())
     for product, count, *percentiles in result:
         assert percentiles == sorted(percentiles)
         for share, estimate in zip((0.5, 0.9, 0.99), percentiles):

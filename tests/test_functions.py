@@ -29,7 +29,9 @@ json_data = st.recursive(
     max_leaves=8,
 )
 customer_data = json_data | st.builds(
-    lambda email, other: {"fields": {"email": {"stringValue": email}, "notes": other}}, awkward_text | json_data, json_data
+    lambda email, other: {"fields": {"email": {"stringValue": email}, "notes": other}},
+    awkward_text | json_data,
+    json_data,
 )
 
 
@@ -96,7 +98,7 @@ def test_nan_is_not_a_positive_amount(spark):
 
 def test_order_dates_have_one_layout(spark):
     unreadable = ["2026-02-29 00:00:00", "2026-01-01 24:00:00", "2026-01-01 00:00:60", "2026-01-01", "0000-01-01 0:0:0"]
-    unreadable += ["2026-01-01T00:00:00", "2026-01-01  0:0:0", "26-01-01 0:0:0", "2026-01-01 0:0:0.5", "2026-1-1 0:0:0\n"]
+    unreadable += ["2026-1-1T0:0:0", "2026-1-1  0:0:0", "26-1-1 0:0:0", "2026-1-1 0:0:0.5", "2026-1-1 0:0:0\n"]
     check(spark, parse_timestamp, {"2024-2-29 3:4:5": datetime(2024, 2, 29, 3, 4, 5)} | dict.fromkeys(unreadable))
 
 
@@ -201,4 +203,5 @@ def test_redaction_matches_a_plain_walk_and_is_idempotent(spark, data):
 
 def test_long_texts_are_processed_to_their_end(spark):
     notes = {"notes": 'word "quoted"\n' * 100_000 + "last@example.com"}
-    assert evaluate(spark, lambda text: F.right(redact(text), F.lit(21)), [json.dumps(notes)]) == ['\\nXXXXX@example.com"}']
+    endings = evaluate(spark, lambda text: F.right(redact(text), F.lit(21)), [json.dumps(notes)])
+    assert endings == ['\\nXXXXX@example.com"}']

@@ -81,7 +81,8 @@ def test_repeat_buyer_scores_rank_well_and_are_calibrated(spark, data_dir, facts
     last_days = facts[facts.order_day < MARCH].groupby("customer_id").order_day.max()
     bought = scores.customer_id.isin(facts[facts.order_day >= MARCH].customer_id)
 
-    assert sorted(zip(scores.customer_id, scores.recency_days)) == [(key, (MARCH - day).days) for key, day in last_days.items()]
+    recencies = [(key, (MARCH - day).days) for key, day in last_days.items()]
+    assert sorted(zip(scores.customer_id, scores.recency_days)) == recencies
     assert area_under_curve(scores.buy_probability, bought) >= area_under_curve(-scores.recency_days, bought) - 0.02
     assert (scores.buy_probability - bought).pow(2).mean() <= 0.85 * bought.var(ddof=0)
 

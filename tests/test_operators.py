@@ -81,7 +81,7 @@ def test_sliced_window_equals_a_plain_window(spark, slices):
 def test_asof_join_equals_a_search_through_all_versions(spark):
     draw = random.Random(0)
     probes = [(skewed_key(draw), draw.choice([None, 50, draw.randrange(400)])) for _ in range(1500)]
-    changes = [(*place, draw.choice([None, "x", "y"])) for place in sorted({(skewed_key(draw), n) for n in range(20, 400)})]
+    changes = [(skewed_key(draw), since, draw.choice([None, "x", "y"])) for since in range(20, 400)]
 
     def expected(key, time):
         earlier = [change[1:] for change in changes if change[0] == key and time is not None and change[1] <= time]

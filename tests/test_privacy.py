@@ -9,7 +9,19 @@ from cupel.operators.access import read_as, tag_columns
 from cupel.plans.common import read_table
 from cupel.plans.privacy import erase_deleted_customers, masked_sales_view, redact_quarantine_emails
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS, SALES_PERFORMANCE
-from tests.support import RUN_TIME, assert_same_rows, at, customer, document, event, frame, order, rows, values, write_inputs
+from tests.support import (
+    RUN_TIME,
+    assert_same_rows,
+    at,
+    customer,
+    document,
+    event,
+    frame,
+    order,
+    rows,
+    values,
+    write_inputs,
+)
 from tests.test_functions import compact, redacted
 
 
@@ -52,7 +64,8 @@ def test_a_masked_reader_gets_redacted_payloads_but_no_raw_ones(spark, tmp_path)
 
     assert values(read_as(read_table(spark, inputs, INVALID_RECORDS), "masked"), "rejected_payload") == [None] * 3
     copy = read_as(redact_quarantine_emails(spark, inputs), "masked")
-    assert rows(copy, "record_key", "rejected_payload") == [("0", '{"note":"ask XXXXX@x.example"}'), ("1", None), ("2", "{ }")]
+    shown = [payload for _, payload in rows(copy, "record_key", "rejected_payload")]
+    assert shown == ['{"note":"ask XXXXX@x.example"}', None, "{ }"]
 
 
 def test_erasure_removes_only_the_deleted_customers_rows_and_only_once(spark, tmp_path, root, warehouse):

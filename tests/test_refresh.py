@@ -207,7 +207,8 @@ def test_a_stopped_backfill_goes_on_after_its_last_finished_run(spark, tmp_path,
         replay_monthly_refreshes(spark, inputs, root)
     inserted = replay_monthly_refreshes(spark, inputs, root)
 
-    assert rows(inserted, "order_id", "ingestion_timestamp") == [("O1", at("05-01")), ("O2", at("07-01")), ("O3", at("06-01"))]
+    loaded_by = {"O1": at("05-01"), "O2": at("07-01"), "O3": at("06-01")}
+    assert rows(inserted, "order_id", "ingestion_timestamp") == list(loaded_by.items())
     assert rows(warehouse.read(RUN_LOG), "run_time", "status") == [
         (at("05-01"), "succeeded"),
         (at("06-01"), "failed"),

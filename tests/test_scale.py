@@ -1,20 +1,20 @@
 """Properties of the plans that small inputs would not reveal."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.baskets import repeated_pairs
-from cupel.operators.joins import exclude_known, find_orphans, keep_referenced, lookup
-from cupel.operators.merge import merge_scd1
+from cupel.operators.joins import exclude_known, lookup, salted_join
 from cupel.operators.ranking import top_k_per_group
 from cupel.operators.windows import SLICE, SlicedWindow
 from cupel.plans import bronze, dashboard, history, reconciliation
 from cupel.plans.common import read_table
 from cupel.plans.customers import clean_customers
 from cupel.tables import CUSTOMER_EVENTS
-from tests.support import customer, final_plan, order, rows, settings, write_inputs
+from tests.support import assert_same_rows, customer, final_plan, order, rows, settings, write_inputs
 
 # Sizes scaled down so that a few rows are planned like many.
 AS_IF_LARGE = {
@@ -30,11 +30,23 @@ def skewed(spark):
     return spark.range(0, 90_000, 1, 12).select(F.greatest(F.col("id") - 30_000, F.lit(0)).alias("key"), "id")
 
 
-@pytest.mark.parametrize("join", [lookup, keep_referenced, find_orphans, lambda *sides: merge_scd1(*sides, ["id"])])
-def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, join):
+def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed):
     per_key = spark.range(5000).groupBy((F.col("id") * 2).alias("key")).agg(F.max("id").alias("id"))
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan(join(skewed, per_key, ["key"]))
+        assert "skew=true" in final_plan(lookup(skewed, per_key, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_shares_out_copies_and_equals_a_plain_join(spark, how):
+    key = F.when(F.pmod("id", 3) == 0, 0).when(F.pmod("id", 3) == 1, F.col("id"))
+    copies = spark.range(0, 30_000, 1, 32).select(key.alias("key"))
+    table = spark.range(0, 30_000, 2).select(F.col("id").cast("int").alias("key"), "id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        joined = salted_join(copies, table, "key", how).withColumn("task", F.spark_partition_id()).collect()
+
+    assert_same_rows([row[:-1] for row in joined], copies.join(table, "key", how))
+    # A third of the rows have key 0 and a third have none.
+    assert max(Counter((row.key, row.task) for row in joined).values()) < 5000
 
 
 def test_known_rows_are_excluded_after_deduplication(spark, skewed):
@@ -42,6 +54,13 @@ def test_known_rows_are_excluded_after_deduplication(spark, skewed):
     assert plan.index("Join") < plan.index("partial_count")
 
 
+def test_a_small_batch_is_checked_without_shuffling_the_large_table(spark):
+    new = exclude_known(spark.range(-2, 2), spark.range(3_000_000), "id")
+    plan = final_plan(new)
+    assert rows(new) == [(-2,), (-1,)]
+    assert "SortMergeJoin" not in plan and re.search(r"BroadcastHashJoin.*LeftSemi.*\n.*Range \(0, 3000000", plan)
+
+
 def test_a_hot_key_is_cut_into_small_slices_and_other_keys_are_not(skewed):
     sizes = rows(SlicedWindow(["key"], ["id"]).slice(skewed, 60).dropna(subset=SLICE).groupBy("key", SLICE).count())
     assert {key for key, _, _ in sizes} == {0}

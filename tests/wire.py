@@ -45,7 +45,8 @@ def encode_value(value: dict) -> bytes:
 
 
 def encode_fields(number: int, fields: dict) -> bytes:
-    return b"".join(field(number, field(1, key.encode()) + field(2, encode_value(value))) for key, value in fields.items())
+    entries = (field(1, key.encode()) + field(2, encode_value(value)) for key, value in fields.items())
+    return b"".join(field(number, entry) for entry in entries)
 
 
 def encode_change(new: dict | None = None, old: dict | None = None) -> bytes:
@@ -81,7 +82,8 @@ def decode_value(message: bytes) -> dict:
         case [(6, content)]:
             return {"mapValue": {"fields": decode_fields(1, content)} if content else {}}
         case [(9, content)]:
-            return {"arrayValue": {"values": [decode_value(element) for _, element in split(content)]} if content else {}}
+            elements = [decode_value(element) for _, element in split(content)]
+            return {"arrayValue": {"values": elements} if elements else {}}
         case [(10, content)]:
             parts = dict(split(content))
             nanos = f"{parts.get(2, 0):09d}"
