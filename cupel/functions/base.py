@@ -1,6 +1,7 @@
 """Helpers for composing column expressions."""
 
 from collections.abc import Callable
+from functools import cache, wraps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +13,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Remember the expressions that ``build`` makes from column names.
+
+    Every operator of an expression is a call into the JVM, and a stream builds its plan for every batch.
+    """
+    remembered = cache(build)
+
+    @wraps(build)
+    def column(*arguments: ColumnOrName) -> Column:
+        return (build if any(isinstance(value, Column) for value in arguments) else remembered)(*arguments)
+
+    return column
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however many branches of ``body`` use it."""
     return F.transform(F.array(value), body)[0]

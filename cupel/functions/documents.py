@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.base import ColumnOrName, as_column, let
+from cupel.functions.base import ColumnOrName, as_column, built_once, let
 
 # Cuts compact JSON into keys (with their colon), strings, numbers and what lies between them.
 _TOKEN = r'"(?:[^"\\]++|\\.)*+":?|-?\d[\d.E-]*+|[^"\d-]++'
@@ -15,6 +15,7 @@ _FLOAT_SPELLING = r"\.(?:\d++E|0(?!\d)|0{6})"
 _UPPER_HEX = r"\\u00[01][A-F]"
 
 
+@built_once
 def parse_document(text: ColumnOrName) -> Column:
     """The text as a variant, or null unless it is exactly one well-formed JSON value.
 
@@ -70,12 +71,17 @@ def json_number(document: ColumnOrName, path: str) -> Column:
 
 def canonical_json(document: ColumnOrName) -> Column:
     """A variant as text that can serve as a key: no spacing, keys sorted, shortest numbers, fewest escapes."""
-    return let(
-        F.to_json(document),
-        lambda text: F.when(text.rlike(f"{_FLOAT_SPELLING}|{_UPPER_HEX}"), rewrite_tokens(text, _respell)).otherwise(
-            text
-        ),
-    )
+
+    def respelled(text: Column) -> Column:
+        return F.when(text.rlike(f"{_FLOAT_SPELLING}|{_UPPER_HEX}"), rewrite_tokens(text, _respell)).otherwise(text)
+
+    return let(F.to_json(document), respelled)
+
+
+@built_once
+def canonical_text(text: ColumnOrName) -> Column:
+    """JSON text as ``canonical_json``. Malformed text stays as it is."""
+    return F.coalesce(canonical_json(parse_document(text)), text)
 
 
 def row_to_json(columns: Sequence[str]) -> Column:
@@ -110,6 +116,8 @@ def _typed(document: ColumnOrName, path: str, as_type: str, accepts: Callable[[C
 
 
 def _respell(token: Column) -> Column:
+    """A token as RFC 8785 spells it: lower-case escapes, and an exponent only below 1e-6 or from 1e21 on."""
+
     def lower_hex(piece: Column) -> Column:
         return F.when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.base import ColumnOrName, as_column
+from cupel.functions.base import ColumnOrName, as_column, built_once
 
 # Runs of characters with the Unicode White_Space property at either end of a text.
 _PADDING = r"(?U)^\s++|(?<!\s)\s++\z"
@@ -15,6 +15,7 @@ EMAIL_SHAPE = "%@%.%"
 UNKNOWN = "unknown"
 
 
+@built_once
 def trim_text(text: ColumnOrName) -> Column:
     """Without Unicode white space at either end. Spark's own ``trim`` removes only spaces.
 
@@ -46,6 +47,7 @@ def is_email(text: ColumnOrName) -> Column:
     return as_column(text).like(EMAIL_SHAPE)
 
 
+@built_once
 def to_bool(text: ColumnOrName) -> Column:
     """``true`` or ``false`` in any case, else null. A cast would also take ``yes`` and ``1``."""
     return F.when(F.lower(text) == "true", True).when(F.lower(text) == "false", False)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.base import ColumnOrName, as_column
+from cupel.functions.base import ColumnOrName, as_column, built_once
 
 # A cast checks the calendar but accepts many layouts, such as a bare year. These patterns fix the layout.
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
@@ -24,6 +24,7 @@ def rfc3339_timestamp(text: ColumnOrName) -> Column:
     return F.when(as_column(text).rlike(_RFC_3339), F.upper(text).try_cast("timestamp"))
 
 
+@built_once
 def iso_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO 8601 instant, cut to microseconds. Offset, seconds and the time of day are optional."""
     text = as_column(text)

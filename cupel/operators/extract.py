@@ -1,6 +1,6 @@
 """Reading a few scalars out of every document of a table."""
 
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,12 @@ def with_json_values(df: DataFrame, text: str, into: str, /, **paths: str) -> Da
     it read of a malformed document. So its answer stands only where it met neither, and the few other
     documents are parsed again. As in ``parse_document``, the text's hash shows that nothing trails it.
     """
+    read, checked = _read_and_check(text, into, **paths)
+    return df.withColumn(into, read).withColumn(into, checked)
+
+
+@cache
+def _read_and_check(text: str, into: str, /, **paths: str) -> tuple[Column, Column]:
     keys = {name: path.split(".")[1:] for name, path in paths.items()}
     element = _schema_of_paths(list(keys.values())).add("_seal", "long")
     schema = StructType().add("pair", ArrayType(element)).add("flaw", "string")
@@ -35,8 +41,8 @@ def with_json_values(df: DataFrame, text: str, into: str, /, **paths: str) -> Da
         return F.struct(*(json_value(parsed, path).alias(name) for name, path in paths.items()))
 
     quickly = F.struct(*(value.alias(name) for name, value in found.items()))
-    read = df.withColumn(into, F.from_json(sealed, schema, _STRICT_JSON))
-    return read.withColumn(into, F.when(is_plain, quickly).otherwise(let(parse_document(text), exactly)))
+    checked = F.when(is_plain, quickly).otherwise(let(parse_document(text), exactly))
+    return F.from_json(sealed, schema, _STRICT_JSON), checked
 
 
 def _schema_of_paths(paths: list[list[str]]) -> DataType:

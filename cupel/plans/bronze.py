@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import canonical_json, parse_document
+from cupel.functions.documents import canonical_text, parse_document
 from cupel.operators.quantiles import lower_median
 from cupel.operators.reuse import spread
 from cupel.operators.sorting import with_file_position, write_sorted
@@ -69,10 +69,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_customer_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a copy of the change log, partitioned by day, with one row per write however it was spelled."""
     warehouse = SeededWarehouse(spark, data_dir, root)
-    data = F.coalesce(canonical_json(parse_document("data")), "data")
     writes = (
         spread(warehouse.read(CUSTOMER_EVENTS))
-        .groupBy("document_id", "event_type", "event_timestamp", data.alias("data"))
+        .groupBy("document_id", "event_type", "event_timestamp", canonical_text("data").alias("data"))
         .agg(F.min("loaded_at").alias("first_loaded_at"), F.count("*").alias("deliveries"))
     )
     warehouse.replace(COMPACT_CUSTOMER_EVENTS, writes.withColumn("event_day", F.to_date("event_timestamp")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.base import or_fail
-from cupel.functions.documents import canonical_json, parse_document
+from cupel.functions.documents import canonical_text
 from cupel.functions.text import is_blank, is_email, normal_email, to_bool, trim_text
 from cupel.functions.times import iso_timestamp
 from cupel.operators.dedupe import latest_per_key
@@ -82,7 +82,7 @@ def log_invalid_customers(
         warehouse.read(INVALID_RECORDS),
         entity=CUSTOMERS.name,
         key="document_id",
-        payload=F.coalesce(canonical_json(parse_document("data")), "data", F.lit("null")),
+        payload=F.coalesce(canonical_text("data"), F.lit("null")),
         at=F.lit(as_of) if at is None else at,
     )
     return warehouse.append(INVALID_RECORDS, rejects)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import exclude_known
-from cupel.operators.reuse import cached
 from cupel.sources.csv_files import CsvLayout, check_uploads, failed_files, file_records, read_csv_lines, upload_records
 from cupel.sources.inputs import read_input
 from cupel.storage.warehouse import Warehouse
@@ -16,9 +15,9 @@ ORDER_FILES = CsvLayout("batch_uploads/orders/", ".csv", ORDERS_RAW.schema[:5])
 
 def append_uploads(warehouse: Warehouse, uploads: DataFrame, load_id: str | None = None) -> None:
     """Append the good order files among some uploads to bronze, and log what became of each upload."""
-    with cached(check_uploads(uploads, ORDER_FILES)) as checked:
-        _append_lines(warehouse, upload_records(checked, ORDER_FILES), load_id)
-        warehouse.append(UPLOAD_LOG, checked, load_id)
+    checked = check_uploads(uploads, ORDER_FILES)
+    _append_lines(warehouse, upload_records(checked, ORDER_FILES), load_id)
+    warehouse.append(UPLOAD_LOG, checked, load_id)
 
 
 def append_file_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
@@ -33,11 +32,11 @@ def load_order_files(spark: SparkSession, data_dir: str, root: str | None = None
     warehouse = Warehouse(spark, root)
     warehouse.declare(ORDERS_RAW, UPLOAD_LOG)
     uploads = read_input(spark, data_dir, "bucket_objects")
-    with cached(check_uploads(exclude_known(uploads, warehouse.read(UPLOAD_LOG), "upload_id"), ORDER_FILES)) as checked:
-        # A run that stopped between the two appends has loaded uploads that the log does not name yet.
-        unloaded = exclude_known(checked, warehouse.read(ORDERS_RAW), "upload_id")
-        _append_lines(warehouse, upload_records(unloaded, ORDER_FILES))
-        warehouse.append(UPLOAD_LOG, checked)
+    checked = check_uploads(exclude_known(uploads, warehouse.read(UPLOAD_LOG), "upload_id"), ORDER_FILES)
+    # A run that stopped between the two appends has loaded uploads that the log does not name yet.
+    unloaded = exclude_known(checked, warehouse.read(ORDERS_RAW), "upload_id")
+    _append_lines(warehouse, upload_records(unloaded, ORDER_FILES))
+    warehouse.append(UPLOAD_LOG, checked)
     return warehouse.read(ORDERS_RAW).select("upload_id", *ORDER_FILES.schema.names)
 
 

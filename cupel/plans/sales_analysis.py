@@ -57,7 +57,7 @@ def top_products_per_month(spark: SparkSession, data_dir: str, k: int = 10) -> D
         .agg(F.round(F.sum("amount"), 2).alias("revenue"))
     )
     leaders = top_k_per_group(monthly, ["order_month"], [F.desc("revenue"), F.asc("product_id")], k)
-    totals = monthly.groupBy("order_month").agg(F.sum("revenue").alias("total"))
+    totals = monthly.groupBy("order_month").agg(F.round(F.sum("revenue"), 2).alias("total"))
 
     earlier = monthly.withColumn("order_month", F.add_months("order_month", 1))
     marks = earlier.join(leaders, ["order_month", "product_id"], "left_semi")

@@ -19,6 +19,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids compress so well that the default of 1 MB leaves a small stage to one or two cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A cached result is coalesced like any other, so a small one is not written as hundreds of files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

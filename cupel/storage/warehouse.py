@@ -64,12 +64,13 @@ class Warehouse:
         """Create or replace a table. Repeating the latest ``load_id`` does nothing."""
         if load_id and self.exists(table) and self._current(table).name.endswith(f"-{load_id}"):
             return
-        version = self._write(table, rows, self._next_version(table, load_id))
-        self._written.setdefault(table, []).append(version)
+        written = self._written.setdefault(table, [])
+        written.append(self._write(table, rows, self._next_version(table, load_id)))
         self._schemas[table] = _described(table, rows.schema)
         self._register(table)
-        # The version before this one stays for queries that are still reading it.
-        self.discard_own_versions(table, keep=2)
+        # Of the versions that this run wrote, only the one before stays, for queries still reading it.
+        if len(written) > 2:
+            written.pop(0).delete()
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Append all of ``rows`` or none, and return them as stored. Each ``load_id`` is appended once."""
@@ -112,12 +113,6 @@ class Warehouse:
         self._register(table)
         return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name(table)}")
 
-    def discard_own_versions(self, table: Table, keep: int = 1) -> None:
-        """Delete all but the newest ``keep`` of the versions that this object wrote."""
-        written = self._written.get(table, [])
-        while len(written) > max(keep, 1):
-            written.pop(0).delete()
-
     def superseded(self, table: Table) -> list[str]:
         """Folders that the table no longer reads. Deleting those of earlier runs is up to their owner."""
         folder = self._folder(table)

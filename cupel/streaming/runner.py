@@ -51,7 +51,8 @@ def replay(
 
     Each table is cut into ``batches`` periods of ``loaded_at`` with about as many rows each. One period
     at a time is moved into the folder that the stream reads, so rows loaded together arrive together,
-    and the stream is run from its checkpoint. A stopped replay goes on with the periods that are left.
+    and the stream is run from its checkpoint. A stopped replay goes on with the periods that are left;
+    rows that reached the table after the replay began are not part of it.
     """
     homes = [_home(warehouse, name) / f"source-{number}" for number in range(len(tables))]
     streams = [_stage(rows, home, batches) for rows, home in zip(tables, homes)]

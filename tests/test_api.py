@@ -1,3 +1,5 @@
+"""Fetching and landing. The addresses and responses are made up for the tests, and no network is used."""
+
 import io
 from email.message import Message
 from pathlib import Path

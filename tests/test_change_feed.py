@@ -1,3 +1,5 @@
+"""The change feed against a plain decoder. The odd deliveries are made up for the tests."""
+
 import json
 import re
 from collections import Counter

@@ -1,3 +1,5 @@
+"""Column expressions. The addresses and the malformed texts are made up for the tests."""
+
 import json
 import math
 import re
