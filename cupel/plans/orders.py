@@ -67,10 +67,11 @@ def insert_orders(warehouse: Warehouse, raw: DataFrame, as_of: datetime, strict:
 
     Versions compete by raw id, so two spellings of one id that arrive in the same run both load.
     """
-    known_customers = distinct_keys(warehouse.read(CUSTOMERS), "customer_id")
-    winners = lookup(clean_orders(dedupe_orders(raw), strict), known_customers, "customer_id")
+    winners = clean_orders(dedupe_orders(raw), strict)
+    # Most of bronze is stored already, so this join goes first and leaves little for the next.
     unseen = exclude_known(winners, warehouse.read(ORDERS), "order_id")
-    return warehouse.append(ORDERS, unseen.withColumn("ingestion_timestamp", F.lit(as_of)))
+    new = lookup(unseen, distinct_keys(warehouse.read(CUSTOMERS), "customer_id"), "customer_id")
+    return warehouse.append(ORDERS, new.withColumn("ingestion_timestamp", F.lit(as_of)))
 
 
 def reload_orders(warehouse: Warehouse, raw: DataFrame, as_of: datetime, strict: bool = False) -> None:
