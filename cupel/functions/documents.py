@@ -24,9 +24,7 @@ def parse_document(text: ColumnOrName) -> Column:
     """
     seal = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(
-        pair, lambda both: F.when(F.try_variant_get(both, "$[1]", "bigint") == seal, json_member(both, "$[0]"))
-    )
+    return let(pair, lambda both: F.when(F.try_variant_get(both, "$[1]", "bigint") == seal, json_member(both, "$[0]")))
 
 
 def is_empty_object(text: ColumnOrName) -> Column:

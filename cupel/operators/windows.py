@@ -22,7 +22,12 @@ SAMPLES_PER_SLICE = 30
 
 
 class Measure(NamedTuple):
-    """A window function that can be computed slice by slice."""
+    """A window function that can be computed slice by slice.
+
+    ``over_rows`` is the function of ``value`` within a slice. ``of_slice`` aggregates a slice's values,
+    given each row's place in the order, and ``over_slices`` turns those summaries into what a slice
+    needs from the others. ``combine`` joins that with the row's own result; for an uncut key it gets null.
+    """
 
     value: Column
     over_rows: Callable[[Column, WindowSpec], Column]
@@ -77,11 +82,10 @@ class SlicedWindow:
         ``df`` is read several times, so it should be a scan or materialized.
         """
         slices = slices or SLICES_PER_PARTITION * shuffle_partitions(df.sparkSession)
-        # A sample twice as large as planned is all but impossible, and would only widen a last slice.
-        search_steps = (2 * slices).bit_length()
         rows = df.join(F.broadcast(self._cuts(df, slices)), self.keys, "left")
         rows = rows.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
-        for step in reversed(range(search_steps)):
+        # A binary search, unrolled for twice the planned cuts. Any beyond those would only widen the last slice.
+        for step in reversed(range((2 * slices).bit_length())):
             probe = F.col(SLICE) + 2**step
             is_past_cut = F.get("_cuts", probe - 1) <= F.struct(*self.order_by)
             rows = rows.withColumn(SLICE, F.when(is_past_cut, probe).otherwise(F.col(SLICE)))

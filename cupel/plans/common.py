@@ -32,8 +32,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 class SeededWarehouse(Warehouse):
     """A warehouse whose bronze, silver and quarantine tables start as those of ``data_dir``.
 
-    ``data_dir`` is never written. A table is read from there until it first changes, and is copied
-    only if that change is an append. From then on the warehouse's own table counts.
+    ``data_dir`` is never written. A table is read from there until it is replaced, declared or appended
+    to; the last two copy it in first. From then on the warehouse's own table counts.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):

@@ -14,7 +14,16 @@ from cupel.plans.customers import log_invalid_customers, upsert_customers
 from cupel.plans.gold import rebuild_dimension, rebuild_fact, rebuild_star, rewrite_grown_days
 from cupel.plans.orders import insert_orders, log_orphan_orders
 from cupel.storage.warehouse import Warehouse
-from cupel.tables import CUSTOMER_EVENTS, FACT_SALES, INVALID_RECORDS, ORDERS, ORDERS_RAW, PLATFORM_HEALTH, RUN_LOG
+from cupel.tables import (
+    CUSTOMER_EVENTS,
+    CUSTOMERS,
+    FACT_SALES,
+    INVALID_RECORDS,
+    ORDERS,
+    ORDERS_RAW,
+    PLATFORM_HEALTH,
+    RUN_LOG,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +60,7 @@ def refresh(
         "build_fact": lambda: rebuild_fact(warehouse, as_of),
     }
     steps = STEPS[: STEPS.index(stop_after) + 1]
-    warehouse.declare(INVALID_RECORDS, ORDERS)
+    warehouse.declare(INVALID_RECORDS, CUSTOMERS, ORDERS)
     for step in steps:
         actions[step]()
         log.info("Refresh as of %s finished %s", as_of, step)
