@@ -108,6 +108,7 @@ SUBJECTS = {
         reconciliation.conflicting_order_versions,
         reconciliation.revenue_missing_from_gold,
         reconciliation.silver_integrity_checks,
+        reconciliation.data_dictionary,
         quarantine.open_rejects_aging,
         quarantine.reject_spike_days,
         quarantine.sample_rejects_for_review,

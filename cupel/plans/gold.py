@@ -13,7 +13,7 @@ from cupel.storage.warehouse import Warehouse
 from cupel.tables import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, ORDERS, PLATFORM_HEALTH, SALES_PERFORMANCE
 
 
-def dim_customers(customers: DataFrame, as_of: datetime) -> DataFrame:
+def dim_customers(customers: DataFrame) -> DataFrame:
     """The active silver customers under their reporting names. Renaming keeps a column's tag."""
     return customers.where("is_active").select(
         F.col("customer_id").alias("customer_key"),
@@ -21,11 +21,10 @@ def dim_customers(customers: DataFrame, as_of: datetime) -> DataFrame:
         F.col("name").alias("customer_name"),
         F.col("email").alias("customer_email"),
         "signup_date",
-        F.lit(as_of).alias("ingestion_timestamp"),
     )
 
 
-def order_facts(orders: DataFrame, as_of: datetime) -> DataFrame:
+def order_facts(orders: DataFrame) -> DataFrame:
     """All silver orders in the shape of the fact, whoever placed them."""
     return orders.select(
         "order_id",
@@ -34,13 +33,12 @@ def order_facts(orders: DataFrame, as_of: datetime) -> DataFrame:
         "amount",
         F.col("order_date").alias("order_timestamp"),
         F.to_date("order_date").alias("order_date"),
-        F.lit(as_of).alias("ingestion_timestamp"),
     )
 
 
-def fact_sales(orders: DataFrame, dimension: DataFrame, as_of: datetime) -> DataFrame:
+def fact_sales(orders: DataFrame, dimension: DataFrame) -> DataFrame:
     """The silver orders of customers in the dimension. Deactivating a customer removes their past sales too."""
-    return keep_referenced(order_facts(orders, as_of), dimension, "customer_key")
+    return keep_referenced(order_facts(orders), dimension, "customer_key")
 
 
 def of_customers(summary: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -54,33 +52,32 @@ def of_customers(summary: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def read_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension, derived from the silver customers of ``data_dir`` without storing it."""
-    return dim_customers(read_table(spark, data_dir, CUSTOMERS), DEFAULT_RUN_TIME)
+    return dim_customers(read_table(spark, data_dir, CUSTOMERS))
 
 
 def read_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``order_facts`` of ``data_dir``, for reports that join the dimension themselves."""
-    return order_facts(read_table(spark, data_dir, ORDERS), DEFAULT_RUN_TIME)
+    return order_facts(read_table(spark, data_dir, ORDERS))
 
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact, derived from the silver tables of ``data_dir`` without storing it."""
-    return fact_sales(read_table(spark, data_dir, ORDERS), read_dimension(spark, data_dir), DEFAULT_RUN_TIME)
+    return fact_sales(read_table(spark, data_dir, ORDERS), read_dimension(spark, data_dir))
 
 
 def current_facts(warehouse: Warehouse) -> DataFrame:
     """The fact, derived from the warehouse's silver tables without storing it."""
-    dimension = dim_customers(warehouse.read(CUSTOMERS), DEFAULT_RUN_TIME)
-    return fact_sales(warehouse.read(ORDERS), dimension, DEFAULT_RUN_TIME)
+    return fact_sales(warehouse.read(ORDERS), dim_customers(warehouse.read(CUSTOMERS)))
 
 
 def rebuild_dimension(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace the stored dimension from silver."""
-    warehouse.replace(DIM_CUSTOMERS, dim_customers(warehouse.read(CUSTOMERS), as_of))
+    warehouse.replace(DIM_CUSTOMERS, _stamped(dim_customers(warehouse.read(CUSTOMERS)), as_of))
 
 
 def rebuild_fact(warehouse: Warehouse, as_of: datetime) -> None:
     """Replace the stored fact from silver and the stored dimension."""
-    warehouse.replace(FACT_SALES, fact_sales(warehouse.read(ORDERS), warehouse.read(DIM_CUSTOMERS), as_of))
+    warehouse.replace(FACT_SALES, _due_facts(warehouse, as_of))
 
 
 def rebuild_star(warehouse: Warehouse, as_of: datetime) -> None:
@@ -95,7 +92,7 @@ def rewrite_grown_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     Comparing counts, rather than trusting a list of inserted rows, also finds the days that a stopped
     run left behind. It relies on the dimension being the one that the fact was built with.
     """
-    due = fact_sales(warehouse.read(ORDERS), warehouse.read(DIM_CUSTOMERS), as_of)
+    due = _due_facts(warehouse, as_of)
     stored = warehouse.read(FACT_SALES).select("order_date", F.lit(True).alias("is_stored"))
     both = stored.unionByName(due.select("order_date", F.lit(False).alias("is_stored")))
     rows_before, rows_due = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
@@ -144,3 +141,12 @@ def sales_performance_view(
 def platform_health_view(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the view of reject counts and latest reject times per entity and reason."""
     return SeededWarehouse(spark, data_dir, root).publish(PLATFORM_HEALTH)
+
+
+def _due_facts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """What the stored fact should hold, given silver and the stored dimension."""
+    return _stamped(fact_sales(warehouse.read(ORDERS), warehouse.read(DIM_CUSTOMERS)), as_of)
+
+
+def _stamped(rows: DataFrame, as_of: datetime) -> DataFrame:
+    return rows.withColumn("ingestion_timestamp", F.lit(as_of))

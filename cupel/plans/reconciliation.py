@@ -10,6 +10,7 @@ from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.amounts import is_positive
 from cupel.functions.text import normal_id, trim_text
 from cupel.functions.times import month_of
+from cupel.operators.access import TAG_KEY
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, lookup
 from cupel.operators.quality import first_reason, passes
@@ -17,7 +18,8 @@ from cupel.operators.reuse import spread
 from cupel.plans.common import read_table
 from cupel.plans.customers import EVENT_ORDER, customer_rules, latest_events, with_state
 from cupel.plans.orders import DETAILS, VERSION_ORDER, clean_orders, dedupe_orders
-from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, ORDERS, ORDERS_RAW
+from cupel.sources.inputs import OPENING_STATE
+from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, ORDERS, ORDERS_RAW, Table
 
 
 def reconcile_customer_events(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -142,6 +144,28 @@ def silver_integrity_checks(spark: SparkSession, data_dir: str, as_of: datetime
     return reduce(DataFrame.unionByName, checks)
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every column of bronze, silver and the quarantine, with how many of its rows have no value."""
+
+    def describe(table: Table) -> DataFrame:
+        columns = (
+            F.struct(
+                F.lit(str(table)).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(not field.nullable).alias("is_required"),
+                F.lit(field.metadata.get(TAG_KEY)).cast("string").alias("personal_data"),
+                F.lit(field.metadata["comment"]).alias("description"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.col(field.name).isNull()).alias("null_count"),
+            )
+            for field in table.fields
+        )
+        return read_table(spark, data_dir, table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return reduce(DataFrame.unionByName, map(describe, OPENING_STATE))
+
+
 def _tally(df: DataFrame, weight: Column, **checks: Column) -> DataFrame:
     """One row per check with the rows seen and failed, where each row of ``df`` stands for ``weight`` rows."""
     results = (

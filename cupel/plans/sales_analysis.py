@@ -1,35 +1,68 @@
 """Sales analyses beyond the dashboard: summaries, trends, rankings, cohorts, baskets and outliers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.amounts import is_finite_positive
 from cupel.functions.times import month_of
 from cupel.operators.baskets import repeated_pairs
-from cupel.operators.joins import lookup, salted_join
+from cupel.operators.joins import keep_referenced, lookup, salted_join
 from cupel.operators.quantiles import lower_median
 from cupel.operators.ranking import top_k_per_group
 from cupel.plans.common import SeededWarehouse, read_table
-from cupel.plans.gold import current_facts, read_dimension, read_facts, read_order_facts
+from cupel.plans.gold import (
+    dim_customers,
+    fact_sales,
+    of_customers,
+    order_facts,
+    read_dimension,
+    read_facts,
+    read_order_facts,
+)
 from cupel.storage.scratch import materialize
-from cupel.tables import ORDERS, SALES_SUMMARY
+from cupel.tables import CUSTOMERS, ORDERS, SALES_SUMMARY
 
 # The grains of a cube over month and product, in the order of Spark's grouping id.
 GRAINS = ("month_product", "month", "product", "all")
 
 
+def sales_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct buyers of the active customers at each of the ``GRAINS``.
+
+    Counting distinct orders at four grains would shuffle every order four times. Nearly every id has
+    one row, so rows are counted instead, less the surplus rows of the few ids that repeat.
+    """
+
+    def cube(facts: DataFrame, **measures: Column) -> DataFrame:
+        cell = F.struct(F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"), "order_month", "product_id")
+        cells = facts.withColumn("order_month", month_of("order_date")).cube("order_month", "product_id")
+        measured = cells.agg(cell.alias("cell"), *(value.alias(name) for name, value in measures.items()))
+        return measured.select("cell", *measures)
+
+    dimension = dim_customers(customers)
+    totals = cube(
+        fact_sales(orders, dimension),
+        revenue=F.sum("amount"),
+        rows=F.count("*"),
+        buyer_count=F.count_distinct("customer_key"),
+    )
+    repeated_ids = materialize(orders.groupBy("order_id").count().where(F.col("count") > 1))
+    repeats = of_customers(order_facts(keep_referenced(orders, repeated_ids, "order_id")), dimension)
+    surplus = cube(repeats, surplus=F.count("*") - F.count_distinct("order_id"))
+    order_count = F.col("rows") - F.zeroifnull("surplus")
+    return totals.join(surplus, "cell", "left").select(
+        "cell.*",
+        "revenue",
+        order_count.alias("order_count"),
+        "buyer_count",
+        (F.col("revenue") / order_count).alias("average_ticket"),
+    )
+
+
 def sales_summary_cube(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store revenue, distinct orders and distinct buyers by month, by product, by both and overall."""
     warehouse = SeededWarehouse(spark, data_dir, root)
-    facts = current_facts(warehouse).withColumn("order_month", month_of("order_date"))
-    summary = facts.cube("order_month", "product_id").agg(
-        F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"),
-        F.sum("amount").alias("revenue"),
-        F.count_distinct("order_id").alias("order_count"),
-        F.count_distinct("customer_key").alias("buyer_count"),
-    )
-    with_sales = summary.where(F.col("order_count") > 0)
-    warehouse.replace(SALES_SUMMARY, with_sales.withColumn("average_ticket", F.col("revenue") / F.col("order_count")))
+    warehouse.replace(SALES_SUMMARY, sales_summary(warehouse.read(ORDERS), warehouse.read(CUSTOMERS)))
     return warehouse.read(SALES_SUMMARY)
 
 
