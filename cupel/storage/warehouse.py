@@ -60,6 +60,14 @@ class Warehouse:
         current = self._current(table)
         return self._scan(table, [current / name for name in current.names("load-")])
 
+    def stream(self, table: Table) -> DataFrame:
+        """The rows of an append-only table, and those appended later, as a stream.
+
+        It follows the current version, so start it from a new checkpoint after the table is replaced.
+        """
+        reader = self.spark.readStream.schema(self._schema(table)).options(**_read_options(table))
+        return reader.parquet(str(self._current(table)))
+
     def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Create or replace a table. Repeating the latest ``load_id`` does nothing."""
         if load_id and self.exists(table) and self._current(table).name.endswith(f"-{load_id}"):

@@ -1,11 +1,8 @@
 """The change feed against a plain decoder. The odd deliveries are made up for the tests."""
 
 import json
-import re
 from collections import Counter
-from datetime import datetime, timezone
 from itertools import pairwise
-from typing import NamedTuple
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +14,7 @@ from cupel.sources.change_messages import new_document
 from cupel.streaming.ingest import ingest_customer_changes
 from cupel.tables import REFUSED_CHANGES
 from tests.support import RUN_TIME, assert_matches_sql, assert_same_rows, evaluate, run_sql, write_inputs
-from tests.wire import decode_change, encode_change, encode_fields, field
+from tests.wire import Delivery, decode_change, encode_change, encode_fields, field
 
 EVERY_KIND = {
     "text": {"stringValue": 'é "😀"\\\n\x1f'},
@@ -44,36 +41,6 @@ EVERY_KIND = {
 }
 A, B = {"stringValue": "a"}, {"stringValue": "b"}
 
-
-class Delivery(NamedTuple):
-    event_id: str
-    db_name: str | None = "(default)"
-    subject: str | None = "documents/customers/c1"
-    event_type: str | None = "written"
-    event_time: str | None = "2026-06-01T10:00:00.123456789+02:00"
-    message: bytes | None = encode_change({"name": A})
-
-    def instant(self) -> datetime | None:
-        try:
-            stated = datetime.fromisoformat(self.event_time or "")
-        except ValueError:
-            return None
-        return stated.tzinfo and stated.astimezone(timezone.utc).replace(tzinfo=None)
-
-    def envelope(self) -> tuple[str, str]:
-        key = self.subject.rpartition("/")[2] if "/" in (self.subject or "") else "unknown"
-        return key, "unknown" if self.event_type is None else self.event_type
-
-    def outcome(self) -> str:
-        if self.db_name != "(default)":
-            return "other_database"
-        if not re.fullmatch("documents/customers/[^/]+", self.subject or ""):
-            return "other_subject"
-        if decode_change(self.message) is None:
-            return "bad_message"
-        return "appended" if self.instant() else "bad_time"
-
-
 ODD_FEED = [
     *[Delivery("repeated", message=encode_change(EVERY_KIND))] * 3,
     *[Delivery("cut", message=encode_change(EVERY_KIND)[:-1], event_time=None)] * 2,

@@ -2,7 +2,6 @@
 
 import json
 import math
-import re
 from datetime import date, datetime, timezone
 
 import pytest
@@ -19,6 +18,7 @@ from cupel.functions.masking import mask_email, redact_emails
 from cupel.functions.text import is_blank, is_email, last_segment, normal_email, normal_id, to_bool, trim_text
 from cupel.functions.times import iso_timestamp, month_of, parse_timestamp, rfc3339_timestamp
 from cupel.operators.extract import with_json_values
+from tests.plain_json import compact, redacted
 from tests.support import WHITE_SPACE, evaluate, few_examples, frame
 
 EMAIL_PATH = "$.fields.email.stringValue"
@@ -41,27 +41,6 @@ def many(strategy):
     return st.lists(strategy, min_size=20, max_size=40)
 
 
-def compact(value) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
-
-
-def redacted(value, path=()):
-    """Redaction spelled out on parsed JSON."""
-
-    def mask(text):
-        return "XXXXX@" + text.rpartition("@")[2] if "@" in text else "XXXXX"
-
-    if isinstance(value, dict):
-        return {key: redacted(member, (*path, key)) for key, member in value.items()}
-    if isinstance(value, list):
-        return [redacted(element, (*path, None)) for element in value]
-    if not isinstance(value, str):
-        return value
-    if path == ("fields", "email", "stringValue"):
-        return mask(value)
-    return re.sub(f"[^{WHITE_SPACE}]+", lambda word: mask(word[0]) if "@" in word[0] else word[0], value)
-
-
 def check(spark, function, cases: dict, kind="string"):
     assert dict(zip(cases, evaluate(spark, function, list(cases), kind))) == cases
 

@@ -9,6 +9,7 @@ from cupel.operators.access import read_as, tag_columns
 from cupel.plans.common import read_table
 from cupel.plans.privacy import erase_deleted_customers, masked_sales_view, redact_quarantine_emails
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS, SALES_PERFORMANCE
+from tests.plain_json import compact, redacted
 from tests.support import (
     RUN_TIME,
     assert_same_rows,
@@ -22,7 +23,6 @@ from tests.support import (
     values,
     write_inputs,
 )
-from tests.test_functions import compact, redacted
 
 
 def test_the_mask_follows_the_tag_and_not_the_column_name(spark):

@@ -1,5 +1,6 @@
 """What the refresh does over several runs. The customers and orders are made up for the tests."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from cupel.plans import customers, orders, workflows
 from cupel.plans.common import Reasons, SeededWarehouse
 from cupel.plans.dashboard import sales_kpis
 from cupel.plans.refresh import STEPS, refresh, refresh_changed_fact_days, refresh_warehouse, replay_monthly_refreshes
+from cupel.session import run_together
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import (
     CUSTOMER_EVENTS,
@@ -181,12 +183,15 @@ def test_a_rerun_changes_nothing(spark, odd_dir, root, warehouse, job, table):
     assert_same_rows(warehouse.read(table), once)
 
 
-@pytest.mark.parametrize("step", STEPS)
-def test_a_restart_after_any_step_reaches_the_tables_of_an_unbroken_run(spark, odd_dir, root, unbroken, step):
-    refresh(SeededWarehouse(spark, odd_dir, root), RUN_TIME, stop_after=step)
-    refresh_warehouse(spark, odd_dir, root)
-    for table, expected in unbroken.items():
-        assert_same_rows(Warehouse(spark, root).read(table), expected)
+def test_a_restart_after_any_step_reaches_the_tables_of_an_unbroken_run(spark, odd_dir, tmp_path, unbroken):
+    def stop_and_restart(step: str) -> None:
+        root = str(tmp_path / step)
+        refresh(SeededWarehouse(spark, odd_dir, root), RUN_TIME, stop_after=step)
+        refresh_warehouse(spark, odd_dir, root)
+        for table, expected in unbroken.items():
+            assert_same_rows(Warehouse(spark, root).read(table), expected)
+
+    run_together(spark, *(partial(stop_and_restart, step) for step in STEPS))
 
 
 def test_repeated_and_reordered_bronze_rows_change_nothing(spark, tmp_path, root, warehouse, unbroken):

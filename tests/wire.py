@@ -2,8 +2,10 @@
 
 import json
 import math
+import re
 import struct
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from typing import NamedTuple
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -113,5 +115,36 @@ def decode_change(message: bytes | None) -> tuple[dict | None, dict | None] | No
         return None
 
 
+class Delivery(NamedTuple):
+    """A row of the change feed, by default a made-up one that bronze accepts."""
+
+    event_id: str
+    db_name: str | None = "(default)"
+    subject: str | None = "documents/customers/c1"
+    event_type: str | None = "written"
+    event_time: str | None = "2026-06-01T10:00:00.123456789+02:00"
+    message: bytes | None = encode_change({"name": {"stringValue": "a"}})
+
+    def instant(self) -> datetime | None:
+        try:
+            stated = datetime.fromisoformat(self.event_time or "")
+        except ValueError:
+            return None
+        return stated.tzinfo and stated.astimezone(timezone.utc).replace(tzinfo=None)
+
+    def envelope(self) -> tuple[str, str]:
+        key = self.subject.rpartition("/")[2] if "/" in (self.subject or "") else "unknown"
+        return key, "unknown" if self.event_type is None else self.event_type
+
+    def outcome(self) -> str:
+        if self.db_name != "(default)":
+            return "other_database"
+        if not re.fullmatch("documents/customers/[^/]+", self.subject or ""):
+            return "other_subject"
+        if decode_change(self.message) is None:
+            return "bad_message"
+        return "appended" if self.instant() else "bad_time"
+
+
 def _signed(number: int) -> int:
     return number - 2**64 * (number >= 2**63)
