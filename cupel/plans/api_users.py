@@ -7,7 +7,7 @@ from cupel.functions.documents import json_elements, json_integer, json_string,
 from cupel.functions.text import is_email, normal_email
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, lookup
-from cupel.operators.reuse import with_computed
+from cupel.operators.reuse import spread, with_computed
 from cupel.operators.windows import SlicedWindow, following
 from cupel.plans.common import read_table
 from cupel.sources.http import Transport, fetch_json, recorded
@@ -74,10 +74,8 @@ def fetch_api_endpoints(
 
     By default the recorded responses are played back. Pass ``http_get`` to use the network.
     """
-    requests = read_input(spark, data_dir, "api_responses")
-    # Waiting, not bytes, is the cost here, so even a small table of addresses is spread over all cores.
-    spread = requests.repartition(spark.sparkContext.defaultParallelism, "request_id")
-    report = land_responses(Warehouse(spark, root), materialize(fetch_json(spread, transport)))
+    requests = spread(read_input(spark, data_dir, "api_responses"))
+    report = land_responses(Warehouse(spark, root), materialize(fetch_json(requests, transport)))
     return report.select("request_id", "url", "fetched_at", "status_code", "error", "outcome", "landing_name")
 
 

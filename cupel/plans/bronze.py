@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import canonical_text, parse_document
+from cupel.functions.documents import canonical_text
+from cupel.functions.typed_values import split_label, value_labels
 from cupel.operators.quantiles import lower_median
 from cupel.operators.reuse import spread
 from cupel.operators.sorting import with_file_position, write_sorted
@@ -14,56 +15,17 @@ from cupel.storage.scratch import materialize, scratch_folder
 from cupel.tables import COMPACT_CUSTOMER_EVENTS, CUSTOMER_EVENTS, ORDERS_RAW
 
 
-def typed_paths(text: Column) -> Column:
-    """The distinct ``(field_path, value_type)`` of all typed values in a document, to any depth.
-
-    The walk goes level by level inside the row. It cannot take more steps than the text has objects.
-    """
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), F.map_entries(value).alias("entries"))
-
-    def members(holder: Column, prefix: Column) -> Column:
-        fields = F.map_entries(F.try_variant_get(holder, "$.fields", "map<string, map<string, variant>>"))
-        return F.transform(fields, lambda field: node(F.concat(prefix, field["key"]), field["value"]))
-
-    def elements(holder: Column, path: Column) -> Column:
-        listed = F.try_variant_get(holder, "$.values", "array<map<string, variant>>")
-        return F.transform(listed, lambda value: node(path, value))
-
-    def children(parent: Column) -> Column:
-        path, kind, content = parent["path"], parent["entries"][0]["key"], parent["entries"][0]["value"]
-        of_map, of_array = members(content, F.concat(path, F.lit("."))), elements(content, F.concat(path, F.lit("[]")))
-        return F.when(kind == "mapValue", of_map).when(kind == "arrayValue", of_array)
-
-    def described(value: Column) -> Column:
-        return F.struct(value["path"].alias("field_path"), value["entries"][0]["key"].alias("value_type"))
-
-    def typed(nodes: Column) -> Column:
-        return F.filter(nodes, lambda value: F.array_size(value["entries"]) == 1)
-
-    def descend(walk: Column, _: Column) -> Column:
-        deeper = typed(F.flatten(F.array_compact(F.transform(walk["level"], children))))
-        found = F.concat(walk["found"], F.transform(walk["level"], described))
-        onward = F.struct(deeper.alias("level"), found.alias("found"))
-        return F.when(F.array_size(walk["level"]) > 0, onward).otherwise(walk)
-
-    nothing = F.array().cast("array<struct<field_path: string, value_type: string>>")
-    start = F.struct(typed(members(parse_document(text), F.lit(""))).alias("level"), nothing.alias("found"))
-    steps = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"\{")))
-    return F.array_distinct(F.aggregate(steps, start, descend)["found"])
-
-
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields and types the customer documents hold, how widely, and when each was first and last seen."""
     events = spread(read_table(spark, data_dir, CUSTOMER_EVENTS))
-    paths = events.select("document_id", "event_timestamp", F.inline(typed_paths(F.col("data"))))
-    return paths.groupBy("field_path", "value_type").agg(
+    labelled = events.select("document_id", "event_timestamp", F.explode(value_labels("data")).alias("label"))
+    seen = labelled.groupBy("label").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("document_id").alias("customer_count"),
         F.min("event_timestamp").alias("first_seen"),
         F.max("event_timestamp").alias("last_seen"),
     )
+    return seen.select(*split_label("label"), "*").drop("label")
 
 
 def compact_customer_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -46,12 +46,13 @@ def changed_document_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
     old, new, no_fields = F.col("documents.old"), F.col("documents.new"), F.create_map()
     kinds = F.map_zip_with(F.coalesce(old, no_fields), F.coalesce(new, no_fields), change_kind)
-    fields = _accepted_changes(spark, data_dir, differing_fields("message")).select(
+    changes = _accepted_changes(spark, data_dir, differing_fields("message")).select(
         "event_id",
-        F.explode(F.map_filter(kinds, lambda _, kind: kind.isNotNull())).alias("field_name", "change_kind"),
         last_segment("subject").alias("document_id"),
         F.when(new.isNull(), "delete").when(old.isNull(), "create").otherwise("update").alias("operation"),
+        F.map_filter(kinds, lambda _, kind: kind.isNotNull()).alias("kinds"),
     )
+    fields = changes.select("*", F.explode_outer("kinds").alias("field_name", "change_kind")).dropna()
     return fields.select("event_id", "field_name", "document_id", "operation", "change_kind").distinct()
 
 

@@ -1,5 +1,6 @@
 """Reports on a handful of made-up rows, with results worked out by hand, and their options."""
 
+import json
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -106,6 +107,13 @@ def test_drift_is_found_at_any_depth(spark, tmp_path):
     assert rows(drift, "field_path", "value_type")[-1] == ("a" + "[]" * 150, "nullValue")
 
 
+def test_drift_lists_every_field_of_a_very_wide_document(spark, tmp_path):
+    fields = {f"field é {number}": {"odd type": 1} for number in range(30_000)}
+    events = [event("c1", "04-01", json.dumps({"fields": fields}))]
+    drift = bronze.payload_schema_drift(spark, write_inputs(tmp_path, customer_events=events))
+    assert dict(rows(drift, "field_path", "value_type")) == dict.fromkeys(fields, "odd type")
+
+
 def test_a_spike_must_exceed_the_factor_strictly(spark, tmp_path):
     days = ["06-01"] * 2 + ["06-03"] * 3 + ["06-04"] * 5
     inputs = write_inputs(tmp_path, invalid_records=[("orders", "o", "reason", "{}", at(day)) for day in days])
