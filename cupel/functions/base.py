@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 from functools import cache, wraps
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,18 +15,20 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
-    """Remember the expressions that ``build`` makes from column names.
+def built_once[Built](build: Callable[..., Built]) -> Callable[..., Built]:
+    """Remember the expressions that ``build`` makes from column names, for as long as the Spark context lives.
 
     Every operator of an expression is a call into the JVM, and a stream builds its plan for every batch.
     """
-    remembered = cache(build)
+    by_context: WeakKeyDictionary[SparkContext, Callable[..., Built]] = WeakKeyDictionary()
 
     @wraps(build)
-    def column(*arguments: ColumnOrName) -> Column:
-        return (build if any(isinstance(value, Column) for value in arguments) else remembered)(*arguments)
+    def remembered(*arguments: ColumnOrName, **named: ColumnOrName) -> Built:
+        if any(isinstance(value, Column) for value in (*arguments, *named.values())):
+            return build(*arguments, **named)
+        return by_context.setdefault(SparkContext.getOrCreate(), cache(build))(*arguments, **named)
 
-    return column
+    return remembered
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,12 +1,12 @@
 """Reading a few scalars out of every document of a table."""
 
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from cupel.functions.base import let
+from cupel.functions.base import built_once, let
 from cupel.functions.documents import json_value, parse_document
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
@@ -23,7 +23,7 @@ def with_json_values(df: DataFrame, text: str, into: str, /, **paths: str) -> Da
     return df.withColumn(into, read).withColumn(into, checked)
 
 
-@cache
+@built_once
 def _read_and_check(text: str, into: str, /, **paths: str) -> tuple[Column, Column]:
     keys = {name: path.split(".")[1:] for name, path in paths.items()}
     element = _schema_of_paths(list(keys.values())).add("_seal", "long")
