@@ -47,8 +47,9 @@ def sales_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
         buyer_count=F.count_distinct("customer_key"),
     )
     repeated_ids = materialize(orders.groupBy("order_id").count().where(F.col("count") > 1))
-    repeats = of_customers(order_facts(keep_referenced(orders, repeated_ids, "order_id")), dimension)
-    surplus = cube(repeats, surplus=F.count("*") - F.count_distinct("order_id"))
+    repeats = order_facts(keep_referenced(orders, repeated_ids, "order_id"))
+    copies = repeats.groupBy("order_id", "customer_key", "product_id", "order_date").count()
+    surplus = cube(of_customers(copies, dimension), surplus=F.sum("count") - F.count_distinct("order_id"))
     order_count = F.col("rows") - F.zeroifnull("surplus")
     return totals.join(surplus, "cell", "left").select(
         "cell.*",
