@@ -12,7 +12,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.base import let
@@ -23,7 +23,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
-# The character classes are white space, plain letters, these three, and everything else.
+# The character classes are white space, plain letters, the three rarer ones, and everything else.
+_CONTROLS = r"\x09-\x0D"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22\x2D")
 
@@ -70,46 +71,25 @@ def fit_profiles(
     ``lang`` gets none. Ties go to the language or the word that sorts first.
     """
     texts = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
-    texts = with_computed(texts, words=_words())
-    counted = with_computed(texts, classes=_class_counts(F.col("words")))
+    counted = with_computed(texts, classes=_class_counts(), length=F.length("text"))
     # Rounding leaves a median a thousand distinct values to count, however many documents there are.
-    shares = [F.round(F.col("classes")[at] / F.length("text"), 3) for at in range(len(_RARER_CLASSES) + 3)]
+    shares = [F.round(F.col("classes")[at] / F.col("length"), 3) for at in range(len(_RARER_CLASSES) + 3)]
     languages = (
         counted.groupBy("lang")
-        .agg(
-            F.count("*").alias("documents"),
-            F.sum(F.size("words")).alias("words"),
-            F.array(*map(F.median, shares)).alias("shares"),
-        )
+        .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("shares"))
         .where(F.col("documents") >= min_documents)
         .orderBy(F.desc("documents"), "lang")
         .take(max_languages)
     )
 
-    # Words are ranked within parts of a language first, so that no task sorts a whole vocabulary.
-    def leading(counts: DataFrame, *groups: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("count"), "word"))
-        return counts.withColumn("rank", rank).where(F.col("rank") <= common_words)
-
-    counts = (
-        texts.where(F.col("lang").isin([language.lang for language in languages]))
-        .select("lang", F.explode("words").alias("word"))
-        .where(F.length("word") <= max_word_length)
-        .groupBy("lang", "word")
-        .count()
-        .where(F.col("word").rlike(r"^[\p{L}\p{M}]+$"))
-    )
-    common = leading(leading(counts, "lang", F.pmod(F.xxhash64("word"), 16)), "lang").collect()
-    common.sort(key=lambda row: row.rank)
-    return [
-        LanguageProfile(
-            language.lang,
-            [share / (sum(language.shares) or 1) for share in language.shares],
-            [row.word for row in common if row.lang == language.lang],
-            [row["count"] / language.words for row in common if row.lang == language.lang],
-        )
-        for language in languages
-    ]
+    words = _word_counts(texts.where(F.col("lang").isin([row.lang for row in languages])), common_words, max_word_length)
+    profiles = []
+    for lang, _, shares in languages:
+        every_word, *common = sorted((row for row in words if row.lang == lang), key=lambda row: row.rank)
+        class_shares = [share / (sum(shares) or 1) for share in shares]
+        word_shares = [row.uses / every_word.uses for row in common]
+        profiles.append(LanguageProfile(lang, class_shares, [row.word for row in common], word_shares))
+    return profiles
 
 
 def judge_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits: Limits = Limits()) -> DataFrame:
@@ -129,16 +109,18 @@ def judge_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
     def add_columns(rows: DataFrame) -> DataFrame:
         words, n_words, nearest = F.col("words"), F.col("n_words"), F.col("nearest")
         lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
-        rows = with_computed(rows, words=_words())
+        rows = with_computed(rows, words=_words(), classes=_class_counts())
+        rows = with_computed(rows, windows=_window_hashes(words))
+        rows = with_computed(rows, ordered=_ordered_windows(F.col("windows")))
         rows = with_computed(
             rows,
-            classes=_class_counts(words),
             n_words=F.size(words).cast("long"),
-            word_chars=F.length(F.concat_ws("", words)).cast("long"),
+            word_chars=(F.length(text_or_empty()) - F.col("classes")[0]).cast("long"),
             n_symbols=F.regexp_count(text_or_empty(), F.lit(SYMBOL)).cast("long"),
             n_dup_lines=let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).cast("long"),
-            n_repeat_words=_repeated_words(words).cast("long"),
+            n_repeat_words=_repeated_words(F.col("windows"), F.col("ordered")).cast("long"),
         )
+        rows = rows.drop("windows", "ordered")
         too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
         rows = with_computed(
             rows,
@@ -175,42 +157,85 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _class_counts(words: Column) -> Column:
-    """The characters of ``text`` in each class. Only the few that are no plain letters are searched repeatedly."""
+def _word_counts(texts: DataFrame, common_words: int, max_word_length: int) -> list[Row]:
+    """``lang, word, uses, rank`` for each language's common words, after a null word that stands for all its words."""
 
-    def count(visible: Column, rare: Column) -> Column:
-        found = [F.length(F.regexp_replace(rare, f"[^{members}]+", "")) for members in _RARER_CLASSES]
-        others = F.length(F.regexp_replace(rare, f"[{''.join(_RARER_CLASSES)}]+", ""))
-        return F.array(F.length("text") - F.length(visible), F.length(visible) - F.length(rare), *found, others)
+    def leading(counts: DataFrame, *groups: Column | str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("uses"), "word"))
+        return counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
 
-    return let(
-        F.concat_ws("", words),
-        lambda visible: let(F.regexp_replace(visible, f"[a-z{_PLAIN_LETTERS}]+", ""), lambda rare: count(visible, rare)),
+    word = F.col("word")
+    counts = (
+        texts.select("lang", F.explode(_words()).alias("word"))
+        .groupBy("lang", F.when(F.length(word) <= max_word_length, word).alias("word"))
+        .count()
+        .withColumn("word", F.explode(F.array(F.lit(None), F.coalesce(word, F.lit("")))))
+        .where(word.isNull() | word.rlike(r"^[\p{L}\p{M}]+\z"))
+        .groupBy("lang", "word")
+        .agg(F.sum("count").alias("uses"))
     )
+    # Words are ranked within parts of a language first, so that no task gets rows from every other.
+    return leading(leading(counts, "lang", F.pmod(F.xxhash64(word), 16)), "lang").collect()
 
 
-def _repeated_words(words: Column) -> Column:
-    """The number of ``words`` that lie in a window which occurs twice or more."""
+def _class_counts() -> Column:
+    """The characters of ``text`` in each class. Most are spaces or a to z, so only the rest is searched repeatedly."""
+    text = text_or_empty()
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (F.get(ordered, at - 1).window == entry.window) | (F.get(ordered, at + 1).window == entry.window)
+    def count(spaces: Column, rest: Column) -> Column:
+        def found(members: str) -> Column:
+            return F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+        letters = F.length(text) - spaces - F.length(rest) + found(_PLAIN_LETTERS)
+        others = F.length(F.regexp_replace(rest, f"[{_CONTROLS}{_PLAIN_LETTERS}{''.join(_RARER_CLASSES)}]+", ""))
+        return F.array(spaces + found(_CONTROLS), letters, *map(found, _RARER_CLASSES), others)
 
-    def covered(starts: Column) -> Column:
-        return _total(F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW))))
+    def split_up(unspaced: Column) -> Column:
+        spaces = F.octet_length(text) - F.octet_length(unspaced)
+        return let(F.regexp_replace(unspaced, "[a-z]+", ""), lambda rest: count(spaces, rest))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    return let(F.replace(text, F.lit(" ")), split_up)
 
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW),
-        lambda start: F.concat_ws(" ", *(F.get(words, start + offset) for offset in range(REPEAT_WINDOW))),
-    )
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+
+def _window_hashes(words: Column) -> Column:
+    """A 64-bit hash of each five-word window, built from those of two and of four words."""
+
+    def joined(left: Column, right: Column, distance: int) -> Column:
+        return F.zip_with(left, F.slice(right, distance + 1, F.size(words)), lambda a, b: F.xxhash64(a, b))
+
+    fours = let(joined(words, words, 1), lambda twos: joined(twos, twos, 2))
+    return F.slice(joined(fours, words, 4), 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+
+
+def _ordered_windows(windows: Column) -> Column:
+    """One number per window, sorted so that equal windows are neighbours; none if all windows differ.
+
+    A number is the hash rounded down to a multiple of the number of windows, plus the window's start.
+    Plain integers sort many times faster than pairs.
+    """
+
+    def numbered(window: Column, start: Column) -> Column:
+        return F.call_function("div", F.shiftrightunsigned(window, 2), F.size(windows)) * F.size(windows) + start
+
+    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.sort_array(F.when(has_repeats, F.transform(windows, numbered)).otherwise(F.array()))
+
+
+def _repeated_words(windows: Column, ordered: Column) -> Column:
+    """The number of words that lie in a window which occurs twice or more."""
+
+    def repeated(starts: Column) -> Column:
+        def has_twin(start: Column, at: Column) -> Column:
+            return F.get(windows, start).isin(*(F.get(windows, F.get(starts, at + step)) for step in (-1, 1)))
+
+        return F.sort_array(F.filter(starts, has_twin))
+
+    def covered(starts: Column) -> Column:
+        gains = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
+        return _total(gains)
+
+    starts = F.transform(ordered, lambda number: (number % F.size(windows)).cast("int"))
+    return let(let(starts, repeated), covered)
 
 
 def _nearest_profile(classes: Column, words: Column, profiles: Sequence[LanguageProfile]) -> Column:
