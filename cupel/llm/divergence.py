@@ -19,7 +19,8 @@ from cupel.functions.base import let
 from cupel.llm.frames import annotate, text_or_empty
 from cupel.operators.reuse import with_computed
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is the space and the ASCII controls from tab to carriage return.
+WORD = r"\S+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
