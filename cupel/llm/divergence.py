@@ -83,7 +83,8 @@ def fit_profiles(
         .take(max_languages)
     )
 
-    words = _word_counts(texts.where(F.col("lang").isin([row.lang for row in languages])), common_words, max_word_length)
+    profiled = texts.where(F.col("lang").isin([row.lang for row in languages]))
+    words = _word_counts(profiled, common_words, max_word_length)
     profiles = []
     for lang, _, shares in languages:
         every_word, *common = sorted((row for row in words if row.lang == lang), key=lambda row: row.rank)

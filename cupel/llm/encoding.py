@@ -140,10 +140,11 @@ def _works_word_by_word(settings: dict) -> bool:
     """Whether the tokenizer is of a kind for which every cut of ``_word_cuts`` is a token boundary."""
     splitters = _steps(settings["pre_tokenizer"], "pretokenizers")
     by_pattern = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    others = [step for step in splitters if step != by_pattern]
     return (
         not settings["model"].get("dropout")
         and all(step in _WORDWISE_NORMALIZERS for step in _steps(settings["normalizer"], "normalizers"))
-        and all(step == by_pattern or step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in splitters)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in others)
         and bool(splitters)
         and (splitters[0] == by_pattern or splitters[0].get("use_regex", True))
         and not any(

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cupel.llm.arrays import (
     Words,
     binary_array,
-    bounds_of,
     gram_hashes,
     hash_ranges,
     mix,
@@ -73,7 +72,13 @@ class Lines(NamedTuple):
             return np.add.reduceat(is_chosen, starts, dtype=np.int32)
 
         bigrams = gram_hashes(np.append(hashes, np.uint64(0)), 2)
-        word_tests = (sizes <= 3, sizes >= 12, ~starts_run(hashes, text_of), _seen(hashes, line_of), _seen(bigrams, text_of))
+        word_tests = (
+            sizes <= 3,
+            sizes >= 12,
+            ~starts_run(hashes, text_of),
+            _seen(hashes, line_of),
+            _seen(bigrams, text_of),
+        )
         shares = [in_lines(classes == number) / n_bytes for number in range(len(_BYTE_CLASSES))]
         shares += [np.add.reduceat(test, firsts, dtype=np.int32) / n_words for test in word_tests]
         others = [
@@ -146,7 +151,8 @@ def score_quality(docs: DataFrame, model: LineQualityModel) -> DataFrame:
         good, text_of = model.line_scores(lines), owners(lines.bounds)
         total = np.maximum(np.bincount(text_of, lines.lengths, len(texts)), 1)
         scores = np.minimum(np.bincount(text_of, good * lines.lengths, len(texts)) / total, 1)
-        return pa.StructArray.from_arrays([scores, pa.ListArray.from_arrays(lines.bounds, good)], ["score", "line_scores"])
+        line_scores = pa.ListArray.from_arrays(lines.bounds, good)
+        return pa.StructArray.from_arrays([scores, line_scores], ["score", "line_scores"])
 
     @F.arrow_udf("struct<score double, line_scores array<double>>")
     def scored(texts: pa.Array) -> pa.Array:

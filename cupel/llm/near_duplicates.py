@@ -49,9 +49,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     its text, and a repeated row is returned again. A null id counts as the largest. Other columns are left out.
     """
     component_id = F.col("first.doc_id")
-    return _groups(docs, similarity).select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), component_id.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    kept = component_id.eqNullSafe(F.col("doc_id")).alias("kept")
+    return _groups(docs, similarity).select("doc_id", "n_shingles", component_id.alias("component_id"), kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

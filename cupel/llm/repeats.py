@@ -92,7 +92,9 @@ def _matches(texts: DataFrame, window: int, seed_words: int, work: Folder) -> Da
     shared = store(shared.drop("last_id"), work)
     wanted = attach(anchors, shared.select("anchor"), "anchor", "left_semi").groupBy(*_KEY)
     wanted = store(wanted.agg(F.collect_set("anchor").alias("anchors")), work)
-    seeds = attach(texts, wanted, _KEY).mapInArrow(lambda rows: _seeds(rows, window, seed_words), from_arrow_schema(_SEEDS))
+    seeds = attach(texts, wanted, _KEY).mapInArrow(
+        lambda rows: _seeds(rows, window, seed_words), from_arrow_schema(_SEEDS)
+    )
     seeds = store(seeds, work)
 
     first_seeds = attach(seeds, shared.withColumnRenamed("source_id", "doc_id"), ["anchor", "doc_id"])
@@ -135,7 +137,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int, seed_words: int) ->
 
 
 def _seeds(batches: Iterator[pa.RecordBatch], window: int, seed_words: int) -> Iterator[pa.RecordBatch]:
-    """Each distinct ``context`` of a wanted anchor: the words of the windows that chose it, ``lead`` of them before it."""
+    """Each distinct ``context`` of a wanted anchor: the words of its windows, ``lead`` of them before it."""
     for block in row_blocks(batches):
         words = Words.of(pa.array([b" ".join(_split(text)) for text in block["text"]], pa.large_binary()))
         found, data = _winnow(words, window, seed_words), words.data.tobytes()

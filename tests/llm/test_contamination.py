@@ -59,7 +59,8 @@ def test_a_stored_index_gives_exact_and_near_matches(spark, tmp_path):
 
 def test_one_word_in_twenty_contaminates(spark):
     docs = documents(spark, [(words, "hit" + " other" * (words - 1)) for words in (20, 21)])
-    assert rows(find_contamination(docs, benchmark(spark, [(1, "hit")])), "doc_id", "contaminated") == [(20, True), (21, False)]
+    found = find_contamination(docs, benchmark(spark, [(1, "hit")]))
+    assert rows(found, "doc_id", "contaminated") == [(20, True), (21, False)]
 
 
 @pytest.mark.parametrize(("source", "items"), [([], [(1, "a")]), ([(1, "a")], [])], ids=["documents", "benchmark"])

@@ -21,7 +21,8 @@ SYLLABLES = {
 @pytest.fixture(scope="module")
 def model(spark):
     corpus = [(lang, prose(2 + seed, seed, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(40)]
-    return fit_language_model(frame(spark, "lang string, text string", [*corpus, (None, "ka"), ("zz", None), ("zz", "1")]))
+    unusable = [(None, "ka"), ("zz", None), ("zz", "1")]
+    return fit_language_model(frame(spark, "lang string, text string", corpus + unusable))
 
 
 def test_held_out_documents_are_identified_and_their_labels_are_never_seen(spark, small_dir, tmp_path):
@@ -39,7 +40,8 @@ def test_held_out_documents_are_identified_and_their_labels_are_never_seen(spark
 def test_new_texts_get_their_language_and_a_mixture_is_ambiguous(spark, model):
     texts = [prose(12, 100, syllables).upper() for syllables in SYLLABLES.values()]
     mixtures = [f"{prose(20, 1, SYLLABLES['cc'])} {prose(words, 1, SYLLABLES['dd'])}" for words in range(10, 60)]
-    result = rows(identify_language(documents(spark, list(enumerate(texts + mixtures))), model), "doc_id", "lang_pred", "ambiguous")
+    docs = documents(spark, list(enumerate(texts + mixtures)))
+    result = rows(identify_language(docs, model), "doc_id", "lang_pred", "ambiguous")
     assert [row[1:] for row in result[:5]] == [(lang, False) for lang in SYLLABLES]
     assert {lang for _, lang, _ in result[5:]} == {"cc", "dd"} and any(ambiguous for *_, ambiguous in result[5:])
 
@@ -69,7 +71,12 @@ def test_codewords_are_far_apart_and_every_bit_has_two_sides(languages):
 
 @pytest.mark.parametrize(
     ("corpus", "expected"),
-    [([], []), ([(None, "ka")], [("und", 0.0)]), ([("aa", "ka")], [("aa", 1.0)]), ([("b", "ka"), ("a", "ka")], [("a", 0.5)] * 2)],
+    [
+        ([], []),
+        ([(None, "ka")], [("und", 0.0)]),
+        ([("aa", "ka")], [("aa", 1.0)]),
+        ([("b", "ka"), ("a", "ka")], [("a", 0.5)] * 2),
+    ],
     ids=["empty", "unlabelled", "one language", "tie"],
 )
 def test_next_to_no_training_data_is_enough(spark, corpus, expected):

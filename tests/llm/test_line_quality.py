@@ -31,7 +31,8 @@ def test_held_out_documents_are_classified_and_their_labels_are_never_seen(spark
     held_out = {doc_id: quality for doc_id, quality in labels if zlib.crc32(str(doc_id).encode()) % 4 == 2}
     result = rows(classify_quality(spark, small_dir))
     assert all(predicted == (score >= 0.7) for *_, score, predicted in result)
-    assert sum(held_out.get(doc_id) == predicted for doc_id, is_held, _, predicted in result if is_held) >= 0.95 * len(held_out)
+    right = sum(held_out.get(doc_id) == predicted for doc_id, is_held_out, _, predicted in result if is_held_out)
+    assert right >= 0.95 * len(held_out)
 
     flipped = [(doc_id, quality ^ (doc_id in held_out)) for doc_id, quality in labels]
     pq.write_table(arrow_table(LABELS, flipped), tmp_path / "labels.parquet")
@@ -41,7 +42,8 @@ def test_held_out_documents_are_classified_and_their_labels_are_never_seen(spark
 
 def test_marginals_equal_a_sum_over_all_labellings():
     random = np.random.default_rng(0)
-    crf, features, bounds = ChainCrf(random.normal(size=3), random.normal(size=(2, 2))), random.normal(size=(9, 3)), [0, 1, 1, 6, 9]
+    crf = ChainCrf(random.normal(size=3), random.normal(size=(2, 2)))
+    features, bounds = random.normal(size=(9, 3)), [0, 1, 1, 6, 9]
     expected = []
     for scores in (features[start:end] @ crf.weights for start, end in pairwise(bounds)):
         paths = np.array(list(product((0, 1), repeat=len(scores))), int)

@@ -27,7 +27,8 @@ def checked_sequences(packed, source: list[tuple], size: int) -> list[list[int]]
 
 
 def test_the_given_documents_fill_their_sequences(spark, small_dir):
-    sequences = checked_sequences(pack_sequences(spark, small_dir), given(small_dir, "documents", "doc_id", "text"), 2048)
+    source = given(small_dir, "documents", "doc_id", "text")
+    sequences = checked_sequences(pack_sequences(spark, small_dir), source, 2048)
     assert len(sequences) <= 1.005 * math.ceil(sum(map(sum, sequences)) / 2048)
 
 

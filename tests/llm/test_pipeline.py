@@ -29,8 +29,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
         # This credential is made up for the test.
         (105, f"{prose(200, seed=105)} password=made-up-for-the-test end"),
     ]
+    lang = F.when(F.col("doc_id") != 100, "xx")
     docs = documents(spark, ODD_ROWS + planted, "kept", "contaminated", "secrets", "n_words").withColumns(
-        {"lang": F.when(F.col("doc_id") != 100, "xx"), "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
+        {"lang": lang, "source": F.lit(None).cast("string"), "n_chars": F.length("text")}
     )
     survivors = [
         [None, None, -(2**63), 7, 7, 8, 9, 9, 13, 100, 102, 103, 104, 105, 2**63 - 1],
