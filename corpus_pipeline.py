@@ -42,7 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts stay. Repeated rows stay or go together.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
-    return annotate(docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated").select(rows.columns))
+
+    def keep_clean(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark).where("NOT contaminated").select(rows.columns)
+
+    return annotate(docs, keep_clean)
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +62,9 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and list where each piece went. A null text packs as empty."""
+    """Pack every row into sequences of 2,048 tokens: one row per piece, with its ids. A null text packs as empty."""
     configure(spark)
-    return pack_documents(docs, Vocabulary.load(WORD_TOKENIZER)).drop("ids")
+    return pack_documents(docs, Vocabulary.load(WORD_TOKENIZER))
 
 
 STAGES = [
