@@ -4,6 +4,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cupel.operators.access import column_tags, tag_columns
 from cupel.session import run_together
@@ -29,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return tag_columns(read_input(spark, data_dir, OPENING_STATE[table]), column_tags(table.schema))
 
 
+def no_rows(spark: SparkSession, table: Table) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.fields]
+    return spark.range(1).limit(0).select(columns)
+
+
 class SeededWarehouse(Warehouse):
     """A warehouse whose bronze, silver and quarantine tables start as those of ``data_dir``.
 

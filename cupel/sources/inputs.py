@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.session import configure
-from cupel.storage.folders import Folder
+from cupel.storage.folders import Folder, file_stream
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS, ORDERS, ORDERS_RAW
 
 # The input table that holds the opening state of each warehouse table.
@@ -37,7 +37,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream. If it is a folder, files added to it later are picked up."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(configure(spark)).schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     path = f"{data_dir}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if Folder(spark, path).is_file() else path)

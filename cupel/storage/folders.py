@@ -1,9 +1,20 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+class FileVersion(NamedTuple):
+    """A file as it stands. ``modified_ms`` counts from 1970."""
+
+    file: str
+    modified_ms: int
+    size: int
 
 
 class Folder:
@@ -48,6 +59,21 @@ class Folder:
         children = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in children if name.startswith(prefix))
 
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def files(self, suffix: str = "") -> Iterator["FileVersion"]:
+        """The files at any depth whose names end in ``suffix``, also those that Spark's sources would hide."""
+        folders = [self._path] if self.exists() else []
+        while folders:
+            for status in self._fs.listStatus(folders.pop()):
+                path = status.getPath()
+                if status.isDirectory():
+                    folders.append(path)
+                elif (uri := path.toString()).endswith(suffix):
+                    yield FileVersion(uri, status.getModificationTime(), status.getLen())
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that does not exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
@@ -79,6 +105,16 @@ class OwnFolder(_Child):
         self._fs.deleteOnExit(self._path)
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """The reader for every file stream. By default, Spark drops files a week older than the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def literal_pattern(path: object) -> str:
+    """The glob pattern that matches exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def write_then_publish(write: Callable[[str], object], beside: Folder, target: Folder) -> OwnFolder:
     """Let ``write`` fill a hidden folder in ``beside``, then rename it, so that ``target`` is whole or absent."""
     staged = OwnFolder(beside, "_staged-")

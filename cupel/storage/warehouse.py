@@ -4,21 +4,40 @@ A table lives in ``<root>/<layer>/<table>/v<n>``, where the highest ``n`` is cur
 adds the next version, and appending adds a ``load-*`` folder inside the current one. Both appear by
 one rename, so a stopped job leaves the table as it was, and a job may replace the table it reads.
 This needs one writer per table and a file system with atomic renames.
+
+A table with ``bucket_by`` is cut into ``bucket=<n>`` folders of bounded size when it is first updated or
+appended to, so that a small batch reads and writes only the buckets of its own keys.
 """
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from cupel.operators.access import TAG_KEY, column_tags, tag_columns
 from cupel.operators.sorting import sort_evenly
 from cupel.session import configure
-from cupel.storage.folders import Folder, OwnFolder, write_then_publish
+from cupel.storage.folders import Folder, OwnFolder, file_stream, literal_pattern, write_then_publish
 from cupel.storage.scratch import scratch_folder
 from cupel.tables import LAYERS, Table, View
 
+# A table is cut anew when its buckets average more than this size, or when it has more loads than this.
+BUCKET_BYTES = 64 * 2**20
+MAX_BUCKETED_LOADS = 256
+LEAST_BUCKETS = 8
+
+
+class Backlog(NamedTuple):
+    """The rows that a table has gained, or null if it has none. If it was replaced, ``is_whole`` and all its rows."""
+
+    rows: DataFrame | None
+    is_whole: bool
+
 
 class Warehouse:
     """The tables under ``root``, or under a new scratch folder if there is no root.
@@ -35,6 +54,8 @@ class Warehouse:
         self._schemas: dict[Table, StructType] = {}
         self._registered: dict[Table, StructType] = {}
         self._written: dict[Table, list[OwnFolder]] = {}
+        self._swapped_in: set[str] = set()
+        self._swapped_out: dict[Table, OwnFolder] = {}
 
     def catalog_name(self, relation: Table | View) -> str:
         """The name by which SQL finds a table or view."""
@@ -43,6 +64,10 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return bool(self._versions(table))
 
+    def version(self, table: Table) -> str:
+        """A name that changes whenever the table is replaced."""
+        return self._current(table).name
+
     def declare(self, *tables: Table) -> None:
         """Create the tables that are missing, empty, and register all of them. Existing rows stay."""
         for table in tables:
@@ -53,7 +78,36 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now. Later appends do not show in the result."""
-        return self._scan(table, [self._current(table)])
+        current = self._current(table)
+        rows = self._scan(table, [current])
+        for folder in self._stranded(table, current):
+            rows = rows.union(self._scan(table, [folder], base=str(folder).rpartition("/")[0]))
+        return rows
+
+    def read_matching(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the rows that agree with one of ``keys`` in ``bucket_by``. Other buckets are not read."""
+        if not self.exists(table) or not (count := _bucket_count(current := self._current(table))):
+            return self.read(table)
+        wanted = {f"bucket={number}" for (number,) in keys.select(_bucket(table, count)).distinct().collect()}
+        homes = [current, *(current / name for name in current.names("load-"))]
+        stored = [home / name for home in homes for name in home.names("bucket=")] + self._stranded(table, current)
+        return self._scan(table, [folder for folder in stored if folder.name in wanted])
+
+    def has_load(self, table: Table, load_id: str) -> bool:
+        """Whether this load was appended since the table was created or last replaced."""
+        return (self._current(table) / f"load-{load_id}").exists()
+
+    @contextmanager
+    def backlog(self, source: Table, follower: Table) -> Iterator[Backlog]:
+        """What ``source`` has gained since ``follower`` last got through such a block without an error."""
+        current, marks = self._current(source), self._folder(follower) / "_applied"
+        whole = marks / f"{source}-{current.name}"
+        loads = {current / name: marks / f"{whole.name}-{name}" for name in current.names("load-")}
+        new = {load: mark for load, mark in loads.items() if not mark.exists()}
+        folders = list(new) if whole.exists() else [current]
+        yield Backlog(self._scan(source, folders) if folders else None, not whole.exists())
+        for mark in (*new.values(), whole):
+            mark.create()
 
     def read_appended(self, table: Table) -> DataFrame:
         """The rows appended since the table was created or last replaced."""
@@ -63,22 +117,20 @@ class Warehouse:
     def stream(self, table: Table) -> DataFrame:
         """The rows of an append-only table, and those appended later, as a stream.
 
-        It follows the current version, so start it from a new checkpoint after the table is replaced.
+        It fails once the table is replaced. Asked for again and restarted from the same checkpoint, it
+        delivers all rows of the new version.
         """
-        reader = self.spark.readStream.schema(self._schema(table)).options(**_read_options(table))
-        return reader.parquet(str(self._current(table)))
+        reader = file_stream(self.spark).schema(self._schema(table)).options(**_read_options(table))
+        pinned = _number(self._current(table).name)
+        version = F.regexp_extract("_metadata.file_path", r".*/v(\d{10})[-/]", 1).cast("bigint")
+        stale = F.raise_error(F.lit(f"{table} was replaced; start the stream again to follow its new version"))
+        rows = reader.parquet(f"{literal_pattern(self._folder(table))}/v*")
+        return rows.where(F.when(version > pinned, stale).otherwise(version == pinned))
 
     def replace(self, table: Table, rows: DataFrame, load_id: str | None = None) -> None:
         """Create or replace a table. Repeating the latest ``load_id`` does nothing."""
-        if load_id and self.exists(table) and self._current(table).name.endswith(f"-{load_id}"):
-            return
-        written = self._written.setdefault(table, [])
-        written.append(self._write(table, rows, self._next_version(table, load_id)))
-        self._schemas[table] = _described(table, rows.schema)
-        self._register(table)
-        # Of the versions that this run wrote, only the one before stays, for queries still reading it.
-        if len(written) > 2:
-            written.pop(0).delete()
+        if not (load_id and self.exists(table) and self._current(table).name.endswith(f"-{load_id}")):
+            self._add_version(table, rows, load_id)
 
     def append(self, table: Table, rows: DataFrame, load_id: str | None = None) -> DataFrame:
         """Append all of ``rows`` or none, and return them as stored. Each ``load_id`` is appended once."""
@@ -86,27 +138,48 @@ class Warehouse:
             raise ValueError(f"{table} is partitioned; use replace_partitions")
         if table not in self._registered:
             self.declare(table)
-        load = self._current(table) / f"load-{load_id or uuid.uuid4().hex}"
-        if not load.exists():
-            self._write(table, rows, load)
+        load_id = load_id or uuid.uuid4().hex
+        if not self.has_load(table, load_id):
+            buckets = self._fit_buckets(table, MAX_BUCKETED_LOADS) if table.bucket_by else 0
+            self._write(table, rows, self._current(table) / f"load-{load_id}", buckets)
             self.spark.catalog.refreshTable(self.catalog_name(table))
-        return self._scan(table, [load])
+        return self._scan(table, [self._current(table) / f"load-{load_id}"])
+
+    def update(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], load_id: str | None = None
+    ) -> None:
+        """Replace the buckets that ``keys`` fall in by ``change`` of their rows. Each ``load_id`` is applied once.
+
+        ``change`` must return every row that is to stay, and no row of another bucket.
+        """
+        self.finish_swaps(table)
+        load_id = load_id or uuid.uuid4().hex
+        if (self._folder(table) / f"_applied/{load_id}").exists():
+            return
+        count, current = self._fit_buckets(table, max_loads=0), self._current(table)
+        touched = [f"bucket={number}" for (number,) in keys.select(_bucket(table, count)).distinct().collect()]
+        stored = self._scan(table, [current / name for name in set(touched) & set(current.names())])
+        written = self._write(table, change(stored), OwnFolder(self._folder(table), "_changed-"), count)
+        # A bucket that has lost all its rows is replaced too.
+        for name in touched:
+            (written / name).create()
+        written.move_to((current / "_incoming").create() / load_id)
+        self._swap(table, written, is_own=True)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in, one by one, and leave the files of the others alone.
 
         Like an old version, a replaced partition is kept beside the table.
         """
-        current, swap = self._current(table), uuid.uuid4().hex
-        incoming = self._write(table, rows, self._folder(table) / f"_incoming-{swap}")
-        replaced = self._folder(table) / f"replaced-{swap}"
-        stored = set(current.names())
-        for partition in incoming.names(f"{table.partition_by}="):
-            if partition in stored:
-                (current / partition).move_to(replaced.create() / partition)
-            (incoming / partition).move_to(current / partition)
-        incoming.delete()
-        self._register(table)
+        self.finish_swaps(table)
+        incoming = (self._current(table) / "_incoming").create() / uuid.uuid4().hex
+        self._swap(table, self._write(table, rows, incoming), is_own=True)
+
+    def finish_swaps(self, table: Table) -> None:
+        """Move in the partitions or buckets that a stopped run had written in full but not yet put in place."""
+        incoming = self._current(table) / "_incoming"
+        for name in incoming.names():
+            self._swap(table, incoming / name, is_own=False)
 
     def publish(self, view: View) -> DataFrame:
         """Create or replace a view. It follows its tables through later appends and rebuilds."""
@@ -139,18 +212,67 @@ class Warehouse:
         return self._folder(table) / versions[-1]
 
     def _next_version(self, table: Table, load_id: str | None = None) -> Folder:
-        latest = max((int(name[1:].partition("-")[0]) for name in self._versions(table)), default=0)
+        latest = max(map(_number, self._versions(table)), default=0)
         return self._folder(table) / (f"v{latest + 1:010d}" + (f"-{load_id}" if load_id else ""))
 
-    def _write(self, table: Table, rows: DataFrame, target: Folder) -> OwnFolder:
-        writer = _laid_out(_conform(rows, table), table).write
-        if table.partition_by:
-            writer = writer.partitionBy(table.partition_by)
+    def _add_version(self, table: Table, rows: DataFrame, label: str | None, buckets: int = 0) -> None:
+        written = self._written.setdefault(table, [])
+        written.append(self._write(table, rows, self._next_version(table, label), buckets))
+        self._schemas[table] = _described(table, rows.schema)
+        self._register(table)
+        # Of the versions that this run wrote, only the one before stays, for queries still reading it.
+        if len(written) > 2:
+            written.pop(0).delete()
+
+    def _fit_buckets(self, table: Table, max_loads: int) -> int:
+        """The table's number of buckets, after cutting it anew if need be. New buckets have room to double."""
+        current = self._current(table)
+        count, size = _bucket_count(current), current.size()
+        if size >= count * BUCKET_BYTES or len(current.names("load-")) > max_loads:
+            count = max(LEAST_BUCKETS, 2 * size // BUCKET_BYTES)
+            if size:
+                self._add_version(table, self.read(table), f"{count}-buckets", count)
+            else:
+                self._next_version(table, f"{count}-buckets").create()
+                self._register(table)
+        return count
+
+    def _swap(self, table: Table, incoming: Folder, is_own: bool) -> None:
+        """Move each folder of ``incoming`` into the table, and what it replaces out of it."""
+        current, home = self._current(table), self._folder(table)
+        # What this run swapped in itself is set apart, so that it can go once the next swap is done.
+        own, others = OwnFolder(home, "replaced-"), OwnFolder(home, "replaced-")
+        for name in incoming.names(f"{table.partition_by or 'bucket'}="):
+            target = current / name
+            if target.exists():
+                target.move_to((own if str(target) in self._swapped_in else others).create() / name)
+            (incoming / name).move_to(target)
+            (self._swapped_in.add if is_own else self._swapped_in.discard)(str(target))
+        incoming.move_to((home / "_applied").create() / incoming.name)
+        if spent := self._swapped_out.get(table):
+            spent.delete()
+        self._swapped_out[table] = own
+        self._register(table)
+
+    def _stranded(self, table: Table, current: Folder) -> list[Folder]:
+        """The folders of an unfinished swap that the table lacks, as after a stop between two renames."""
+        if not (table.partition_by or table.bucket_by):
+            return []
+        swaps = [current / f"_incoming/{name}" for name in (current / "_incoming").names()]
+        prefix = f"{table.partition_by or 'bucket'}="
+        return [swap / name for swap in swaps for name in swap.names(prefix) if not (current / name).exists()]
+
+    def _write(self, table: Table, rows: DataFrame, target: Folder, buckets: int = 0) -> OwnFolder:
+        rows = _laid_out(_conform(rows, table), table)
+        writer = rows.write.partitionBy(table.partition_by) if table.partition_by else rows.write
+        if buckets:
+            rows = rows.withColumn("bucket", _bucket(table, buckets))
+            writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket")
         return write_then_publish(writer.parquet, self._folder(table), target)
 
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[Folder], base: str | None = None) -> DataFrame:
         reader = self.spark.read.schema(self._schema(table)).options(**_read_options(table))
-        rows = reader.parquet(*map(str, folders))
+        rows = (reader.option("basePath", base) if base else reader).parquet(*map(str, folders))
         # A scan puts the partition column last.
         return rows.select(table.columns) if table.partition_by else rows
 
@@ -202,6 +324,20 @@ def _quoted(value: object) -> str:
     return "'" + re.sub(r"(['\\])", r"\\\1", str(value)) + "'"
 
 
+def _number(version: str) -> int:
+    return int(version[1:].partition("-")[0])
+
+
+def _bucket_count(version: Folder) -> int:
+    """The number of buckets that a version is cut into; 0 if it is not."""
+    label = re.fullmatch(r"v\d+-(\d+)-buckets", version.name)
+    return int(label[1]) if label else 0
+
+
+def _bucket(table: Table, count: int) -> Column:
+    return F.pmod(F.xxhash64(F.expr(table.bucket_by)), count)
+
+
 def _read_options(table: Table) -> dict[str, str]:
     return {} if table.partition_by else {"recursiveFileLookup": "true"}
 

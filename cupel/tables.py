@@ -22,7 +22,10 @@ LAYERS = {
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Writes fail on a null in a column that is not nullable."""
+    """A stored table. Writes fail on a null in a column that is not nullable.
+
+    ``bucket_by`` is the SQL expression by which streams look up and rewrite parts of the table.
+    """
 
     layer: str
     name: str
@@ -30,6 +33,7 @@ class Table:
     fields: tuple[T.StructField, ...]
     partition_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
     @property
     def schema(self) -> T.StructType:
@@ -68,6 +72,16 @@ def required(name: str, kind: T.DataType, comment: str, tag: str | None = None)
     return T.StructField(name, kind, False, optional(name, kind, comment, tag).metadata)
 
 
+def change_log(name: str) -> Table:
+    """A bronze table for the changes of any one collection."""
+    return Table(
+        "bronze",
+        name,
+        "Change log of one collection, one row per delivered write",
+        (required("subject", STRING, "Path of the document"), *CUSTOMER_EVENTS.fields),
+    )
+
+
 CUSTOMER_EVENTS = Table(
     "bronze",
     "customer_events",
@@ -81,6 +95,10 @@ CUSTOMER_EVENTS = Table(
     ),
 )
 
+CUSTOMER_CHANGES, CART_CHANGES, DEVICE_CHANGES, STAGING_CHANGES = (
+    change_log(f"{name}_changes") for name in ("customer", "cart", "device", "staging")
+)
+
 ORDERS_RAW = Table(
     "bronze",
     "orders_raw",
@@ -96,6 +114,18 @@ ORDERS_RAW = Table(
     ),
 )
 
+TYPED_ORDERS = Table(
+    "bronze",
+    "orders_typed",
+    "Order lines from a watched folder, with their dates parsed",
+    (
+        required("object_name", STRING, "Path of the file below the folder"),
+        required("load_pass", INT, "The pass over the folder that loaded the line, from 1"),
+        *ORDERS_RAW.fields[:4],
+        required("order_date", TIMESTAMP, "When the order was placed"),
+    ),
+)
+
 COMPACT_CUSTOMER_EVENTS = Table(
     "bronze",
     "customer_events_compact",
@@ -169,6 +199,7 @@ CUSTOMERS = Table(
         *_CUSTOMER_STATE,
         required("ingestion_timestamp", TIMESTAMP, "Time of the write that the row reflects; its version in merges"),
     ),
+    bucket_by="customer_id",
 )
 
 CUSTOMER_HISTORY = Table(
@@ -210,6 +241,7 @@ HELD_ORDERS = Table(
         required("status", STRING, "waiting or released"),
         optional("released_at", TIMESTAMP, "When the customer became known"),
     ),
+    bucket_by="customer_id",
 )
 
 DIM_CUSTOMERS = Table(
@@ -243,6 +275,17 @@ FACT_SALES = Table(
     cluster_by=("product_id", "customer_key"),
 )
 
+FACT_CHANGES = Table(
+    "gold",
+    "fact_changes",
+    "The sales that each refresh added to the fact or withdrew from it",
+    (
+        *FACT_SALES.fields[:5],
+        required("row_delta", LONG, "The sale's rows in the new fact less those in the old"),
+        required("cause", STRING, "customer_left, customer_entered or new_order"),
+    ),
+)
+
 SALES_SUMMARY = Table(
     "gold",
     "sales_summary",
@@ -294,10 +337,23 @@ UPLOAD_LOG = Table(
     ),
 )
 
+SEEN_FILES = Table(
+    "ops",
+    "seen_files",
+    "Every version of a file that a pass over its folder has taken up",
+    (
+        required("target_table", STRING, "The table that the folder is loaded into"),
+        required("load_pass", INT, "Counts from 1 per target table"),
+        required("file", STRING, "Full path of the file"),
+        required("modified_ms", LONG, "Its modification time, in milliseconds from 1970"),
+        required("size", LONG, "Its size in bytes"),
+    ),
+)
+
 FAILED_FILES = Table(
     "ops",
     "failed_files",
-    "Order files in a folder that were not loaded",
+    "Files in a folder that were not loaded",
     (
         required("file", STRING, "Full path of the file"),
         required("bad_lines", LONG, "Number of its lines that break the schema"),
@@ -338,6 +394,7 @@ KNOWN_CUSTOMERS = Table(
         required("customer_id", STRING, "Customer id"),
         required("known_at", TIMESTAMP, "When that event reached bronze"),
     ),
+    bucket_by="customer_id",
 )
 
 COUNTED_LINES = Table(
@@ -345,16 +402,34 @@ COUNTED_LINES = Table(
     "counted_lines",
     "The distinct order lines that the hourly revenue already includes",
     tuple(field for field in ORDERS.fields if field.name != "ingestion_timestamp"),
+    bucket_by="date_trunc('hour', order_date)",
+)
+
+ORDER_IDS = Table(
+    "ops",
+    "order_ids",
+    "Index of the ids in silver orders",
+    (ORDERS.schema["order_id"],),
+    bucket_by="order_id",
+)
+
+REJECT_KEYS = Table(
+    "ops",
+    "reject_keys",
+    "Index of the customer rejects in the quarantine",
+    (required("reject_key", STRING, "SHA-256 of the reject's key and payload"),),
+    bucket_by="reject_key",
 )
 
 CUSTOMER_WRITES = Table(
     "ops",
     "customer_writes",
-    "The distinct writes seen so far, which lets a late write join its burst",
+    "The distinct writes seen so far, so that a repeated delivery counts once",
     (
         required("customer_id", STRING, "Customer id"),
         required("written_at", TIMESTAMP, "When the write happened"),
     ),
+    bucket_by="date_trunc('hour', written_at)",
 )
 
 EDIT_BURSTS = Table(
@@ -367,8 +442,19 @@ EDIT_BURSTS = Table(
         required("last_write", TIMESTAMP, "Last write of the burst"),
         required("write_count", LONG, "Distinct writes in the burst"),
     ),
+    bucket_by="customer_id",
 )
 
+EDIT_RUNS = Table(
+    "ops",
+    "edit_runs",
+    "All runs of writes, however short, which lets a late write join or bridge them",
+    EDIT_BURSTS.fields,
+    bucket_by="customer_id",
+)
+
+TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))
+
 SALES_PERFORMANCE = View(
     "gold",
     "vw_sales_performance",

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cupel.operators.access import column_tags, tag_columns
+from cupel.storage.folders import Folder
 from cupel.storage.scratch import materialize, shared_folder
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import DATE, STRING, Table, View, optional, required
@@ -15,6 +16,7 @@ from tests.support import frame, rows, values
 FIELDS = (required("key", STRING, "The row's key"), optional("day", DATE, "A day"), optional("note", STRING, "A note"))
 NOTES = Table("silver", "notes", "The shop's notes", FIELDS)
 DAILY = Table("gold", "daily", "The shop's notes by day", FIELDS, partition_by="day", cluster_by=("key",))
+KEYED = Table("ops", "keyed", "The shop's notes by key", FIELDS, bucket_by="key")
 MAY, JUNE = date(2026, 5, 1), date(2026, 6, 1)
 
 either_table = pytest.mark.parametrize("table", [NOTES, DAILY], ids=str)
@@ -157,3 +159,60 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def stopped_between_two_renames(monkeypatch):
+    """Stop the next swap once the old folder has left the table and the new one has not yet entered it."""
+    move_to = Folder.move_to
+
+    def interrupted(folder: Folder, target: Folder) -> None:
+        if "/_incoming/" in str(folder):
+            monkeypatch.undo()
+            raise OSError("Stopped by the test")
+        move_to(folder, target)
+
+    monkeypatch.setattr(Folder, "move_to", interrupted)
+    return pytest.raises(OSError, match="Stopped by the test")
+
+
+def test_a_stop_in_the_middle_of_a_swap_hides_no_day(spark, warehouse, root, notes, monkeypatch):
+    warehouse.replace(DAILY, notes("a").union(notes("b", day=JUNE)))
+    with stopped_between_two_renames(monkeypatch):
+        warehouse.replace_partitions(DAILY, notes("c", day=JUNE))
+    assert rows(Warehouse(spark, root).read(DAILY), "key", "day") == [("a", MAY), ("c", JUNE)]
+
+
+def test_an_update_that_was_stopped_is_applied_exactly_once(spark, warehouse, root, notes, monkeypatch):
+    def mark(stored):
+        return stored.withColumn("note", F.when(F.col("key") == "a", F.concat_ws("", "note", F.lit("+"))))
+
+    warehouse.replace(KEYED, notes(*"abcdef"))
+    with stopped_between_two_renames(monkeypatch):
+        warehouse.update(KEYED, notes("a"), mark, "batch-1")
+    restarted = Warehouse(spark, root)
+    assert "a" in values(restarted.read_matching(KEYED, notes("a")), "key")
+    for _ in range(2):
+        restarted.update(KEYED, notes("a"), mark, "batch-1")
+    stored = rows(spark.table(restarted.catalog_name(KEYED)), "key", "note")
+    assert stored == [("a", "+"), *((key, None) for key in "bcdef")]
+
+
+def test_an_update_can_empty_a_bucket_and_keeps_what_earlier_runs_wrote(spark, warehouse, root, notes):
+    warehouse.declare(KEYED)
+    warehouse.update(KEYED, notes("a"), lambda _: notes("a"))
+    earlier = {file.name for file in data_files(root)}
+    later = Warehouse(spark, root)
+    for _ in range(4):
+        later.update(KEYED, notes("a"), lambda stored: stored)
+    later.update(KEYED, notes("a"), lambda stored: stored.where("key != 'a'"))
+    assert rows(later.read(KEYED)) == []
+    assert earlier < {file.name for file in data_files(root)} and len(later.superseded(KEYED)) <= 3
+
+
+def test_a_table_that_outgrows_its_buckets_is_cut_into_more(warehouse, notes, monkeypatch):
+    keys = sorted(map(str, range(200)))
+    warehouse.append(KEYED, notes(*keys[1:]))
+    monkeypatch.setattr("cupel.storage.warehouse.BUCKET_BYTES", 1000)
+    warehouse.append(KEYED, notes(keys[0]))
+    assert values(warehouse.read(KEYED), "key") == keys
+    assert "7" in (matching := values(warehouse.read_matching(KEYED, notes("7")), "key")) and len(matching) < 18
