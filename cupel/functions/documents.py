@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cupel.functions import stock_json
 from cupel.functions.base import ColumnOrName, as_column, built_once, let
 
 # Cuts compact JSON into keys (with their colon), strings, numbers and what lies between them.
@@ -14,6 +15,21 @@ _TOKEN = r'"(?:[^"\\]++|\\.)*+":?|-?\d[\d.E-]*+|[^"\d-]++'
 _FLOAT_SPELLING = r"\.(?:\d++E|0(?!\d)|0{6})"
 _UPPER_HEX = r"\\u00[01][A-F]"
 
+# What a variant may alter: an escaped half of a surrogate pair, a number beyond the doubles, and the order of
+# keys, which it compares in UTF-16 and so differently only where a character from U+E000 to U+FFFF takes part.
+_HIGH_HALF, _LOW_HALF = r"\\u[dD][89abAB]\p{XDigit}{2}", r"\\u[dD][c-fC-F]"
+_AT_RISK = "|".join(
+    [
+        rf"{_HIGH_HALF}(?!{_LOW_HALF})",
+        rf"{_LOW_HALF}(?<!{_HIGH_HALF}{_LOW_HALF})",
+        r"\d[eE][+-]?\d{3,}+(?=\s*+(?:[,}\]]|\z))|\d{309}",
+        r"\\u[eEfF]|[\uE000-\uFFFF]",
+    ]
+)
+
+# No shorter text reaches one of the limits of Spark's parser on strings, keys, numbers and nesting.
+_WITHIN_LIMITS = 1000
+
 
 @built_once
 def parse_document(text: ColumnOrName) -> Column:
@@ -27,6 +43,16 @@ def parse_document(text: ColumnOrName) -> Column:
     return let(pair, lambda both: F.when(F.try_variant_get(both, "$[1]", "bigint") == seal, json_member(both, "$[0]")))
 
 
+def is_json(text: ColumnOrName, document: ColumnOrName) -> Column:
+    """Whether the text is exactly one JSON value, given its ``parse_document``. Never null.
+
+    A long text that Spark refused gets a second opinion, as it may only have been over a limit.
+    """
+    is_refused = as_column(document).isNull()
+    doubtful = F.when(is_refused & (F.octet_length(text) > _WITHIN_LIMITS), as_column(text))
+    return ~is_refused | stock_json.is_well_formed(doubtful).eqNullSafe(True)
+
+
 def is_empty_object(text: ColumnOrName) -> Column:
     """Whether the text is ``{}``, however it is spaced. Never null."""
     return F.coalesce(as_column(text).rlike(r"^[ \t\r\n]*\{[ \t\r\n]*\}[ \t\r\n]*\z"), F.lit(False))
@@ -79,7 +105,12 @@ def canonical_json(document: ColumnOrName) -> Column:
 @built_once
 def canonical_text(text: ColumnOrName) -> Column:
     """JSON text as ``canonical_json``. Malformed text stays as it is."""
-    return F.coalesce(canonical_json(parse_document(text)), text)
+    return F.coalesce(canonical_if_at_risk(text), canonical_json(parse_document(text)), text)
+
+
+def canonical_if_at_risk(text: ColumnOrName) -> Column:
+    """The few JSON texts that a variant could alter, made canonical by Python's parser; null for all others."""
+    return stock_json.canonical(F.when(as_column(text).rlike(_AT_RISK), as_column(text)))
 
 
 def row_to_json(columns: Sequence[str]) -> Column:

@@ -3,15 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.base import ColumnOrName, as_column, built_once
+from cupel.functions.base import ColumnOrName, as_column, built_once, let
 
 # A cast checks the calendar but accepts many layouts, such as a bare year. These patterns fix the layout.
 _DAY = r"^(?!0000)\d{4}-\d\d-\d\d"
 _RFC_3339 = _DAY + r"[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)\z"
 _ISO_OFFSET = r"(?:[Zz]|[+-]\d\d(?::?\d\d)?)"
-_ISO_8601 = _DAY + rf"(?:[Tt ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ISO_OFFSET}?)?\z"
+_ISO_8601 = _DAY + rf"(?:[Tt ]\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?{_ISO_OFFSET}?)?\z"
+_ISO_BASIC = rf"^(?!0000)\d{{8}}[Tt]\d{{4}}(?:\d\d(?:[.,]\d+)?)?{_ISO_OFFSET}?\z"
 _DAY_AND_TIME = r"^(?!0000)\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?\z"
 
+# The parts of an instant in any of these layouts: five up to the minute, the second, its fraction and the offset.
+_PARTS = r"^(\d{4})-?(\d\d)-?(\d\d).(\d\d):?(\d\d):?(\d\d|)[.,]?(\d*)[Zz]?([+-]?)(\d\d|):?(\d\d|)\z"
+
 
 def parse_timestamp(text: ColumnOrName) -> Column:
     """Read ``year-month-day hour:minute:second``. All parts but the year may have one digit."""
@@ -19,20 +23,39 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DAY_AND_TIME), text.try_cast("timestamp"))
 
 
+@built_once
 def rfc3339_timestamp(text: ColumnOrName) -> Column:
     """Read an RFC 3339 instant, which needs seconds and an offset, cut to microseconds."""
-    return F.when(as_column(text).rlike(_RFC_3339), F.upper(text).try_cast("timestamp"))
+    text = as_column(text)
+    return F.when(text.rlike(_RFC_3339), _instant(text))
 
 
 @built_once
 def iso_timestamp(text: ColumnOrName) -> Column:
     """Read an ISO 8601 instant, cut to microseconds. Offset, seconds and the time of day are optional."""
     text = as_column(text)
-    # A cast takes neither lower-case letters nor an offset straight after the minutes.
-    respelled = F.regexp_replace(F.upper(text), r"^(.{16})([Z+-])", "$1:00$2")
-    return F.when(text.rlike(_ISO_8601), F.coalesce(text.try_cast("timestamp"), respelled.try_cast("timestamp")))
+    return F.when(text.rlike(f"{_ISO_8601}|{_ISO_BASIC}"), _instant(text))
 
 
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the month of a day or instant."""
     return F.trunc(F.to_date(day), "month")
+
+
+def _instant(text: Column) -> Column:
+    """Cast the text, or else put it together from its parts.
+
+    A cast refuses the basic format, lower-case letters, a decimal comma, offsets beyond 18 hours and a leap
+    second. That second, the 61st of the last minute of a UTC day, reads as the first of the next day.
+    """
+
+    def assembled(parts: Column) -> Column:
+        second, hours, minutes = (F.zeroifnull(F.get(parts, at).try_cast("bigint")) for at in (1, 4, 5))
+        offset = F.when(F.get(parts, 3) == "-", -60).otherwise(60) * (60 * hours + minutes)
+        minute = F.unix_seconds(F.get(parts, 0).try_cast("timestamp")) - offset
+        is_leap = (second == 60) & (F.pmod(minute, 86_400) == 86_340)
+        micros = (minute + second) * 10**6 + F.rpad(F.get(parts, 2), 6, "0").try_cast("bigint")
+        return F.when(((second < 60) | is_leap) & (hours < 24) & (minutes < 60), F.timestamp_micros(micros))
+
+    parts = F.split(F.regexp_replace(text, _PARTS, "$1-$2-$3 $4:$5:00|$6|$7|$8|$9|$10"), r"\|")
+    return F.coalesce(text.try_cast("timestamp"), let(parts, assembled))

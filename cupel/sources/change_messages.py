@@ -6,7 +6,7 @@ depth. So the stock protobuf library parses the messages in the tasks, an Arrow
 
 import math
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Container, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from json.encoder import encode_basestring
@@ -46,6 +46,8 @@ MESSAGES = {
     "Timestamp": [(1, "seconds", "int64"), (2, "nanos", "int32")],
 }
 
+_NESTING = {"mapValue": "Map", "arrayValue": "Array"}
+
 _SECONDS_IN_400_YEARS = 146_097 * 86_400
 
 
@@ -92,12 +94,22 @@ def _decoded(message: ColumnOrName, extract: Callable[[Any], Any], result: pa.Da
         raise ImportError("Decoding change messages needs the protobuf package")
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parse = _change_class().FromString
+        at_once, by_level = _change_class(), _change_class(opaque=_NESTING)
+
+        def parse(raw: bytes) -> Any:
+            try:
+                return at_once.FromString(raw)
+            except DecodeError:
+                # The library refuses deep nesting too. Writing both documents out parses and checks every level.
+                change = by_level.FromString(raw)
+                for document in (change.old, change.new):
+                    _document_json(document)
+                return change
 
         def one(raw: bytes | None) -> Any:
             try:
                 return None if raw is None else extract(parse(raw))
-            except DecodeError:
+            except (DecodeError, RecursionError):
                 return None
 
         for batch in batches:
@@ -106,7 +118,8 @@ def _decoded(message: ColumnOrName, extract: Callable[[Any], Any], result: pa.Da
     return F.arrow_udf(decode, from_arrow_type(result))(message)
 
 
-def _change_class() -> type:
+def _change_class(opaque: Container[str] = ()) -> type:
+    """The class of a change, with the ``opaque`` fields left as bytes."""
     kinds = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="changes.proto", syntax="proto3")
     for message_name, fields in MESSAGES.items():
@@ -115,7 +128,9 @@ def _change_class() -> type:
             kind = declared.removeprefix("repeated ")
             label = kinds.LABEL_OPTIONAL if kind == declared else kinds.LABEL_REPEATED
             field = message.field.add(name=name, number=number, label=label)
-            if kind in MESSAGES:
+            if name in opaque:
+                field.type = kinds.TYPE_BYTES
+            elif kind in MESSAGES:
                 field.type, field.type_name = kinds.TYPE_MESSAGE, f".{kind}"
             else:
                 field.type = kinds.Type.Value(f"TYPE_{kind.upper()}")
@@ -172,7 +187,13 @@ _JSON_OF_KIND = {
 
 def _value_json(value: Any) -> str:
     kind = value.WhichOneof("kind")
-    return f'{{"{kind}":{_JSON_OF_KIND[kind](getattr(value, kind))}}}' if kind else "{}"
+    if not kind:
+        return "{}"
+    content = getattr(value, kind)
+    if isinstance(content, bytes):
+        nested = value.DESCRIPTOR.file.message_types_by_name[_NESTING[kind]]
+        content = message_factory.GetMessageClass(nested).FromString(content)
+    return f'{{"{kind}":{_JSON_OF_KIND[kind](content)}}}'
 
 
 # The functions above travel with the tasks, so the executors need no copy of this package.

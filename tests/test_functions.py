@@ -89,12 +89,20 @@ def test_instants_apply_their_offset_and_are_cut_to_microseconds(spark):
         "2026-06-01t00:00:00.5z": datetime(2026, 6, 1, 0, 0, 0, 500000),
         "2026-06-01T00:00:00-05:30": datetime(2026, 6, 1, 5, 30),
         "1969-12-31T23:59:59.9999999Z": datetime(1969, 12, 31, 23, 59, 59, 999999),
+        "2016-12-31T23:59:60Z": datetime(2017, 1, 1),
+        "2017-01-01T00:59:60.25+01:00": datetime(2017, 1, 1, 0, 0, 0, 250000),
+        "2026-06-01T00:00:00+19:00": datetime(2026, 5, 31, 5),
+        "2026-06-01T00:00:00-23:59": datetime(2026, 6, 1, 23, 59),
+        **dict.fromkeys(["2026-06-01T10:00:60Z", "2026-06-01T00:00:00+24:00", "2026-06-01T24:00:00Z"]),
     } | dict.fromkeys(["2026-06-31T00:00:00Z", "2026", "10:00:00", "now", "", "2026-06-01T00:00:00 UTC", None])
     only_iso = {
         "2026-06-01": datetime(2026, 6, 1),
         "2026-06-01 10:00:00": datetime(2026, 6, 1, 10),
         "2026-06-01T10:30+02": datetime(2026, 6, 1, 8, 30),
         "2026-06-01T10:30:00+0230": datetime(2026, 6, 1, 8),
+        "20260601T000000Z": datetime(2026, 6, 1),
+        "20260601T1030-0130": datetime(2026, 6, 1, 12),
+        "2026-06-01T00:00:00,5Z": datetime(2026, 6, 1, 0, 0, 0, 500000),
     }
     check(spark, iso_timestamp, both | only_iso)
     check(spark, rfc3339_timestamp, both | dict.fromkeys(only_iso))
@@ -186,3 +194,16 @@ def test_long_texts_are_processed_to_their_end(spark):
     notes = {"notes": 'word "quoted"\n' * 100_000 + "last@example.com"}
     endings = evaluate(spark, lambda text: F.right(redact(text), F.lit(21)), [json.dumps(notes)])
     assert endings == ['\\nXXXXX@example.com"}']
+
+
+def test_canonical_text_loses_nothing_that_a_variant_would(spark):
+    cases = {
+        '{"\U0001f600": 1.50, "\uff21": 1e21}': '{"\uff21":1e+21,"\U0001f600":1.5}',
+        r'{"\ud83d\ude00": 1, "\uff21": "\u001F"}': '{"\uff21":"\\u001f","\U0001f600":1}',
+        "[1e400, -12.50E-400, 1e300]": "[1e+400,-1.25e-399,1e+300]",
+        r'["\uD800", "\udc01"]': r'["\ud800","\udc01"]',
+        r'"a\udc00"': r'"a\udc00"',
+        "[1e400, NaN]": "[1e400, NaN]",
+        None: None,
+    }
+    check(spark, documents.canonical_text, cases)
