@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import exclude_known
-from cupel.sources.csv_files import CsvLayout, check_uploads, failed_files, file_records, read_csv_lines, upload_records
+from cupel.plans.folder_sync import FolderLoader
+from cupel.sources.csv_files import CsvLayout, check_uploads, upload_records
 from cupel.sources.inputs import read_input
 from cupel.storage.warehouse import Warehouse
-from cupel.tables import FAILED_FILES, ORDERS_RAW, UPLOAD_LOG
+from cupel.tables import ORDERS_RAW, TYPED_ORDERS, UPLOAD_LOG
 
 # Order files lie under this folder, have this suffix and hold the first five bronze columns.
 ORDER_FILES = CsvLayout("batch_uploads/orders/", ".csv", ORDERS_RAW.schema[:5])
 
+# The same files, read so that an unreadable order date fails its file.
+TYPED_ORDER_FILES = ORDER_FILES._replace(schema=TYPED_ORDERS.schema[2:])
+
 
 def append_uploads(warehouse: Warehouse, uploads: DataFrame, load_id: str | None = None) -> None:
     """Append the good order files among some uploads to bronze, and log what became of each upload."""
@@ -20,13 +24,6 @@ def append_uploads(warehouse: Warehouse, uploads: DataFrame, load_id: str | None
     warehouse.append(UPLOAD_LOG, checked, load_id)
 
 
-def append_file_lines(warehouse: Warehouse, lines: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Append order files read by ``read_csv_lines`` to bronze. Log the files that failed, and return them."""
-    failed = warehouse.append(FAILED_FILES, failed_files(lines, ORDER_FILES), load_id)
-    _append_lines(warehouse, file_records(lines, failed, ORDER_FILES).withColumn("upload_id", F.lit(None)), load_id)
-    return failed
-
-
 def load_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the uploaded order files that bronze lacks, log the failed ones, and return bronze."""
     warehouse = Warehouse(spark, root)
@@ -46,10 +43,17 @@ def load_csv(spark: SparkSession, bucket: str, root: str | None = None) -> DataF
     Every call loads every file. The order merge drops the repeats; ``stream_files`` avoids them.
     """
     warehouse = Warehouse(spark, root)
-    append_file_lines(warehouse, read_csv_lines(spark, bucket, ORDER_FILES))
+    FolderLoader(warehouse, bucket, ORDER_FILES, ORDERS_RAW).load_all()
     return warehouse.read(ORDERS_RAW).select(ORDER_FILES.schema.names)
 
 
+def sync_order_folder(spark: SparkSession, bucket: str, root: str | None = None) -> DataFrame:
+    """Load the new and overwritten order files of a bucket folder into a typed table, and return the table."""
+    warehouse = Warehouse(spark, root)
+    FolderLoader(warehouse, bucket, TYPED_ORDER_FILES, TYPED_ORDERS).sync()
+    return warehouse.read(TYPED_ORDERS)
+
+
 def unrepaired_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order files whose latest upload is bad, so that their senders can be asked for them again."""
     checked = check_uploads(read_input(spark, data_dir, "bucket_objects"), ORDER_FILES)

@@ -1,40 +1,47 @@
 """Strict CSV: a fixed schema, one header line, one record per line, and files that load whole or not at all.
 
 Spark's CSV parser forgives open quotes and padded numbers, and checks only the columns that a query
-uses. So every line is first matched against a pattern built from the schema, and only then parsed.
+uses. So every line is matched against a pattern built from the schema, and cut by the same rules.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql import types as T
 
-from cupel.functions.base import ColumnOrName, as_column
+from cupel.functions.base import ColumnOrName, as_column, let
+from cupel.functions.text import to_bool, trim_text
+from cupel.functions.times import parse_timestamp
 from cupel.operators.joins import find_orphans
 from cupel.operators.reuse import with_computed
-from cupel.session import configure
 
 LOADED, FAILED, IGNORED = "loaded", "failed", "ignored"
 
 _NUMBER = r"(?:[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|NaN)"
 _QUOTED_TEXT = r'"(?:[^"]++|"")++"'
 _BARE_TEXT = r'[^",]++(?:"[^",]*+"[^",]*+)*+'
-_FIELD_PATTERNS = {StringType(): f"(?:{_BARE_TEXT}|{_QUOTED_TEXT})", DoubleType(): f'(?:{_NUMBER}|"{_NUMBER}")'}
 
-# A quote is escaped by doubling it, and no other character is special.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Has the CSV reader drop each file's header and hand over the other lines unparsed. The separator cannot occur.
-_WHOLE_LINES = {"header": "true", "quote": "", "sep": "\uffff\ufffe", "recursiveFileLookup": "true"}
+# How the types besides text and doubles are read. A field that reads as null makes its line bad.
+_READERS: dict[T.DataType, Callable[[Column], Column]] = {
+    T.IntegerType(): lambda text: F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int")),
+    T.LongType(): lambda text: F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("bigint")),
+    T.BooleanType(): to_bool,
+    T.DateType(): lambda text: F.when(text.rlike(r"^\d{4}-\d\d-\d\d\z"), text.try_cast("date")),
+    T.TimestampType(): lambda text: parse_timestamp(trim_text(text)),
+}
 
 
 class CsvLayout(NamedTuple):
-    """Where a kind of file is uploaded, and its fields in order: text or doubles, all of them required."""
+    """Where a kind of file is uploaded, and its fields in order, all of them required.
+
+    A field is text, a double, an integer, a boolean, a date or a timestamp.
+    """
 
     prefix: str
     suffix: str
-    schema: StructType
+    schema: T.StructType
 
     def owns(self, name: ColumnOrName) -> Column:
         """Whether a file of this name is of this kind. Case matters, and subfolders count."""
@@ -42,15 +49,22 @@ class CsvLayout(NamedTuple):
 
     def accepts(self, line: ColumnOrName) -> Column:
         """Whether a line has closed quotes and exactly the declared fields, none empty, each of its type."""
-        fields = ",".join(_FIELD_PATTERNS[field.dataType] for field in self.schema)
-        return as_column(line).rlike(rf"^{fields}\z")
+        kinds = [field.dataType for field in self.schema]
+        number, text = f'(?:{_NUMBER}|"{_NUMBER}")', f"(?:{_BARE_TEXT}|{_QUOTED_TEXT})"
+        shape = ",".join(number if kind == T.DoubleType() else text for kind in kinds)
+        has_shape = as_column(line).rlike(rf"^{shape}\z")
+        if not (typed := [at for at, kind in enumerate(kinds) if kind in _READERS]):
+            return has_shape
+
+        def all_readable(fields: Column) -> Column:
+            return F.array_min(F.array(*(_read(F.get(fields, at), kinds[at]).isNotNull() for at in typed)))
+
+        return has_shape & let(_fields(as_column(line)), all_readable)
 
     def parse(self, lines: DataFrame, *keep: str) -> DataFrame:
         """The fields of accepted lines, which are in the column ``line``, after the columns to ``keep``."""
-        # The parser drops a byte order mark that starts its input, so an empty field goes first.
-        schema = f"_first string, {self.schema.toNullable().toDDL()}"
-        record = F.from_csv(F.concat(F.lit(","), "line"), schema, _QUOTING)
-        return lines.select(*keep, F.inline(F.array(record))).drop("_first")
+        values = (_read(F.get("_fields", at), field.dataType).alias(field.name) for at, field in enumerate(self.schema))
+        return with_computed(lines, _fields=_fields(F.col("line"))).select(*keep, *values)
 
 
 def check_uploads(uploads: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -79,22 +93,30 @@ def upload_records(checked: DataFrame, layout: CsvLayout) -> DataFrame:
     return layout.parse(checked.select("upload_id", F.explode("lines").alias("line")), "upload_id")
 
 
-def read_csv_lines(spark: SparkSession, bucket: str, layout: CsvLayout, streaming: bool = False) -> DataFrame:
-    """``(file, line)`` for the data lines of the layout's files in a folder. Large files are split between tasks.
-
-    Spark's file sources skip names that start with ``_`` or ``.`` and lines that are only spaces, and a
-    stream does not read a path again when it is overwritten.
-    """
-    reader = configure(spark).readStream if streaming else configure(spark).read
-    reader = reader.schema("line string").options(**_WHOLE_LINES, pathGlobFilter=f"*{layout.suffix}")
-    return reader.csv(f"{bucket}/{layout.prefix}").select(F.col("_metadata.file_path").alias("file"), "line")
-
-
 def failed_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """``(file, bad_lines)`` for the files of ``read_csv_lines`` that have a bad line."""
+    """``(file, bad_lines)`` for the files that have a bad one among their data ``lines``."""
     return lines.where(~layout.accepts("line")).groupBy("file").agg(F.count("*").alias("bad_lines"))
 
 
 def file_records(lines: DataFrame, failed: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The records of all files but the ``failed`` ones."""
-    return layout.parse(find_orphans(lines, failed, "file"))
+    """The records of all files but the ``failed`` ones, with their ``file``."""
+    return layout.parse(find_orphans(lines, failed, "file"), "file")
+
+
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a line that has the right shape."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    with_quotes = F.transform(F.regexp_extract_all(line, F.lit(f"{_QUOTED_TEXT}|[^,]++"), 0), unquoted)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
+
+
+def _read(text: Column, kind: T.DataType) -> Column:
+    if kind in (T.StringType(), T.DoubleType()):
+        return text.try_cast(kind)
+    if kind not in _READERS:
+        raise ValueError(f"CSV fields cannot be of type {kind.simpleString()}")
+    return _READERS[kind](text)
