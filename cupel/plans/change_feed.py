@@ -1,25 +1,40 @@
 """The customer change feed: appending it to bronze and accounting for every change."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.text import last_segment
 from cupel.functions.times import rfc3339_timestamp
-from cupel.operators.joins import exclude_known
+from cupel.operators.joins import exclude_known, lookup
 from cupel.operators.reuse import cached, spread, with_computed
 from cupel.operators.windows import SlicedWindow, previous
 from cupel.sources.change_messages import both_documents, differing_fields, is_decodable
-from cupel.sources.changes import APPENDED, REFUSALS, cdc_envelope, decode_changes, delivery_outcome, envelope
+from cupel.sources.changes import (
+    APPENDED,
+    REFUSALS,
+    Route,
+    cdc_envelope,
+    decode_changes,
+    delivery_outcome,
+    envelope,
+    route_changes,
+)
 from cupel.sources.inputs import read_input
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
-from cupel.tables import CUSTOMER_EVENTS, REFUSED_CHANGES
+from cupel.tables import REFUSED_CHANGES, Table
 
 
-def append_changes(warehouse: Warehouse, feed: DataFrame, load_id: str | None = None) -> None:
-    """Append the customer changes among some deliveries to bronze, and those it must refuse to the quarantine."""
-    with cached(decode_changes(spread(feed))) as decoded:
-        warehouse.append(CUSTOMER_EVENTS, cdc_envelope(decoded).withColumn("loaded_at", F.current_timestamp()), load_id)
+def append_changes(
+    warehouse: Warehouse, routes: Mapping[Route, Table], feed: DataFrame, load_id: str | None = None
+) -> None:
+    """Decode some deliveries once, append each to the table of its route, and quarantine those that are refused."""
+    with cached(decode_changes(spread(feed), *routes)) as decoded:
+        for table in dict.fromkeys(routes.values()):
+            own = route_changes(decoded, *(route for route, target in routes.items() if target == table))
+            warehouse.append(table, cdc_envelope(own).withColumn("loaded_at", F.current_timestamp()), load_id)
         warehouse.append(REFUSED_CHANGES, decoded.where(F.col("outcome") != APPENDED), load_id)
 
 
@@ -61,28 +76,46 @@ def change_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Deliveries are not retried, so a change can be lost without a trace in bronze. The next change gives
     it away: its old document differs from the last new one. Documents are compared by their digests.
+
+    Changes are ordered by all nine fraction digits. Those at the very same instant may have happened in any
+    order, so each may continue another of them, and the instant leaves what none of them went on from.
     """
 
     def digest(side: str) -> Column:
         return F.sha2(F.coalesce(f"documents.{side}", F.lit("absent")), 256).alias(side)
 
+    nanos = F.rpad(F.regexp_extract("event_time", r"\.\d{6}(\d{1,3})", 1), 3, "0")
     changes = _accepted_changes(spark, data_dir, both_documents("message")).select(
         last_segment("subject").alias("document_id"),
-        rfc3339_timestamp("event_time").alias("event_timestamp"),
+        rfc3339_timestamp("event_time").alias("at"),
+        nanos.alias("nanos"),
         "event_id",
         digest("old"),
         digest("new"),
     )
-    window = SlicedWindow(["document_id"], ["event_timestamp", "event_id"])
-    before = previous(F.struct("event_id", "event_timestamp", "new"))
-    linked = window.compute(window.slice(materialize(changes.distinct())), before=before)
-    return linked.where(F.col("old") != F.col("before.new")).select(
-        "event_id",
-        "document_id",
-        F.col("before.event_id").alias("previous_event_id"),
-        F.col("before.event_timestamp").alias("gap_from"),
-        F.col("event_timestamp").alias("gap_to"),
+    changes, instant = materialize(changes.distinct()), ["document_id", "at", "nanos"]
+
+    sides = changes.select(*instant, "event_id", F.posexplode(F.array("old", "new")).alias("is_new", "state"))
+    states = sides.groupBy(*instant, "state").agg(
+        F.sum("is_new").alias("made"),
+        F.sum(2 * F.col("is_new") - 1).alias("surplus"),
+        F.max(F.when(F.col("is_new") == 1, F.col("event_id"))).alias("made_by"),
+    )
+    states = materialize(states.where(F.col("made") > 0))
+    instants = materialize(states.groupBy(*instant).agg(F.max(F.struct("surplus", "made_by")).alias("end")))
+    window = SlicedWindow(["document_id"], ["at", "nanos"])
+    chained = window.compute(window.slice(instants), before=previous(F.struct("at", "nanos", "end")))
+
+    by_peers = lookup(changes, states.select(*instant, F.col("state").alias("old"), "made"), [*instant, "old"], "left")
+    openers = by_peers.where(F.zeroifnull("made") == (F.col("old") == F.col("new")).cast("int"))
+    openers = lookup(openers, chained.select(*instant, "before").dropna(), instant).select(
+        "event_id", "document_id", F.col("old").alias("state"), F.col("at").alias("gap_to"), "before.*"
     )
+    # If the changes of an instant go round in a circle, it may have left any of their documents.
+    is_left = F.col("surplus") >= F.least("end.surplus", F.lit(1))
+    gaps = lookup(openers, states, [*instant, "state"], "left").where(~is_left.eqNullSafe(True))
+    previous_id = F.col("end.made_by").alias("previous_event_id")
+    return gaps.select("event_id", "document_id", previous_id, F.col("at").alias("gap_from"), "gap_to")
 
 
 def _accepted_changes(spark: SparkSession, data_dir: str, documents: Column) -> DataFrame:

@@ -1,6 +1,8 @@
 """The feed of document changes: routing, decoding and the envelope that bronze keeps."""
 
+import operator
 import re
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +18,7 @@ BAD_MESSAGE, BAD_TIME = REFUSALS = ("bad_message", "bad_time")
 
 
 class Route(NamedTuple):
-    """The database and top-level collection whose changes are wanted."""
+    """The database and collection whose changes are wanted. In a nested collection, ``*`` is any parent's id."""
 
     database: str = "(default)"
     collection: str = "customers"
@@ -25,13 +27,16 @@ class Route(NamedTuple):
         return F.col("db_name").eqNullSafe(self.database)
 
     def in_collection(self) -> Column:
-        pattern = rf"^documents/{re.escape(self.collection)}/[^/]+\z"
-        return F.col("subject").isNotNull() & F.col("subject").rlike(pattern)
+        pattern = "[^/]+".join(map(re.escape, f"documents/{self.collection}/*".split("*")))
+        return F.col("subject").isNotNull() & F.col("subject").rlike(rf"^{pattern}\z")
 
+    def takes(self) -> Column:
+        return self.in_database() & self.in_collection()
 
-def route_changes(feed: DataFrame, route: Route = Route()) -> DataFrame:
-    """The deliveries about documents directly in the route's collection."""
-    return feed.where(route.in_database() & route.in_collection())
+
+def route_changes(feed: DataFrame, *routes: Route) -> DataFrame:
+    """The deliveries about documents directly in the collection of any route; by default, about customers."""
+    return feed.where(reduce(operator.or_, (route.takes() for route in routes or [Route()])))
 
 
 def delivery_outcome(decodable: Column, route: Route = Route()) -> Column:
@@ -39,19 +44,17 @@ def delivery_outcome(decodable: Column, route: Route = Route()) -> Column:
     return (
         F.when(~route.in_database(), "other_database")
         .when(~route.in_collection(), "other_subject")
-        .when(~decodable, BAD_MESSAGE)
-        .when(rfc3339_timestamp("event_time").isNull(), BAD_TIME)
-        .otherwise(APPENDED)
+        .otherwise(_routed_outcome(decodable))
     )
 
 
-def decode_changes(feed: DataFrame, route: Route = Route()) -> DataFrame:
+def decode_changes(feed: DataFrame, *routes: Route) -> DataFrame:
     """The routed deliveries with their new document as ``data`` and their ``outcome``.
 
     Only refused deliveries keep their ``message``; the others have no more use for it.
     """
-    decoded = with_computed(route_changes(feed, route), data=new_document("message"))
-    judged = decoded.withColumn("outcome", delivery_outcome(F.col("data").isNotNull(), route))
+    decoded = with_computed(route_changes(feed, *routes), data=new_document("message"))
+    judged = decoded.withColumn("outcome", _routed_outcome(F.col("data").isNotNull()))
     return judged.withColumn("message", F.when(F.col("outcome") != APPENDED, F.col("message")))
 
 
@@ -63,4 +66,8 @@ def envelope() -> list[Column]:
 def cdc_envelope(decoded: DataFrame) -> DataFrame:
     """The bronze rows of the deliveries that ``decode_changes`` accepted."""
     accepted = decoded.where(F.col("outcome") == APPENDED)
-    return accepted.select(*envelope(), rfc3339_timestamp("event_time").alias("event_timestamp"), "data")
+    return accepted.select("subject", *envelope(), rfc3339_timestamp("event_time").alias("event_timestamp"), "data")
+
+
+def _routed_outcome(decodable: Column) -> Column:
+    return F.when(~decodable, BAD_MESSAGE).when(rfc3339_timestamp("event_time").isNull(), BAD_TIME).otherwise(APPENDED)

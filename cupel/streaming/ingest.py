@@ -1,23 +1,54 @@
 """Streams into bronze. Repeated deliveries are kept, but a retried micro-batch is appended only once."""
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cupel.plans.change_feed import append_changes
-from cupel.plans.order_files import ORDER_FILES, append_file_lines, append_uploads
-from cupel.sources.csv_files import read_csv_lines
+from cupel.plans.folder_sync import FolderLoader
+from cupel.plans.order_files import ORDER_FILES, append_uploads
+from cupel.sources.changes import Route
 from cupel.sources.inputs import stream_input
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.runner import start_stream
-from cupel.tables import CUSTOMER_EVENTS, FAILED_FILES, ORDERS_RAW, REFUSED_CHANGES, UPLOAD_LOG
+from cupel.tables import (
+    CART_CHANGES,
+    CUSTOMER_CHANGES,
+    CUSTOMER_EVENTS,
+    DEVICE_CHANGES,
+    ORDERS_RAW,
+    REFUSED_CHANGES,
+    STAGING_CHANGES,
+    UPLOAD_LOG,
+    Table,
+)
 
+# The bronze table of each collection that the shop's feed carries.
+SHOP_ROUTES = {
+    Route("(default)", "customers"): CUSTOMER_CHANGES,
+    Route("(default)", "carts"): CART_CHANGES,
+    Route("(default)", "customers/*/devices"): DEVICE_CHANGES,
+    Route("staging", "customers"): STAGING_CHANGES,
+}
 
-def stream_changes(warehouse: Warehouse, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Append a stream of change deliveries to the bronze customer log."""
-    warehouse.declare(CUSTOMER_EVENTS, REFUSED_CHANGES)
-    return start_stream(warehouse, "changes", feed, partial(append_changes, warehouse), interval)
+
+def stream_changes(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    interval: str | None = None,
+    routes: Mapping[Route, Table] | None = None,
+    name: str = "changes",
+) -> StreamingQuery:
+    """Append a stream of change deliveries to the table of each route; by default, to the bronze customer log.
+
+    Streams with different routes in one warehouse need different names, as the name is that of the checkpoint.
+    """
+    routes = routes or {Route(): CUSTOMER_EVENTS}
+    warehouse.declare(*routes.values(), REFUSED_CHANGES)
+    return start_stream(warehouse, name, feed, partial(append_changes, warehouse, routes), interval)
 
 
 def stream_uploads(warehouse: Warehouse, uploads: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -27,10 +58,13 @@ def stream_uploads(warehouse: Warehouse, uploads: DataFrame, interval: str | Non
 
 
 def stream_folder(warehouse: Warehouse, bucket: str, interval: str | None = None) -> StreamingQuery:
-    """Load each order file that appears in a folder into bronze orders, once per path."""
-    warehouse.declare(ORDERS_RAW, FAILED_FILES)
-    lines = read_csv_lines(warehouse.spark, bucket, ORDER_FILES, streaming=True)
-    return start_stream(warehouse, "order_folder", lines, partial(append_file_lines, warehouse), interval)
+    """Load each order file of a folder into bronze orders when it appears, and again when it is overwritten.
+
+    Spark's file source never reads a path twice. So the stream only keeps time, and each tick is one pass.
+    """
+    loader = FolderLoader(warehouse, bucket, ORDER_FILES, ORDERS_RAW)
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start_stream(warehouse, "order_folder_ticks", ticks, lambda *_: loader.sync(), interval)
 
 
 def ingest_customer_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -40,6 +74,20 @@ def ingest_customer_changes(spark: SparkSession, data_dir: str, root: str | None
     return warehouse.read(CUSTOMER_EVENTS).drop("loaded_at")
 
 
+def fan_out_change_feed(
+    spark: SparkSession, data_dir: str, root: str | None = None, *, routes: Mapping[Route, Table] = SHOP_ROUTES
+) -> DataFrame:
+    """Stream the change feed into one bronze table per database and collection, and return the rows of all."""
+    warehouse = Warehouse(spark, root)
+    feed = stream_input(spark, data_dir, "change_feed")
+    stream_changes(warehouse, feed, routes=routes, name="fan_out").awaitTermination()
+    logs = (
+        warehouse.read(table).select(F.lit(table.name).alias("target_table"), "*").drop("loaded_at")
+        for table in dict.fromkeys(routes.values())
+    )
+    return reduce(DataFrame.unionByName, logs)
+
+
 def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the uploads into bronze orders and return the log of what became of each."""
     warehouse = Warehouse(spark, root)
@@ -48,7 +96,7 @@ def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def stream_files(spark: SparkSession, bucket: str, root: str | None = None) -> DataFrame:
-    """Load the order files that are new in a bucket folder into bronze and return bronze."""
+    """Load the order files that are new or overwritten in a bucket folder into bronze and return bronze."""
     warehouse = Warehouse(spark, root)
     stream_folder(warehouse, bucket).awaitTermination()
     return warehouse.read(ORDERS_RAW).select(ORDER_FILES.schema.names)

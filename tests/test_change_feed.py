@@ -1,8 +1,9 @@
 """The change feed against a plain decoder. The odd deliveries are made up for the tests."""
 
 import json
+import re
 from collections import Counter
-from itertools import pairwise
+from itertools import chain, groupby, pairwise, permutations, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,18 @@ from cupel.plans import order_files_sql, refresh_sql
 from cupel.plans.change_feed import change_feed_gaps, change_feed_outcomes, changed_document_fields
 from cupel.plans.workflows import feeds_to_daily_revenue
 from cupel.sources.change_messages import new_document
-from cupel.streaming.ingest import ingest_customer_changes
-from cupel.tables import REFUSED_CHANGES
-from tests.support import RUN_TIME, assert_matches_sql, assert_same_rows, evaluate, run_sql, write_inputs
+from cupel.streaming.ingest import fan_out_change_feed, ingest_customer_changes
+from cupel.tables import REFUSED_CHANGES, change_log
+from tests.support import (
+    RUN_TIME,
+    assert_matches_sql,
+    assert_same_rows,
+    evaluate,
+    failing_write,
+    rows,
+    run_sql,
+    write_inputs,
+)
 from tests.wire import Delivery, decode_change, encode_change, encode_fields, field
 
 EVERY_KIND = {
@@ -89,6 +99,13 @@ def test_every_kind_of_value_survives_encoding_and_decoding(spark):
     assert evaluate(spark, new_document, [encode_change(EVERY_KIND)], "binary") == [compact(EVERY_KIND)]
 
 
+def test_maps_nested_beyond_the_librarys_limit_are_decoded(spark):
+    fields = EVERY_KIND
+    for _ in range(60):
+        fields = {"inner": {"mapValue": {"fields": fields}}}
+    assert evaluate(spark, new_document, [encode_change(fields, fields)], "binary") == [compact(fields)]
+
+
 def test_unknown_field_numbers_are_skipped_and_bad_text_is_undecodable(spark):
     entry = field(1, b"name") + field(7, 1) + field(2, field(17, b"a") + field(18, b"\xff"))
     with_extras = field(1, field(1, b"path") + field(2, entry) + field(4, 1.5)) + field(3, b"mask")
@@ -126,14 +143,71 @@ def test_changed_fields_equal_a_comparison_of_both_documents(spark, feed_dir):
     assert_same_rows(changed_document_fields(spark, feed_dir), expected)
 
 
-def test_a_gap_is_a_change_that_does_not_continue_the_one_before(spark, feed_dir):
-    accepted = {delivery for delivery in read_feed(feed_dir) if delivery.outcome() == "appended"}
+def test_a_gap_is_a_change_that_does_not_continue_the_one_before(spark, small_dir):
+    def exact_time(delivery: Delivery) -> tuple:
+        return delivery.instant(), float("0" + "".join(re.findall(r"\.\d+", delivery.event_time)))
+
+    def gaps(ordered: list[Delivery]) -> list[tuple]:
+        return [
+            (after.event_id, after.envelope()[0], before.event_id, before.instant(), after.instant())
+            for before, after in pairwise(ordered)
+            if decode_change(before.message)[0] != decode_change(after.message)[1]
+        ]
+
+    accepted = {delivery for delivery in read_feed(small_dir) if delivery.outcome() == "appended"}
+    expected = []
+    for _, own in groupby(sorted(accepted, key=lambda d: (d.subject, exact_time(d), d.event_id)), lambda d: d.subject):
+        orders = product(*(permutations(tied) for _, tied in groupby(own, exact_time)))
+        expected += min((gaps(list(chain(*order))) for order in orders), key=len)
+    assert_same_rows(change_feed_gaps(spark, small_dir), expected)
+
+
+def test_changes_within_one_microsecond_or_at_one_instant_make_no_false_gap(spark, tmp_path):
+    # Each step is an old state, a new state and a time in nanoseconds. Ids run against the order of the steps.
+    chains = {
+        "nanos": ["-a1", "ab2", "bc3"],
+        "tied": ["-a1", "ab5", "bc5", "cc5", "cd9"],
+        "circle": ["-a1", "ab5", "ba5", "ac9"],
+        "lost in a tie": ["-a1", "ab5", "cd5"],
+        "lost after a tie": ["-a1", "ab5", "bc5", "bd9"],
+        "lost before no change": ["-a1", "bb5", "bc5"],
+    }
+    feed = [
+        Delivery(
+            f"{key} {9 - step}",
+            subject=f"documents/customers/{key}",
+            event_time=f"2026-06-01T00:00:00.00000000{time}Z",
+            message=encode_change(*(None if state == "-" else {"s": {"stringValue": state}} for state in (new, old))),
+        )
+        for key, steps in chains.items()
+        for step, (old, new, time) in enumerate(steps)
+    ]
+    gaps = change_feed_gaps(spark, write_inputs(tmp_path, change_feed=feed * 2))
+    assert rows(gaps, "event_id", "previous_event_id") == [
+        ("lost after a tie 6", "lost after a tie 7"),
+        ("lost before no change 8", "lost before no change 9"),
+        ("lost in a tie 7", "lost in a tie 9"),
+    ]
+    assert rows(change_feed_gaps(spark, write_inputs(tmp_path / "empty"))) == []
+
+
+def test_each_route_fills_its_own_table_even_after_a_stop(spark, feed_dir, root):
+    routes = {
+        "customer_changes": ("(default)", "customers"),
+        "cart_changes": ("(default)", "carts"),
+        "device_changes": ("(default)", "customers/[^/]+/devices"),
+        "staging_changes": ("staging", "customers"),
+    }
     expected = [
-        (after.event_id, after.envelope()[0], before.event_id, before.instant(), after.instant())
-        for before, after in pairwise(sorted(accepted, key=lambda d: (d.subject, d.instant(), d.event_id)))
-        if before.subject == after.subject and decode_change(before.message)[0] != decode_change(after.message)[1]
+        (table, d.subject, *d.envelope(), d.instant(), compact(decode_change(d.message)[0]))
+        for d in read_feed(feed_dir)
+        for table, (database, collection) in routes.items()
+        if d.db_name == database and re.fullmatch(f"documents/{collection}/[^/]+", d.subject or "")
+        if d.instant() and decode_change(d.message)
     ]
-    assert_same_rows(change_feed_gaps(spark, feed_dir), expected)
+    with failing_write(change_log("cart_changes"), once_stored=True):
+        fan_out_change_feed(spark, feed_dir, root)
+    assert_same_rows(fan_out_change_feed(spark, feed_dir, root), expected)
 
 
 def test_daily_revenue_from_the_feeds_equals_a_refresh_of_plainly_decoded_bronze(spark, small_dir, tmp_path):
