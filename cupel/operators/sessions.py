@@ -8,22 +8,27 @@ from pyspark.sql import functions as F
 
 
 def sessions(df: DataFrame, keys: Sequence[str], time: str, gap: timedelta) -> DataFrame:
-    """``(*keys, first, last, events)`` for each run of a key's rows that are less than ``gap`` apart.
+    """``(*keys, first, last, events)`` for each run of a key's rows that are less than ``gap`` apart."""
+    single = df.select(*keys, F.col(time).alias("first"), F.col(time).alias("last"), F.lit(1).alias("events"))
+    return merge_sessions(single, keys, gap)
 
-    Rows in one slot of length ``gap`` always share a run, so they are aggregated first. The window then
+
+def merge_sessions(runs: DataFrame, keys: Sequence[str], gap: timedelta) -> DataFrame:
+    """Join the runs ``(*keys, first, last, events)`` of a key that overlap or are less than ``gap`` apart.
+
+    Runs that start in one slot of length ``gap`` always join, so they are aggregated first. The window then
     sees at most one row per slot of the calendar, however many rows the key has.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    instant = F.unix_micros(time)
-    slots = df.groupBy(*keys, (instant - F.pmod(instant, gap_micros)).alias("slot")).agg(
-        F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("events")
-    )
+    start = F.unix_micros("first")
+    joined = F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events")
+    slots = runs.groupBy(*keys, (start - F.pmod(start, gap_micros)).alias("slot")).agg(*joined)
     in_order = Window.partitionBy(*keys).orderBy("slot")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    pause = start - F.unix_micros(F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
     return (
         slots.withColumn("starts_run", pause >= gap_micros)
         .withColumn("run", F.count_if("starts_run").over(in_order))
         .groupBy(*keys, "run")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+        .agg(*joined)
         .drop("run")
     )

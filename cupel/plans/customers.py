@@ -72,19 +72,26 @@ def customer_rules(as_of: datetime, reasons: Reasons = Reasons()) -> list[Rule]:
     ]
 
 
-def log_invalid_customers(
-    warehouse: Warehouse, events: DataFrame, as_of: datetime, reasons: Reasons = Reasons(), at: Column | None = None
+def customer_rejects(
+    events: DataFrame, log: DataFrame, as_of: datetime, at: Column, reasons: Reasons = Reasons()
 ) -> DataFrame:
-    """Quarantine the events that break a rule, stamped with ``at`` or the run time, and return the new rejects."""
-    rejects = quarantine_rules(
+    """A reject, stamped with ``at``, for each event that breaks a rule and that ``log`` lacks."""
+    return quarantine_rules(
         with_state(spread(events)),
         customer_rules(as_of, reasons),
-        warehouse.read(INVALID_RECORDS),
+        log,
         entity=CUSTOMERS.name,
         key="document_id",
         payload=F.coalesce(canonical_text("data"), F.lit("null")),
-        at=F.lit(as_of) if at is None else at,
+        at=at,
     )
+
+
+def log_invalid_customers(
+    warehouse: Warehouse, events: DataFrame, as_of: datetime, reasons: Reasons = Reasons()
+) -> DataFrame:
+    """Quarantine the events that break a rule, stamped with the run time, and return the new rejects."""
+    rejects = customer_rejects(events, warehouse.read(INVALID_RECORDS), as_of, F.lit(as_of), reasons)
     return warehouse.append(INVALID_RECORDS, rejects)
 
 

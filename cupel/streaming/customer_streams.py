@@ -1,7 +1,8 @@
 """Streams over the bronze customer log.
 
 None has a watermark, because an event counts however late it is. What they must remember is kept in
-tables, and each batch is applied in a way that changes nothing when it is applied again.
+bucketed tables, of which a batch reads and rewrites only the buckets of its own keys. Applying a batch
+again changes nothing.
 """
 
 from datetime import datetime, timedelta
@@ -14,14 +15,25 @@ from pyspark.sql.streaming import StreamingQuery
 from cupel.clock import DEFAULT_RUN_TIME, run_clock
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, find_orphans, keep_referenced
+from cupel.operators.merge import merge_scd1
 from cupel.operators.quality import passes
-from cupel.operators.reuse import spread
-from cupel.operators.sessions import sessions
-from cupel.plans.common import read_table
-from cupel.plans.customers import STATE, clean_customers, customer_rules, log_invalid_customers
+from cupel.operators.reuse import cached, spread
+from cupel.operators.sessions import merge_sessions
+from cupel.plans.common import no_rows, read_table
+from cupel.plans.customers import STATE, clean_customers, customer_rejects, customer_rules
 from cupel.storage.warehouse import Warehouse
+from cupel.streaming.key_index import append_unseen
 from cupel.streaming.runner import REPLAY_BATCHES, replay, start_stream
-from cupel.tables import CUSTOMER_EVENTS, CUSTOMER_HEALTH, CUSTOMER_WRITES, CUSTOMERS, EDIT_BURSTS, INVALID_RECORDS
+from cupel.tables import (
+    CUSTOMER_EVENTS,
+    CUSTOMER_HEALTH,
+    CUSTOMER_WRITES,
+    CUSTOMERS,
+    EDIT_BURSTS,
+    EDIT_RUNS,
+    INVALID_RECORDS,
+    REJECT_KEYS,
+)
 
 
 def start_customer_merge(
@@ -34,8 +46,9 @@ def start_customer_merge(
 
     def upsert(batch: DataFrame, _: str) -> None:
         valid = clean_customers(spread(batch)).where(passes(customer_rules(run_clock(as_of))))
-        versions = warehouse.read(CUSTOMERS).unionByName(valid)
-        warehouse.replace(CUSTOMERS, latest_per_key(versions, ["customer_id"], ["ingestion_timestamp", *STATE]))
+        key, version = ["customer_id"], ["ingestion_timestamp", *STATE]
+        with cached(latest_per_key(valid, key, version)) as changes:
+            warehouse.update(CUSTOMERS, changes, lambda stored: merge_scd1(stored, changes, key, version))
 
     warehouse.declare(CUSTOMERS)
     return start_stream(warehouse, "customer_merge", events, upsert, interval)
@@ -46,8 +59,14 @@ def start_customer_audit(
 ) -> StreamingQuery:
     """Quarantine each bad event when it first arrives, stamped with its load time."""
 
+    def with_key(rejects: DataFrame) -> DataFrame:
+        digest = F.sha2(F.to_json(F.array("record_key", "rejected_payload")), 256)
+        return rejects.where(F.col("table_name") == CUSTOMERS.name).withColumn("reject_key", digest)
+
     def audit(batch: DataFrame, _: str) -> None:
-        log_invalid_customers(warehouse, batch, run_clock(as_of), at=F.col("loaded_at"))
+        no_log = no_rows(batch.sparkSession, INVALID_RECORDS)
+        rejects = customer_rejects(batch, no_log, run_clock(as_of), at=F.col("loaded_at"))
+        append_unseen(warehouse, INVALID_RECORDS, rejects, REJECT_KEYS, with_key)
 
     warehouse.declare(INVALID_RECORDS)
     return start_stream(warehouse, "customer_audit", events, audit, interval)
@@ -62,19 +81,28 @@ def start_burst_detection(
 ) -> StreamingQuery:
     """Keep a table of the runs of at least ``min_writes`` writes that follow each other by less than ``gap``.
 
-    A late write can join two bursts, so the bursts of each customer with a new write are worked out anew.
+    Short runs are stored too, so a new write, however late, only has to be merged with the runs beside it.
     """
 
     def update(batch: DataFrame, load_id: str) -> None:
-        writes = batch.select("document_id", "event_timestamp").toDF(*CUSTOMER_WRITES.columns).distinct()
-        unseen = exclude_known(writes, warehouse.read(CUSTOMER_WRITES), CUSTOMER_WRITES.columns)
-        new = warehouse.append(CUSTOMER_WRITES, unseen, load_id)
-        affected = keep_referenced(warehouse.read(CUSTOMER_WRITES), new, "customer_id")
-        runs = sessions(affected, ["customer_id"], "written_at", gap).toDF(*EDIT_BURSTS.columns)
-        unaffected = find_orphans(warehouse.read(EDIT_BURSTS), new, "customer_id")
-        warehouse.replace(EDIT_BURSTS, unaffected.unionByName(runs.where(F.col("write_count") >= min_writes)))
-
-    warehouse.declare(CUSTOMER_WRITES, EDIT_BURSTS)
+        with cached(batch.select("document_id", "event_timestamp").toDF(*CUSTOMER_WRITES.columns).distinct()) as writes:
+            unseen = exclude_known(writes, warehouse.read_matching(CUSTOMER_WRITES, writes), CUSTOMER_WRITES.columns)
+            new = warehouse.append(CUSTOMER_WRITES, unseen, load_id)
+
+        def extend(runs: DataFrame) -> DataFrame:
+            single = new.select("customer_id", "written_at", "written_at", F.lit(1))
+            touched = keep_referenced(runs, new, "customer_id").union(single)
+            merged = merge_sessions(touched.toDF("customer_id", "first", "last", "events"), ["customer_id"], gap)
+            return find_orphans(runs, new, "customer_id").union(merged)
+
+        def report(bursts: DataFrame) -> DataFrame:
+            long_runs = warehouse.read_matching(EDIT_RUNS, new).where(F.col("write_count") >= min_writes)
+            return find_orphans(bursts, new, "customer_id").union(keep_referenced(long_runs, new, "customer_id"))
+
+        warehouse.update(EDIT_RUNS, new, extend, load_id)
+        warehouse.update(EDIT_BURSTS, new, report, load_id)
+
+    warehouse.declare(CUSTOMER_WRITES, EDIT_RUNS, EDIT_BURSTS)
     return start_stream(warehouse, "edit_bursts", events, update, interval)
 
 

@@ -1,7 +1,8 @@
 """Streams over bronze orders.
 
 None has a watermark, because a line counts however late it is. What they must remember is kept in
-tables, and a retried batch changes nothing.
+bucketed tables, of which a batch reads and rewrites only the buckets of its own keys. A retried batch
+changes nothing.
 """
 
 from datetime import datetime
@@ -15,10 +16,12 @@ from cupel.clock import DEFAULT_RUN_TIME, run_clock
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, find_orphans, keep_referenced, lookup
 from cupel.operators.quality import passes
+from cupel.operators.reuse import cached
 from cupel.plans.common import SeededWarehouse
 from cupel.plans.customers import customer_rules, with_state
 from cupel.plans.orders import DETAILS, VERSION_ORDER, clean_orders
 from cupel.storage.warehouse import Warehouse
+from cupel.streaming.key_index import append_unseen
 from cupel.streaming.runner import REPLAY_BATCHES, replay, start_stream
 from cupel.tables import (
     COUNTED_LINES,
@@ -27,6 +30,7 @@ from cupel.tables import (
     HELD_ORDERS,
     HOURLY_REVENUE,
     KNOWN_CUSTOMERS,
+    ORDER_IDS,
     ORDERS,
     ORDERS_RAW,
 )
@@ -38,10 +42,9 @@ def start_order_inserts(warehouse: Warehouse, lines: DataFrame, interval: str |
     def insert(batch: DataFrame, _: str) -> None:
         rank = F.struct(-F.unix_micros("loaded_at"), *VERSION_ORDER)
         cleaned = clean_orders(batch.withColumn("rank", rank)).select("order_id", "rank", *DETAILS, "loaded_at")
-        qualified = keep_referenced(cleaned, warehouse.read(CUSTOMERS), "customer_id")
+        qualified = keep_referenced(cleaned, warehouse.read_matching(CUSTOMERS, cleaned), "customer_id")
         firsts = latest_per_key(qualified, ["order_id"], ["rank"])
-        unseen = exclude_known(firsts, warehouse.read(ORDERS), "order_id")
-        warehouse.append(ORDERS, unseen.withColumnRenamed("loaded_at", "ingestion_timestamp"))
+        append_unseen(warehouse, ORDERS, firsts.withColumnRenamed("loaded_at", "ingestion_timestamp"), ORDER_IDS)
 
     warehouse.declare(ORDERS)
     return start_stream(warehouse, "order_inserts", lines, insert, interval)
@@ -52,9 +55,10 @@ def start_hourly_revenue(warehouse: Warehouse, lines: DataFrame, interval: str |
 
     def add(batch: DataFrame, load_id: str) -> None:
         dated = clean_orders(batch).dropna(subset="order_date").select(COUNTED_LINES.columns)
-        kept = keep_referenced(dated, warehouse.read(CUSTOMERS).where("is_active"), "customer_id").distinct()
-        uncounted = exclude_known(kept, warehouse.read(COUNTED_LINES), COUNTED_LINES.columns)
-        new = warehouse.append(COUNTED_LINES, uncounted, load_id)
+        active = warehouse.read_matching(CUSTOMERS, dated).where("is_active")
+        with cached(keep_referenced(dated, active, "customer_id").distinct()) as kept:
+            uncounted = exclude_known(kept, warehouse.read_matching(COUNTED_LINES, kept), COUNTED_LINES.columns)
+            new = warehouse.append(COUNTED_LINES, uncounted, load_id)
         additions = new.select(F.date_trunc("hour", "order_date"), F.lit(1), "amount")
         totals = (
             warehouse.read(HOURLY_REVENUE)
@@ -80,27 +84,33 @@ def start_order_holding(
     Both tables only keep minima of load times, so neither stream's pace affects the result.
     """
 
+    def learn(events: DataFrame) -> DataFrame:
+        """Each customer's first valid event in a batch."""
+        valid = with_state(events).where(passes(customer_rules(run_clock(as_of))))
+        return _earliest(valid.select("document_id", "loaded_at").toDF(*KNOWN_CUSTOMERS.columns))
+
+    def arrive(lines: DataFrame) -> DataFrame:
+        """The first arrival in a batch of each order whose customer is not in silver."""
+        orders = clean_orders(lines).select("order_id", "customer_id", F.col("loaded_at").alias("arrived_at"))
+        return _earliest(find_orphans(orders, warehouse.read_matching(CUSTOMERS, orders), "customer_id"))
+
     def update(batch: DataFrame, _: str) -> None:
-        valid = with_state(batch.dropna(subset="document_id")).where(passes(customer_rules(run_clock(as_of))))
-        sightings = warehouse.read(KNOWN_CUSTOMERS).union(valid.select("document_id", "loaded_at"))
-        warehouse.replace(KNOWN_CUSTOMERS, sightings.groupBy("customer_id").agg(F.min("known_at").alias("known_at")))
-
-        orders = clean_orders(batch.dropna(subset="id")).select("order_id", "customer_id", "loaded_at")
-        arrivals = (
-            warehouse.read(HELD_ORDERS)
-            .select("order_id", "customer_id", "arrived_at")
-            .union(find_orphans(orders, warehouse.read(CUSTOMERS), "customer_id"))
-            .groupBy("order_id", "customer_id")
-            .agg(F.min("arrived_at").alias("arrived_at"))
-        )
-        known_at = F.col("known_at")
-        held = (
-            lookup(arrivals, warehouse.read(KNOWN_CUSTOMERS), "customer_id", "left")
-            .where(known_at.isNull() | (known_at > F.col("arrived_at")))
-            .withColumn("status", F.when(known_at.isNull(), "waiting").otherwise("released"))
-            .withColumnRenamed("known_at", "released_at")
-        )
-        warehouse.replace(HELD_ORDERS, held)
+        seen, new = learn(batch.dropna(subset="document_id")), arrive(batch.dropna(subset="id"))
+        with cached(seen), cached(new):
+            warehouse.update(KNOWN_CUSTOMERS, seen, lambda stored: _earliest(stored.union(seen)))
+            touched, known_at = seen.select("customer_id").union(new.select("customer_id")), F.col("known_at")
+
+            def hold(stored: DataFrame) -> DataFrame:
+                arrivals = _earliest(keep_referenced(stored, touched, "customer_id").select(new.columns).union(new))
+                held = (
+                    lookup(arrivals, warehouse.read_matching(KNOWN_CUSTOMERS, touched), "customer_id", "left")
+                    .where(known_at.isNull() | (known_at > F.col("arrived_at")))
+                    .withColumn("status", F.when(known_at.isNull(), "waiting").otherwise("released"))
+                    .withColumnRenamed("known_at", "released_at")
+                )
+                return find_orphans(stored, touched, "customer_id").unionByName(held)
+
+            warehouse.update(HELD_ORDERS, touched, hold)
 
     warehouse.declare(KNOWN_CUSTOMERS, HELD_ORDERS)
     return start_stream(warehouse, "held_orders", lines.unionByName(events, allowMissingColumns=True), update, interval)
@@ -139,3 +149,9 @@ def stream_orders_await_customers(
     lines, events = warehouse.read(ORDERS_RAW), warehouse.read(CUSTOMER_EVENTS)
     replay(warehouse, "held_orders", start, lines, events, batches=batches)
     return warehouse.read(HELD_ORDERS)
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    """The least value of the last column for each combination of the others."""
+    *keys, time = rows.columns
+    return rows.groupBy(*keys).agg(F.min(time).alias(time))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cupel.storage.folders import Folder, write_then_publish
-from cupel.storage.scratch import SPLITTABLE
+from cupel.storage.folders import Folder, file_stream, write_then_publish
+from cupel.storage.scratch import SPLITTABLE, materialize
 from cupel.storage.warehouse import Warehouse
 
 # Into how many micro-batches a stored table is cut for a replay.
@@ -51,16 +51,16 @@ def replay(
 
     Each table is cut into ``batches`` periods of ``loaded_at`` with about as many rows each. One period
     at a time is moved into the folder that the stream reads, so rows loaded together arrive together,
-    and the stream is run from its checkpoint. A stopped replay goes on with the periods that are left;
-    rows that reached the table after the replay began are not part of it.
+    and the stream is run from its checkpoint. Run again, a replay goes on with the periods that are
+    left, and then with further periods for the rows that the tables have gained.
     """
     homes = [_home(warehouse, name) / f"source-{number}" for number in range(len(tables))]
     streams = [_stage(rows, home, batches) for rows, home in zip(tables, homes)]
-    periods = sorted({period for home in homes for period in (home / "pending").names("period=")})
+    periods = sorted({period for home in homes for period in _pending(home)})
     for period in periods:
         for home in homes:
             if (due := home / f"pending/{period}").exists():
-                due.move_to(home / f"arrived/{period}")
+                due.move_to(home / f"arrived/{period.replace('/', '-')}")
         start(*streams).awaitTermination()
     if not periods:
         start(*streams).awaitTermination()
@@ -70,14 +70,23 @@ def _home(warehouse: Warehouse, name: str) -> Folder:
     return warehouse.root / f"streams/{name}"
 
 
+def _pending(home: Folder) -> list[str]:
+    """The periods that wait under ``pending``, each as ``<staging>/<period>``."""
+    pending = home / "pending"
+    return [f"{staging}/{period}" for staging in pending.names() for period in (pending / staging).names("period=")]
+
+
 def _stage(rows: DataFrame, home: Folder, batches: int) -> DataFrame:
-    """Write the rows by period under ``pending``, unless that was done, and return the stream of ``arrived``."""
-    if not (home / "pending").exists():
-        instant = F.unix_micros("loaded_at")
-        shares = [period / batches for period in range(1, batches + 1)]
-        ends = rows.agg(F.percentile_approx(instant, shares, 100 * batches)).first()[0] or []
+    """Write the rows that were not staged before by period under ``pending``, and return the stream of ``arrived``."""
+    spark, schema, pending = rows.sparkSession, rows.schema, (home / "pending").create()
+    if stagings := len(pending.names()):
+        rows = materialize(rows.exceptAll(spark.read.schema(schema).parquet(str(home), recursiveFileLookup=True)))
+    instant = F.unix_micros("loaded_at")
+    shares = [period / batches for period in range(1, batches + 1)]
+    if ends := rows.agg(F.percentile_approx(instant, shares, 100 * batches)).first()[0]:
         period = sum(((instant > end).cast("int") for end in ends[:-1]), F.lit(0))
         writer = rows.withColumn("period", F.lpad(period.cast("string"), len(str(batches)), "0")).write
-        write_then_publish(writer.options(**SPLITTABLE).partitionBy("period").parquet, home, home / "pending")
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+        writer = writer.options(**SPLITTABLE).partitionBy("period")
+        write_then_publish(writer.parquet, home, pending / f"{stagings:06d}")
+    reader = file_stream(spark).schema(schema).option("recursiveFileLookup", "true")
     return reader.parquet(str((home / "arrived").create()))
