@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import json_elements, json_integer, json_string, parse_document
+from cupel.functions.documents import is_json, json_elements, json_integer, json_string, parse_document
 from cupel.functions.text import is_email, normal_email
 from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, lookup
@@ -12,7 +12,15 @@ from cupel.operators.windows import SlicedWindow, following
 from cupel.plans.common import read_table
 from cupel.sources.http import Transport, fetch_json, recorded
 from cupel.sources.inputs import read_input
-from cupel.sources.landing import DAY_FORMAT, LANDED, OUTCOMES, LandingZone, response_outcome, successful_responses
+from cupel.sources.landing import (
+    DAY_FORMAT,
+    FETCH,
+    LANDED,
+    OUTCOMES,
+    LandingZone,
+    response_outcome,
+    successful_responses,
+)
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import CUSTOMERS, FAILED_REQUESTS
@@ -32,19 +40,22 @@ def land_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     Returns the requests with their ``outcome`` and with ``ingested_at``, ``landing_name`` and ``body``
     as read back from the landing folder.
     """
-    zone = user_landing(warehouse)
-    zone.land(responses)
-    requests, landed = responses.drop("body"), zone.read().drop("url", "fetched_at")
+    requests, landed = responses.drop("body"), user_landing(warehouse).land(responses).drop("url")
 
     warehouse.declare(FAILED_REQUESTS)
-    settled = landed.select("request_id").union(warehouse.read(FAILED_REQUESTS).select("request_id"))
-    failed = exclude_known(requests, settled, "request_id")
+    settled = landed.select(FETCH).union(warehouse.read(FAILED_REQUESTS).select(FETCH))
+    failed = exclude_known(requests, settled, FETCH)
     warehouse.append(FAILED_REQUESTS, failed.withColumn("outcome", response_outcome(is_json=F.lit(False))))
 
-    report = requests.join(landed, "request_id", "left")
+    report = requests.join(landed, FETCH, "left")
     return report.withColumn("outcome", response_outcome(is_json=F.col("ingested_at").isNotNull()))
 
 
+def fetch_and_land(warehouse: Warehouse, requests: DataFrame, transport: Transport) -> DataFrame:
+    """Send each request once and hand the responses to ``land_responses``."""
+    return land_responses(warehouse, materialize(fetch_json(spread(requests), transport)))
+
+
 def listed_users(responses: DataFrame) -> DataFrame:
     """One row per element of the responses whose ``document`` is an array.
 
@@ -74,8 +85,7 @@ def fetch_api_endpoints(
 
     By default the recorded responses are played back. Pass ``http_get`` to use the network.
     """
-    requests = spread(read_input(spark, data_dir, "api_responses"))
-    report = land_responses(Warehouse(spark, root), materialize(fetch_json(requests, transport)))
+    report = fetch_and_land(Warehouse(spark, root), read_input(spark, data_dir, "api_responses"), transport)
     return report.select("request_id", "url", "fetched_at", "status_code", "error", "outcome", "landing_name")
 
 
@@ -83,7 +93,7 @@ def read_landed_users(spark: SparkSession, data_dir: str, root: str | None = Non
     """Land the responses and read the landing folder as a typed table of users."""
     zone = user_landing(Warehouse(spark, root))
     zone.land(read_input(spark, data_dir, "api_responses"))
-    users = listed_users(zone.read().withColumn("document", F.parse_json("body"))).dropna(subset="position")
+    users = listed_users(zone.read().withColumn("document", F.try_parse_json("body"))).dropna(subset="position")
     day = F.to_date("ingested_at", DAY_FORMAT).alias("ingested_at")
     return users.select("request_id", "position", day, "user_id", *USER_PATHS)
 
@@ -144,8 +154,8 @@ def match_landed_users_to_customers(spark: SparkSession, data_dir: str) -> DataF
 
 def api_endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address, count the requests by outcome and say when one last landed and whether the latest did."""
-    responses = read_input(spark, data_dir, "api_responses")
-    judged = with_computed(responses, outcome=response_outcome(parse_document("body").isNotNull()))
+    responses = with_computed(read_input(spark, data_dir, "api_responses"), document=parse_document("body"))
+    judged = with_computed(responses, outcome=response_outcome(is_json("body", "document")))
     return judged.groupBy("url").agg(
         *(F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES),
         F.max(F.when(F.col("outcome") == LANDED, F.col("fetched_at"))).alias("last_landed_at"),

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.plans.api_users import land_responses, user_landing
+from cupel.plans.api_users import fetch_and_land, user_landing
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.plans.customers import reload_customers
 from cupel.plans.orders import reload_orders
 from cupel.plans.refresh import logged_run, refresh
 from cupel.session import run_together
+from cupel.sources.http import Transport, recorded
 from cupel.sources.inputs import read_input, stream_input
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
@@ -75,18 +76,22 @@ def first_deployment(
 
 
 def orchestrated_run(
-    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    transport: Transport = recorded,
 ) -> DataFrame:
-    """Land the API responses, then refresh the warehouse, and return each table's row count before and after.
+    """Fetch and land the API responses, refresh the warehouse, and return each table's rows before and after.
 
     Single failed requests do not stop the run, but a failure of the landing step does. Either way the
-    run log gets the final status.
+    run log gets the final status. By default the recorded responses are played back.
     """
     warehouse = SeededWarehouse(spark, data_dir, root)
     with logged_run(warehouse, "orchestrated_run", as_of):
         warehouse.declare(*REFRESHED_TABLES)
         before = materialize(_row_counts(warehouse, "rows_before"))
-        report = land_responses(warehouse, read_input(spark, data_dir, "api_responses"))
+        report = fetch_and_land(warehouse, read_input(spark, data_dir, "api_responses"), transport)
         log.info("Landing finished: %s", dict(report.groupBy("outcome").count().collect()))
         refresh(warehouse, as_of)
     return before.join(_row_counts(warehouse, "rows_after"), "table_name")

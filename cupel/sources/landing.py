@@ -5,12 +5,15 @@ import secrets
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.documents import parse_document
+from cupel.functions.documents import is_json, parse_document
 from cupel.operators.reuse import with_computed
 from cupel.storage.folders import Folder
 
 LANDED, NO_RESPONSE, HTTP_ERROR, BAD_JSON = OUTCOMES = ("landed", "no_response", "http_error", "bad_json")
 
+# What tells one fetch from another. A request that is sent again keeps its id.
+FETCH = ["request_id", "fetched_at"]
+
 # Formats of the day in a folder name and of the instant in a landing name.
 DAY_FORMAT = "yyyyMMdd"
 INSTANT_FORMAT = "yyyyMMdd_HHmmss"
@@ -30,9 +33,9 @@ def response_outcome(is_json: Column) -> Column:
 
 
 def successful_responses(responses: DataFrame) -> DataFrame:
-    """The responses that can land, with their parsed body as ``document``."""
+    """The responses that can land, with their body as ``document``, or null if a variant cannot hold it."""
     parsed = with_computed(responses, document=parse_document("body"))
-    return parsed.where(response_outcome(F.col("document").isNotNull()) == LANDED)
+    return parsed.where(response_outcome(is_json("body", "document")) == LANDED)
 
 
 class LandingZone:
@@ -50,13 +53,19 @@ class LandingZone:
         """All landed responses. ``ingested_at`` comes from the folder name, so a filter on it skips folders."""
         return self.folder.spark.read.schema(_SCHEMA).parquet(str(self.folder))
 
-    def land(self, responses: DataFrame) -> None:
-        """Add the successful responses that are not here yet. What earlier runs landed stays."""
+    def land(self, responses: DataFrame) -> DataFrame:
+        """Add the successful responses that are not here yet, and return all that landed on their days.
+
+        What earlier runs landed stays, and the folders of other days are not read.
+        """
         day, instant = F.date_format("fetched_at", DAY_FORMAT), F.date_format("fetched_at", INSTANT_FORMAT)
         name = F.format_string("%1$s/ingested_at=%2$s/%1$s_%3$s.json", F.lit(self.entity), day, instant)
-        new = successful_responses(responses.join(self.read(), "request_id", "left_anti"))
+        # There is one value per calendar day to collect.
+        on_their_days = F.col("ingested_at").isin([value for (value,) in responses.select(day).distinct().collect()])
+        new = successful_responses(responses.join(self.read().where(on_their_days), FETCH, "left_anti"))
         labels = name.alias("landing_name"), day.alias("ingested_at")
         rows = new.select("request_id", "url", "fetched_at", "body", *labels).hint("rebalance", "ingested_at")
         # Under the default attempt id, the commit would also publish what a killed write left behind.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy("ingested_at").mode("append").parquet(str(self.folder))
+        return self.read().where(on_their_days)

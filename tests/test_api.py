@@ -10,6 +10,7 @@ import pytest
 
 from cupel.plans import api_users_sql
 from cupel.plans.api_users import fetch_api_endpoints, land_api_responses, user_landing
+from cupel.plans.workflows import orchestrated_run
 from cupel.sources.http import Response, fetch_json, http_get
 from cupel.tables import FAILED_REQUESTS
 from tests.support import arrow_table, assert_matches_sql, at, frame, rows, values, write_inputs
@@ -86,3 +87,29 @@ def test_http_get_reports_any_answer(monkeypatch, status, sent, body):
     monkeypatch.setattr(request, "urlopen", urlopen)
     answer = http_get({"url": URL}, 10)
     assert (answer.status_code, answer.body) == (status, body)
+
+
+@pytest.mark.parametrize("job", [fetch_api_endpoints, orchestrated_run])
+def test_every_fetch_of_a_request_lands_or_is_logged(spark, tmp_path, root, warehouse, job):
+    inputs = write_inputs(tmp_path / "inputs", api_responses=[(1, URL, at("06-01"), None, None)])
+    for when, *response in [("06-02", 200, "[1]"), ("06-02 01:00", 200, "[2]"), ("06-03", 503)]:
+        answer = Response(at(when), *response)
+        job(spark, inputs, root, transport=lambda *_: answer)
+    assert values(user_landing(warehouse).read(), "body") == ["[1]", "[2]"]
+    assert rows(warehouse.read(FAILED_REQUESTS), "fetched_at", "outcome") == [(at("06-03"), "http_error")]
+
+
+def test_landing_opens_no_file_of_another_day(spark, tmp_path, root):
+    land_api_responses(spark, write_inputs(tmp_path / "a", api_responses=[(1, URL, at("06-01"), 200, "[]")]), root)
+    (earlier,) = Path(root).glob("landing/users/*/*.parquet")
+    earlier.write_text("deliberately corrupted for the test")
+    later = write_inputs(tmp_path / "b", api_responses=[(2, URL, at("06-02"), 200, "[]")])
+    assert values(land_api_responses(spark, later, root), "outcome") == ["landed"]
+
+
+def test_json_beyond_the_limits_of_sparks_parser_lands_whole(spark, tmp_path):
+    bodies = ["[" * 1500 + "]" * 1500, "1" * 5000, f'{{"{"k" * 50_001}":1}}', f'"{"s" * 20_000_001}"']
+    responses = [(number, URL, at("06-01"), 200, body) for number, body in enumerate([*bodies, "1" * 5000 + "x"])]
+    report = land_api_responses(spark, write_inputs(tmp_path, api_responses=responses))
+    landed = rows(report.selectExpr("request_id", "outcome", "length(body)"))
+    assert [row[1:] for row in landed] == [*(("landed", len(body)) for body in bodies), ("bad_json", None)]
