@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 from cupel.plans.gold import read_facts
 from cupel.storage.scratch import materialize
 
-# The trend is fitted to this many days of totals, which is all that gets collected.
-TREND_DAYS = 182
+# A day counts half as much towards the trend after this many days.
+TREND_HALF_LIFE_DAYS = 120
+
+# What is expected before any data: the spread of the daily growth, and of a day around the trend.
+GROWTH_SPREAD, DAY_SPREAD = 0.01, 0.1
+
+# The weight of an exceptional day, and the least that the trend may fall to as a share of the usual total.
+EXCEPTION_WEIGHT, LEAST_LEVEL = 0.01, 0.05
 
 # A sale counts half as much towards its product's share after this many days.
 SHARE_HALF_LIFE_DAYS = 42
@@ -23,28 +29,32 @@ SHARE_HALF_LIFE_DAYS = 42
 def project_totals(history: np.ndarray, horizon: int) -> np.ndarray:
     """Continue a daily series as a straight line times a factor per weekday.
 
-    Days far from a first, median-based fit, such as promotions, are left out of the final one. With
-    less than three weeks of history the forecast is flat.
+    Every day counts, less with age, and far less if it is far from a first, median-based fit, as a promotion
+    is. The slope and the factors are drawn towards flat, so a history of any length is fitted the same way.
     """
-    if len(history) < 21:
-        return np.full(horizon, history.mean() if len(history) else 0.0)
-    day = np.arange(len(history) + horizon)
-    past, weekday = day[: len(history)], day % 7
+    if not history.any():
+        return np.zeros(horizon)
+    day = np.arange(-len(history), horizon)
+    past, weekday = day < 0, day % 7
     is_weekday = weekday[past] == np.arange(7)[:, None]
 
     weeks = np.lib.stride_tricks.sliding_window_view(np.pad(history, 7, mode="reflect"), 15)
     level = np.maximum(np.median(weeks, axis=1), 1.0)
-    usual = level * np.array([np.median((history / level)[days]) for days in is_weekday])[weekday[past]]
-    ordinary = np.abs(history - usual) <= 0.5 * usual + 4 * np.sqrt(level)
-
-    rhythm = np.ones(7)
+    usual = level * np.array([np.median([*(history / level)[days], 1]) for days in is_weekday])[weekday[past]]
+    is_ordinary = np.abs(history - usual) <= 0.5 * usual + 4 * np.sqrt(level)
+    recency = 0.5 ** (-day[past] / TREND_HALF_LIFE_DAYS)
+    weights, mean = recency * np.where(is_ordinary, 1, EXCEPTION_WEIGHT), np.average(history, weights=recency)
+
+    noise = DAY_SPREAD**2 + 1 / (mean + 1)
+    ridge, rhythm = np.diag([0, noise / GROWTH_SPREAD**2]), np.ones(7)
+    line = np.stack([np.ones(len(history)), day[past]])
     for _ in range(3):
-        basis = np.stack([rhythm[weekday], rhythm[weekday] * day], axis=1)
-        intercept, slope = np.linalg.lstsq(basis[past][ordinary], history[ordinary], rcond=None)[0]
-        trend = np.maximum(intercept + slope * day, 0.0)
-        counted = is_weekday & ordinary
-        rhythm = (counted @ history + 1) / (counted @ trend[past] + 1)
-    return (trend * rhythm[weekday])[len(history) :]
+        basis = (line * rhythm[weekday[past]]).T
+        intercept, slope = np.linalg.solve(line * weights @ basis + ridge, line * weights @ history)
+        trend = np.maximum(intercept + slope * day, LEAST_LEVEL * mean)
+        counted = is_weekday * weights
+        rhythm = (counted @ history + 1 / DAY_SPREAD) / (counted @ trend[past] + 1 / DAY_SPREAD)
+    return (trend * rhythm[weekday])[~past]
 
 
 def forecast_demand(facts: DataFrame, start: date, horizon: int) -> DataFrame:
@@ -52,7 +62,8 @@ def forecast_demand(facts: DataFrame, start: date, horizon: int) -> DataFrame:
     age = F.datediff(F.lit(start), "order_date").alias("age")
     daily = materialize(facts.where(F.col("order_date") < start).groupBy("product_id", age).count())
 
-    totals = dict(daily.where(F.col("age") <= TREND_DAYS).groupBy("age").agg(F.sum("count")).collect())
+    # One total per calendar day is all that gets collected.
+    totals = dict(daily.groupBy("age").agg(F.sum("count")).collect())
     history = np.array([totals.get(age, 0) for age in range(max(totals, default=0), 0, -1)], dtype=float)
     forecast = F.array(
         *(

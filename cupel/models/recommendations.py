@@ -2,48 +2,44 @@
 
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.models.tastes import best_unbought, fit_tastes
+from cupel.models.tastes import PRIOR_PURCHASES, Tastes, fit_tastes
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import top_k_per_group
-from cupel.operators.sorting import with_file_position, write_sorted
+from cupel.operators.windows import SlicedWindow, running_sum
 from cupel.plans.gold import of_customers, read_dimension, read_order_facts
-from cupel.storage.scratch import materialize, scratch_folder
+from cupel.storage.scratch import materialize
 
-# Tastes are learned for this many best sellers, which bounds the model. All other products rank behind them.
-MODELLED_PRODUCTS = 10_000
+# A share in a taste, or of one purchase, that is too small to move a ranking.
+NEGLIGIBLE = 0.05
 
+# The list of all products by their number of buyers, which every customer draws on.
+_BEST_SELLERS = -1
 
-def recommendations(purchases: DataFrame, k: int, modelled: int = MODELLED_PRODUCTS) -> DataFrame:
+
+def recommendations(purchases: DataFrame, k: int) -> DataFrame:
     """For each buyer, the best ``k`` of the products they have not bought, or all if there are fewer.
 
     ``purchases`` holds distinct pairs of ``customer_id`` and ``product_id`` and is read more than once.
+
+    Every purchase and every product is in the model. Rather than score each buyer against the catalogue,
+    each taste ranks its products once, and a buyer reads the lists of their own tastes from the top. Someone
+    who bought n products reads n + 3k places, so no list can run out before it has offered 3k new ones.
     """
-    # Sorting by this negated count puts the best sellers first.
-    products = purchases.groupBy("product_id").agg((-F.count("*")).alias("standing"))
-    best_sellers = products.orderBy("standing", "product_id").limit(modelled).toArrow()["product_id"]
-    if not len(best_sellers):
+    n_purchases = purchases.count()
+    if not n_purchases:
         return purchases.select("customer_id", F.lit(1).alias("position"), "product_id")
-
-    numbering = pa.table({"product_id": best_sellers, "item": range(len(best_sellers))})
-    numbers = F.broadcast(purchases.sparkSession.createDataFrame(numbering))
-    baskets = materialize(
-        purchases.join(numbers, "product_id", "left")
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"), F.count("*").alias("bought"))
-    )
-    chosen = (
-        best_unbought(baskets, fit_tastes(baskets, len(best_sellers)), k)
-        .select("customer_id", F.posexplode("items").alias("index", "item"))
-        .join(numbers, "item")
-        .select("customer_id", (F.col("index") + 1).alias("position"), "product_id")
-    )
-    if len(best_sellers) < modelled:
-        return chosen
-    return chosen.unionByName(_fill_from_tail(purchases, products, baskets, k, modelled))
+    tastes = fit_tastes(purchases, n_purchases)
+    places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("bought") + 3 * k))
+    offers = lookup(_leanings(tastes, n_purchases).withColumn("place", places), _lists(tastes), ["taste", "place"])
+    scores = offers.groupBy("customer_id", "product_id").agg(F.sum(F.col("weight") * F.col("count")).alias("score"))
+    owned = purchases.withColumn("is_owned", F.lit(True))
+    unbought = scores.join(owned, ["customer_id", "product_id"], "left").where(F.col("is_owned").isNull())
+    # Sums differ in their last digits with the order of their terms, which must not decide a tie.
+    best_first = [F.round(F.log("score"), 4).desc(), F.col("product_id")]
+    return top_k_per_group(unbought, ["customer_id"], best_first, k).select("customer_id", "position", "product_id")
 
 
 def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 3, 1), k: int = 10) -> DataFrame:
@@ -53,22 +49,23 @@ def recommend_products(spark: SparkSession, data_dir: str, cutoff: date = date(2
     return recommendations(materialize(purchases.toDF("customer_id", "product_id")), k)
 
 
-def _fill_from_tail(purchases: DataFrame, products: DataFrame, baskets: DataFrame, k: int, modelled: int) -> DataFrame:
-    """Complete the lists of buyers who own nearly all best sellers with the next most popular products.
+def _lists(tastes: Tastes) -> DataFrame:
+    """``taste, place, product_id, count``: the products of each taste and the best sellers, most bought first."""
+    counts = F.posexplode(F.array_prepend("counts", F.col("buyers").cast("float"))).alias("index", "count")
+    entries = tastes.products.select("product_id", counts).where(F.col("count") >= NEGLIGIBLE)
+    taste, standing = F.col("index") + _BEST_SELLERS, -F.round("count", 3)
+    entries = materialize(entries.select(taste.alias("taste"), standing.alias("standing"), "product_id", "count"))
+    window = SlicedWindow(["taste"], ["standing", "product_id"])
+    ranked = window.compute(window.slice(entries), place=running_sum(F.lit(1)))
+    return ranked.select("taste", "place", "product_id", "count")
 
-    Someone who bought n products finds k others among the first n + k, so only those ranks are tried.
-    """
-    spark = purchases.sparkSession
-    path = str(scratch_folder(spark) / "products")
-    write_sorted(products, ["standing", "product_id"], path)
-    ranked = with_file_position(spark.read.schema(products.schema).parquet(path), "rank")
 
-    short = baskets.withColumn("listed", modelled - F.array_size("items")).where(F.col("listed") < k)
-    ranks = F.sequence(F.lit(modelled + 1).cast("bigint"), F.col("bought") + k)
-    tried = lookup(short.select("customer_id", "listed", F.explode(ranks).alias("rank")), ranked, "rank")
-    unbought = tried.join(purchases, ["customer_id", "product_id"], "left_anti")
-    return (
-        top_k_per_group(unbought, ["customer_id"], [F.col("rank")], k)
-        .select("customer_id", (F.col("position") + F.col("listed")).alias("position"), "product_id")
-        .where(F.col("position") <= k)
-    )
+def _leanings(tastes: Tastes, n_purchases: int) -> DataFrame:
+    """``customer_id, bought, taste, weight``: how much one purchase on each list adds to a product's chance."""
+    weights = F.zip_with("shares", F.lit(tastes.totals.tolist()), lambda share, total: share / total)
+    customers = tastes.customers.withColumn("weights", weights)
+    own = customers.select("customer_id", "bought", "shares", F.posexplode("weights").alias("taste", "weight"))
+    own = own.where(F.col("shares")[F.col("taste")] >= NEGLIGIBLE).drop("shares")
+    # The prior purchases of every taste follow the best sellers.
+    prior = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight) * PRIOR_PURCHASES / n_purchases
+    return own.union(customers.select("customer_id", "bought", F.lit(_BEST_SELLERS), prior))

@@ -1,9 +1,11 @@
 """The chance that a past buyer orders again.
 
 A logistic regression learns how behaviour up to one period before the cutoff predicted buying in
-that last period. It is then applied to behaviour up to the cutoff itself.
+that last period. It is then applied to behaviour up to the cutoff itself. The period is the horizon,
+or a third of the history if that is shorter; the odds of buying are taken to grow with its length.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,24 +17,29 @@ from cupel.plans.gold import of_customers, read_dimension, read_order_facts
 from cupel.storage.scratch import materialize
 
 
+# Two buyers whom every fit sees besides the real ones, so that it is defined however few those are. Each is
+# given as (recency, tenure) in periods, buying days, and the chance of buying in the next period.
+TYPICAL_BUYERS = [(0.2, 3.0, 6, 0.8), (3.0, 3.0, 1, 0.2)]
+
+
 def repeat_probabilities(orders: DataFrame, dimension: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """For the dimension's customers who ordered before ``cutoff``, the chance of an order in ``horizon`` days."""
-    rehearsal = cutoff - timedelta(horizon)
     buying_days = orders.where(F.col("order_date") < cutoff).select("customer_key", "order_date").distinct()
-    behaviours = _behaviour(rehearsal).alias("then"), _behaviour(cutoff).alias("now")
-    customers = materialize(of_customers(buying_days.groupBy("customer_key").agg(*behaviours), dimension))
+    buying_days = materialize(of_customers(buying_days, dimension))
+    history = (cutoff - (buying_days.agg(F.min("order_date")).first()[0] or cutoff)).days
+    period = min(max(history // 3, 1), horizon)
+
+    then, now = _behaviour(cutoff - timedelta(period), period), _behaviour(cutoff, period)
+    customers = materialize(buying_days.groupBy("customer_key").agg(then.alias("then"), now.alias("now")))
     examples = customers.where(F.col("then.days") > 0).select(
-        _features(F.col("then")).alias("features"), (F.col("now.recency") <= horizon).cast("int").alias("label")
+        "then", (F.col("now.recency") <= period).cast("int").alias("label"), F.lit(1.0).alias("weight")
     )
+    examples = examples.union(_typical_examples(orders.sparkSession, period))
+    fit = LogisticRegression(weightCol="weight", regParam=1 / examples.count(), maxIter=50, tol=1e-4)
+    model = fit.fit(examples.withColumn("features", _features(F.col("then"), period)))
 
-    seen, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if 0 < returned < seen:
-        model = LogisticRegression(regParam=1 / seen, maxIter=50, tol=1e-4).fit(examples)
-        scored = model.transform(customers.withColumn("features", _features(F.col("now"))))
-        probability = vector_to_array("probability")[1]
-    else:
-        # With only one outcome seen there is nothing to tell customers apart by: use the rule of succession.
-        scored, probability = customers, F.lit((returned + 1) / (seen + 2))
+    scored = model.transform(customers.withColumn("features", _features(F.col("now"), period)))
+    probability = 1 / (1 + F.exp(-vector_to_array("rawPrediction")[1] - math.log(horizon / period)))
     return scored.select(
         F.col("customer_key").alias("customer_id"),
         F.col("now.recency").alias("recency_days"),
@@ -47,21 +54,34 @@ def predict_repeat_buyers(
     return repeat_probabilities(read_order_facts(spark, data_dir), read_dimension(spark, data_dir), cutoff, horizon)
 
 
-def _behaviour(until: date) -> Column:
+def _behaviour(until: date, period: int) -> Column:
     """Aggregates a customer's buying days before ``until``."""
     age = F.when(F.col("order_date") < until, F.datediff(F.lit(until), "order_date"))
     return F.struct(
         F.min(age).alias("recency"),
         F.max(age).alias("tenure"),
         F.count(age).alias("days"),
-        F.sum(F.pow(0.5, age / 30)).alias("recent_days"),
+        F.sum(F.pow(0.5, age / period)).alias("recent_days"),
     )
 
 
-def _features(behaviour: Column) -> Column:
+def _typical_examples(spark: SparkSession, period: int) -> DataFrame:
+    examples = []
+    for recency, tenure, days, chance in TYPICAL_BUYERS:
+        behaviour = F.struct(
+            F.lit(math.ceil(recency * period)).alias("recency"),
+            F.lit(math.ceil(tenure * period)).alias("tenure"),
+            F.lit(days).alias("days"),
+            F.lit(days * 0.5 ** ((recency + tenure) / 2)).alias("recent_days"),
+        )
+        examples += [F.struct(behaviour, F.lit(1), F.lit(chance)), F.struct(behaviour, F.lit(0), F.lit(1 - chance))]
+    return spark.range(0, 1, 1, 1).select(F.inline(F.array(*examples)))
+
+
+def _features(behaviour: Column, period: int) -> Column:
     """Rates rather than totals, so that they mean the same when the history is one period longer."""
-    pace = behaviour["days"] / (behaviour["tenure"] + 30)
-    pace_while_buying = behaviour["days"] / (behaviour["tenure"] - behaviour["recency"] + 30)
+    pace = behaviour["days"] / (behaviour["tenure"] + period)
+    pace_while_buying = behaviour["days"] / (behaviour["tenure"] - behaviour["recency"] + period)
     purchases_missed = behaviour["recency"] * pace_while_buying
     return array_to_vector(
         F.array(F.log(pace), F.log1p(purchases_missed), F.log1p(behaviour["recent_days"]), F.log(behaviour["recency"]))

@@ -3,113 +3,112 @@
 It is fitted by collapsed variational Bayes (Asuncion et al., "On Smoothing and Inference for Topic
 Models", 2009): a customer is judged against counts from which their own purchases are taken out,
 which keeps rare products from confirming themselves. Several mixtures with different starts are
-fitted side by side and averaged. Each pass is one scan of the baskets and one aggregation. The model
-is a table of products by tastes, so its size does not depend on the number of customers.
+fitted side by side and averaged.
+
+The model is two tables, one keyed by product and one by customer, and a pass joins each to the purchases
+once. Only one total per taste is ever collected.
 """
 
 import sys
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.operators.joins import lookup
+from cupel.storage.scratch import materialize, scratch_folder
+
 TASTES, MIXTURES, PASSES = 48, 4, 4
 
 # Every taste starts as if it held this many purchases, spread by overall popularity.
 PRIOR_PURCHASES = 150
 
-# A task works on runs of baskets that hold about this many purchases, and on at most this many baskets.
-_CHUNK_PURCHASES, _CHUNK_BASKETS = 4096, 512
-
 
-def fit_tastes(baskets: DataFrame, products: int) -> list[Broadcast]:
-    """The purchases per product and taste, and their totals per taste, after each pass.
+class Tastes(NamedTuple):
+    """``products`` has ``product_id, buyers, counts`` and ``customers`` has ``customer_id, bought, shares``.
 
-    ``baskets`` has a ``customer_id`` and ``items``: distinct product numbers below ``products``.
-    Memberships are not stored; a pass works them out again from the counts of the passes before it.
+    The arrays, like ``totals``, have one entry per taste of each mixture: a product's purchases by that
+    taste, a customer's share in it, and all its purchases with the prior ones.
     """
-    passes: list[Broadcast] = []
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((products, MIXTURES * TASTES))
-        for chunk in _chunks(batches):
-            order = np.argsort(chunk.items)
-            items, starts = np.unique(chunk.items[order], return_index=True)
-            counts[items] += np.add.reduceat(chunk.memberships(passes)[chunk.owners[order]], starts)
-        yield pa.record_batch({"taste": np.arange(MIXTURES * TASTES), "counts": list(counts.T)})
+    products: DataFrame
+    customers: DataFrame
+    totals: np.ndarray
 
+
+def fit_tastes(purchases: DataFrame, n_purchases: int) -> Tastes:
+    """Fit to all ``n_purchases`` distinct pairs of ``customer_id`` and ``product_id``. There must be some."""
+    spark = purchases.sparkSession
+    starts = (
+        F.pmod(F.xxhash64(F.lit(mixture), "customer_id"), TASTES) + mixture * TASTES for mixture in range(MIXTURES)
+    )
+    customers = purchases.select("customer_id").distinct().withColumn("shares", _one_hot(F.array(*starts)))
+    spent = None
     for _ in range(PASSES):
-        summed = vector_to_array(Summarizer.sum(array_to_vector("counts")), "float32").alias("counts")
-        partial = _with_starts(baskets).mapInArrow(count, "taste bigint, counts array<double>")
-        table = partial.groupBy("taste").agg(summed).toArrow().sort_by("taste")
-        counts = table["counts"].combine_chunks().flatten().to_numpy().reshape(-1, products)
-        passes.append(baskets.sparkSession.sparkContext.broadcast(_smoothed(counts.T)))
-    return passes
-
-
-def best_unbought(baskets: DataFrame, passes: list[Broadcast], k: int) -> DataFrame:
-    """``(customer_id, items)``: the numbers of the up to ``k`` likeliest products that are not in the basket."""
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, totals = passes[-1].value
-        chances = (counts / totals).T
-        places = min(k, len(counts))
-        for chunk in _chunks(batches):
-            scores = chunk.memberships(passes) @ chances
-            scores[chunk.owners, chunk.items] = -1
-            best = np.argpartition(scores, -places)[:, -places:]
-            best = np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1)), axis=1)
-            is_new = np.take_along_axis(scores, best, axis=1) >= 0
-            items = pa.ListArray.from_arrays(np.r_[0, is_new.sum(axis=1).cumsum()], best[is_new])
-            yield pa.record_batch({"customer_id": chunk.customers, "items": items})
-
-    return _with_starts(baskets).mapInArrow(recommend, "customer_id string, items array<bigint>")
-
-
-def _with_starts(baskets: DataFrame) -> DataFrame:
-    starts = (F.pmod(F.xxhash64(F.lit(mixture), "customer_id"), TASTES) for mixture in range(MIXTURES))
-    return baskets.select("customer_id", "items", F.array(*starts).alias("starts"))
-
-
-def _smoothed(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    counts = np.ascontiguousarray(counts + PRIOR_PURCHASES * counts.sum(axis=1, keepdims=True) / counts.sum())
-    return counts, counts.sum(axis=0)
-
-
-class _Chunk:
-    """Some baskets as flat arrays: purchase ``i`` is of product ``items[i]`` by basket ``owners[i]``."""
-
-    def __init__(self, batch: pa.RecordBatch):
-        self.customers = batch["customer_id"]
-        self.items = batch["items"].flatten().to_numpy()
-        self.sizes = batch["items"].value_lengths().to_numpy()
-        self.owners = np.repeat(np.arange(len(batch)), self.sizes)
-        self.starts = batch["starts"].flatten().to_numpy()
-
-    def memberships(self, passes: list[Broadcast]) -> np.ndarray:
-        """Each basket's share in each taste after the given passes. The shares of one mixture add up to 1."""
-        baskets, filled = len(self.sizes), self.sizes > 0
-        sizes, offsets = self.sizes[:, None].astype(np.float32), (self.sizes.cumsum() - self.sizes)[filled]
-        shares = np.eye(TASTES, dtype=np.float32)[self.starts].reshape(baskets, -1)
-        for counts, totals in (done.value for done in passes):
-            fit = -sizes * np.log(np.maximum(totals - shares * sizes, 1))
-            fit[filled] += np.add.reduceat(np.log(np.maximum(counts[self.items] - shares[self.owners], 1e-9)), offsets)
-            fit = fit.reshape(baskets, MIXTURES, TASTES)
-            odds = np.exp(np.maximum(fit - fit.max(axis=2, keepdims=True), -30))
-            shares = (odds / odds.sum(axis=2, keepdims=True)).reshape(baskets, -1)
-        return shares
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Chunk]:
-    for batch in batches:
-        load = np.maximum(batch["items"].value_lengths().to_numpy(), _CHUNK_PURCHASES // _CHUNK_BASKETS)
-        _, starts, lengths = np.unique(load.cumsum() // _CHUNK_PURCHASES, return_index=True, return_counts=True)
-        yield from (_Chunk(batch.slice(start, length)) for start, length in zip(starts, lengths))
+        folder = scratch_folder(spark)
+        by_product = lookup(purchases, customers, "customer_id").groupBy("product_id")
+        products = materialize(by_product.agg(F.count("*").alias("buyers"), _summed("shares").alias("counts")), folder)
+        totals = np.array(products.agg(_summed("counts")).first()[0], np.float32) + PRIOR_PURCHASES
+
+        judged = lookup(lookup(purchases, products, "product_id"), customers, "customer_id")
+        evidence = _evidence("counts", "shares", F.col("buyers") * (PRIOR_PURCHASES / n_purchases))
+        by_customer = judged.select("customer_id", evidence.alias("fit")).groupBy("customer_id")
+        fits = by_customer.agg(F.count("*").alias("bought"), _summed("fit").alias("fit")).join(customers, "customer_id")
+        shares = _memberships("fit", "shares", "bought", totals).alias("shares")
+        customers = materialize(fits.select("customer_id", "bought", shares), folder)
+        if spent:
+            spent.delete()
+        spent = folder
+    return Tastes(products, customers, totals)
+
+
+def _summed(arrays: str) -> Column:
+    return vector_to_array(Summarizer.sum(array_to_vector(arrays)), "float32")
+
+
+def _one_hot(tastes: Column) -> Column:
+    def encode(tastes: pa.Array) -> pa.Array:
+        chosen = tastes.flatten().to_numpy().reshape(-1, MIXTURES)
+        return _lists(np.eye(MIXTURES * TASTES, dtype=np.float32)[chosen].sum(axis=1))
+
+    return F.arrow_udf(encode, "array<float>")(tastes)
+
+
+def _evidence(counts: str, shares: str, prior: Column) -> Column:
+    """The log of how often the others of each taste bought a purchase's product."""
+
+    def weigh(counts: pa.Array, shares: pa.Array, prior: pa.Array) -> pa.Array:
+        others = np.maximum(_matrix(counts) - _matrix(shares), 0)
+        return _lists(np.log(others + prior.to_numpy().astype(np.float32)[:, None]))
+
+    return F.arrow_udf(weigh, "array<float>")(counts, shares, prior)
+
+
+def _memberships(fit: str, shares: str, size: str, totals: np.ndarray) -> Column:
+    """A customer's new share in each taste. The shares of one mixture add up to 1."""
+
+    def assign(fit: pa.Array, shares: pa.Array, size: pa.Array) -> pa.Array:
+        sizes = size.to_numpy()[:, None]
+        log_odds = _matrix(fit) - sizes * np.log(np.maximum(totals - _matrix(shares) * sizes, 1))
+        log_odds = log_odds.reshape(-1, MIXTURES, TASTES)
+        odds = np.exp(np.maximum(log_odds - log_odds.max(axis=2, keepdims=True), -30))
+        return _lists(odds / odds.sum(axis=2, keepdims=True))
+
+    return F.arrow_udf(assign, "array<float>")(fit, shares, size)
+
+
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(-1, MIXTURES * TASTES)
+
+
+def _lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, matrix.size + 1, MIXTURES * TASTES)
+    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
 
 
 # The functions above travel with the tasks, so the executors need no copy of this package.

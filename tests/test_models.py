@@ -1,21 +1,21 @@
 """The models are judged on held-out orders of the given tables, and must cope with next to no data."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cupel.models.demand import forecast_demand, forecast_product_demand, project_totals
 from cupel.models.recommendations import recommend_products, recommendations
-from cupel.models.repeat_buyers import predict_repeat_buyers
+from cupel.models.repeat_buyers import predict_repeat_buyers, repeat_probabilities
 from cupel.models.segments import segment_customers
 from cupel.plans.common_sql import WITH_TABLES
 from cupel.plans.gold import read_facts
+from cupel.storage.scratch import materialize
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, at, customer, frame, order, rows, run_sql, write_inputs
+from tests.support import assert_same_rows, at, customer, frame, order, rows, run_sql, values, write_inputs
 
 MARCH = date(2026, 3, 1)
 
@@ -105,12 +105,11 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir, facts):
     assert len(pairs & later) >= 1.2 * plain_hits
 
 
-@pytest.mark.parametrize("modelled", [2, 5, 100])
-def test_every_buyer_gets_a_full_list_however_few_products_are_modelled(spark, modelled):
+def test_every_buyer_gets_a_full_list_of_what_they_do_not_own(spark):
     catalogue = [f"P{number}" for number in range(9)]
     owned = {f"first {count}": catalogue[:count] for count in range(1, 10)} | {"niche": catalogue[-1:]}
     bought = frame(spark, "customer_id string, product_id string", [(k, p) for k, own in owned.items() for p in own])
-    result = rows(recommendations(bought, 3, modelled))
+    result = rows(recommendations(bought, 3))
     for key, own in owned.items():
         listed = {position: product for buyer, position, product in result if buyer == key}
         assert list(listed) == [1, 2, 3][: 9 - len(own)]
@@ -144,6 +143,40 @@ def test_one_or_two_buyers_are_enough(spark, tmp_path):
     two = inputs(first, order("O2", "c2", amount=99, when="02-27"), order("O3", "c3", amount=math.nan))
     assert rows(segment_customers(spark, one), "customer_id", "segment") == [("c1", 1)]
     assert rows(segment_customers(spark, two), "customer_id", "segment") == [("c1", 1), ("c2", 2)]
-    assert rows(predict_repeat_buyers(spark, one)) == [("c1", 2, 0.5)]
+    assert rows(predict_repeat_buyers(spark, one)) == [("c1", 2, pytest.approx(0.9, abs=0.09))]
     assert rows(recommend_products(spark, one)) == []
-    assert forecast_demand(read_facts(spark, one), MARCH, 7).agg(F.sum("expected_orders")).first()[0] == 3.5
+    assert sum(values(forecast_demand(read_facts(spark, one), MARCH, 7), "expected_orders")) == pytest.approx(3.5, 0.02)
+
+
+def test_a_niche_product_far_behind_the_best_sellers_is_recommended(spark):
+    # 10,500 products have 13 buyers each, who share no taste. Those of the niche have 12 at most.
+    random = np.random.default_rng(0)
+    buyers = [random.choice(40_000, 13, replace=False) for _ in range(10_500)]
+    popular = [(f"c{buyer}", f"P{item}") for item, own in enumerate(buyers) for buyer in own]
+    niche = [(f"fan {buyer}", f"N{item}") for buyer in range(12) for item in range(12) if (buyer, item) != (0, 0)]
+    purchases = materialize(frame(spark, "customer_id string, product_id string", popular + niche))
+    assert "N0" in values(recommendations(purchases, 10).where("customer_id = 'fan 0'"), "product_id")
+
+
+@pytest.mark.parametrize("days", [1, 14, 730])
+def test_the_forecast_follows_a_history_of_any_length(days):
+    day = np.arange(days + 28)
+    series = (500 + 0.5 * day) * np.array([1, 1, 1, 1, 1.2, 1.4, 0.6])[day % 7]
+    errors = [forecast - series[days:] for forecast in (project_totals(series[:days], 28), series[:days].mean())]
+    assert (errors[0] ** 2).sum() <= (1.001 if days == 1 else 0.3) * (errors[1] ** 2).sum()
+
+
+def test_sales_of_long_ago_still_count_in_the_forecast():
+    assert (project_totals(np.r_[np.full(10, 100.0), np.zeros(200)], 28) > 0).all()
+
+
+@pytest.mark.parametrize("days", [14, 730])
+def test_repeat_buyers_are_told_apart_in_a_history_of_any_length(spark, days):
+    random = np.random.default_rng(0)
+    buys = random.random((3000, days + 31)) < random.gamma(0.5, 0.08, (3000, 1))
+    past = [(f"c{buyer}", MARCH - timedelta(days - int(day))) for buyer, day in np.argwhere(buys[:, :days])]
+    orders = frame(spark, "customer_key string, order_date date", past)
+    scores = repeat_probabilities(orders, orders, MARCH, 31).toPandas()
+    bought = scores.customer_id.map(lambda key: buys[int(key[1:]), days:].any())
+    assert area_under_curve(scores.buy_probability, bought) >= area_under_curve(-scores.recency_days, bought)
+    assert abs(scores.buy_probability.mean() - bought.mean()) < 0.1
