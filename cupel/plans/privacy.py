@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
 from cupel.functions.base import let
-from cupel.functions.documents import is_empty_object, parse_document
+from cupel.functions.documents import canonical_if_at_risk, is_empty_object, parse_document
 from cupel.functions.masking import redact_emails
 from cupel.operators.access import ACCESS_LEVELS, DENIED, MASKED, column_tags, read_as
 from cupel.operators.joins import find_orphans
+from cupel.operators.reuse import with_computed
 from cupel.plans.common import SeededWarehouse
 from cupel.plans.customers import EMAIL_PATH, EVENT_ORDER
 from cupel.plans.gold import sales_performance_view
@@ -76,16 +77,19 @@ def redact_quarantine_emails(spark: SparkSession, data_dir: str, root: str | Non
     """Store a copy of the quarantine with the addresses in customer payloads masked and unreadable ones withheld."""
     warehouse = SeededWarehouse(spark, data_dir, root)
     redacted = let(parse_document("rejected_payload"), lambda document: redact_emails(document, EMAIL_PATH))
-    payload = F.when(F.col("table_name") == CUSTOMERS.name, redacted).otherwise(F.col("rejected_payload"))
-    warehouse.replace(REDACTED_RECORDS, warehouse.read(INVALID_RECORDS).withColumn("rejected_payload", payload))
+    is_customer = F.col("table_name") == CUSTOMERS.name
+    rejects = with_computed(warehouse.read(INVALID_RECORDS), redacted=F.when(is_customer, redacted))
+    payload = F.coalesce(canonical_if_at_risk("redacted"), "redacted", F.when(~is_customer, F.col("rejected_payload")))
+    warehouse.replace(REDACTED_RECORDS, rejects.withColumn("rejected_payload", payload))
     return warehouse.read(REDACTED_RECORDS)
 
 
 def erase_deleted_customers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Remove customers deleted at the source from silver, bronze and the quarantine, and return what was removed.
 
-    Their delete events stay, so that a late delivery of an older write cannot bring them back. Table
-    versions from earlier runs still hold the removed rows; the job logs where they are.
+    Their delete events stay, so that a late delivery of an older write cannot bring them back. A table
+    that loses no row is not rewritten. Table versions from earlier runs still hold the removed rows; the job
+    logs where they are, and leaves deleting them to their owner.
     """
     warehouse = SeededWarehouse(spark, data_dir, root)
     events, customers, quarantine = map(warehouse.read, (CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS))
@@ -98,9 +102,11 @@ def erase_deleted_customers(spark: SparkSession, data_dir: str, root: str | None
         CUSTOMERS: customers,
         INVALID_RECORDS: quarantine.withColumn("customer_id", rejected),
     }
-    kept = {table: find_orphans(rows, erased, "customer_id") for table, rows in owned.items()}
+    removed = dict(zip(owned, erased.agg(*map(F.sum, ("bronze_rows", "silver_rows", "reject_rows"))).first()))
+    due = [table for table in owned if removed[table] or not warehouse.exists(table)]
+    kept = {table: find_orphans(owned[table], erased, "customer_id") for table in due}
     run_together(spark, *(partial(warehouse.replace, table, rows) for table, rows in kept.items()))
-    for table in kept:
+    for table in owned:
         for folder in warehouse.superseded(table):
-            log.warning("Erased rows remain in %s until it is deleted", folder)
+            log.warning("Erased rows may remain in %s until it is deleted", folder)
     return erased

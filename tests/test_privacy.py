@@ -1,6 +1,7 @@
 """Access levels, redaction and erasure. All personal data here is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,8 @@ def test_erasure_removes_only_the_deleted_customers_rows_and_only_once(spark, tm
     )
 
     assert rows(erase_deleted_customers(spark, inputs, root)) == [("gone", at("06-03"), 1, 2, 1)]
+    files = set(Path(root).glob("**/*.parquet"))
     assert rows(erase_deleted_customers(spark, inputs, root)) == [("gone", at("06-03"), 0, 0, 0)]
+    assert set(Path(root).glob("**/*.parquet")) == files
     for table, kept in ((CUSTOMER_EVENTS, kept_events), (CUSTOMERS, kept_customers), (INVALID_RECORDS, kept_rejects)):
         assert_same_rows(warehouse.read(table), kept)
