@@ -44,16 +44,14 @@ def repeated_pairs(rows: DataFrame, basket: Sequence[str], item: str, block_size
 
 
 def _meetings(members: DataFrame, basket: Sequence[str], block_size: int) -> DataFrame:
-    """One row per basket and pair of the given members, joined on the basket and a block of either side."""
+    """One row per basket and pair of the given members. Each block meets itself and the blocks after it."""
     blocks = F.ceil(F.col("size") / block_size)
-
-    def side(own: str, other: str) -> DataFrame:
-        return members.select(
-            *basket,
-            F.col("item").alias(f"item_{own}"),
-            F.pmod(F.xxhash64("item"), blocks).alias(f"block_{own}"),
-            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"block_{other}"),
-        )
-
-    met = side("a", "b").join(side("b", "a"), [*basket, "block_a", "block_b"])
-    return met.where(F.col("item_a") < F.col("item_b"))
+    own = F.pmod(F.xxhash64("item"), blocks)
+    left = members.select(
+        *basket, F.col("item").alias("left"), own.alias("low"), F.explode(F.sequence(own, blocks - 1)).alias("high")
+    )
+    right = members.select(
+        *basket, F.col("item").alias("right"), own.alias("high"), F.explode(F.sequence(F.lit(0), own)).alias("low")
+    )
+    met = left.join(right, [*basket, "low", "high"]).where("low < high OR `left` < `right`")
+    return met.select(F.least("left", "right").alias("item_a"), F.greatest("left", "right").alias("item_b"))

@@ -30,19 +30,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> D
     return rows.join(with_computed(table, **{key: F.col(key) for key in keys}), keys, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """``lookup`` for ``rows`` that may hold many exact copies. ``how`` is inner or one of the left joins.
 
     Spark judges partitions by their compressed size, and copies compress to almost nothing. So unless
     ``table`` will be broadcast, the keys of ``rows`` are scanned first. The rows of a hot key then stay
     apart by the partition that they came from, and ``table`` offers its row to each of those parts.
+
+    A caller that has the ``count`` of each repeated key can pass those ``counts`` to spare the scan.
     """
     keys, partitions = _listed(on), shuffle_partitions(rows.sparkSession)
     if _fits_broadcast(table):
         return lookup(rows, table, keys, how)
     # The cast gives equal keys the same hash even if the two sides differ in type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = frequent_values(rows, key_hash, max(0.5 / partitions, LEAST_HOT_SHARE)).collect()
+    share = max(0.5 / partitions, LEAST_HOT_SHARE)
+    if counts is None:
+        hot = frequent_values(rows, key_hash, share).collect()
+    else:
+        total = counts.agg(F.sum("count")).scalar()
+        known = counts.select(key_hash, "count", total).toDF("value", "rows", "total_rows")
+        hot = known.where(F.col("rows") >= share * F.col("total_rows")).collect()
     if not hot:
         return lookup(rows, table, keys, how)
 

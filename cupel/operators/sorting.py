@@ -13,21 +13,21 @@ from cupel.session import shuffle_partitions
 MAX_ORDERED_FILES = 100_000
 
 
-def sort_evenly(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Sort ascending across partitions of similar size.
+def sort_evenly(df: DataFrame, order_by: Sequence[str], max_ranges: int | None = None) -> DataFrame:
+    """Sort ascending across partitions of similar size, of which there are at most ``max_ranges``.
 
     Equal rows would all fall in one range, so the partition that a row comes from breaks the tie.
     Unlike a random number, that stays the same when a lost task is run again.
     """
-    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
+    # Unless a count is stated, Spark may merge small ranges.
+    count = [max_ranges] if max_ranges and max_ranges < shuffle_partitions(df.sparkSession) else []
+    ranged = df.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*count, *order_by, "_origin")
     return ranged.drop("_origin").sortWithinPartitions(*order_by)
 
 
 def write_sorted(df: DataFrame, order_by: Sequence[str], path: str) -> None:
     """Write Parquet files to a new folder that hold the rows in order when read in name order."""
-    if shuffle_partitions(df.sparkSession) > MAX_ORDERED_FILES:
-        raise ValueError(f"File names keep their order only up to {MAX_ORDERED_FILES} shuffle partitions")
-    sort_evenly(df, order_by).write.option("maxRecordsPerFile", 0).parquet(path)
+    sort_evenly(df, order_by, MAX_ORDERED_FILES).write.option("maxRecordsPerFile", 0).parquet(path)
 
 
 def with_file_position(files: DataFrame, name: str = "position") -> DataFrame:

@@ -1,6 +1,11 @@
-"""The figures of the sales and data-quality dashboards."""
+"""The figures of the sales and data-quality dashboards.
+
+Given a warehouse with a star schema, the sales reports read that, as of its last rebuild, and a period
+reads only its own days. Otherwise they derive the star schema from silver.
+"""
 
 from datetime import date, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +14,14 @@ from cupel.clock import DEFAULT_RUN_TIME
 from cupel.operators.joins import salted_join
 from cupel.operators.ranking import top_k
 from cupel.plans.common import SeededWarehouse, read_table
-from cupel.plans.gold import read_dimension, read_facts, read_order_facts, rebuild_star
+from cupel.plans.gold import of_customers, read_dimension, read_order_facts, rebuild_star
+from cupel.plans.refresh import refresh
+from cupel.storage.scratch import materialize
+from cupel.storage.warehouse import Warehouse
 from cupel.tables import DIM_CUSTOMERS, FACT_SALES, INVALID_RECORDS, SALES_PERFORMANCE
 
+_CUSTOMER = ["customer_name", "customer_email"]
+
 
 def weighted_sales(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """The sales view for sums and distinct counts, with each amount as ``revenue``.
@@ -68,21 +78,58 @@ def product_sales_in_period(
     )
 
 
-def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def top_customers(
+    spark: SparkSession, data_dir: str, k: int = 10, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """The customers with the highest revenue. As in the sales view, a customer is a name and an email address."""
-    spend = read_order_facts(spark, data_dir).groupBy("customer_key").agg(F.sum("amount").alias("spend"))
-    revenue = (
-        salted_join(read_dimension(spark, data_dir), spend, "customer_key")
-        .groupBy("customer_name", "customer_email")
-        .agg(F.round(F.sum("spend"), 2).alias("revenue"))
-    )
-    return top_k(revenue, [F.desc("revenue"), F.asc_nulls_last("customer_name"), F.asc_nulls_last("customer_email")], k)
+    facts, dimension = _read_star(spark, data_dir)
+    spend = in_period(facts, start, end).groupBy("customer_key").agg(F.sum("amount").alias("spend"))
+    revenue = salted_join(dimension, spend, "customer_key").groupBy(*_CUSTOMER).agg(F.sum("spend").alias("revenue"))
+    return _best_customers(revenue, k).withColumn("revenue", F.round("revenue", 2))
 
 
 def preview_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Any few rows of the sales view, as a quick check after a build."""
-    # Every fact has at least one row in the view, so k facts are enough.
-    return SALES_PERFORMANCE.over(read_facts(spark, data_dir).limit(k), read_dimension(spark, data_dir)).limit(k)
+    facts, dimension = _read_star(spark, data_dir)
+    # Nearly every order is in the view, so its first rows do. All orders are joined only if they do not.
+    rows = materialize(SALES_PERFORMANCE.over(facts.limit(100 * k), dimension).limit(k))
+    if rows.count() == k:
+        return rows
+    return SALES_PERFORMANCE.over(of_customers(facts, dimension).limit(k), dimension).limit(k)
+
+
+def sales_dashboard(warehouse: Warehouse, start: date, end: date, k: int = 10) -> DataFrame:
+    """Every tile of the sales dashboard for a period, from one pass over those days of the published sales view."""
+    tiles = {"total": [], "day": ["order_date"], "product": ["product_id"], "customer": _CUSTOMER}
+    sales = in_period(warehouse.publish(SALES_PERFORMANCE), start, end)
+    orders = sales.groupBy("order_id", "order_date", "product_id", *_CUSTOMER).agg(F.sum("amount").alias("amount"))
+    orders = materialize(orders)
+
+    def tile(name: str) -> DataFrame:
+        measures = F.sum("amount").alias("revenue"), F.count_distinct("order_id").alias("order_count")
+        groups = orders.groupBy(*tiles[name]).agg(*measures).withColumn("tile", F.lit(name))
+        return _best_customers(groups, k) if name == "customer" else groups
+
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(tile, tiles))
+    ticket = F.try_divide("revenue", "order_count").alias("average_ticket")
+    return together.select("tile", "order_date", "product_id", "position", *_CUSTOMER, "revenue", "order_count", ticket)
+
+
+def serve_sales_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    as_of: datetime = DEFAULT_RUN_TIME,
+    start: date = date(2026, 3, 16),
+    end: date = date(2026, 4, 15),
+) -> DataFrame:
+    """Refresh the warehouse and serve the whole sales dashboard for one period from stored gold.
+
+    For further periods, call ``sales_dashboard``, which does not refresh.
+    """
+    warehouse = SeededWarehouse(spark, data_dir, root)
+    refresh(warehouse, as_of)
+    return sales_dashboard(warehouse, start, end)
 
 
 def errors_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,5 +137,18 @@ def errors_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, INVALID_RECORDS).groupBy("error_reason").agg(F.count("*").alias("error_count"))
 
 
+def _best_customers(groups: DataFrame, k: int) -> DataFrame:
+    return top_k(groups, [F.round("revenue", 2).desc(), *map(F.asc_nulls_last, _CUSTOMER)], k)
+
+
+def _read_star(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Orders in the shape of the fact, and the dimension that says which of them count."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists(FACT_SALES) and warehouse.exists(DIM_CUSTOMERS):
+        return warehouse.read(FACT_SALES), warehouse.read(DIM_CUSTOMERS)
+    return read_order_facts(spark, data_dir), read_dimension(spark, data_dir)
+
+
 def _read_sales(spark: SparkSession, data_dir: str, start: date | None, end: date | None) -> DataFrame:
-    return weighted_sales(in_period(read_order_facts(spark, data_dir), start, end), read_dimension(spark, data_dir))
+    facts, dimension = _read_star(spark, data_dir)
+    return weighted_sales(in_period(facts, start, end), dimension)

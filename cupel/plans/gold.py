@@ -1,8 +1,10 @@
 """The gold layer: the star schema and the two views that dashboards read."""
 
-from datetime import datetime
+import json
+from collections import Counter
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
@@ -10,7 +12,7 @@ from cupel.operators.joins import distinct_keys, keep_referenced, lookup
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
-from cupel.tables import CUSTOMERS, DIM_CUSTOMERS, FACT_SALES, ORDERS, PLATFORM_HEALTH, SALES_PERFORMANCE
+from cupel.tables import CUSTOMERS, DIM_CUSTOMERS, FACT_CHANGES, FACT_SALES, ORDERS, PLATFORM_HEALTH, SALES_PERFORMANCE
 
 
 def dim_customers(customers: DataFrame) -> DataFrame:
@@ -89,26 +91,40 @@ def rebuild_star(warehouse: Warehouse, as_of: datetime) -> None:
 def rewrite_grown_days(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Rewrite the days for which silver now has more sales than the stored fact, and report on every day.
 
-    Comparing counts, rather than trusting a list of inserted rows, also finds the days that a stopped
-    run left behind. It relies on the dimension being the one that the fact was built with.
+    Only the days of the order loads that the fact has not taken in yet are looked at. Comparing their counts
+    makes it safe to meet a load twice. It relies on the dimension being the one that the fact was built with.
     """
-    due = _due_facts(warehouse, as_of)
-    stored = warehouse.read(FACT_SALES).select("order_date", F.lit(True).alias("is_stored"))
-    both = stored.unionByName(due.select("order_date", F.lit(False).alias("is_stored")))
-    rows_before, rows_due = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
-    days = materialize(
-        both.groupBy(F.col("order_date").alias("day")).agg(
-            rows_before.alias("rows_before"), (rows_due > rows_before).alias("rewritten")
-        )
-    )
-
-    same_day = F.col("order_date").eqNullSafe(F.col("day"))
-    # There is at most one row per calendar day to broadcast.
-    warehouse.replace_partitions(FACT_SALES, due.join(F.broadcast(days.where("rewritten")), same_day, "left_semi"))
-
+    warehouse.finish_swaps(FACT_SALES)
+    gains: dict[date | None, int] = {}
+    with warehouse.backlog(ORDERS, FACT_SALES) as new:
+        # What is collected here is one value per calendar day.
+        if new.rows is not None and (days := list(_rows_per_day(order_facts(new.rows)))):
+            orders = warehouse.read(ORDERS).where(_within(days) & _on(F.to_date("order_date"), days))
+            due = materialize(_stamped(fact_sales(orders, warehouse.read(DIM_CUSTOMERS)), as_of))
+            stored = _rows_per_day(warehouse.read(FACT_SALES).where(_on(F.col("order_date"), days)))
+            gains = dict(Counter(_rows_per_day(due)) - Counter(stored))
+            warehouse.replace_partitions(FACT_SALES, due.where(_on(F.col("order_date"), list(gains))))
+
+    by_day = F.from_json(F.lit(json.dumps({str(day or ""): gain for day, gain in gains.items()})), "map<string, long>")
+    gain = F.zeroifnull(F.try_element_at(by_day, F.concat_ws("", "order_date")))
     totals = F.count("*").alias("rows_after"), F.sum("amount").alias("revenue_after")
     after = warehouse.read(FACT_SALES).groupBy("order_date").agg(*totals)
-    return after.join(days, same_day).select("order_date", "rows_before", "rows_after", "revenue_after", "rewritten")
+    rows_before = (F.col("rows_after") - gain).alias("rows_before")
+    return after.select("order_date", rows_before, "rows_after", "revenue_after", (gain > 0).alias("rewritten"))
+
+
+def fact_changes(old: DataFrame, new: DataFrame, old_orders: DataFrame) -> DataFrame:
+    """The sales whose number of rows differs between two facts, with the difference and its cause.
+
+    ``old_orders`` is silver as it was when ``old`` was built.
+    """
+    sale = FACT_CHANGES.columns[:5]
+    signed = old.select(*sale, F.lit(-1).alias("sign")).union(new.select(*sale, F.lit(1)))
+    deltas = signed.groupBy(sale).agg(F.sum("sign").alias("row_delta")).where(F.col("row_delta") != 0)
+    stored = distinct_keys(old_orders, "order_id").withColumn("was_stored", F.lit(True))
+    cause = F.when(F.col("row_delta") < 0, "customer_left").when(F.col("was_stored"), "customer_entered")
+    explained = lookup(deltas, stored, "order_id", "left")
+    return explained.select(*sale, "row_delta", cause.otherwise("new_order").alias("cause"))
 
 
 def build_dim_customers(
@@ -148,5 +164,20 @@ def _due_facts(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return _stamped(fact_sales(warehouse.read(ORDERS), warehouse.read(DIM_CUSTOMERS)), as_of)
 
 
+def _rows_per_day(facts: DataFrame) -> dict[date | None, int]:
+    return dict(facts.groupBy("order_date").count().collect())
+
+
+def _on(day: Column, days: list[date | None]) -> Column:
+    listed = day.isin([known for known in days if known])
+    return listed | day.isNull() if None in days else listed
+
+
+def _within(days: list[date | None]) -> Column:
+    """A bound on silver's ``order_date`` that Parquet's statistics can use, unlike a list of days."""
+    first = F.lit(min(filter(None, days), default=date.max)).cast("timestamp")
+    return (F.col("order_date") >= first) | (F.col("order_date").isNull() & F.lit(None in days))
+
+
 def _stamped(rows: DataFrame, as_of: datetime) -> DataFrame:
     return rows.withColumn("ingestion_timestamp", F.lit(as_of))

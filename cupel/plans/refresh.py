@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from cupel.clock import DEFAULT_RUN_TIME, month_starts
 from cupel.plans.common import Reasons, SeededWarehouse
 from cupel.plans.customers import log_invalid_customers, upsert_customers
-from cupel.plans.gold import rebuild_dimension, rebuild_fact, rebuild_star, rewrite_grown_days
+from cupel.plans.gold import fact_changes, fact_sales, rebuild_dimension, rebuild_fact, rebuild_star, rewrite_grown_days
 from cupel.plans.orders import insert_orders, log_orphan_orders
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import (
     CUSTOMER_EVENTS,
     CUSTOMERS,
+    DIM_CUSTOMERS,
+    FACT_CHANGES,
     FACT_SALES,
     INVALID_RECORDS,
     ORDERS,
@@ -137,7 +139,25 @@ def refresh_changed_fact_days(
 ) -> DataFrame:
     """Merge new orders, rewrite only the days of the fact that gain rows, and report on every day."""
     warehouse = SeededWarehouse(spark, data_dir, root)
+    warehouse.declare(ORDERS)
     if not warehouse.exists(FACT_SALES):
-        rebuild_star(warehouse, as_of)
+        with warehouse.backlog(ORDERS, FACT_SALES):
+            rebuild_star(warehouse, as_of)
     insert_orders(warehouse, warehouse.read(ORDERS_RAW), as_of)
     return rewrite_grown_days(warehouse, as_of)
+
+
+def publish_fact_changes(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Refresh the warehouse, and log and return the sales that this adds to the fact or withdraws from it."""
+    warehouse = SeededWarehouse(spark, data_dir, root)
+    if not warehouse.exists(FACT_SALES):
+        rebuild_star(warehouse, as_of)
+    old, old_orders = warehouse.read(FACT_SALES), warehouse.read(ORDERS)
+    refresh(warehouse, as_of, stop_after="build_dimension")
+    # The changes are logged before the fact that they lead to, and once per version that they start from.
+    new = fact_sales(warehouse.read(ORDERS), warehouse.read(DIM_CUSTOMERS))
+    changes = warehouse.append(FACT_CHANGES, fact_changes(old, new, old_orders), warehouse.version(FACT_SALES))
+    rebuild_fact(warehouse, as_of)
+    return changes

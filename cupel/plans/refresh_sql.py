@@ -44,3 +44,14 @@ updated AS (
 SELECT order_date, count(*) FILTER (NOT is_new) AS rows_before, count(*) AS rows_after,
        sum(amount) AS revenue_after, bool_or(is_new) AS rewritten
 FROM updated GROUP BY ALL"""
+
+FACT_CHANGES = f"""{WITH_OPENING_STATE}, {refreshed_tables(1)},
+signed AS (
+    SELECT *, -1 AS sign FROM ({sales_fact("silver_orders", "silver_customers")}) UNION ALL SELECT *, 1 FROM fact_1
+)
+SELECT *, CASE WHEN row_delta < 0 THEN 'customer_left'
+               WHEN order_id IN (SELECT order_id FROM silver_orders) THEN 'customer_entered'
+               ELSE 'new_order' END AS cause
+FROM (SELECT order_id, customer_key, product_id, amount, order_timestamp, sum(sign)::BIGINT AS row_delta
+      FROM signed GROUP BY ALL)
+WHERE row_delta <> 0"""

@@ -6,19 +6,11 @@ from pyspark.sql import functions as F
 from cupel.functions.amounts import is_finite_positive
 from cupel.functions.times import month_of
 from cupel.operators.baskets import repeated_pairs
-from cupel.operators.joins import keep_referenced, lookup, salted_join
+from cupel.operators.joins import lookup, salted_join
 from cupel.operators.quantiles import lower_median
 from cupel.operators.ranking import top_k_per_group
 from cupel.plans.common import SeededWarehouse, read_table
-from cupel.plans.gold import (
-    dim_customers,
-    fact_sales,
-    of_customers,
-    order_facts,
-    read_dimension,
-    read_facts,
-    read_order_facts,
-)
+from cupel.plans.gold import dim_customers, of_customers, order_facts, read_dimension, read_facts, read_order_facts
 from cupel.storage.scratch import materialize
 from cupel.tables import CUSTOMERS, ORDERS, SALES_SUMMARY
 
@@ -30,26 +22,26 @@ def sales_summary(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, distinct orders and distinct buyers of the active customers at each of the ``GRAINS``.
 
     Counting distinct orders at four grains would shuffle every order four times. Nearly every id has
-    one row, so rows are counted instead, less the surplus rows of the few ids that repeat.
+    one row, so rows are counted instead, less the surplus rows of the few ids that repeat. One scan of
+    the ids finds those, and one scan of the orders makes the summary from which every grain follows.
     """
 
     def cube(facts: DataFrame, **measures: Column) -> DataFrame:
         cell = F.struct(F.lit(list(GRAINS))[F.grouping_id().cast("int")].alias("grain"), "order_month", "product_id")
-        cells = facts.withColumn("order_month", month_of("order_date")).cube("order_month", "product_id")
+        cells = facts.cube("order_month", "product_id")
         measured = cells.agg(cell.alias("cell"), *(value.alias(name) for name, value in measures.items()))
         return measured.select("cell", *measures)
 
-    dimension = dim_customers(customers)
-    totals = cube(
-        fact_sales(orders, dimension),
-        revenue=F.sum("amount"),
-        rows=F.count("*"),
-        buyer_count=F.count_distinct("customer_key"),
+    repeated = materialize(orders.groupBy("order_id").count().where(F.col("count") > 1))
+    marks = repeated.select("order_id", F.col("order_id").alias("repeated_id"))
+    summary = (
+        salted_join(order_facts(orders), marks, "order_id", "left", counts=repeated)
+        .groupBy(month_of("order_date").alias("order_month"), "product_id", "customer_key", "repeated_id")
+        .agg(F.sum("amount").alias("amount"), F.count("*").alias("count"))
     )
-    repeated_ids = materialize(orders.groupBy("order_id").count().where(F.col("count") > 1))
-    repeats = order_facts(keep_referenced(orders, repeated_ids, "order_id"))
-    copies = repeats.groupBy("order_id", "customer_key", "product_id", "order_date").count()
-    surplus = cube(of_customers(copies, dimension), surplus=F.sum("count") - F.count_distinct("order_id"))
+    summary = materialize(of_customers(summary, dim_customers(customers)))
+    totals = cube(summary, revenue=F.sum("amount"), rows=F.sum("count"), buyer_count=F.count_distinct("customer_key"))
+    surplus = cube(summary.dropna(subset="repeated_id"), surplus=F.sum("count") - F.count_distinct("repeated_id"))
     order_count = F.col("rows") - F.zeroifnull("surplus")
     return totals.join(surplus, "cell", "left").select(
         "cell.*",

@@ -33,6 +33,8 @@ from cupel.plans import (
 from cupel.streaming import customer_streams, customer_streams_sql, ingest, order_streams, order_streams_sql
 
 STATEMENTS = {
+    dashboard.serve_sales_dashboard: dashboard_sql.DASHBOARD_TILES,
+    refresh.publish_fact_changes: refresh_sql.FACT_CHANGES,
     api_users.land_api_responses: api_users_sql.LANDED_RESPONSES,
     api_users.read_landed_users: api_users_sql.LANDED_USERS,
     api_users.landed_user_changes: api_users_sql.USER_CHANGES,

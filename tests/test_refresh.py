@@ -8,13 +8,21 @@ import pytest
 from cupel.plans import customers, orders, workflows
 from cupel.plans.common import Reasons, SeededWarehouse
 from cupel.plans.dashboard import sales_kpis
-from cupel.plans.refresh import STEPS, refresh, refresh_changed_fact_days, refresh_warehouse, replay_monthly_refreshes
+from cupel.plans.refresh import (
+    STEPS,
+    publish_fact_changes,
+    refresh,
+    refresh_changed_fact_days,
+    refresh_warehouse,
+    replay_monthly_refreshes,
+)
 from cupel.session import run_together
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import (
     CUSTOMER_EVENTS,
     CUSTOMERS,
     DIM_CUSTOMERS,
+    FACT_CHANGES,
     FACT_SALES,
     FAILED_REQUESTS,
     INVALID_RECORDS,
@@ -251,3 +259,19 @@ def test_only_grown_days_are_rewritten_even_after_a_stop(spark, tmp_path, root):
     assert set(Path(root).glob("gold/fact_sales/*/order_date=2026-03-01/*")) == untouched
     again = rows(refresh_changed_fact_days(spark, inputs, root), "order_date", "rows_after", "rewritten")
     assert again == list(zip(days, [1, 1, 2], [False] * 3))
+
+
+def test_fact_changes_survive_a_stop_and_are_published_once(spark, tmp_path, root, warehouse):
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        stored_customers=[customer("leaves"), customer("enters", active=False)],
+        stored_orders=[order("O1", "leaves"), order("O1", "leaves"), order("O2", "enters")],
+        customer_events=[event("leaves", "06-01", active=False), event("enters", "06-01")],
+        orders_raw=[line("o3", "enters")],
+    )
+    with failing_write(FACT_SALES, on_write=2):
+        publish_fact_changes(spark, inputs, root)
+    changes = [("O1", -2, "customer_left"), ("O2", 1, "customer_entered"), ("O3", 1, "new_order")]
+    assert rows(publish_fact_changes(spark, inputs, root), "order_id", "row_delta", "cause") == changes
+    assert rows(publish_fact_changes(spark, inputs, root)) == []
+    assert rows(warehouse.read(FACT_CHANGES), "order_id", "row_delta", "cause") == changes

@@ -2,19 +2,21 @@
 
 import re
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from cupel.operators import sorting
 from cupel.operators.baskets import repeated_pairs
 from cupel.operators.joins import exclude_known, lookup, salted_join
 from cupel.operators.ranking import top_k_per_group
 from cupel.operators.windows import SLICE, SlicedWindow
-from cupel.plans import bronze, dashboard, history, reconciliation
+from cupel.plans import bronze, dashboard, gold, history, reconciliation
 from cupel.plans.common import read_table
 from cupel.plans.customers import clean_customers
 from cupel.tables import CUSTOMER_EVENTS
-from tests.support import assert_same_rows, customer, final_plan, order, rows, settings, write_inputs
+from tests.support import assert_same_rows, customer, final_plan, order, rows, settings, values, write_inputs
 
 # Sizes scaled down so that a few rows are planned like many.
 AS_IF_LARGE = {
@@ -104,6 +106,21 @@ def test_a_period_report_opens_no_file_of_another_day(spark, tmp_path):
     assert rows(report, "product_id", "order_count", "revenue") == [("P1", 1, 10.0)]
 
 
+def test_dated_reports_on_a_warehouse_read_only_their_days_of_gold(spark, tmp_path, root):
+    stored = [order("O1", when="02-28"), order("O2", amount=7, when="03-07")]
+    gold.build_fact_sales(spark, write_inputs(tmp_path, stored_customers=[customer("c1")], stored_orders=stored), root)
+    for job in (dashboard.sales_kpis, dashboard.sales_by_day, dashboard.sales_by_product, dashboard.top_customers):
+        report = job(spark, root, start=date(2026, 3, 1))
+        assert re.search(r"PartitionFilters: \[[^]]*order_date#\d+ >= 2026-03-01", final_plan(report))
+        assert values(report, "revenue") == [7.0]
+
+
+def test_a_sorted_export_chooses_fewer_files_than_a_very_wide_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sorting, "MAX_ORDERED_FILES", 3)
+    sorting.write_sorted(spark.range(1000), ["id"], str(tmp_path / "out"))
+    assert len(list(tmp_path.glob("out/*.parquet"))) == 3
+
+
 @pytest.mark.parametrize(
     "job",
     [
