@@ -15,11 +15,12 @@ from cupel.operators.dedupe import latest_per_key
 from cupel.operators.joins import exclude_known, lookup
 from cupel.operators.quality import first_reason, passes
 from cupel.operators.reuse import spread
-from cupel.plans.common import read_table
+from cupel.plans.common import no_rows, read_table
 from cupel.plans.customers import EVENT_ORDER, customer_rules, latest_events, with_state
 from cupel.plans.orders import DETAILS, VERSION_ORDER, clean_orders, dedupe_orders
 from cupel.sources.inputs import OPENING_STATE
-from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, ORDERS, ORDERS_RAW, Table
+from cupel.storage.warehouse import Warehouse
+from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, ORDERS, ORDERS_RAW, TABLES, Table
 
 
 def reconcile_customer_events(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_RUN_TIME) -> DataFrame:
@@ -63,10 +64,11 @@ def orphan_order_causes(spark: SparkSession, data_dir: str, as_of: datetime = DE
     """For each buyer that silver lacks, say why, and how many orders and how much revenue wait for them.
 
     ``awaiting_merge`` mends itself at the next refresh. ``invalid_document`` needs a corrected customer
-    document, and ``never_seen`` a correct id in the orders.
+    document, and ``never_seen`` a correct id in the orders. An order that silver already holds waits for nobody.
     """
     winners = clean_orders(dedupe_orders(read_table(spark, data_dir, ORDERS_RAW)))
-    buyers = winners.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
+    waiting = exclude_known(winners, read_table(spark, data_dir, ORDERS), "order_id")
+    buyers = waiting.groupBy("customer_id").agg(F.count("*").alias("order_count"), F.sum("amount").alias("revenue"))
     missing = exclude_known(buyers, read_table(spark, data_dir, CUSTOMERS), "customer_id")
 
     latest = latest_events(read_table(spark, data_dir, CUSTOMER_EVENTS))
@@ -145,7 +147,17 @@ def silver_integrity_checks(spark: SparkSession, data_dir: str, as_of: datetime
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe every column of bronze, silver and the quarantine, with how many of its rows have no value."""
+    """Describe every column of bronze, silver and the quarantine, with how many of its rows have no value.
+
+    A table that ``data_dir`` does not hold yet is described too, with no rows.
+    """
+    warehouse = Warehouse(spark, data_dir)
+
+    def rows_of(table: Table) -> DataFrame:
+        is_input = table in OPENING_STATE and (warehouse.root / f"{OPENING_STATE[table]}.parquet").exists()
+        if is_input or warehouse.exists(table):
+            return read_table(spark, data_dir, table)
+        return no_rows(spark, table)
 
     def describe(table: Table) -> DataFrame:
         columns = (
@@ -161,9 +173,10 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             for field in table.fields
         )
-        return read_table(spark, data_dir, table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        return rows_of(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return reduce(DataFrame.unionByName, map(describe, OPENING_STATE))
+    tables = (table for table in TABLES if table.layer in ("bronze", "silver", "quarantine"))
+    return reduce(DataFrame.unionByName, map(describe, tables))
 
 
 def _tally(df: DataFrame, weight: Column, **checks: Column) -> DataFrame:

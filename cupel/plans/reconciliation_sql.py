@@ -45,7 +45,8 @@ SELECT customer_id,
        CASE WHEN document_id IS NULL THEN 'never_seen'
             WHEN {is_valid()} THEN 'awaiting_merge' ELSE 'invalid_document' END AS cause,
        count(*) AS order_count, sum(amount) AS revenue
-FROM ({winning_lines("lines")}) ANTI JOIN silver_customers USING (customer_id) LEFT JOIN latest USING (customer_id)
+FROM ({winning_lines("lines")}) ANTI JOIN silver_orders USING (order_id)
+ANTI JOIN silver_customers USING (customer_id) LEFT JOIN latest USING (customer_id)
 GROUP BY ALL"""
 
 CONFLICTING_ORDERS = f"""{WITH_TABLES},

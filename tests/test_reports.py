@@ -6,10 +6,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from cupel.plans import bronze, dashboard, history, quarantine, reconciliation, sales_analysis
+from cupel.plans import api_users, bronze, dashboard, history, quarantine, reconciliation, sales_analysis
 from cupel.sources.inputs import OPENING_STATE
 from tests.odd_rows import odd_tables
-from tests.support import ABSENT, at, customer, event, order, rows, values, write_inputs
+from tests.support import ABSENT, at, customer, event, line, order, rows, values, write_inputs
 
 JANUARY, FEBRUARY, APRIL = date(2026, 1, 1), date(2026, 2, 1), date(2026, 4, 1)
 
@@ -127,5 +127,131 @@ def test_the_dictionary_counts_nulls_and_names_personal_data(spark, tmp_path):
     counts = [
         (key, name, len(data), data[name].null_count) for key, data in stored.items() for name in data.schema.names
     ]
-    assert rows(dictionary, "table_name", "column_name", "row_count", "null_count") == sorted(counts)
-    assert values(dictionary.dropna(subset="personal_data"), "column_name") == ["data", "email", "rejected_payload"]
+    filled = dictionary.where("row_count > 0")
+    assert rows(filled, "table_name", "column_name", "row_count", "null_count") == sorted(counts)
+    assert set(values(dictionary, "table_name")) == {
+        *(f"bronze.{name}" for name in ("customer_events", "customer_events_compact", "orders_raw", "orders_typed")),
+        *(f"bronze.{name}_changes" for name in ("customer", "cart", "device", "staging")),
+        *(f"silver.{name}" for name in ("customers", "customer_history", "orders", "held_orders")),
+        *(f"quarantine.{name}" for name in ("invalid_records", "invalid_records_redacted", "refused_changes")),
+    }
+    personal = rows(dictionary.dropna(subset="personal_data"), "table_name", "column_name")
+    assert {("silver.customer_history", "email"), ("quarantine.refused_changes", "message")} < set(personal)
+    assert {column for _, column in personal} == {"data", "email", "message", "rejected_payload"}
+
+
+def test_an_order_that_silver_holds_is_not_held_up_by_its_buyer(spark, tmp_path):
+    inputs = write_inputs(
+        tmp_path,
+        stored_customers=[customer("c1")],
+        stored_orders=[order("O1"), order("O5")],
+        customer_events=[event("new", "06-01"), event("broken", "06-01", name=" ")],
+        orders_raw=[line("o1", "guest"), line("o2", "guest", amount=3), line("o3", "new"), line("o4", "broken")]
+        + [line("o5", "only stored"), line("o6", "c1")],
+    )
+    assert rows(reconciliation.orphan_order_causes(spark, inputs)) == [
+        ("broken", "invalid_document", 1, 10.0),
+        ("guest", "never_seen", 1, 3.0),
+        ("new", "awaiting_merge", 1, 10.0),
+    ]
+
+
+def test_every_bronze_line_has_one_fate(spark, tmp_path):
+    lines = [line("o1"), line("o2"), line("o2"), line("o3", amount=0), line("o4", "guest", loaded="06-14")]
+    inputs = write_inputs(tmp_path, stored_customers=[customer("c1")], stored_orders=[order("O1")], orders_raw=lines)
+    assert [(day.day, *rest) for day, *rest in rows(reconciliation.reconcile_order_rows(spark, inputs))] == [
+        (13, "already_stored", 1),
+        (13, "inserted", 1),
+        (13, "not_positive", 1),
+        (13, "superseded", 1),
+        (14, "customer_unknown", 1),
+    ]
+
+
+def test_versions_spellings_and_differences_from_silver_are_conflicts(spark, tmp_path):
+    lines = [line("same"), line("same"), line("two", amount=1), line("two", amount=2), line("sp"), line(" SP")]
+    inputs = write_inputs(tmp_path, orders_raw=[*lines, line("old", amount=7)], stored_orders=[order("OLD")] * 2)
+    assert rows(reconciliation.conflicting_order_versions(spark, inputs)) == [
+        ("OLD", 1, 1, 2, 1, 7.0, 7.0),
+        ("SP", 1, 2, 0, 0, 10.0, 10.0),
+        ("TWO", 2, 1, 0, 0, 1.0, 2.0),
+    ]
+
+
+def test_each_integrity_check_counts_the_rows_that_break_it(spark, sold):
+    customers = [customer("c1"), customer("c1", name=" "), customer("c2", email="none", signup="08-01")]
+    inputs = sold(order("O1"), order("O1", amount=-1), order("O2", "guest"), order("O3"), customers=customers)
+    assert rows(reconciliation.silver_integrity_checks(spark, inputs)) == [
+        ("amount_positive", 4, 1),
+        ("customer_exists", 4, 1),
+        ("customer_id_unique", 3, 2),
+        ("email_well_formed", 3, 1),
+        ("name_present", 3, 1),
+        ("order_id_unique", 4, 2),
+        ("signup_not_future", 3, 1),
+    ]
+
+
+def test_directory_users_are_read_compared_and_matched(spark, tmp_path):
+    ada = {"id": 1, "name": "Ada", "email": "old@example.com"}
+    ada |= {"address": {"city": "Oslo"}, "employer": {"name": "Mill"}}
+    pages = [[ada, {"id": 2}], [ada | {"email": " ADA@example.com"}, {"id": 3, "email": "both@example.com"}]]
+    inputs = write_inputs(
+        tmp_path,
+        api_responses=[(n, "page", at(f"04-0{n}"), 200, json.dumps(page)) for n, page in enumerate(pages, start=1)],
+        stored_customers=[customer("c1"), *(customer(key, email="both@example.com") for key in ("c2", "c3"))],
+    )
+    assert rows(api_users.read_landed_users(spark, inputs))[:2] == [
+        (1, 1, APRIL, 1, "Ada", "old@example.com", "Oslo", "Mill"),
+        (1, 2, APRIL, 2, None, None, None, None),
+    ]
+    assert rows(api_users.landed_user_changes(spark, inputs)) == [
+        (1, 1, "added", None, "old@example.com"),
+        (1, 2, "added", None, None),
+        (2, 1, "changed", "old@example.com", " ADA@example.com"),
+        (2, 2, "removed", None, None),
+        (2, 3, "added", None, "both@example.com"),
+    ]
+    assert rows(api_users.match_landed_users_to_customers(spark, inputs)) == [
+        (1, "ada@example.com", 1, "c1"),
+        (2, None, 0, None),
+        (3, "both@example.com", 2, None),
+    ]
+
+
+def test_a_preview_finds_the_few_sales_behind_many_orders_of_strangers(spark, sold):
+    inputs = sold(*[order("X", "stranger")] * 500, order("O1"), order("O2", "c2"), order("O3"))
+    assert len(set(values(dashboard.preview_sales(spark, inputs, k=2), "order_id")) & {"O1", "O2", "O3"}) == 2
+
+
+def test_a_snapshot_holds_the_last_event_strictly_before_it(spark, tmp_path):
+    events = [event("c1", "04-10", name="Old"), event("c1", "05-01", name="New"), event("c1", "06-15", "{}")]
+    inputs = write_inputs(tmp_path, customer_events=[*events, event("c2", "06-30", None)])
+    assert rows(history.customers_as_of(spark, inputs), "snapshot_at", "customer_id", "name", "version_at") == [
+        (at("05-01"), "c1", "Old", at("04-10")),
+        (at("06-01"), "c1", "New", at("05-01")),
+        (at("07-01"), "c2", None, at("06-30")),
+    ]
+
+
+def test_an_event_is_late_after_an_hour_and_out_of_order_behind_a_newer_one(spark, tmp_path):
+    events = [
+        event("c1", "04-01 10:00", loaded="04-01 10:00:30"),
+        event("c1", "04-01 09:30", loaded="04-01 10:30"),
+        event("c2", "04-01 08:00", loaded="04-01 11:00"),
+    ]
+    delays = bronze.event_arrival_delays(spark, write_inputs(tmp_path, customer_events=events))
+    assert rows(delays) == [(APRIL, 3, 1, 1, 3600.0, 10800.0)]
+
+
+def test_a_reject_stays_open_until_silver_has_something_newer(spark, tmp_path):
+    rejects = [
+        ("orders", " o1", "b", "{}", at("06-01")),
+        ("orders", "o2", "b", "{}", at("06-01")),
+        ("orders", "o2", "a", "{}", at("06-20")),
+        ("customers", "mended", "a", "{}", at("02-01")),
+        ("customers", "stale", "a", "{}", at("06-30 23:00")),
+    ]
+    stored = {"stored_orders": [order("O1")], "stored_customers": [customer("mended"), customer("stale")]}
+    aging = quarantine.open_rejects_aging(spark, write_inputs(tmp_path, invalid_records=rejects, **stored))
+    assert rows(aging) == [("customers", "stale", 1, "a", 1), ("orders", "o2", 2, "a", 30)]
