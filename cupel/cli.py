@@ -66,7 +66,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
         if option.name == "transport":
             live = {"action": "store_const", "const": http_get, "help": "use the network, not the recordings"}
             command.add_argument("--live", dest=option.name, default=option.default, **live)
-        else:
+        elif option.kind is not option.KEYWORD_ONLY:
             details = _OPTIONS.get(option.name, {"type": type(option.default), "help": "default: %(default)s"})
             default = run_clock() if option.name == "as_of" else option.default
             command.add_argument(f"--{option.name.replace('_', '-')}", default=default, **details)

@@ -30,6 +30,7 @@ SUBJECTS = {
         refresh.resume_stopped_refresh,
         refresh.replay_monthly_refreshes,
         refresh.refresh_changed_fact_days,
+        refresh.publish_fact_changes,
     ),
     "User directory": (
         api_users.fetch_api_endpoints,
@@ -41,6 +42,7 @@ SUBJECTS = {
     ),
     "Change feed": (
         ingest.ingest_customer_changes,
+        ingest.fan_out_change_feed,
         change_feed.change_feed_outcomes,
         change_feed.changed_document_fields,
         change_feed.change_feed_gaps,
@@ -50,6 +52,7 @@ SUBJECTS = {
         ingest.stream_order_files,
         order_files.load_csv,
         ingest.stream_files,
+        order_files.sync_order_folder,
         order_files.unrepaired_order_files,
     ),
     "Bronze": (
@@ -75,6 +78,7 @@ SUBJECTS = {
         gold.platform_health_view,
     ),
     "Dashboards": (
+        dashboard.serve_sales_dashboard,
         dashboard.sales_kpis,
         dashboard.sales_by_day,
         dashboard.sales_by_product,
