@@ -58,7 +58,8 @@ def fit_tastes(purchases: DataFrame, n_purchases: int) -> Tastes:
         judged = lookup(lookup(purchases, products, "product_id"), customers, "customer_id")
         evidence = _evidence("counts", "shares", F.col("buyers") * (PRIOR_PURCHASES / n_purchases))
         by_customer = judged.select("customer_id", evidence.alias("fit")).groupBy("customer_id")
-        fits = by_customer.agg(F.count("*").alias("bought"), _summed("fit").alias("fit")).join(customers, "customer_id")
+        fits = by_customer.agg(F.count("*").alias("bought"), _summed("fit").alias("fit"))
+        fits = fits.join(customers.select("customer_id", "shares"), "customer_id")
         shares = _memberships("fit", "shares", "bought", totals).alias("shares")
         customers = materialize(fits.select("customer_id", "bought", shares), folder)
         if spent:
