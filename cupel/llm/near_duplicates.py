@@ -3,8 +3,8 @@
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
 2. Each band bucket is named after its least node, its *pivot*. The buckets of one pivot form a
    neighbourhood, and a node's set is sent there once, however many bands they have in common.
-3. A neighbourhood is cut into blocks of bounded size. A task verifies the candidates of one block and
-   returns only the links that join two groups, never all pairs.
+3. A neighbourhood is cut into blocks of bounded size, each with a copy of its most central member. A task
+   verifies the candidates of one block and returns only the links that join two groups, never all pairs.
 4. Blocks of one neighbourhood are then compared with each other, except for the members of its largest
    group so far, which need not meet again. So a large group costs time in proportion to its size times its
    *outsiders*: the members that share a bucket with it but are not yet known to belong.
@@ -16,7 +16,7 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -100,13 +100,18 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbourhoods(nodes: DataFrame, work: Folder) -> DataFrame:
-    """``pivot, node, weight, bands``: the bands, as bits, in which a node shares a bucket led by that pivot."""
+    """``pivot, node, weight, bands, centrality``.
+
+    ``bands`` has a bit for each bucket that the node shares with that pivot. ``centrality`` sums the sizes of
+    all the node's buckets, so among variants of one text it is highest for the text that they stem from.
+    """
     weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
     entries = nodes.select("node", weight, F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    pivots = store(buckets.where(F.col("size") > 1).drop("size"), work)
+    pivots = store(buckets.where(F.col("size") > 1), work)
     members = attach(entries, pivots, "bucket").groupBy("pivot", "node", "weight")
-    return members.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"))
+    members = members.agg(F.bit_or(F.expr("shiftleft(1L, band)")).alias("bands"), F.sum("size").alias("centrality"))
+    return members.withColumn("centrality", F.sum("centrality").over(Window.partitionBy("node")))
 
 
 def _shingle_sets(
@@ -121,10 +126,11 @@ def _shingle_sets(
 
 def _link(members: DataFrame, sets: DataFrame, similarity: Similarity, work: Folder) -> DataFrame:
     """``node, root`` for each node that is not the least of its component."""
-    sizes = store(members.groupBy("pivot").agg(_blocks_for(F.col("weight")).alias("blocks")), work)
-    members = attach(members, sizes, "pivot")
-    # The pivot sits in every block, where it usually joins them up.
-    blocks = F.when(F.col("node") == F.col("pivot"), _up_to(F.col("blocks"))).otherwise(F.array(_block_of("blocks")))
+    layouts = members.groupBy("pivot").agg(
+        F.ceil(F.sum("weight") / BLOCK_WEIGHT).alias("blocks"), F.max_by("node", "centrality").alias("hub")
+    )
+    members = attach(members, store(layouts, work), "pivot")
+    blocks = F.when(F.col("node") == F.col("hub"), _up_to(F.col("blocks"))).otherwise(F.array(_block_of("blocks")))
     within = members.withColumns({"left": F.explode(blocks), "group": F.col("node"), "side": F.lit(0)})
     roots = _components(_verify(within.withColumn("right", F.col("left")), sets, similarity), work)
 
@@ -167,10 +173,6 @@ def _tiles_across_blocks(members: DataFrame, roots: DataFrame, work: Folder) ->
     )
 
 
-def _blocks_for(weight: Column) -> Column:
-    return F.ceil(F.sum(weight) / BLOCK_WEIGHT)
-
-
 def _block_of(blocks: str) -> Column:
     return F.pmod(F.xxhash64("pivot", "node"), F.col(blocks))
 

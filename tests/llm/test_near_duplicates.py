@@ -1,4 +1,5 @@
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,14 @@ def test_a_large_loose_group_and_a_long_chain_lose_no_link_across_blocks(spark,
     assert 20 < sum(row[-1] for row in expected) < 100
 
 
+def test_variants_that_link_only_to_their_original_need_no_comparison_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 32 * near_duplicates.LEAST_WEIGHT)
+    source = [(number, edited(prose(150, seed=0), 3 * (number != 77), number)) for number in range(200)]
+    with mock.patch.object(near_duplicates, "_verify", wraps=near_duplicates._verify) as verify:
+        assert values(find_near_duplicates(documents(spark, source), SIMILARITY), "component_id") == [0] * 200
+    assert verify.call_count == 1
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, ODD_ROWS))
     assert values(kept, "doc_id") == [None, None, -(2**63), 1, 2, 3, 4, 6, 7, 9, 9, 10, 12, 13]
