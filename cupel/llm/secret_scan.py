@@ -16,7 +16,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa
 
 @dataclass(frozen=True)
 class SecretRule:
-    """The leftmost matches of ``pattern`` that do not overlap, less those whose ``group`` is under ``min_length``.
+    """A secret is the ``group`` of a leftmost, non-overlapping match of ``pattern``, if it has ``min_length``.
 
     Case folding and classes such as ``\\w`` cover ASCII only.
     """
@@ -30,11 +30,11 @@ class SecretRule:
         return re.compile(self.pattern, re.ASCII)
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
-        matches = self.compiled().finditer(text)
-        return (match.span() for match in matches if len(match[self.group] or "") >= self.min_length)
+        spans = (match.span(self.group) for match in self.compiled().finditer(text))
+        return ((start, end) for start, end in spans if end - start >= self.min_length)
 
 
-# Credentials of no particular issuer: assignments to a telling name, cloud access keys and long hex strings.
+# Credentials of no particular issuer: values assigned to a telling name, cloud access keys and long hex strings.
 BASE_RULES = (
     SecretRule(
         "assign",
@@ -52,8 +52,8 @@ FORMAT_RULES = (
     SecretRule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bauthorization: ?bearer [\w.~+/=-]{16,}"),
-    SecretRule("url_password", r"://[^\s:/@]{1,64}:[^\s:/@]{3,128}@"),
+    SecretRule("bearer", r"(?i)\bauthorization: ?bearer ([\w.~+/=-]{16,})", group=1),
+    SecretRule("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{3,128})@", group=1),
 )
 
 

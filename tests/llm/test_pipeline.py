@@ -43,7 +43,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
         assert docs.dtypes == columns and values(docs, "doc_id") == expected
 
     texts = rows(docs, "doc_id", "text")
-    assert set(texts) - set(ODD_ROWS + planted) == {(105, f"{prose(200, seed=105)} [REDACTED] end")}
+    assert set(texts) - set(ODD_ROWS + planted) == {(105, f"{prose(200, seed=105)} password=[REDACTED] end")}
     assert docs.where("n_chars != length(text) OR secrets != 'carried' OR kept != 'carried'").isEmpty()
     packed = rows(corpus_pipeline.pack(spark, docs, data_dir))
     assert_same_rows([row[:5] for row in packed], list(plain.pieces(texts, WORD_TOKENIZER, 2048)))
