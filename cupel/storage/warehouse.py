@@ -195,9 +195,13 @@ class Warehouse:
         return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.catalog_name(table)}")
 
     def superseded(self, table: Table) -> list[str]:
-        """Folders that the table no longer reads. Deleting those of earlier runs is up to their owner."""
+        """Folders with rows that the table does not read: old versions, replaced parts and unfinished writes.
+
+        Ask while no job writes the table. Deleting those of earlier runs is up to their owner.
+        """
         folder = self._folder(table)
-        return [str(folder / name) for name in self._versions(table)[:-1] + folder.names("replaced-")]
+        unread = [name for name in folder.names() if name.startswith(("replaced-", "_staged-", "_changed-"))]
+        return [str(folder / name) for name in self._versions(table)[:-1] + unread]
 
     def _folder(self, table: Table) -> Folder:
         return self.root / f"{table.layer}/{table.name}"

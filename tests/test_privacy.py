@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cupel.operators.access import read_as, tag_columns
-from cupel.plans.common import read_table
+from cupel.plans.common import SeededWarehouse, read_table
 from cupel.plans.privacy import erase_deleted_customers, masked_sales_view, redact_quarantine_emails
 from cupel.tables import CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS, SALES_PERFORMANCE
 from tests.plain_json import compact, redacted
@@ -91,3 +91,23 @@ def test_erasure_removes_only_the_deleted_customers_rows_and_only_once(spark, tm
     assert set(Path(root).glob("**/*.parquet")) == files
     for table, kept in ((CUSTOMER_EVENTS, kept_events), (CUSTOMERS, kept_customers), (INVALID_RECORDS, kept_rejects)):
         assert_same_rows(warehouse.read(table), kept)
+
+
+def test_every_file_that_still_holds_an_erased_address_is_listed_as_superseded(spark, tmp_path, root, warehouse):
+    address = "gone@example.com"
+    inputs = write_inputs(
+        tmp_path / "inputs",
+        customer_events=[event("gone", "06-01", email=address), event("gone", "06-02", "{}")],
+        stored_customers=[customer("gone", email=address), customer("stays")],
+        invalid_records=[("customers", "gone", "reason", document(email=address), RUN_TIME)],
+    )
+    tables = CUSTOMER_EVENTS, CUSTOMERS, INVALID_RECORDS
+    earlier = SeededWarehouse(spark, inputs, root)
+    earlier.declare(*tables)
+    earlier.update(CUSTOMERS, earlier.read(CUSTOMERS), lambda stored: stored)
+    earlier.read(CUSTOMERS).write.parquet(f"{root}/silver/customers/_staged-0")
+    erase_deleted_customers(spark, inputs, root)
+
+    listed = [folder.removeprefix("file:") for table in tables for folder in warehouse.superseded(table)]
+    holders = [file for file in Path(root).glob("**/*.parquet") if address in str(pq.read_table(file).to_pylist())]
+    assert len(holders) >= 5 and all(any(map(file.is_relative_to, listed)) for file in holders)
