@@ -54,6 +54,9 @@ def row_blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> It
     for batch in batches:
         for rows in text_blocks(batch["text"], size):
             yield batch[rows]
+    # A worker outlives its task, and would keep the memory that it has freed from the stages that follow.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array, end: bytes = b"", fold_case: bool = False) -> tuple[np.ndarray, np.ndarray]:

@@ -22,6 +22,9 @@ BROADCAST_BYTES = 64 * 2**20
 # Short row groups keep a writer's buffer small and let several tasks share one file.
 ROW_GROUP_BYTES = 8 * 2**20
 
+# Batches are buffered outside the heap, in the JVM and in the worker.
+ARROW_BATCH_BYTES = 3 * 2**20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -89,11 +92,12 @@ def attach(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return salted_join(rows, table.hint("merge"), on, how)
 
 
-def share_code(spark: SparkSession) -> None:
-    """Let Python workers import this package from where the application has it.
+def prepare_workers(spark: SparkSession) -> None:
+    """Keep the batches of Python workers small, and let them import this package from where the application has it.
 
     That is enough on one machine or with a shared mount. Elsewhere, ship the package with ``--py-files``.
     """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:

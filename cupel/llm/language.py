@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import row_blocks, text_blocks, text_bytes
-from cupel.llm.frames import annotate, share_code
+from cupel.llm.frames import annotate, prepare_workers
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
@@ -81,7 +81,7 @@ def fit_language_model(docs: DataFrame, calibration_rows: int = 20_000, max_lang
     about equally from each language. The model knows the ``max_languages`` largest languages, which bounds its
     size. With nothing to learn from, it knows only ``und``.
     """
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & _has_letter())
     sizes = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_languages))
     languages = sorted(sizes) or [UNDETERMINED]
@@ -114,7 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
     the language that sorts first. A text that is null or has no letter is ``und``, with score 0, and ambiguous.
     Each row is judged by itself.
     """
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("struct<lang string, score double, lead double>")
     def predict(texts: pa.Array) -> pa.Array:

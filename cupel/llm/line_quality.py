@@ -30,7 +30,7 @@ from cupel.llm.arrays import (
     text_bytes,
 )
 from cupel.llm.crf import ChainCrf
-from cupel.llm.frames import annotate, share_code
+from cupel.llm.frames import annotate, prepare_workers
 
 # A training chain is spliced from this many runs, each of at most this many lines of one document.
 RUNS_PER_CHAIN = 2
@@ -114,7 +114,7 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10
     runs, again by hash. That bounds what is broadcast and what is collected. Null ids, null labels and ids
     whose labels disagree teach nothing. With nothing to learn from, every line scores 0.5.
     """
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1))
         .groupBy("doc_id")
@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, model: LineQualityModel) -> DataFrame:
     Both come from the whole ``text`` alone, so each row is judged by itself. A text that is null or has no
     word has no lines and scores 0.
     """
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def score_block(texts: pa.Array) -> pa.Array:
         lines = Lines.of(texts)

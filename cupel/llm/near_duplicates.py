@@ -21,7 +21,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from cupel.llm.arrays import binary_array, bounds_of, row_blocks, text_bytes
-from cupel.llm.frames import DOCUMENT_KEY, annotate, attach, document_key, ids_and_texts, share_code, store, workspace
+from cupel.llm.frames import (
+    DOCUMENT_KEY,
+    annotate,
+    attach,
+    document_key,
+    ids_and_texts,
+    prepare_workers,
+    store,
+    workspace,
+)
 from cupel.llm.minhash import Similarity, Tile
 from cupel.operators.components import connected_components
 from cupel.operators.joins import lookup
@@ -74,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The id, key and ``n_shingles`` of each row, with the rank of the ``first`` document of its group."""
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs).withColumns(document_key())
     with workspace(docs.sparkSession) as work:
         signed = texts.mapInArrow(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import binary_array, ranges, row_blocks, text_bytes
 from cupel.llm.encoding import ENCODE_BYTES, Vocabulary, encoder_for
-from cupel.llm.frames import ids_and_texts, share_code, store
+from cupel.llm.frames import ids_and_texts, prepare_workers, store
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -91,7 +91,7 @@ def pack_documents(
     A null or empty text is one piece that holds ``end_id``. Every row is packed, so a repeated row is
     packed again and a null id stays null. Other columns are left out.
     """
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoded = ids_and_texts(docs).mapInArrow(lambda rows: _pieces(rows, vocabulary, fit.max_tokens, end_id), _PIECES)
     pieces = store(encoded.withColumn("number", F.monotonically_increasing_id()))
     groups = max(math.ceil(pieces.count() / pieces_per_group), 1)
@@ -115,7 +115,7 @@ def assemble_sequences(packed: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     ``lengths`` are those of its pieces in order, from which a trainer builds the attention mask.
     """
-    share_code(packed.sparkSession)
+    prepare_workers(packed.sparkSession)
     dtype = encoder_for(vocabulary).dtype
 
     @F.arrow_udf("array<int>")

@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
 from cupel.llm.arrays import Words, gram_hashes, ranges, row_blocks, starts_run, text_blocks
-from cupel.llm.frames import annotate, attach, ids_and_texts, share_code, store, workspace
+from cupel.llm.frames import annotate, attach, ids_and_texts, prepare_workers, store, workspace
 from cupel.operators.joins import salted_join
 from cupel.storage.folders import Folder
 
@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, seed_words: int = 16) -> D
     """
     if not 1 <= seed_words <= window:
         raise ValueError("seed_words must be between 1 and window")
-    share_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).withColumn("text_key", F.xxhash64("text"))
     with workspace(docs.sparkSession) as work:
         matches = _matches(texts, window, seed_words, work).groupBy(*_KEY)

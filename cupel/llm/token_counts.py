@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import row_blocks
 from cupel.llm.encoding import ENCODE_BYTES, Vocabulary, encoder_for
-from cupel.llm.frames import attach, ids_and_texts, share_code, store, text_or_empty, workspace
+from cupel.llm.frames import attach, ids_and_texts, prepare_workers, store, text_or_empty, workspace
 from cupel.operators.joins import salted_join
 from cupel.storage.folders import Folder
 
@@ -42,7 +42,7 @@ class CountCache:
 
     def add(self, texts: DataFrame) -> None:
         """Encode the ``text`` of each row and append its count."""
-        share_code(self.spark)
+        prepare_workers(self.spark)
         vocabulary = self.vocabulary
         counts = texts.select(self.content_digest().alias("digest"), "text").mapInArrow(
             lambda rows: _count(rows, vocabulary), self.SCHEMA

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cupel.llm.arrays import binary_array, row_blocks
 from cupel.llm.encoding import ENCODE_BYTES, Vocabulary, encoder_for
-from cupel.llm.frames import ids_and_texts, share_code, store, workspace
+from cupel.llm.frames import ids_and_texts, prepare_workers, store, workspace
 from cupel.operators.sorting import sort_evenly
 from cupel.storage.folders import Folder
 
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, end_id
     same id follow a hash of their text, and a repeated row is written again. Other columns are left out.
     """
     spark = docs.sparkSession
-    share_code(spark)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     if folder.names():
         raise FileExistsError(f"{folder} is not empty")
@@ -68,7 +68,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``start`` counts the ids of all documents before it. ``ids`` holds little-endian unsigned 32-bit integers.
     """
-    share_code(spark)
+    prepare_workers(spark)
     uri = str(Folder(spark, path))
     manifest = read_manifest(spark, uri)
     return manifest.repartitionByRange(max(manifest.count(), 1), "shard").mapInArrow(

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.arrays import binary_array, owners, row_blocks, starts_run, text_bytes
-from cupel.llm.frames import ROW_GROUP_BYTES, share_code
+from cupel.llm.frames import ROW_GROUP_BYTES, prepare_workers
 
 # The text that one segment of the index covers.
 SEGMENT_BYTES = 4 * 2**20
@@ -71,13 +71,13 @@ class TrigramIndex:
     SCHEMA = "segment long, trigram int, postings binary"
 
     def __init__(self, spark: SparkSession, path: str):
-        share_code(spark)
+        prepare_workers(spark)
         self.rows = spark.read.schema(self.SCHEMA).parquet(path)
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> "TrigramIndex":
         """Index every trigram of ``docs`` into a new folder, without a shuffle."""
-        share_code(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         rows = docs.select(doc_key().alias("doc_key"), "text").mapInArrow(_invert, cls.SCHEMA)
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         return cls(docs.sparkSession, path)
