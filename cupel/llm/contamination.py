@@ -8,6 +8,8 @@ postings of common words are therefore never joined.
 Everything here is a built-in expression.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from cupel.operators.joins import lookup
 from cupel.operators.reuse import with_computed
 from cupel.storage.folders import Folder
 
-# ASCII letters and digits, and every character outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# ASCII letters and digits, and every character outside ASCII. Java tests a list of characters faster than ranges.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 class PositionalIndex:
@@ -127,7 +128,7 @@ def _doc_key() -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(), _UPPER, _LOWER), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.translate(text_or_empty(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0)
 
 
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
