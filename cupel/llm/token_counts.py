@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,5 +76,7 @@ def count_tokens(docs: DataFrame, cache: CountCache) -> DataFrame:
 def _count(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
     encoder = encoder_for(vocabulary)
     for block in row_blocks(batches, ENCODE_BYTES):
+        # Rows that are equal even in their id all answer to the key of one miss.
+        block = block.take(pc.index_in(block["digest"].unique(), block["digest"]))
         _, bounds = encoder.encode(block["text"])
         yield pa.record_batch({"digest": block["digest"], "n_tokens": np.diff(bounds)})
