@@ -7,10 +7,10 @@ return the columns that they were given, whatever else is among them. An empty t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.llm.contamination import find_contamination
+from cupel.llm.contamination import PositionalIndex, find_contamination
 from cupel.llm.divergence import fit_profiles, judge_quality
 from cupel.llm.encoding import Vocabulary
-from cupel.llm.frames import annotate, store
+from cupel.llm.frames import annotate, store, workspace
 from cupel.llm.jobs import WORD_TOKENIZER, read_documents, read_table
 from cupel.llm.minhash import Similarity
 from cupel.llm.near_duplicates import drop_near_duplicates
@@ -44,7 +44,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     benchmark = read_table(spark, sf_dir, "benchmark")
 
     def keep_clean(rows: DataFrame) -> DataFrame:
-        return find_contamination(rows, benchmark).where("NOT contaminated").select(rows.columns)
+        # The index is searched once, on executors that also hold the Python workers of the other stages.
+        with workspace(spark) as work:
+            index = PositionalIndex.build(rows, str(work / "index"), sort=False)
+            return find_contamination(rows, benchmark, index).where("NOT contaminated").select(rows.columns)
 
     return annotate(docs, keep_clean)
 

@@ -25,20 +25,25 @@ WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).i
 class PositionalIndex:
     """Postings ``(term, doc_key, position)`` in a Parquet folder, for any number of searches.
 
-    Each file is the inverted index of some documents, sorted by term, so building it needs no shuffle and no
-    term is hot. Terms and documents go by 64-bit hashes; a collision can only add a candidate that fails its check.
+    Each file is the inverted index of some documents, so building it needs no shuffle and no term is hot.
+    Terms and documents go by 64-bit hashes; a collision can only add a candidate that fails its check.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.postings = spark.read.schema("term long, doc_key long, position int").parquet(path)
 
     @classmethod
-    def build(cls, docs: DataFrame, path: str) -> "PositionalIndex":
-        """Index every word of ``docs`` into a new folder."""
+    def build(cls, docs: DataFrame, path: str, sort: bool = True) -> "PositionalIndex":
+        """Index every word of ``docs`` into a new folder.
+
+        Sorting makes the files smaller but takes all the memory that a task may have. Results are the same without.
+        """
         keyed = with_computed(docs.select("doc_id", "text"), doc_key=_doc_key(), words=_words())
         words = keyed.select("doc_key", F.posexplode("words").alias("position", "word"))
         postings = words.select(F.xxhash64("word").alias("term"), "doc_key", "position")
-        postings.sortWithinPartitions("term").write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+        if sort:
+            postings = postings.sortWithinPartitions("term")
+        postings.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         return cls(docs.sparkSession, path)
 
     def candidates(self, phrases: DataFrame, slop: int, probe_terms: int, work: Folder) -> DataFrame:
