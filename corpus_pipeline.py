@@ -15,7 +15,7 @@ from cupel.llm.jobs import WORD_TOKENIZER, read_documents, read_table
 from cupel.llm.minhash import Similarity
 from cupel.llm.near_duplicates import drop_near_duplicates
 from cupel.llm.packing import pack_documents
-from cupel.llm.secret_scan import redact_secrets, scan_secrets
+from cupel.llm.secret_scan import redact_secrets
 from cupel.session import configure
 from cupel.storage.scratch import scratch_folder
 
@@ -59,7 +59,7 @@ def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     def redact(rows: DataFrame) -> DataFrame:
         n_chars = rows.schema[docs.columns.index("n_chars")]
         length = F.when(F.size("secrets") > 0, F.length("text").cast(n_chars.dataType)).otherwise(F.col(n_chars.name))
-        return redact_secrets(scan_secrets(rows)).withColumn(n_chars.name, length).select(rows.columns)
+        return redact_secrets(rows).withColumn(n_chars.name, length).select(rows.columns)
 
     return annotate(docs, redact)
 

@@ -7,11 +7,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cupel.llm.frames import annotate, attach, store, workspace
 from cupel.llm.trigrams import EVERYTHING, TrigramIndex, doc_key, trigram_query
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
+_FINDINGS = pa.struct({"secrets": _SPANS, "redacted": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -56,10 +58,10 @@ FORMAT_RULES = (
     SecretRule("url_password", r"://[^\s:/@]{1,64}:([^\s:/@]{3,128})@", group=1),
 )
 
+RULES = BASE_RULES + FORMAT_RULES
 
-def scan_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FORMAT_RULES, index: TrigramIndex | None = None
-) -> DataFrame:
+
+def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: TrigramIndex | None = None) -> DataFrame:
     """``docs`` with ``secrets``: the ``kind``, ``start`` and ``end`` of every match, in code points, end exclusive.
 
     A rule is run only on the documents that have the trigrams its pattern needs. One that needs none, such
@@ -68,6 +70,26 @@ def scan_secrets(
     Spans are ordered by start, then as the rules are listed; those of different rules may overlap. A null
     or empty text has none. Every row is returned, whatever its id, and each text is scanned whole.
     """
+    return _scan(docs, rules, index, placeholder=None)
+
+
+def redact_secrets(
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    index: TrigramIndex | None = None,
+    placeholder: str = "[REDACTED]",
+) -> DataFrame:
+    """Like ``scan_secrets``, with each run of overlapping spans in ``text`` replaced by ``placeholder``.
+
+    Texts without secrets, null ones too, stay as they are. ``secrets`` describes the original text.
+    """
+    return _scan(docs, rules, index, placeholder)
+
+
+def _scan(
+    docs: DataFrame, rules: Sequence[SecretRule], index: TrigramIndex | None, placeholder: str | None
+) -> DataFrame:
+    """One function both finds and redacts, as a second would double the Python workers of every executor."""
     queries = {number: trigram_query(rule.compiled()) for number, rule in enumerate(rules)}
     indexed = [number for number, query in queries.items() if query != EVERYTHING]
     always = sorted(queries.keys() - indexed)
@@ -76,40 +98,29 @@ def scan_secrets(
         found = index.search([queries[number] for number in indexed])
         candidates = store(found.groupBy("doc_key").agg(F.collect_set("query").alias("queries")))
 
-    def verify(text: str | None, passed: list[int] | None) -> list[tuple[str, int, int]]:
+    def verify(text: str | None, passed: list[int] | None) -> tuple[list[tuple[str, int, int]], str | None]:
         numbers = always + [indexed[query] for query in passed or ()]
         spans = sorted((start, number, end) for number in numbers for start, end in rules[number].spans(text or ""))
-        return [(rules[number].kind, start, end) for start, number, end in spans]
+        secrets = [(rules[number].kind, start, end) for start, number, end in spans]
+        return secrets, _redact(text, secrets, placeholder) if secrets and placeholder is not None else None
 
-    @F.arrow_udf("array<struct<kind string, start int, end int>>")
-    def secrets(texts: pa.Array, passed: pa.Array) -> pa.Array:
-        return pa.array([verify(text.as_py(), numbers) for text, numbers in zip(texts, passed.to_pylist())], _SPANS)
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def findings(texts: pa.Array, passed: pa.Array) -> pa.Array:
+        return pa.array([verify(text.as_py(), numbers) for text, numbers in zip(texts, passed.to_pylist())], _FINDINGS)
 
     def add_columns(rows: DataFrame) -> DataFrame:
         rows = attach(rows.withColumn("doc_key", doc_key()), candidates, "doc_key", "left")
-        return rows.withColumn("secrets", secrets("text", "queries")).drop("doc_key", "queries")
+        rows = rows.withColumn("findings", findings("text", "queries"))
+        added = {"text": F.coalesce("findings.redacted", "text"), "secrets": F.col("findings.secrets")}
+        return rows.withColumns(added).drop("doc_key", "queries", "findings")
 
     return annotate(docs, add_columns)
 
 
-def redact_secrets(scanned: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """The result of ``scan_secrets`` with each run of overlapping spans in ``text`` replaced by ``placeholder``.
-
-    Texts without secrets, null ones too, stay as they are. ``secrets`` goes on describing the original text.
-    """
-
-    def redact(text: str, spans: list[dict]) -> str:
-        kept, done = [], 0
-        for span in spans:
-            if not kept or span["start"] > done:
-                kept.append(text[done : span["start"]])
-            done = max(done, span["end"])
-        return placeholder.join([*kept, text[done:]])
-
-    @F.arrow_udf("string")
-    def redacted(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        pairs = zip(texts, secrets.to_pylist())
-        return pa.array([redact(text.as_py(), spans) if spans else None for text, spans in pairs], pa.string())
-
-    affected = F.when(F.size("secrets") > 0, F.col("text"))
-    return scanned.withColumn("text", F.coalesce(redacted(affected, "secrets"), "text"))
+def _redact(text: str, secrets: list[tuple[str, int, int]], placeholder: str) -> str:
+    kept, done = [], 0
+    for _, start, end in secrets:
+        if not kept or start > done:
+            kept.append(text[done:start])
+        done = max(done, end)
+    return placeholder.join([*kept, text[done:]])

@@ -43,10 +43,11 @@ def test_texts_without_a_rare_word_equal_brute_force(spark, as_if_large):
     assert_same_rows(result.select(RESULT), list(plain.contamination(source, items, 6)))
 
 
-def test_a_stored_index_gives_exact_and_near_matches(spark, tmp_path):
+@pytest.mark.parametrize("sort", [True, False])
+def test_a_stored_index_gives_exact_and_near_matches(spark, tmp_path, sort):
     texts = ["x rare b c d", "x rare b inserted c d", "rare c b d", "rare b x x x c d", "b c d b c d"]
     docs = documents(spark, list(enumerate(texts)))
-    index = PositionalIndex.build(docs, str(tmp_path / "index"))
+    index = PositionalIndex.build(docs, str(tmp_path / "index"), sort)
     found = find_contamination(docs, benchmark(spark, [(1, "rare b c d")]), index)
     assert rows(found, "doc_id", "matches.starts", "matches.near_starts", "contaminated") == [
         (0, [[1]], [[]], True),
