@@ -11,6 +11,7 @@ Everything here is a built-in expression. Scoring needs no shuffle.
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -63,33 +64,42 @@ def fit_profiles(
     max_word_length: int = 6,
     min_documents: int = 10,
     max_languages: int = 256,
+    panels: int = 7,
 ) -> list[LanguageProfile]:
     """A profile for each ``lang`` of ``docs``, from all of its documents.
 
-    Class shares are medians over the documents, so junk among them barely counts. The common words are
-    the most frequent ones of up to ``max_word_length`` letters. Only the ``max_languages`` largest
+    The documents are dealt into ``panels`` so that copies and near copies stay together, and each share of a
+    profile is the median over the panels. A group of copies thus has one vote, even if it is most of a language.
+
+    Within a panel, class shares are medians over the documents, so junk among them barely counts. The common
+    words are the most frequent ones of up to ``max_word_length`` letters. Only the ``max_languages`` largest
     languages with ``min_documents`` texts or more get a profile, which bounds what is collected. A null
     ``lang`` gets none. Ties go to the language or the word that sorts first.
     """
     texts = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
+    texts = with_computed(texts, panel=F.pmod(_least_pair_hash(), panels))
     counted = with_computed(texts, classes=_class_counts(), length=F.length("text"))
     # Rounding leaves a median a thousand distinct values to count, however many documents there are.
     shares = [F.round(F.col("classes")[at] / F.col("length"), 3) for at in range(len(_RARER_CLASSES) + 3)]
     languages = (
-        counted.groupBy("lang")
+        counted.groupBy("lang", "panel")
         .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("shares"))
+        .groupBy("lang")
+        .agg(F.sum("documents").alias("documents"), F.collect_list("shares").alias("panel_shares"))
         .where(F.col("documents") >= min_documents)
         .orderBy(F.desc("documents"), "lang")
         .take(max_languages)
     )
 
     profiled = texts.where(F.col("lang").isin([row.lang for row in languages]))
-    words = _word_counts(profiled, common_words, max_word_length)
+    words = _word_counts(profiled, common_words, max_word_length, panels)
     profiles = []
-    for lang, _, shares in languages:
+    for lang, _, panel_shares in languages:
         every_word, *common = sorted((row for row in words if row.lang == lang), key=lambda row: row.rank)
-        class_shares = [share / (sum(shares) or 1) for share in shares]
-        word_shares = [row.uses / every_word.uses for row in common]
+        medians = list(map(median, zip(*panel_shares)))
+        class_shares = [share / (sum(medians) or 1) for share in medians]
+        medians = [median(row.uses.get(panel, 0) / uses for panel, uses in every_word.uses.items()) for row in common]
+        word_shares = [share / max(sum(medians), 1) for share in medians]
         profiles.append(LanguageProfile(lang, class_shares, [row.word for row in common], word_shares))
     return profiles
 
@@ -159,22 +169,40 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _word_counts(texts: DataFrame, common_words: int, max_word_length: int) -> list[Row]:
-    """``lang, word, uses, rank`` for each language's common words, after a null word that stands for all its words."""
+def _least_pair_hash() -> Column:
+    """One MinHash value of the word pairs of ``text``, on which near copies mostly agree and other texts rarely do."""
+
+    def pair_hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
+
+    return F.array_min(let(F.split("text", " "), pair_hashes))
+
+
+def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, panels: int) -> list[Row]:
+    """``lang, word, uses, rank`` for each language's common words, after a null word that stands for all its words.
+
+    ``uses`` maps each panel that has the word to its count. Words are ranked by the median count, then by the sum.
+    """
 
     def leading(counts: DataFrame, *groups: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("uses"), "word"))
+        rank = F.row_number().over(Window.partitionBy(*groups).orderBy(F.desc("median"), F.desc("total"), "word"))
         return counts.withColumn("rank", rank).where(F.col("rank") <= common_words + 1)
 
     word = F.col("word")
     counts = (
-        texts.select("lang", F.explode(_words()).alias("word"))
-        .groupBy("lang", F.when(F.length(word) <= max_word_length, word).alias("word"))
+        texts.select("lang", "panel", F.explode(_words()).alias("word"))
+        .groupBy("lang", "panel", F.when(F.length(word) <= max_word_length, word).alias("word"))
         .count()
         .withColumn("word", F.explode(F.array(F.lit(None), F.coalesce(word, F.lit("")))))
         .where(word.isNull() | word.rlike(r"^[\p{L}\p{M}]+\z"))
+        .groupBy("lang", "panel", "word")
+        .agg(F.sum("count").alias("count"))
         .groupBy("lang", "word")
-        .agg(F.sum("count").alias("uses"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("panel", "count"))).alias("uses"),
+            F.get(F.sort_array(F.collect_list("count"), asc=False), panels // 2).alias("median"),
+            F.sum("count").alias("total"),
+        )
     )
     # Words are ranked within parts of a language first, so that no task gets rows from every other.
     return leading(leading(counts, "lang", F.pmod(F.xxhash64(word), 16)), "lang").collect()

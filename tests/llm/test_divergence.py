@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cupel.llm.divergence import LanguageProfile, fit_profiles, judge_quality
 from cupel.llm.jobs import apply_quality_rules
 from tests.llm import plain
-from tests.llm.corpus import ODD_ROWS, assert_carried, documents, given, prose
+from tests.llm.corpus import ODD_ROWS, assert_carried, documents, edited, given, prose
 from tests.support import assert_same_rows, final_plan, frame, rows
 
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -65,6 +65,15 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     assert [verdict for _, verdict in kept] == [True, False, True, False, True]
 
 
+@pytest.mark.parametrize("edits", [0, 3], ids=["copies", "near copies"])
+def test_a_group_that_is_most_of_a_language_does_not_become_its_profile(spark, edits):
+    shouting = prose(300, seed=100).upper()
+    texts = [prose(300, seed) for seed in range(60)] + [edited(shouting, edits, seed) for seed in range(140)]
+    docs = documents(spark, list(enumerate(texts)), "panel").withColumn("lang", F.lit("xx"))
+    kept = judge_quality(docs, fit_profiles(docs)).where("kept")
+    assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(60)])
+
+
 @pytest.mark.parametrize("texts", [[], ["1234567 ###"] * 10], ids=["empty", "no letters"])
 def test_a_table_with_nothing_to_learn_from_is_judged_all_the_same(spark, texts):
     docs = frame(spark, "doc_id long, text string, lang string", [(1, text, "xx") for text in texts])
