@@ -26,7 +26,7 @@ SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
 # The character classes are white space, plain letters, the three rarer ones, and everything else.
-_CONTROLS = r"\x09-\x0D"
+_CONTROLS = "\t\n\v\f\r"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22\x2D")
 
@@ -77,7 +77,10 @@ def fit_profiles(
     ``lang`` gets none. Ties go to the language or the word that sorts first.
     """
     texts = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
-    texts = with_computed(texts, panel=F.pmod(_least_pair_hash(), panels))
+    texts = with_computed(texts, words=_words())
+    # Near copies mostly agree on the least hash of their word pairs, and other texts rarely do.
+    least_pair = F.coalesce(F.array_min(_window_hashes(F.col("words"), 2)), F.xxhash64("text"))
+    texts = with_computed(texts, panel=F.pmod(least_pair, panels))
     counted = with_computed(texts, classes=_class_counts(), length=F.length("text"))
     # Rounding leaves a median a thousand distinct values to count, however many documents there are.
     shares = [F.round(F.col("classes")[at] / F.col("length"), 3) for at in range(len(_RARER_CLASSES) + 3)]
@@ -122,7 +125,7 @@ def judge_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
         words, n_words, nearest = F.col("words"), F.col("n_words"), F.col("nearest")
         lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
         rows = with_computed(rows, words=_words(), classes=_class_counts())
-        rows = with_computed(rows, windows=_window_hashes(words))
+        rows = with_computed(rows, windows=_window_hashes(words, REPEAT_WINDOW))
         rows = with_computed(rows, ordered=_ordered_windows(F.col("windows")))
         rows = with_computed(
             rows,
@@ -162,22 +165,17 @@ def jensen_shannon(left: Column, right: Column) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(text_or_empty(), F.lit(WORD), 0)
+    """The matches of ``WORD``. Splitting at one plain character is much faster than finding them."""
+    text = text_or_empty()
+    for control in _CONTROLS:
+        text = F.replace(text, F.lit(control), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _least_pair_hash() -> Column:
-    """One MinHash value of the word pairs of ``text``, on which near copies mostly agree and other texts rarely do."""
-
-    def pair_hashes(words: Column) -> Column:
-        return F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1)))
-
-    return F.array_min(let(F.split("text", " "), pair_hashes))
-
-
 def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, panels: int) -> list[Row]:
     """``lang, word, uses, rank`` for each language's common words, after a null word that stands for all its words.
 
@@ -190,7 +188,7 @@ def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, pane
 
     word = F.col("word")
     counts = (
-        texts.select("lang", "panel", F.explode(_words()).alias("word"))
+        texts.select("lang", "panel", F.explode("words").alias("word"))
         .groupBy("lang", "panel", F.when(F.length(word) <= max_word_length, word).alias("word"))
         .count()
         .withColumn("word", F.explode(F.array(F.lit(None), F.coalesce(word, F.lit("")))))
@@ -227,14 +225,14 @@ def _class_counts() -> Column:
     return let(F.replace(text, F.lit(" ")), split_up)
 
 
-def _window_hashes(words: Column) -> Column:
-    """A 64-bit hash of each five-word window, built from those of two and of four words."""
+def _window_hashes(words: Column, width: int) -> Column:
+    """A 64-bit hash of each run of ``width`` words."""
 
-    def joined(left: Column, right: Column, distance: int) -> Column:
-        return F.zip_with(left, F.slice(right, distance + 1, F.size(words)), lambda a, b: F.xxhash64(a, b))
+    def windows(hashes: Column) -> Column:
+        firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0)))
+        return F.transform(firsts, lambda first, at: F.xxhash64(first, *(hashes[at + n] for n in range(1, width))))
 
-    fours = let(joined(words, words, 1), lambda twos: joined(twos, twos, 2))
-    return F.slice(joined(fours, words, 4), 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
+    return let(F.transform(words, lambda word: F.xxhash64(word)), windows)
 
 
 def _ordered_windows(windows: Column) -> Column:
