@@ -112,7 +112,8 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10
 
     At most ``max_documents`` labelled ids are used, chosen by hash, and of their lines at most twice as many
     runs, again by hash. That bounds what is broadcast and what is collected. Null ids, null labels and ids
-    whose labels disagree teach nothing. With nothing to learn from, every line scores 0.5.
+    whose labels disagree teach nothing, and a repeated row counts once. With nothing to learn from, every line
+    scores 0.5.
     """
     prepare_workers(docs.sparkSession)
     chosen = (
@@ -126,7 +127,7 @@ def fit_line_quality(docs: DataFrame, labels: DataFrame, max_documents: int = 10
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select(F.xxhash64("doc_id", "text").alias("draw"), "label", "text")
     runs = examples.mapInArrow(_runs, "draw long, label int, features binary")
-    runs = runs.orderBy("draw").limit(2 * max_documents).toArrow()
+    runs = runs.distinct().orderBy("draw").limit(2 * max_documents).toArrow()
 
     width = Lines.of(pa.array([""])).features.shape[1]
     data, offsets = text_bytes(runs["features"].combine_chunks())

@@ -69,6 +69,14 @@ def test_a_score_is_the_length_weighted_mean_of_its_lines(spark, model):
     assert found.score == pytest.approx(np.average(found.line_scores, weights=[len(line.strip()) for line in lines]))
 
 
+def test_a_repeated_row_does_not_crowd_the_others_out_of_the_sample(spark):
+    texts = [(number, (str if number % 2 else shouted)(prose(200, number))) for number in range(20)]
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(20)])
+    once = fit_line_quality(documents(spark, texts), labels, max_documents=20)
+    repeated = fit_line_quality(documents(spark, texts + texts[:2] * 50), labels, max_documents=20)
+    assert repeated.crf.weights == pytest.approx(once.crf.weights)
+
+
 def test_odd_rows_each_get_a_score_that_their_neighbours_do_not_affect(spark, model):
     source = [*ODD_ROWS, (20, "a\n" * 20_000)]
     result = score_quality(documents(spark, source, "score"), model)
