@@ -65,10 +65,10 @@ def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     assert [verdict for _, verdict in kept] == [True, False, True, False, True]
 
 
-@pytest.mark.parametrize("edits", [0, 3], ids=["copies", "near copies"])
-def test_a_group_that_is_most_of_a_language_does_not_become_its_profile(spark, edits):
-    shouting = prose(300, seed=100).upper()
-    texts = [prose(300, seed) for seed in range(60)] + [edited(shouting, edits, seed) for seed in range(140)]
+@pytest.mark.parametrize(("edits", "space"), [(0, " "), (3, " "), (3, "\n")], ids=["copies", "near copies", "lists"])
+def test_a_group_that_is_most_of_a_language_does_not_become_its_profile(spark, edits, space):
+    shouting = [edited(prose(300, seed=100).upper(), edits, seed).replace(" ", space) for seed in range(140)]
+    texts = [prose(300, seed) for seed in range(60)] + shouting
     docs = documents(spark, list(enumerate(texts)), "panel").withColumn("lang", F.lit("xx"))
     kept = judge_quality(docs, fit_profiles(docs)).where("kept")
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(60)])

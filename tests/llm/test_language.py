@@ -6,7 +6,7 @@ import pytest
 
 from cupel.llm.jobs import predict_languages
 from cupel.llm.language import codebook, fit_language_model, identify_language
-from tests.llm.corpus import ODD_ROWS, assert_carried, documents, given, prose
+from tests.llm.corpus import ODD_ROWS, assert_carried, documents, edited, given, prose
 from tests.support import arrow_table, assert_same_rows, frame, rows
 
 SYLLABLES = {
@@ -56,6 +56,16 @@ def test_odd_rows_each_get_a_verdict(spark, model):
     assert_carried(result)
 
 
+@pytest.mark.parametrize("edits", [0, 2], ids=["copies", "near copies"])
+def test_a_mislabelled_group_that_is_most_of_a_language_does_not_redefine_it(spark, edits):
+    corpus = [(lang, prose(20 + seed, seed, syllables)) for lang, syllables in SYLLABLES.items() for seed in range(40)]
+    corpus += [("aa", edited(prose(300, 99, SYLLABLES["dd"]), edits, seed)) for seed in range(100)]
+    model = fit_language_model(frame(spark, "lang string, text string", corpus))
+    texts = [prose(words, 100, syllables) for words in (30, 300) for syllables in SYLLABLES.values()]
+    result = rows(identify_language(documents(spark, list(enumerate(texts))), model), "doc_id", "lang_pred")
+    assert [lang for _, lang in result] == 2 * list(SYLLABLES)
+
+
 def test_wrong_bits_are_corrected(model):
     margins = 3.0 * model.codes
     margins[:, [0, 5, 9]] *= -1
