@@ -108,9 +108,9 @@ def canonical_text(text: ColumnOrName) -> Column:
     return F.coalesce(canonical_if_at_risk(text), canonical_json(parse_document(text)), text)
 
 
-def canonical_if_at_risk(text: ColumnOrName) -> Column:
+def canonical_if_at_risk(text: ColumnOrName, edit: Callable[[object], object] | None = None) -> Column:
     """The few JSON texts that a variant could alter, made canonical by Python's parser; null for all others."""
-    return stock_json.canonical(F.when(as_column(text).rlike(_AT_RISK), as_column(text)))
+    return stock_json.canonical(F.when(as_column(text).rlike(_AT_RISK), as_column(text)), edit)
 
 
 def row_to_json(columns: Sequence[str]) -> Column:

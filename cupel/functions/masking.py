@@ -3,8 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cupel.functions.base import ColumnOrName, as_column
-from cupel.functions.documents import canonical_json, json_string, rewrite_matches, rewrite_tokens, with_member
+from cupel.functions.base import ColumnOrName, as_column, let
+from cupel.functions.documents import (
+    canonical_if_at_risk,
+    canonical_json,
+    json_string,
+    parse_document,
+    rewrite_matches,
+    rewrite_tokens,
+    with_member,
+)
 
 # Shown in place of the part of an address before the '@'.
 MASK = "XXXXX"
@@ -33,6 +41,22 @@ def redact_emails(document: ColumnOrName, email_path: str) -> Column:
     return rewrite_tokens(canonical_json(hidden), _redact_token)
 
 
+def redact_json_text(text: ColumnOrName, email_path: str) -> Column:
+    """``redact_emails`` for JSON text, also for the values that a variant would alter. Malformed text gives null."""
+    _, *email_keys = email_path.split(".")
+
+    def hide(value: object, keys: list[str]) -> object:
+        if not keys and type(value) is str:
+            return MASK + value[value.rindex("@") :] if "@" in value else MASK
+        if keys and isinstance(value, dict) and keys[0] in value:
+            return value | {keys[0]: hide(value[keys[0]], keys[1:])}
+        return value
+
+    exact = canonical_if_at_risk(text, lambda document: hide(document, email_keys))
+    ordinary = let(parse_document(text), lambda document: redact_emails(document, email_path))
+    return F.coalesce(rewrite_tokens(exact, _redact_token), ordinary)
+
+
 def _redact_token(token: Column) -> Column:
     def redact(word: Column) -> Column:
         return F.when(word.contains("@"), mask_email(word)).otherwise(word)

@@ -4,6 +4,7 @@ import json
 import math
 import re
 import sys
+from collections.abc import Callable
 from decimal import Decimal
 
 import pyarrow as pa
@@ -32,12 +33,16 @@ def is_well_formed(text: Column) -> Column:
     return F.arrow_udf(check_all, "boolean")(text)
 
 
-def canonical(text: Column) -> Column:
-    """The text as canonical JSON, with keys in code point order and nothing lost; null if it cannot be read."""
+def canonical(text: Column, edit: Callable[[object], object] | None = None) -> Column:
+    """The text as canonical JSON, with keys in code point order and nothing lost; null if it cannot be read.
+
+    ``edit`` may change the value before it is written. It sees numbers as a subclass of ``str``.
+    """
 
     def rewrite(text: str) -> str | None:
         try:
-            return _written(json.loads(text, parse_int=_integer, parse_float=_fraction, parse_constant=_refuse))
+            value = json.loads(text, parse_int=_integer, parse_float=_fraction, parse_constant=_refuse)
+            return _written(edit(value) if edit else value)
         except (ValueError, ArithmeticError, RecursionError):
             return None
 

@@ -8,12 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.functions.base import let
-from cupel.functions.documents import canonical_if_at_risk, is_empty_object, parse_document
-from cupel.functions.masking import redact_emails
+from cupel.functions.documents import is_empty_object
+from cupel.functions.masking import redact_json_text
 from cupel.operators.access import ACCESS_LEVELS, DENIED, MASKED, column_tags, read_as
 from cupel.operators.joins import find_orphans
-from cupel.operators.reuse import with_computed
 from cupel.plans.common import SeededWarehouse
 from cupel.plans.customers import EMAIL_PATH, EVENT_ORDER
 from cupel.plans.gold import sales_performance_view
@@ -76,10 +74,8 @@ def masked_sales_view(
 def redact_quarantine_emails(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a copy of the quarantine with the addresses in customer payloads masked and unreadable ones withheld."""
     warehouse = SeededWarehouse(spark, data_dir, root)
-    redacted = let(parse_document("rejected_payload"), lambda document: redact_emails(document, EMAIL_PATH))
-    is_customer = F.col("table_name") == CUSTOMERS.name
-    rejects = with_computed(warehouse.read(INVALID_RECORDS), redacted=F.when(is_customer, redacted))
-    payload = F.coalesce(canonical_if_at_risk("redacted"), "redacted", F.when(~is_customer, F.col("rejected_payload")))
+    rejects, is_customer = warehouse.read(INVALID_RECORDS), F.col("table_name") == CUSTOMERS.name
+    payload = F.when(is_customer, redact_json_text("rejected_payload", EMAIL_PATH)).otherwise(F.col("rejected_payload"))
     warehouse.replace(REDACTED_RECORDS, rejects.withColumn("rejected_payload", payload))
     return warehouse.read(REDACTED_RECORDS)
 

@@ -58,6 +58,17 @@ def test_redaction_of_the_given_quarantine_matches_a_plain_walk(spark, small_dir
     assert_same_rows(redact_quarantine_emails(spark, small_dir).select("record_key", "rejected_payload"), expected)
 
 
+@pytest.mark.parametrize(
+    ("email", "masked"), [('"a b@c@x.example"', '"XXXXX@x.example"'), ('""', '"XXXXX"'), ("7", "7"), ("null", "null")]
+)
+def test_redaction_keeps_huge_numbers_and_half_surrogate_pairs(spark, tmp_path, email, masked):
+    layout = r'{"fields":{"email":{"stringValue":%s}},"half":"\ud800 %s","huge":1e+400}'
+    raw, expected = layout % (email, "a@x.example"), layout % (masked, "XXXXX@x.example")
+    rejects = [("customers", "key", "reason", payload, RUN_TIME) for payload in (raw, expected, raw[:-1])]
+    copy = redact_quarantine_emails(spark, write_inputs(tmp_path, invalid_records=rejects))
+    assert_same_rows(copy.select("rejected_payload"), [(expected,), (expected,), (None,)])
+
+
 def test_a_masked_reader_gets_redacted_payloads_but_no_raw_ones(spark, tmp_path):
     payloads = [("customers", '{"note": "ask a@x.example"}'), ("customers", '{"cut": "a@x.example'), ("orders", "{ }")]
     rejects = [(entity, str(key), "reason", payload, RUN_TIME) for key, (entity, payload) in enumerate(payloads)]
