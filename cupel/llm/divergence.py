@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.base import let
-from cupel.llm.frames import annotate, text_or_empty
+from cupel.llm.frames import annotate, store, text_or_empty, workspace
 from cupel.operators.reuse import with_computed
 
 # In Java, white space is the space and the ASCII controls from tab to carriage return.
@@ -29,6 +29,7 @@ REPEAT_WINDOW = 5
 _CONTROLS = "\t\n\v\f\r"
 _PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:'\x22\x2D")
+_CLASSES = range(len(_RARER_CLASSES) + 3)
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,7 @@ def fit_profiles(
     max_languages: int = 256,
     panels: int = 7,
 ) -> list[LanguageProfile]:
-    """A profile for each ``lang`` of ``docs``, from all of its documents.
+    """A profile for each ``lang`` of ``docs``, from all of its documents, in one pass over them.
 
     The documents are dealt into ``panels`` so that copies and near copies stay together, and each share of a
     profile is the median over the panels. A group of copies thus has one vote, even if it is most of a language.
@@ -76,26 +77,13 @@ def fit_profiles(
     languages with ``min_documents`` texts or more get a profile, which bounds what is collected. A null
     ``lang`` gets none. Ties go to the language or the word that sorts first.
     """
-    texts = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(WORD))
-    texts = with_computed(texts, words=_words())
-    # Near copies mostly agree on the least hash of their word pairs, and other texts rarely do.
-    least_pair = F.coalesce(F.array_min(_window_hashes(F.col("words"), 2)), F.xxhash64("text"))
-    texts = with_computed(texts, panel=F.pmod(least_pair, panels))
-    counted = with_computed(texts, classes=_class_counts(), length=F.length("text"))
-    # Rounding leaves a median a thousand distinct values to count, however many documents there are.
-    shares = [F.round(F.col("classes")[at] / F.col("length"), 3) for at in range(len(_RARER_CLASSES) + 3)]
-    languages = (
-        counted.groupBy("lang", "panel")
-        .agg(F.count("*").alias("documents"), F.array(*map(F.median, shares)).alias("shares"))
-        .groupBy("lang")
-        .agg(F.sum("documents").alias("documents"), F.collect_list("shares").alias("panel_shares"))
-        .where(F.col("documents") >= min_documents)
-        .orderBy(F.desc("documents"), "lang")
-        .take(max_languages)
-    )
+    with workspace(docs.sparkSession) as work:
+        tallies = store(_tallies(docs, max_word_length, panels), work)
+        languages = _class_medians(tallies).where(F.col("documents") >= min_documents)
+        languages = languages.orderBy(F.desc("documents"), "lang").take(max_languages)
+        profiled = tallies.where(F.col("lang").isin([row.lang for row in languages]))
+        words = _word_counts(profiled, common_words, panels)
 
-    profiled = texts.where(F.col("lang").isin([row.lang for row in languages]))
-    words = _word_counts(profiled, common_words, max_word_length, panels)
     profiles = []
     for lang, _, panel_shares in languages:
         every_word, *common = sorted((row for row in words if row.lang == lang), key=lambda row: row.rank)
@@ -124,18 +112,18 @@ def judge_quality(docs: DataFrame, profiles: Sequence[LanguageProfile], limits:
     def add_columns(rows: DataFrame) -> DataFrame:
         words, n_words, nearest = F.col("words"), F.col("n_words"), F.col("nearest")
         lines = F.filter(F.split(text_or_empty(), "\n"), lambda line: line.rlike(WORD))
-        rows = with_computed(rows, words=_words(), classes=_class_counts())
+        rows = _with_words_and_classes(rows)
         rows = with_computed(rows, windows=_window_hashes(words, REPEAT_WINDOW))
         rows = with_computed(rows, ordered=_ordered_windows(F.col("windows")))
         rows = with_computed(
             rows,
             n_words=F.size(words).cast("long"),
             word_chars=(F.length(text_or_empty()) - F.col("classes")[0]).cast("long"),
-            n_symbols=F.regexp_count(text_or_empty(), F.lit(SYMBOL)).cast("long"),
+            n_symbols=F.regexp_count("marks", F.lit(SYMBOL)).cast("long"),
             n_dup_lines=let(lines, lambda all_: F.size(all_) - F.size(F.array_distinct(all_))).cast("long"),
             n_repeat_words=_repeated_words(F.col("windows"), F.col("ordered")).cast("long"),
         )
-        rows = rows.drop("windows", "ordered")
+        rows = rows.drop("marks", "windows", "ordered")
         too_repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
         rows = with_computed(
             rows,
@@ -164,19 +152,74 @@ def jensen_shannon(left: Column, right: Column) -> Column:
     return F.sqrt(F.greatest(_total(F.zip_with(left, right, lambda p, q: part(p, q) + part(q, p))) / 2, F.lit(0.0)))
 
 
-def _words() -> Column:
-    """The matches of ``WORD``. Splitting at one plain character is much faster than finding them."""
-    text = text_or_empty()
-    for control in _CONTROLS:
-        text = F.replace(text, F.lit(control), F.lit(" "))
-    return F.array_remove(F.split(text, " "), "")
+def _with_words_and_classes(rows: DataFrame) -> DataFrame:
+    """``rows`` with the ``words`` of ``text``, its characters counted by ``classes``, and its ``marks``.
+
+    Marks are what is neither a space nor a plain letter. They are few, so they can be searched many times.
+    """
+    text, unspaced, marks = text_or_empty(), F.col("unspaced"), F.col("marks")
+    rows = with_computed(rows, unspaced=F.replace(text, F.lit(" ")))
+    # Java tests for a to z much faster than for a Unicode category.
+    rows = with_computed(rows, marks=_without(_without(unspaced, "a-z"), _PLAIN_LETTERS))
+
+    def classes(found: Column) -> Column:
+        blanks = F.octet_length(text) - F.octet_length(unspaced) + found[0]
+        letters, others = F.length(unspaced) - F.length(marks), F.length(marks) - _total(found).cast("int")
+        return F.concat(F.array(blanks, letters), F.slice(found, 2, len(_RARER_CLASSES)), F.array(others))
+
+    found = F.array(*(F.length(_without(marks, f"^{members}")) for members in (_CONTROLS, *_RARER_CLASSES)))
+    # Splitting at one plain character is much faster than finding the matches of ``WORD``.
+    spaced = F.when(marks.rlike(f"[{_CONTROLS}&&[^\n]]"), F.regexp_replace(text, f"[{_CONTROLS}]", " "))
+    words = F.array_remove(F.split(spaced.otherwise(F.replace(text, F.lit("\n"), F.lit(" "))), " "), "")
+    return with_computed(rows, words=words, classes=let(found, classes)).drop("unspaced")
+
+
+def _without(text: Column, members: str) -> Column:
+    return F.regexp_replace(text, f"[{members}]+", "")
 
 
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, panels: int) -> list[Row]:
+def _tallies(docs: DataFrame, max_word_length: int, panels: int) -> DataFrame:
+    """For each ``lang`` and ``panel``, the ``count`` of each ``word``, and of texts with a ``share`` of a ``class``.
+
+    Words over ``max_word_length`` are counted together, as the empty word.
+    """
+    texts = docs.select("lang", "text").where(F.col("lang").isNotNull())
+    texts = _with_words_and_classes(texts).where(F.size("words") > 0)
+    # Near copies mostly agree on the least hash of their word pairs, and other texts rarely do.
+    least_pair = F.coalesce(F.array_min(_window_hashes(F.col("words"), 2)), F.xxhash64("text"))
+    # Rounding leaves a median a thousand distinct values to count, however many documents there are.
+    shares = F.transform("classes", lambda count: F.round(count / F.length("text"), 3))
+    texts = with_computed(texts, panel=F.pmod(least_pair, panels), shares=shares)
+    # The first entries of a text have no word, and stand for its classes.
+    slots = F.concat(F.array_repeat(F.lit(None).cast("string"), len(_CLASSES)), "words")
+    entries, word = texts.select("lang", "panel", "shares", F.posexplode(slots).alias("at", "word")), F.col("word")
+    return entries.groupBy(
+        "lang",
+        "panel",
+        F.when(F.length(word) > max_word_length, "").otherwise(word).alias("word"),
+        F.when(word.isNull(), F.col("at")).alias("class"),
+        F.get("shares", "at").alias("share"),
+    ).count()
+
+
+def _class_medians(tallies: DataFrame) -> DataFrame:
+    """``lang, documents, panel_shares``: for each panel of a language, the median share of each class."""
+    shares = [F.percentile(F.when(F.col("class") == at, F.col("share")), 0.5, F.col("count")) for at in _CLASSES]
+    documents = F.sum(F.when(F.col("class") == 0, F.col("count")))
+    return (
+        tallies.where(F.col("word").isNull())
+        .groupBy("lang", "panel")
+        .agg(documents.alias("documents"), F.array(*shares).alias("shares"))
+        .groupBy("lang")
+        .agg(F.sum("documents").alias("documents"), F.collect_list("shares").alias("panel_shares"))
+    )
+
+
+def _word_counts(tallies: DataFrame, common_words: int, panels: int) -> list[Row]:
     """``lang, word, uses, rank`` for each language's common words, after a null word that stands for all its words.
 
     ``uses`` maps each panel that has the word to its count. Words are ranked by the median count, then by the sum.
@@ -188,10 +231,8 @@ def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, pane
 
     word = F.col("word")
     counts = (
-        texts.select("lang", "panel", F.explode("words").alias("word"))
-        .groupBy("lang", "panel", F.when(F.length(word) <= max_word_length, word).alias("word"))
-        .count()
-        .withColumn("word", F.explode(F.array(F.lit(None), F.coalesce(word, F.lit("")))))
+        tallies.where(word.isNotNull())
+        .withColumn("word", F.explode(F.array(F.lit(None), word)))
         .where(word.isNull() | word.rlike(r"^[\p{L}\p{M}]+\z"))
         .groupBy("lang", "panel", "word")
         .agg(F.sum("count").alias("count"))
@@ -206,25 +247,6 @@ def _word_counts(texts: DataFrame, common_words: int, max_word_length: int, pane
     return leading(leading(counts, "lang", F.pmod(F.xxhash64(word), 16)), "lang").collect()
 
 
-def _class_counts() -> Column:
-    """The characters of ``text`` in each class. Most are spaces or a to z, so only the rest is searched repeatedly."""
-    text = text_or_empty()
-
-    def count(spaces: Column, rest: Column) -> Column:
-        def found(members: str) -> Column:
-            return F.length(F.regexp_replace(rest, f"[^{members}]+", ""))
-
-        letters = F.length(text) - spaces - F.length(rest) + found(_PLAIN_LETTERS)
-        others = F.length(F.regexp_replace(rest, f"[{_CONTROLS}{_PLAIN_LETTERS}{''.join(_RARER_CLASSES)}]+", ""))
-        return F.array(spaces + found(_CONTROLS), letters, *map(found, _RARER_CLASSES), others)
-
-    def split_up(unspaced: Column) -> Column:
-        spaces = F.octet_length(text) - F.octet_length(unspaced)
-        return let(F.regexp_replace(unspaced, "[a-z]+", ""), lambda rest: count(spaces, rest))
-
-    return let(F.replace(text, F.lit(" ")), split_up)
-
-
 def _window_hashes(words: Column, width: int) -> Column:
     """A 64-bit hash of each run of ``width`` words."""
 
@@ -277,10 +299,14 @@ def _nearest_profile(classes: Column, words: Column, profiles: Sequence[Language
     def with_rest(shares: Column) -> Column:
         return F.array_append(shares, F.greatest(1 - _total(shares), F.lit(0.0)))
 
-    def distances(profile: Column, common: Column, class_shares: Column) -> Column:
-        word_shares = F.transform(
-            profile.common_words, lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / F.size(words)
-        )
+    def count_each(common: Column) -> Column:
+        def entry(word: Column) -> Column:
+            return F.struct(word, F.size(common) - F.size(F.array_remove(common, word)))
+
+        return F.map_from_entries(F.transform(F.array_distinct(common), entry))
+
+    def distances(profile: Column, uses: Column, class_shares: Column) -> Column:
+        word_shares = F.transform(profile.common_words, lambda word: F.coalesce(uses[word], F.lit(0)) / F.size(words))
         return F.struct(
             profile.lang.alias("lang"),
             jensen_shannon(class_shares, profile.class_shares).alias("classes"),
@@ -288,10 +314,11 @@ def _nearest_profile(classes: Column, words: Column, profiles: Sequence[Language
         )
 
     def nearest(own: Column) -> Column:
-        measured = F.transform(known, lambda profile: distances(profile, own.common, own.class_shares))
+        measured = F.transform(known, lambda profile: distances(profile, own.uses, own.class_shares))
         ranked = F.transform(measured, lambda to: F.struct((to.classes + to.words).alias("sum"), to.alias("to")))
         return F.array_min(ranked).to
 
-    common = F.filter(words, lambda word: word.isin(vocabulary))
+    # Words are counted once for all profiles, so a further language does not cost another pass over them.
+    uses = let(F.filter(words, lambda word: word.isin(vocabulary)), count_each)
     class_shares = let(_total(classes), lambda total: F.transform(classes, lambda count: count / total))
-    return let(F.struct(common.alias("common"), class_shares.alias("class_shares")), nearest)
+    return let(F.struct(uses.alias("uses"), class_shares.alias("class_shares")), nearest)

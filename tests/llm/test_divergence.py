@@ -1,6 +1,7 @@
 import math
 import random
 import re
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,21 @@ def test_distances_are_those_to_the_nearest_profile(spark):
     assert_same_rows(result.select("doc_id", "nearest_lang", "class_distance", "word_distance"), expected)
 
 
+def test_a_profile_has_the_median_class_shares_and_the_pooled_word_shares(spark):
+    counted = {
+        "ab ab\tC 1.#": (3, 4, 1, 1, 1, 1),
+        "ab\né overlong": (2, 11, 0, 0, 0, 0),
+        "É\r\nab  22": (4, 2, 1, 2, 0, 0),
+    }
+    texts = [*counted, "ab ab\tC 1.#"]
+    corpus = frame(spark, "lang string, text string", [("xx", text) for text in (*texts, " \n", None)])
+    [profile] = fit_profiles(corpus, min_documents=4, panels=1)
+    medians = [median(round(counted[text][at] / len(text), 3) for text in texts) for at in range(6)]
+    assert profile.class_shares == pytest.approx([share / sum(medians) for share in medians])
+    assert dict(zip(profile.common_words, profile.word_shares)) == {"ab": 6 / 14, "C": 2 / 14, "É": 1 / 14, "é": 1 / 14}
+    assert fit_profiles(corpus, min_documents=5) == []
+
+
 def test_divergent_texts_go_unless_they_are_too_short_to_tell(spark):
     corpus = [("xx", prose(200, seed)) for seed in range(12)] + [("rare", "### " * 9), (None, "a"), ("xx", None)]
     profiles = fit_profiles(frame(spark, "lang string, text string", corpus).withColumn("classes", F.lit(1)))
