@@ -1,19 +1,19 @@
 """Loading a folder of CSV files into any table, again whenever a file is overwritten."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.sources.csv_files import CsvLayout, failed_files, file_records
-from cupel.sources.text_files import read_data_lines
+from cupel.sources.text_files import list_files, read_data_lines
 from cupel.storage.folders import FileVersion, Folder
 from cupel.storage.scratch import materialize, scratch_folder
 from cupel.storage.warehouse import Warehouse
 from cupel.tables import FAILED_FILES, SEEN_FILES, Table
 
-_LISTING = pa.schema({"file": pa.string(), "modified_ms": pa.int64(), "size": pa.int64()})
+_VERSION = list(FileVersion._fields)
 
 
 class FolderLoader:
@@ -30,42 +30,44 @@ class FolderLoader:
 
     def load_all(self) -> DataFrame:
         """Load every file, seen before or not. Log the files that failed, and return them."""
-        return self._load(self._listing())
+        with self._listing() as listing:
+            return self._load(listing)
 
     def sync(self) -> None:
         """Load the files that are new, or whose modification time or size has changed, since the last pass.
 
         A pass notes its files first and logs its failures last, so one that was stopped is finished here.
         """
-        warehouse, listing = self.warehouse, self._listing()
+        warehouse = self.warehouse
         seen = warehouse.read(SEEN_FILES).where(F.col("target_table") == str(self.target))
         last = seen.agg(F.max("load_pass")).first()[0] or 0
-        if last and not warehouse.has_load(FAILED_FILES, self._load_id(last)):
-            self._finish(last, seen.where(F.col("load_pass") == last), listing)
-
-        listed = pa.Table.from_pylist([version._asdict() for version in listing], _LISTING)
-        new = warehouse.spark.createDataFrame(listed).join(seen, _LISTING.names, "left_anti")
-        if not new.isEmpty():
-            noted = new.withColumns({"target_table": F.lit(str(self.target)), "load_pass": F.lit(last + 1)})
-            self._finish(last + 1, warehouse.append(SEEN_FILES, noted, self._load_id(last + 1)), listing)
-
-    def _listing(self) -> list[FileVersion]:
-        start = f"{self.bucket}/{self.layout.prefix}"
-        below = Folder(self.warehouse.spark, start.rpartition("/")[0]).files(self.layout.suffix)
-        return [version for version in below if version.file.startswith(start)]
+        with self._listing() as listing:
+            if last and not warehouse.has_load(FAILED_FILES, self._load_id(last)):
+                # The files that no longer stand as they were noted belong to the next pass.
+                self._load(listing.join(seen.where(F.col("load_pass") == last), _VERSION, "left_semi"), last)
+
+            new = listing.join(seen, _VERSION, "left_anti")
+            if not new.isEmpty():
+                noted = new.withColumns({"target_table": F.lit(str(self.target)), "load_pass": F.lit(last + 1)})
+                self._load(warehouse.append(SEEN_FILES, noted, self._load_id(last + 1)), last + 1)
+
+    @contextmanager
+    def _listing(self) -> Iterator[DataFrame]:
+        spark, start = self.warehouse.spark, f"{self.bucket}/{self.layout.prefix}"
+        scratch = scratch_folder(spark)
+        try:
+            below = list_files(Folder(spark, start.rpartition("/")[0]), self.layout.suffix, scratch)
+            yield below.where(F.col("file").startswith(start))
+        finally:
+            scratch.delete()
 
     def _load_id(self, load_pass: int) -> str:
         return f"{self.target}-pass-{load_pass}"
 
-    def _finish(self, load_pass: int, noted: DataFrame, listing: Sequence[FileVersion]) -> None:
-        """Load the noted files that still stand as they were noted. The others belong to the next pass."""
-        versions = {FileVersion(*row) for row in noted.select(_LISTING.names).collect()}
-        self._load([version for version in listing if version in versions], load_pass)
-
-    def _load(self, files: Sequence[FileVersion], load_pass: int | None = None) -> DataFrame:
+    def _load(self, files: DataFrame, load_pass: int | None = None) -> DataFrame:
         scratch, load_id = scratch_folder(self.warehouse.spark), load_pass and self._load_id(load_pass)
         try:
-            lines = read_data_lines(self.warehouse.spark, files, scratch)
+            lines = read_data_lines(self.bucket, files, scratch)
             failed = materialize(failed_files(lines, self.layout), scratch)
             origin = {
                 "object_name": F.substr("file", F.lit(len(f"{self.bucket}/") + 1)),

@@ -1,8 +1,16 @@
-"""The data lines of text files, whatever their names. Large files are split between tasks."""
+"""The text files of a folder and their data lines, whatever their names.
 
+Tasks list the folders and read the files, many small ones at a time and a large one in parts. Only on a
+file system that Arrow cannot open, and for compressed files, do names pass through the application.
+"""
+
+import math
+import re
 import sys
 from collections.abc import Iterator, Sequence
+from functools import cache, partial, reduce
 from io import BufferedReader
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -12,54 +20,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.joins import exclude_known
-from cupel.storage.folders import FileVersion, Folder, literal_pattern
+from cupel.storage.folders import Folder, literal_pattern
 from cupel.storage.scratch import materialize
 
-# The part of a hidden file that is read at once.
+# The part of a file that is read at once, which is also about what one task reads.
 RANGE_BYTES = 16 * 2**20
 
-_LINES = "file string, in_first_split boolean, line string"
+# Opening a file counts as reading this much.
+OPEN_BYTES = 2 * 2**10
+
+# A task enters this many of the subfolders that it finds. The others are shared out anew.
+FOLDERS_PER_TASK = 64
+
+# The endings by which Spark's reader knows a file to be compressed.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+
+_BATCH_ROWS = 10_000
+_FILES, _LINES = "file string, modified_ms long, size long", "file string, line string"
+_FILE = pa.struct({"file": pa.string(), "modified_ms": pa.int64(), "size": pa.int64()})
+
 
+def list_files(folder: Folder, suffix: str = "", scratch: Folder | None = None) -> DataFrame:
+    """``(file, modified_ms, size)`` for the files at any depth whose names end in ``suffix``, as they stand now."""
+    spark, levels = folder.spark, []
+    if not _arrow_opens(folder):
+        return spark.createDataFrame(pa.Table.from_struct_array(pa.array(map(tuple, folder.files(suffix)), _FILE)))
+    folders = spark.range(0, 1, 1, 1).select(F.lit(str(folder).removesuffix("/")).alias("file"))
+    while True:
+        levels.append(materialize(folders.mapInArrow(partial(_list_folders, suffix), _FILES), scratch))
+        left = levels[-1].where(F.col("size").isNull()).select("file")
+        if left.isEmpty():
+            return reduce(DataFrame.union, levels).where(F.col("size").isNotNull())
+        folders = left.repartition(spark.sparkContext.defaultParallelism)
 
-def read_data_lines(spark: SparkSession, files: Sequence[FileVersion], scratch: Folder | None = None) -> DataFrame:
-    """``(file, line)`` for every line but a file's first, whatever it holds, and the empty ones.
+
+def read_data_lines(folder: Folder, files: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """``(file, line)`` for every line of some ``files`` of ``folder`` but a file's first and the empty ones.
 
     Lines end in LF or CRLF. The files are read once, into ``scratch``, so what is checked is what is loaded even
     if a file is overwritten meanwhile.
     """
-    hidden = {version for version in files if version.file.rpartition("/")[2].startswith(("_", "."))}
-    patterns = [literal_pattern(version.file) for version in files if version not in hidden]
-    lines = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
+    # Spark's file sources refuse names that start with an underscore or a dot.
+    is_hidden = F.col("file").rlike(r"/[_.][^/]*\z")
+    needs_spark = ~is_hidden & (F.col("file").rlike(_COMPRESSED) | F.lit(not _arrow_opens(folder)))
+    costs = dict(files.groupBy(needs_spark).agg(F.sum(F.col("size") + OPEN_BYTES)).collect())
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(RANGE_BYTES))).alias("start")
+    ranges = files.where(~needs_spark & (F.col("size") > 0)).select("file", starts)
+    tasks = max(math.ceil(costs.get(False, 0) / RANGE_BYTES), folder.spark.sparkContext.defaultParallelism)
+    lines = materialize(ranges.repartition(tasks).mapInArrow(partial(_read_ranges, RANGE_BYTES), _LINES), scratch)
+    if True in costs:
+        names = [row.file for row in files.where(needs_spark).select("file").collect()]
+        lines = lines.union(_read_with_spark(folder.spark, names, scratch))
+    return lines.select("file", F.regexp_replace("line", r"\r\z", "").alias("line")).where(F.col("line") != "")
+
+
+def _read_with_spark(spark: SparkSession, files: Sequence[str], scratch: Folder | None) -> DataFrame:
+    lines = spark.read.text(list(map(literal_pattern, files)), lineSep="\n", recursiveFileLookup=True).select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
         F.col("value").alias("line"),
     )
-    # Spark's file sources refuse names that start with an underscore or a dot, so tasks read those themselves.
-    if ranges := [(version.file, start) for version in hidden for start in range(0, version.size, RANGE_BYTES)]:
-        table = pa.table([*zip(*ranges), [RANGE_BYTES] * len(ranges)], names=["file", "start", "length"])
-        tasks = min(len(ranges), spark.sparkContext.defaultParallelism)
-        lines = lines.union(spark.createDataFrame(table).repartition(tasks).mapInArrow(_read_ranges, _LINES))
-
     lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()), scratch)
     headers = lines.where("in_first_split").groupBy("file").agg(F.min("position").alias("position"))
-    data = exclude_known(lines, materialize(headers.drop("file"), scratch), "position")
-    return data.select("file", F.regexp_replace("line", r"\r\z", "").alias("line")).where(F.col("line") != "")
+    return exclude_known(lines, materialize(headers.drop("file"), scratch), "position").select("file", "line")
+
+
+def _arrow_opens(folder: Folder) -> bool:
+    try:
+        system, path = _Locator()(str(folder))
+        return system.get_file_info(path).type == fs.FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+class _Locator:
+    """Gives the file system of a URI and the path on it. Each file system is connected to once."""
+
+    def __init__(self):
+        self._connect = cache(lambda top: fs.FileSystem.from_uri(quote(f"{top}/", safe=":/@")))
+
+    def __call__(self, uri: str) -> tuple[fs.FileSystem, str]:
+        top, below = re.fullmatch(r"([^:]+:(?://[^/]*)?)/?(.*)", re.sub("^s3a:", "s3:", uri), re.DOTALL).groups()
+        system, root = self._connect(top)
+        return system, f"{root.rstrip('/')}/{below}"
+
+
+def _list_folders(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The files of each folder and, without a size, the subfolders that are still to be listed."""
+
+    def entries() -> Iterator[tuple[str, int | None, int | None]]:
+        locate, entered = _Locator(), 0
+        for folders in (batch["file"].to_pylist() for batch in batches):
+            while folders:
+                system, path = locate(folder := folders.pop())
+                for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                    uri = f"{folder}/{entry.base_name}"
+                    if entry.type != fs.FileType.Directory:
+                        # Hadoop keeps a checksum file beside each local file that it writes.
+                        if entry.is_file and uri.endswith(suffix) and not re.fullmatch(r"\..*\.crc", entry.base_name):
+                            yield uri, entry.mtime_ns // 10**6, entry.size
+                    elif (entered := entered + 1) <= FOLDERS_PER_TASK:
+                        folders.append(uri)
+                    else:
+                        yield uri, None, None
+
+    for some in batched(entries(), _BATCH_ROWS):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, _FILE))
 
 
-def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that start within each byte range."""
+def _read_ranges(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines that start within each byte range, but for a file's first."""
+    locate, files, lines, held = _Locator(), [], [], 0
     for part in (part for batch in batches for part in batch.to_pylist()):
-        system, path = fs.FileSystem.from_uri(quote(part["file"].replace("s3a://", "s3://", 1), safe=":/"))
+        system, path = locate(part["file"])
         with BufferedReader(system.open_input_file(path)) as file:
-            if part["start"]:
-                file.seek(part["start"] - 1)
-                file.readline()
-            lines = []
-            while file.tell() < part["start"] + part["length"] and (line := file.readline()):
+            # This skips the header, or the rest of a line that belongs to the range before.
+            at = file.seek(max(part["start"] - 1, 0)) + len(file.readline())
+            while at < part["start"] + length and (line := file.readline()):
+                files.append(part["file"])
                 lines.append(line.removesuffix(b"\n").decode(errors="replace"))
-        columns = pa.repeat(part["file"], len(lines)), pa.repeat(not part["start"], len(lines))
-        yield pa.record_batch([*columns, pa.array(lines, pa.string())], names=["file", "in_first_split", "line"])
+                at, held = at + len(line), held + len(line)
+                if held >= length or len(lines) >= _BATCH_ROWS:
+                    yield pa.record_batch({"file": files, "line": lines})
+                    files, lines, held = [], [], 0
+    if lines:
+        yield pa.record_batch({"file": files, "line": lines})
 
 
-# The function above travels with the tasks, so the executors need no copy of this package.
+# The functions above travel with the tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
