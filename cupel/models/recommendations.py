@@ -1,11 +1,17 @@
 """Product recommendations from the tastes of all buyers."""
 
+import sys
 from datetime import date
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.models.tastes import PRIOR_PURCHASES, Tastes, fit_tastes
+from cupel.models.tastes import PRIOR_PURCHASES, Tastes, basket_owners, fit_tastes
 from cupel.operators.joins import lookup
 from cupel.operators.ranking import top_k_per_group
 from cupel.operators.windows import SlicedWindow, running_sum
@@ -18,6 +24,9 @@ NEGLIGIBLE = 0.05
 # The list of all products by their number of buyers, which every customer draws on.
 _BEST_SELLERS = -1
 
+# About how many places of the lists are scored at once.
+_CHUNK = 500_000
+
 
 def recommendations(purchases: DataFrame, k: int) -> DataFrame:
     """For each buyer, the best ``k`` of the products they have not bought, or all if there are fewer.
@@ -27,16 +36,17 @@ def recommendations(purchases: DataFrame, k: int) -> DataFrame:
     Every purchase and every product is in the model. Rather than score each buyer against the catalogue,
     each taste ranks its products once, and a buyer reads the lists of their own tastes from the top. Someone
     who bought n products reads n + 3k places, so no list can run out before it has offered 3k new ones.
+    A shard of buyers gets the top of each list once, and passes on only the products that can make the best ``k``.
     """
     n_purchases = purchases.count()
     if not n_purchases:
         return purchases.select("customer_id", F.lit(1).alias("position"), "product_id")
     tastes = fit_tastes(purchases, n_purchases)
-    places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("bought") + 3 * k))
-    offers = lookup(_leanings(tastes, n_purchases).withColumn("place", places), _lists(tastes), ["taste", "place"])
-    scores = offers.groupBy("customer_id", "product_id").agg(F.sum(F.col("weight") * F.col("count")).alias("score"))
-    owned = purchases.withColumn("is_owned", F.lit(True))
-    unbought = scores.join(owned, ["customer_id", "product_id"], "left").where(F.col("is_owned").isNull())
+    totals, keys = tastes.totals, purchases.select("customer_id", "product_id").schema.toNullable().toDDL()
+    shards = tastes.customers.groupBy("shard").cogroup(_list_tops(tastes, k).groupBy("shard"))
+    unbought = shards.applyInArrow(
+        lambda customers, lists: _contenders(customers, lists, totals, n_purchases, k), f"{keys}, score double"
+    )
     # Sums differ in their last digits with the order of their terms, which must not decide a tie.
     best_first = [F.round(F.log("score"), 4).desc(), F.col("product_id")]
     return top_k_per_group(unbought, ["customer_id"], best_first, k).select("customer_id", "position", "product_id")
@@ -60,12 +70,56 @@ def _lists(tastes: Tastes) -> DataFrame:
     return ranked.select("taste", "place", "product_id", "count")
 
 
-def _leanings(tastes: Tastes, n_purchases: int) -> DataFrame:
-    """``customer_id, bought, taste, weight``: how much one purchase on each list adds to a product's chance."""
-    weights = F.zip_with("shares", F.lit(tastes.totals.tolist()), lambda share, total: share / total)
-    customers = tastes.customers.withColumn("weights", weights)
-    own = customers.select("customer_id", "bought", "shares", F.posexplode("weights").alias("taste", "weight"))
-    own = own.where(F.col("shares")[F.col("taste")] >= NEGLIGIBLE).drop("shares")
+def _list_tops(tastes: Tastes, k: int) -> DataFrame:
+    """The ``_lists`` for each ``shard``, as far down as any of its customers reads them."""
+    shares = F.posexplode(F.array_prepend("shares", F.lit(1).cast("float"))).alias("index", "share")
+    readers = tastes.customers.select("shard", "bought", shares).where(F.col("share") >= NEGLIGIBLE)
+    depths = readers.groupBy("shard", "index").agg(F.max("bought").alias("bought"))
+    places = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("bought") + 3 * k)).alias("place")
+    wanted = depths.select("shard", (F.col("index") + _BEST_SELLERS).alias("taste"), places)
+    return materialize(lookup(wanted, _lists(tastes), ["taste", "place"]))
+
+
+def _leanings(shares: np.ndarray, totals: np.ndarray, n_purchases: int) -> np.ndarray:
+    """How much one purchase on each list adds to a product's chance with each customer. The best sellers come first."""
+    weights = shares / totals
     # The prior purchases of every taste follow the best sellers.
-    prior = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight) * PRIOR_PURCHASES / n_purchases
-    return own.union(customers.select("customer_id", "bought", F.lit(_BEST_SELLERS), prior))
+    prior = weights.sum(axis=1) * PRIOR_PURCHASES / n_purchases
+    return np.column_stack([prior, np.where(shares >= NEGLIGIBLE, weights, 0)])
+
+
+def _contenders(customers: pa.Table, lists: pa.Table, totals: np.ndarray, n_purchases: int, k: int) -> pa.Table:
+    """``customer_id, product_id, score``: each customer's best ``k`` unbought products, and those that may tie."""
+    lists = lists.sort_by([("taste", "ascending"), ("place", "ascending")])
+    listed = lists["product_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    products, counts, width = listed.indices.to_numpy(), lists["count"].to_numpy(), len(listed.dictionary)
+    tops = np.searchsorted(lists["taste"].to_numpy(), np.arange(_BEST_SELLERS, len(totals) + 1))
+
+    shares = customers["shares"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals))
+    weights = _leanings(shares.astype(np.float64), totals, n_purchases)
+    depths = np.minimum(customers["bought"].to_numpy()[:, None] + 3 * k, np.diff(tops)) * (weights > 0)
+    _, firsts = np.unique(np.cumsum(depths.sum(axis=1)) // _CHUNK, return_index=True)
+
+    parts = []
+    for first, end in pairwise([*firsts, len(customers)]):
+        reader, taste = np.nonzero(depths[first:end])
+        depth, weight = depths[first + reader, taste], weights[first + reader, taste]
+        entry = np.arange(depth.sum()) + np.repeat(tops[taste] - (np.cumsum(depth) - depth), depth)
+        pairs, pair = np.unique(np.repeat(reader, depth) * width + products[entry], return_inverse=True)
+        scores = np.bincount(pair, np.repeat(weight, depth) * counts[entry])
+
+        baskets = customers["basket"][first:end].combine_chunks()
+        owned = pc.index_in(baskets.flatten(), listed.dictionary, skip_nulls=True).fill_null(-1).to_numpy()
+        is_new = ~np.isin(pairs, (basket_owners(baskets) * width + owned)[owned >= 0])
+        (buyer, product), scores = np.divmod(pairs[is_new], width), scores[is_new]
+
+        kth = np.minimum(np.searchsorted(buyer, buyer) + k, np.searchsorted(buyer, buyer, "right")) - 1
+        # The margin is wider than the rounding by which the final ranking finds ties.
+        kept = scores >= 0.999 * scores[np.lexsort((-scores, buyer))][kth]
+        ids = customers["customer_id"].take(first + buyer[kept]), listed.dictionary.take(product[kept])
+        parts.append(pa.table([*ids, scores[kept]], names=["customer_id", "product_id", "score"]))
+    return pa.concat_tables(parts)
+
+
+# The functions above travel with the tasks, so the executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

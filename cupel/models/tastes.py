@@ -5,15 +5,19 @@ Models", 2009): a customer is judged against counts from which their own purchas
 which keeps rare products from confirming themselves. Several mixtures with different starts are
 fitted side by side and averaged.
 
-The model is two tables, one keyed by product and one by customer, and a pass joins each to the purchases
-once. Only one total per taste is ever collected.
+The model is two tables, one keyed by product and one by customer. Customers are dealt into shards of
+bounded size, and a pass sends each shard the products that it bought, once each. So the long arrays move
+per customer and never per purchase. Only one total per taste is ever collected.
 """
 
+import math
 import sys
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -28,12 +32,16 @@ TASTES, MIXTURES, PASSES = 48, 4, 4
 # Every taste starts as if it held this many purchases, spread by overall popularity.
 PRIOR_PURCHASES = 150
 
+# About how many purchases make one shard, and how many of them have their arrays in memory at once.
+SHARD_PURCHASES, _CHUNK = 100_000, 1024
+
 
 class Tastes(NamedTuple):
     """``products`` has ``product_id, buyers, counts`` and ``customers`` has ``customer_id, bought, shares``.
 
     The arrays, like ``totals``, have one entry per taste of each mixture: a product's purchases by that
-    taste, a customer's share in it, and all its purchases with the prior ones.
+    taste, a customer's share in it, and all its purchases with the prior ones. A customer also has a
+    ``shard`` and a ``basket`` of the products that they bought.
     """
 
     products: DataFrame
@@ -47,27 +55,30 @@ def fit_tastes(purchases: DataFrame, n_purchases: int) -> Tastes:
     starts = (
         F.pmod(F.xxhash64(F.lit(mixture), "customer_id"), TASTES) + mixture * TASTES for mixture in range(MIXTURES)
     )
-    customers = purchases.select("customer_id").distinct().withColumn("shares", _one_hot(F.array(*starts)))
-    spent = None
+    shard = F.pmod(F.xxhash64("customer_id"), math.ceil(n_purchases / SHARD_PURCHASES))
+    # Unlike a bare value, a struct is collected even if the product is null.
+    basket = F.collect_list(F.struct("product_id"))["product_id"].alias("basket")
+    baskets = purchases.dropna(subset="customer_id").groupBy("customer_id").agg(basket)
+    baskets = materialize(baskets.withColumn("shard", shard))
+    wanted = materialize(baskets.select("shard", F.explode("basket").alias("product_id")).distinct())
+    customers, spent = baskets.withColumn("shares", _one_hot(F.array(*starts))), None
     for _ in range(PASSES):
         folder = scratch_folder(spark)
-        by_product = lookup(purchases, customers, "customer_id").groupBy("product_id")
-        products = materialize(by_product.agg(F.count("*").alias("buyers"), _summed("shares").alias("counts")), folder)
+        products = materialize(_count_products(customers), folder)
         totals = np.array(products.agg(_summed("counts")).first()[0], np.float32) + PRIOR_PURCHASES
-
-        judged = lookup(lookup(purchases, products, "product_id"), customers, "customer_id")
-        evidence = _evidence("counts", "shares", F.col("buyers") * (PRIOR_PURCHASES / n_purchases))
-        by_customer = judged.select("customer_id", evidence.alias("fit")).groupBy("customer_id")
-        fits = by_customer.agg(F.count("*").alias("bought"), _summed("fit").alias("fit"))
-        fits = fits.join(customers.select("customer_id", "shares"), "customer_id")
-        shares = _memberships("fit", "shares", "bought", totals).alias("shares")
-        customers = materialize(fits.select("customer_id", "bought", shares), folder)
+        offered = lookup(wanted, products, "product_id")
+        customers = materialize(_judge_customers(customers, offered, totals, n_purchases), folder)
         if spent:
             spent.delete()
         spent = folder
     return Tastes(products, customers, totals)
 
 
+def basket_owners(baskets: pa.Array) -> np.ndarray:
+    """For each product of some baskets laid end to end, the number of its basket."""
+    return np.repeat(np.arange(len(baskets)), baskets.value_lengths().to_numpy())
+
+
 def _summed(arrays: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(arrays)), "float32")
 
@@ -80,36 +91,73 @@ def _one_hot(tastes: Column) -> Column:
     return F.arrow_udf(encode, "array<float>")(tastes)
 
 
-def _evidence(counts: str, shares: str, prior: Column) -> Column:
-    """The log of how often the others of each taste bought a purchase's product."""
+def _count_products(customers: DataFrame) -> DataFrame:
+    """Each product's number of buyers and the sum of their shares."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bought = batch["basket"].flatten().dictionary_encode(null_encoding="encode")
+            buyer, shares = basket_owners(batch["basket"]), _matrix(batch["shares"])
+            product, size = bought.indices.to_numpy(), len(bought.dictionary)
+            counts = _lists(_group_sums(product, size, lambda at: shares[buyer[at]]), np.float64)
+            yield pa.record_batch({"product_id": bought.dictionary, "buyers": np.bincount(product), "counts": counts})
+
+    key = customers.schema["basket"].dataType.elementType.simpleString()
+    schema = f"product_id {key}, buyers long, counts array<double>"
+    parts = customers.select("basket", "shares").mapInArrow(count, schema)
+    return parts.groupBy("product_id").agg(F.sum("buyers").alias("buyers"), _summed("counts").alias("counts"))
+
+
+def _judge_customers(customers: DataFrame, products: DataFrame, totals: np.ndarray, n_purchases: int) -> DataFrame:
+    """``customers`` with their new shares, given the ``products`` of each shard."""
+    kept = ["shard", "customer_id", "basket"]
+
+    def judge(customers: pa.Table, products: pa.Table) -> pa.Table:
+        baskets, shares = customers["basket"].combine_chunks(), _matrix(customers["shares"].combine_chunks())
+        found = pc.index_in(baskets.flatten(), products["product_id"].combine_chunks()).fill_null(-1).to_numpy()
+        buyer, product = basket_owners(baskets)[found >= 0], found[found >= 0]
+        counts = _matrix(products["counts"].combine_chunks())
+        prior = (products["buyers"].to_numpy() * (PRIOR_PURCHASES / n_purchases)).astype(np.float32)
+
+        def evidence(at: np.ndarray) -> np.ndarray:
+            """The log of how often the others of each taste bought a purchase's product."""
+            return np.log(np.maximum(counts[product[at]] - shares[buyer[at]], 0) + prior[product[at], None])
 
-    def weigh(counts: pa.Array, shares: pa.Array, prior: pa.Array) -> pa.Array:
-        others = np.maximum(_matrix(counts) - _matrix(shares), 0)
-        return _lists(np.log(others + prior.to_numpy().astype(np.float32)[:, None]))
+        fit = _group_sums(buyer, len(shares), evidence).astype(np.float32)
+        bought = np.bincount(buyer, minlength=len(shares))
+        judged = customers.select(kept).append_column("bought", pa.array(bought))
+        return judged.append_column("shares", _lists(_memberships(fit, shares, bought, totals))).filter(bought > 0)
 
-    return F.arrow_udf(weigh, "array<float>")(counts, shares, prior)
+    schema = f"{customers.select(kept).schema.toNullable().toDDL()}, bought long, shares array<float>"
+    shards = customers.select(*kept, "shares").groupBy("shard")
+    return shards.cogroup(products.groupBy("shard")).applyInArrow(judge, schema)
 
 
-def _memberships(fit: str, shares: str, size: str, totals: np.ndarray) -> Column:
+def _memberships(fit: np.ndarray, shares: np.ndarray, bought: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """A customer's new share in each taste. The shares of one mixture add up to 1."""
+    sizes = bought[:, None]
+    log_odds = (fit - sizes * np.log(np.maximum(totals - shares * sizes, 1))).reshape(-1, MIXTURES, TASTES)
+    odds = np.exp(np.maximum(log_odds - log_odds.max(axis=2, keepdims=True), -30))
+    return odds / odds.sum(axis=2, keepdims=True)
 
-    def assign(fit: pa.Array, shares: pa.Array, size: pa.Array) -> pa.Array:
-        sizes = size.to_numpy()[:, None]
-        log_odds = _matrix(fit) - sizes * np.log(np.maximum(totals - _matrix(shares) * sizes, 1))
-        log_odds = log_odds.reshape(-1, MIXTURES, TASTES)
-        odds = np.exp(np.maximum(log_odds - log_odds.max(axis=2, keepdims=True), -30))
-        return _lists(odds / odds.sum(axis=2, keepdims=True))
 
-    return F.arrow_udf(assign, "array<float>")(fit, shares, size)
+def _group_sums(groups: np.ndarray, size: int, terms: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``size`` groups, the sum of the arrays that ``terms`` gives for its positions in ``groups``."""
+    sums, order = np.zeros((size, MIXTURES * TASTES)), np.argsort(groups, kind="stable")
+    for start in range(0, len(order), _CHUNK):
+        at = order[start : start + _CHUNK]
+        present, firsts = np.unique(groups[at], return_index=True)
+        sums[present] += np.add.reduceat(terms(at).astype(np.float64), firsts)
+    return sums
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(-1, MIXTURES * TASTES)
 
 
-def _lists(matrix: np.ndarray) -> pa.Array:
+def _lists(matrix: np.ndarray, kind: type = np.float32) -> pa.Array:
     offsets = np.arange(0, matrix.size + 1, MIXTURES * TASTES)
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.astype(kind).ravel())
 
 
 # The functions above travel with the tasks, so the executors need no copy of this package.

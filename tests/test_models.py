@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from cupel.models import tastes
 from cupel.models.demand import forecast_demand, forecast_product_demand, project_totals
 from cupel.models.recommendations import recommend_products, recommendations
 from cupel.models.repeat_buyers import predict_repeat_buyers, repeat_probabilities
@@ -15,7 +16,7 @@ from cupel.plans.common_sql import WITH_TABLES
 from cupel.plans.gold import read_facts
 from cupel.storage.scratch import materialize
 from tests.odd_rows import odd_tables
-from tests.support import assert_same_rows, at, customer, frame, order, rows, run_sql, values, write_inputs
+from tests.support import assert_same_rows, at, customer, final_plan, frame, order, rows, run_sql, values, write_inputs
 
 MARCH = date(2026, 3, 1)
 
@@ -116,6 +117,17 @@ def test_every_buyer_gets_a_full_list_of_what_they_do_not_own(spark):
         assert len(set(listed.values()) - set(own)) == len(listed)
 
 
+def test_shards_score_their_buyers_without_a_join_and_never_change_the_result(spark, monkeypatch):
+    random = np.random.default_rng(0)
+    pairs = [(f"c{buyer}", f"P{item}") for buyer, item in np.argwhere(random.random((200, 60)) < 0.1)]
+    odd = [("c0", None), ("nothing known", None), (None, "P0")]
+    purchases = materialize(frame(spark, "customer_id string, product_id string", pairs + odd))
+    whole = recommendations(purchases, 3)
+    assert "Join" not in final_plan(whole)
+    monkeypatch.setattr(tastes, "SHARD_PURCHASES", 300)
+    assert_same_rows(recommendations(purchases, 3), whole)
+
+
 @pytest.mark.parametrize(
     ("job", "cutoff"),
     [(forecast_product_demand, "03-04"), (predict_repeat_buyers, "03-01"), (recommend_products, "03-01")],
