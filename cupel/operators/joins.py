@@ -1,24 +1,29 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
-None of them asks for a broadcast: Spark broadcasts a side when its size allows it. Beyond that size,
-``lookup`` relies on Spark to split oversized partitions, and ``salted_join`` spreads hot keys itself.
+Spark broadcasts a side when its size allows it. Beyond that size, ``lookup`` relies on Spark to split
+oversized partitions, and ``salted_join`` spreads hot keys itself. The only broadcast that is asked for
+is that of the keys without a parent, which are measured first.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.frequent import frequent_values
 from cupel.operators.reuse import with_computed
 from cupel.session import shuffle_partitions
+from cupel.storage.scratch import materialize
 
 Keys = str | Sequence[str]
 
 # A key with less than this share of the rows is never salted, which bounds the list of hot keys.
 LEAST_HOT_SHARE = 0.001
 
+# Keys without a parent are broadcast up to this size, measured without compression.
+MISSING_KEYS_BYTES = 64 * 2**20
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` that has few rows per key.
@@ -46,7 +51,7 @@ def salted_join(
         return lookup(rows, table, keys, how)
     # The cast gives equal keys the same hash even if the two sides differ in type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    share = max(0.5 / partitions, LEAST_HOT_SHARE)
+    share = _hot_share(partitions)
     if counts is None:
         hot = frequent_values(rows, key_hash, share).collect()
     else:
@@ -63,14 +68,28 @@ def salted_join(
     return lookup(salted, offered, [*keys, "_salt"], how).drop("_salt")
 
 
-def keep_referenced(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
-    """The rows of ``child`` whose key is in ``parent``. Repeated parents never multiply them."""
-    return salted_join(child, distinct_keys(parent, on), on, "left_semi").select(child.columns)
+def keep_referenced(child: DataFrame, parent: DataFrame, on: Keys, child_keys: DataFrame | None = None) -> DataFrame:
+    """The rows of ``child`` whose key is in ``parent``. Repeated parents never multiply them.
+
+    ``child`` may be read twice. If that is costly, pass cheaper ``child_keys`` that include all of its keys.
+    """
+    return _match_parents(child, parent, _listed(on), "left_semi", child_keys)
 
 
 def find_orphans(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
-    """The rows of ``child`` whose key is null or not in ``parent``."""
-    return salted_join(child, distinct_keys(parent, on), on, "left_anti").select(child.columns)
+    """The rows of ``child``, which may be read twice, whose key is null or not in ``parent``."""
+    return _match_parents(child, parent, _listed(on), "left_anti")
+
+
+def gather(rows: DataFrame, on: Keys) -> DataFrame:
+    """Partition ``rows`` so that grouping by ``on`` and further columns, then joining by ``on``, takes one shuffle.
+
+    Rows with a hot key are left as they are, for the grouping to thin out before they move.
+    """
+    keys, share = _listed(on), _hot_share(shuffle_partitions(rows.sparkSession))
+    if _fits_broadcast(rows) or frequent_values(rows, F.xxhash64(*keys), share).collect():
+        return rows
+    return rows.repartition(*keys)
 
 
 def exclude_known(rows: DataFrame, known: DataFrame, on: Keys) -> DataFrame:
@@ -90,6 +109,28 @@ def distinct_keys(df: DataFrame, on: Keys) -> DataFrame:
     return df.select(_listed(on)).distinct()
 
 
+def _match_parents(
+    child: DataFrame, parent: DataFrame, keys: list[str], how: str, child_keys: DataFrame | None = None
+) -> DataFrame:
+    """A semi or anti join. If both sides are large but few keys lack a parent, only keys are shuffled."""
+    known, own = distinct_keys(parent, keys), child if child_keys is None else child_keys
+    if not _fits_broadcast(known) and not _fits_broadcast(own):
+        missing = materialize(exclude_known(distinct_keys(own, keys), parent, keys))
+        if (missing.agg(F.sum(sum(map(_bytes_of, keys)))).first()[0] or 0) <= MISSING_KEYS_BYTES:
+            is_missing = [child[key].eqNullSafe(missing[key]) for key in keys]
+            return child.join(F.broadcast(missing), is_missing, "left_anti" if how == "left_semi" else "left_semi")
+    counts = None if child_keys is None else child_keys.groupBy(keys).count()
+    return salted_join(child, known, keys, how, counts).select(child.columns)
+
+
+def _bytes_of(key: str) -> Column:
+    return F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + 16
+
+
+def _hot_share(partitions: int) -> float:
+    return max(0.5 / partitions, LEAST_HOT_SHARE)
+
+
 def _fits_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold

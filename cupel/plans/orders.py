@@ -13,7 +13,7 @@ from cupel.functions.documents import json_number, json_string, parse_document
 from cupel.functions.text import normal_id, trim_text
 from cupel.functions.times import parse_timestamp
 from cupel.operators.dedupe import latest_per_key
-from cupel.operators.joins import distinct_keys, exclude_known, lookup
+from cupel.operators.joins import exclude_known, gather, keep_referenced
 from cupel.operators.quality import quarantine_orphans
 from cupel.operators.reuse import with_computed
 from cupel.plans.common import Reasons, SeededWarehouse
@@ -42,9 +42,13 @@ def clean_orders(raw: DataFrame, strict: bool = False) -> DataFrame:
     )
 
 
-def dedupe_orders(raw: DataFrame) -> DataFrame:
-    """The winning version of each raw id among the lines with a positive amount, still uncleaned."""
-    return latest_per_key(raw.where(is_positive("amount")).select("id", *DETAILS), ["id"], VERSION_ORDER)
+def dedupe_orders(raw: DataFrame, *derived: str) -> DataFrame:
+    """The winning version of each raw id among the lines with a positive amount, still uncleaned.
+
+    Columns that are ``derived`` from the id alone are kept.
+    """
+    keys = [*derived, "id"]
+    return latest_per_key(raw.where(is_positive("amount")).select(*keys, *DETAILS), keys, VERSION_ORDER)
 
 
 def log_orphan_orders(warehouse: Warehouse, raw: DataFrame, as_of: datetime, reasons: Reasons = Reasons()) -> DataFrame:
@@ -67,10 +71,12 @@ def insert_orders(warehouse: Warehouse, raw: DataFrame, as_of: datetime, strict:
 
     Versions compete by raw id, so two spellings of one id that arrive in the same run both load.
     """
-    winners = clean_orders(dedupe_orders(raw), strict)
+    lines = with_computed(raw.where(is_positive("amount")).select("id", *DETAILS), stored_id=normal_id("id"))
+    winners = clean_orders(dedupe_orders(gather(lines, "stored_id"), "stored_id"), strict)
     # Most of bronze is stored already, so this join goes first and leaves little for the next.
-    unseen = exclude_known(winners, warehouse.read(ORDERS), "order_id")
-    new = lookup(unseen, distinct_keys(warehouse.read(CUSTOMERS), "customer_id"), "customer_id")
+    unseen = exclude_known(winners, warehouse.read(ORDERS).select(F.col("order_id").alias("stored_id")), "stored_id")
+    buyers = raw.select(trim_text("customer_id").alias("customer_id"))
+    new = keep_referenced(unseen.drop("stored_id"), warehouse.read(CUSTOMERS), "customer_id", buyers)
     return warehouse.append(ORDERS, new.withColumn("ingestion_timestamp", F.lit(as_of)))
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from cupel.operators import sorting
+from cupel.operators import joins, sorting
 from cupel.operators.baskets import repeated_pairs
 from cupel.operators.joins import exclude_known, lookup, salted_join
 from cupel.operators.ranking import top_k_per_group
@@ -51,6 +51,29 @@ def test_a_salted_join_shares_out_copies_and_equals_a_plain_join(spark, how):
     assert max(Counter((row.key, row.task) for row in joined).values()) < 5000
 
 
+@pytest.mark.parametrize(("join", "how"), [(joins.keep_referenced, "left_semi"), (joins.find_orphans, "left_anti")])
+def test_rows_are_shuffled_only_if_many_keys_lack_a_parent(spark, monkeypatch, join, how):
+    child = spark.range(3000).select(F.nullifzero(F.pmod("id", 1000)).alias("key"), "id")
+    parent = spark.range(1900).select(F.nullifzero(F.pmod("id", 950)).cast("int").alias("key"))
+    with settings(spark, AS_IF_LARGE):
+        few = join(child, parent, "key")
+        assert "hashpartitioning" not in final_plan(few)
+        monkeypatch.setattr(joins, "MISSING_KEYS_BYTES", 100)
+        many = join(child, parent, "key")
+        assert "Broadcast" not in final_plan(many)
+        assert joins.keep_referenced(child.where("id < 1000"), parent, "key", child.select("key")).count() == 949
+    for result in (few, many):
+        assert_same_rows(result, child.join(parent, "key", how))
+
+
+def test_gathered_rows_are_shuffled_once_unless_a_key_is_hot(spark, skewed):
+    with settings(spark, AS_IF_LARGE):
+        assert joins.gather(skewed, "key") is skewed
+        grouped = joins.gather(skewed.where("key > 0"), "key").groupBy("key", "id").count()
+        plan = final_plan(exclude_known(grouped, spark.range(59_000).toDF("key"), "key"))
+    assert not re.search(r"hashpartitioning\(key#\d+L, id#", plan) and plan.count("Exchange") == 2
+
+
 def test_known_rows_are_excluded_after_deduplication(spark, skewed):
     plan = final_plan(exclude_known(skewed.groupBy("key").count(), spark.range(5).toDF("key"), "key"))
     assert plan.index("Join") < plan.index("partial_count")
