@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.clock import DEFAULT_RUN_TIME
-from cupel.operators.joins import distinct_keys, keep_referenced, lookup
+from cupel.operators.joins import distinct_keys, gather, keep_referenced, lookup
 from cupel.plans.common import SeededWarehouse, read_table
 from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
@@ -120,7 +120,8 @@ def fact_changes(old: DataFrame, new: DataFrame, old_orders: DataFrame) -> DataF
     """
     sale = FACT_CHANGES.columns[:5]
     signed = old.select(*sale, F.lit(-1).alias("sign")).union(new.select(*sale, F.lit(1)))
-    deltas = signed.groupBy(sale).agg(F.sum("sign").alias("row_delta")).where(F.col("row_delta") != 0)
+    sums = gather(signed, "order_id").groupBy(sale).agg(F.sum("sign").alias("row_delta"))
+    deltas = sums.where(F.col("row_delta") != 0)
     stored = distinct_keys(old_orders, "order_id").withColumn("was_stored", F.lit(True))
     cause = F.when(F.col("row_delta") < 0, "customer_left").when(F.col("was_stored"), "customer_entered")
     explained = lookup(deltas, stored, "order_id", "left")

@@ -138,6 +138,18 @@ def test_dated_reports_on_a_warehouse_read_only_their_days_of_gold(spark, tmp_pa
         assert values(report, "revenue") == [7.0]
 
 
+def test_two_facts_are_compared_and_explained_in_one_shuffle(spark):
+    def sales(start, end):
+        details = "'c1' customer_key", "'P1' product_id", "double(id) amount", "timestamp(id) order_timestamp"
+        return spark.range(start, end).selectExpr("string(id) order_id", *details)
+
+    with settings(spark, AS_IF_LARGE):
+        changes = gold.fact_changes(sales(0, 1000), sales(1, 1002), sales(0, 1001))
+        assert not re.search(r"hashpartitioning\(order_id#\d+, \D", final_plan(changes))
+    causes = [("0", -1, "customer_left"), ("1000", 1, "customer_entered"), ("1001", 1, "new_order")]
+    assert rows(changes, "order_id", "row_delta", "cause") == causes
+
+
 def test_a_sorted_export_chooses_fewer_files_than_a_very_wide_shuffle(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(sorting, "MAX_ORDERED_FILES", 3)
     sorting.write_sorted(spark.range(1000), ["id"], str(tmp_path / "out"))
