@@ -1,8 +1,8 @@
 """Equi-joins that hold up when one key has a large share of the rows.
 
 Spark broadcasts a side when its size allows it. Beyond that size, ``lookup`` relies on Spark to split
-oversized partitions, and ``salted_join`` spreads hot keys itself. The only broadcast that is asked for
-is that of the keys without a parent, which are measured first.
+oversized partitions, and ``salted_join`` spreads hot keys itself. The only broadcasts that are asked for
+are those of a few parents' keys and of the keys without a parent, which are measured first.
 """
 
 import math
@@ -21,7 +21,7 @@ Keys = str | Sequence[str]
 # A key with less than this share of the rows is never salted, which bounds the list of hot keys.
 LEAST_HOT_SHARE = 0.001
 
-# Keys without a parent are broadcast up to this size, measured without compression.
+# Keys are broadcast up to this size, measured without compression.
 MISSING_KEYS_BYTES = 64 * 2**20
 
 
@@ -76,9 +76,15 @@ def keep_referenced(child: DataFrame, parent: DataFrame, on: Keys, child_keys: D
     return _match_parents(child, parent, _listed(on), "left_semi", child_keys)
 
 
-def find_orphans(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
-    """The rows of ``child``, which may be read twice, whose key is null or not in ``parent``."""
-    return _match_parents(child, parent, _listed(on), "left_anti")
+def find_orphans(child: DataFrame, parent: DataFrame, on: Keys, few_parents: bool = False) -> DataFrame:
+    """The rows of ``child``, which may be read twice, whose key is null or not in ``parent``.
+
+    If ``few_parents`` are expected, their keys are measured first. Where they fit, ``child`` is read once, in place.
+    """
+    keys = _listed(on)
+    if few_parents and _keys_fit(parent, keys):
+        return child.join(F.broadcast(parent.select(keys)), keys, "left_anti").select(child.columns)
+    return _match_parents(child, parent, keys, "left_anti")
 
 
 def gather(rows: DataFrame, on: Keys) -> DataFrame:
@@ -116,13 +122,17 @@ def _match_parents(
     known, own = distinct_keys(parent, keys), child if child_keys is None else child_keys
     if not _fits_broadcast(known) and not _fits_broadcast(own):
         missing = materialize(exclude_known(distinct_keys(own, keys), parent, keys))
-        if (missing.agg(F.sum(sum(map(_bytes_of, keys)))).first()[0] or 0) <= MISSING_KEYS_BYTES:
+        if _keys_fit(missing, keys):
             is_missing = [child[key].eqNullSafe(missing[key]) for key in keys]
             return child.join(F.broadcast(missing), is_missing, "left_anti" if how == "left_semi" else "left_semi")
     counts = None if child_keys is None else child_keys.groupBy(keys).count()
     return salted_join(child, known, keys, how, counts).select(child.columns)
 
 
+def _keys_fit(df: DataFrame, keys: list[str]) -> bool:
+    return (df.agg(F.sum(sum(map(_bytes_of, keys)))).first()[0] or 0) <= MISSING_KEYS_BYTES
+
+
 def _bytes_of(key: str) -> Column:
     return F.zeroifnull(F.octet_length(F.col(key).cast("string"))) + 16
 

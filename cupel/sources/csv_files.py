@@ -100,7 +100,7 @@ def failed_files(lines: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def file_records(lines: DataFrame, failed: DataFrame, layout: CsvLayout) -> DataFrame:
     """The records of all files but the ``failed`` ones, with their ``file``."""
-    return layout.parse(find_orphans(lines, failed, "file"), "file")
+    return layout.parse(find_orphans(lines, failed, "file", few_parents=True), "file")
 
 
 def _fields(line: Column) -> Column:

@@ -26,6 +26,9 @@ from cupel.storage.scratch import materialize
 # The part of a file that is read at once, which is also about what one task reads.
 RANGE_BYTES = 16 * 2**20
 
+# Whole lines are handed to Spark, and stored, in blocks of about this size.
+BLOCK_BYTES = 16 * 2**10
+
 # Opening a file counts as reading this much.
 OPEN_BYTES = 2 * 2**10
 
@@ -35,8 +38,8 @@ FOLDERS_PER_TASK = 64
 # The endings by which Spark's reader knows a file to be compressed.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-_BATCH_ROWS = 10_000
-_FILES, _LINES = "file string, modified_ms long, size long", "file string, line string"
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 2**20
+_FILES, _BLOCKS = "file string, modified_ms long, size long", "file string, block string"
 _FILE = pa.struct({"file": pa.string(), "modified_ms": pa.int64(), "size": pa.int64()})
 
 
@@ -68,18 +71,19 @@ def read_data_lines(folder: Folder, files: DataFrame, scratch: Folder | None = N
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(RANGE_BYTES))).alias("start")
     ranges = files.where(~needs_spark & (F.col("size") > 0)).select("file", starts)
     tasks = max(math.ceil(costs.get(False, 0) / RANGE_BYTES), folder.spark.sparkContext.defaultParallelism)
-    lines = materialize(ranges.repartition(tasks).mapInArrow(partial(_read_ranges, RANGE_BYTES), _LINES), scratch)
+    blocks = materialize(ranges.repartition(tasks).mapInArrow(partial(_read_ranges, RANGE_BYTES), _BLOCKS), scratch)
+    lines = blocks.select("file", F.explode(F.split("block", "\n")).alias("line"))
     if True in costs:
         names = [row.file for row in files.where(needs_spark).select("file").collect()]
         lines = lines.union(_read_with_spark(folder.spark, names, scratch))
-    return lines.select("file", F.regexp_replace("line", r"\r\z", "").alias("line")).where(F.col("line") != "")
+    return lines.where(F.col("line") != "")
 
 
 def _read_with_spark(spark: SparkSession, files: Sequence[str], scratch: Folder | None) -> DataFrame:
     lines = spark.read.text(list(map(literal_pattern, files)), lineSep="\n", recursiveFileLookup=True).select(
         F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
         (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
-        F.col("value").alias("line"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
     lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()), scratch)
     headers = lines.where("in_first_split").groupBy("file").agg(F.min("position").alias("position"))
@@ -130,22 +134,24 @@ def _list_folders(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _read_ranges(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The lines that start within each byte range, but for a file's first."""
-    locate, files, lines, held = _Locator(), [], [], 0
+    """The lines that start within each byte range, but for a file's first, in blocks with LF between the lines."""
+    locate, files, blocks, held = _Locator(), [], [], 0
     for part in (part for batch in batches for part in batch.to_pylist()):
         system, path = locate(part["file"])
         with BufferedReader(system.open_input_file(path)) as file:
             # This skips the header, or the rest of a line that belongs to the range before.
-            at = file.seek(max(part["start"] - 1, 0)) + len(file.readline())
-            while at < part["start"] + length and (line := file.readline()):
+            at, end = file.seek(max(part["start"] - 1, 0)) + len(file.readline()), part["start"] + length
+            while at < end and (block := file.read(min(BLOCK_BYTES, end - at))):
+                if not block.endswith(b"\n"):
+                    block += file.readline()
                 files.append(part["file"])
-                lines.append(line.removesuffix(b"\n").decode(errors="replace"))
-                at, held = at + len(line), held + len(line)
-                if held >= length or len(lines) >= _BATCH_ROWS:
-                    yield pa.record_batch({"file": files, "line": lines})
-                    files, lines, held = [], [], 0
-    if lines:
-        yield pa.record_batch({"file": files, "line": lines})
+                blocks.append(block.replace(b"\r\n", b"\n").removesuffix(b"\r").decode(errors="replace"))
+                at, held = at + len(block), held + len(block)
+                if held >= _BATCH_BYTES or len(blocks) >= _BATCH_ROWS:
+                    yield pa.record_batch({"file": files, "block": blocks})
+                    files, blocks, held = [], [], 0
+    if blocks:
+        yield pa.record_batch({"file": files, "block": blocks})
 
 
 # The functions above travel with the tasks, so the executors need no copy of this package.
