@@ -5,9 +5,11 @@ file system that Arrow cannot open, and for compressed files, do names pass thro
 """
 
 import math
+import os
 import re
 import sys
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import cache, partial, reduce
 from io import BufferedReader
 from itertools import batched
@@ -35,12 +37,17 @@ OPEN_BYTES = 2 * 2**10
 # A task enters this many of the subfolders that it finds. The others are shared out anew.
 FOLDERS_PER_TASK = 64
 
+# After this many files, a task enters no more subfolders. Of a larger folder, it shares out the rest by name.
+FILES_PER_TASK = 5_000
+
 # The endings by which Spark's reader knows a file to be compressed.
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
+_CHECKSUM = re.compile(r"\..*\.crc")
 _BATCH_ROWS, _BATCH_BYTES = 10_000, 2**20
 _FILES, _BLOCKS = "file string, modified_ms long, size long", "file string, block string"
 _FILE = pa.struct({"file": pa.string(), "modified_ms": pa.int64(), "size": pa.int64()})
+_Entry = tuple[str, int | None, int | None]
 
 
 def list_files(folder: Folder, suffix: str = "", scratch: Folder | None = None) -> DataFrame:
@@ -48,7 +55,7 @@ def list_files(folder: Folder, suffix: str = "", scratch: Folder | None = None)
     spark, levels = folder.spark, []
     if not _arrow_opens(folder):
         return spark.createDataFrame(pa.Table.from_struct_array(pa.array(map(tuple, folder.files(suffix)), _FILE)))
-    folders = spark.range(0, 1, 1, 1).select(F.lit(str(folder).removesuffix("/")).alias("file"))
+    folders = spark.range(0, 1, 1, 1).select(F.lit(str(folder).removesuffix("/") + "/").alias("file"))
     while True:
         levels.append(materialize(folders.mapInArrow(partial(_list_folders, suffix), _FILES), scratch))
         left = levels[-1].where(F.col("size").isNull()).select("file")
@@ -111,28 +118,53 @@ class _Locator:
 
 
 def _list_folders(suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The files of each folder and, without a size, the subfolders that are still to be listed."""
-
-    def entries() -> Iterator[tuple[str, int | None, int | None]]:
-        locate, entered = _Locator(), 0
-        for folders in (batch["file"].to_pylist() for batch in batches):
-            while folders:
-                system, path = locate(folder := folders.pop())
-                for entry in system.get_file_info(fs.FileSelector(path, allow_not_found=True)):
-                    uri = f"{folder}/{entry.base_name}"
-                    if entry.type != fs.FileType.Directory:
-                        # Hadoop keeps a checksum file beside each local file that it writes.
-                        if entry.is_file and uri.endswith(suffix) and not re.fullmatch(r"\..*\.crc", entry.base_name):
-                            yield uri, entry.mtime_ns // 10**6, entry.size
-                    elif (entered := entered + 1) <= FOLDERS_PER_TASK:
-                        folders.append(uri)
-                    else:
-                        yield uri, None, None
-
-    for some in batched(entries(), _BATCH_ROWS):
+    """The files at or below each path and, without a size, the paths left for other tasks. Folders end in a slash."""
+    locate, entered, found = _Locator(), 0, 0
+
+    def version(uri: str, info: fs.FileInfo | None = None) -> Iterator[_Entry]:
+        if info is None:
+            system, path = locate(uri)
+            info = system.get_file_info(path)
+        if info.is_file:
+            yield uri, info.mtime_ns // 10**6, info.size
+
+    def below(folder: str) -> Iterator[_Entry]:
+        nonlocal entered, found
+        for number, (name, is_folder, info) in enumerate(_children(*locate(folder))):
+            uri = folder + name
+            if is_folder:
+                entered += 1
+                has_room = entered <= FOLDERS_PER_TASK and found < FILES_PER_TASK
+                yield from below(f"{uri}/") if has_room else [(f"{uri}/", None, None)]
+            # Hadoop keeps a checksum file beside each local file that it writes.
+            elif uri.endswith(suffix) and not _CHECKSUM.fullmatch(name):
+                found += 1
+                yield from version(uri, info) if info is not None or number < FILES_PER_TASK else [(uri, None, None)]
+
+    paths = (uri for batch in batches for uri in batch["file"].to_pylist())
+    entries = (entry for uri in paths for entry in (below(uri) if uri.endswith("/") else version(uri)))
+    for some in batched(entries, _BATCH_ROWS):
         yield pa.RecordBatch.from_struct_array(pa.array(some, _FILE))
 
 
+def _children(system: fs.FileSystem, path: str) -> Iterator[tuple[str, bool, fs.FileInfo | None]]:
+    """Each name in a folder, whether it is a folder itself, and its details if they come with the listing.
+
+    On a mounted file system the details cost one call per file, so only the names are read.
+    """
+    if isinstance(system, fs.LocalFileSystem):
+        with suppress(FileNotFoundError, NotADirectoryError), os.scandir(path) as entries:
+            yield from ((entry.name, _is_folder(entry), None) for entry in entries)
+    else:
+        for info in system.get_file_info(fs.FileSelector(path.removesuffix("/") or "/", allow_not_found=True)):
+            yield info.base_name, info.type == fs.FileType.Directory, info
+
+
+def _is_folder(entry: os.DirEntry) -> bool:
+    """Links are followed. One that leads nowhere, or in a circle, is no folder."""
+    return os.path.isdir(entry.path) if entry.is_symlink() else entry.is_dir()
+
+
 def _read_ranges(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The lines that start within each byte range, but for a file's first, in blocks with LF between the lines."""
     locate, files, blocks, held = _Locator(), [], [], 0
